@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.contract import LATE_AFTER_MINUTES
+from legwork.functions import present
 from legwork.functions.delays import flew_as_planned
+from legwork.operators.percentiles import exact_percentiles
 
 
 def daily_traffic(legs: DataFrame) -> DataFrame:
     """Per airport and flight date, departures and arrivals side by side, from one scan."""
-    movements = legs.dropna(subset="flight_date").select(
+    movements = legs.where(present("flight_date")).select(
         "*", F.posexplode(F.array("origin", "dest")).alias("end", "airport")
     )
     departs, cancelled = F.col("end") == 0, F.col("cancelled")
     dep_delay = F.when(departs & ~cancelled, F.col("dep_delay_minutes"))
     arr_delay = F.when(~departs & flew_as_planned(), F.col("arr_delay_minutes"))
     return (
-        movements.dropna(subset="airport")
+        movements.where(present("airport"))
         .groupBy("airport", "flight_date")
         .agg(
             F.count_if(departs).alias("departures"),
@@ -64,25 +66,11 @@ def weekly_delay_pattern(legs: DataFrame) -> DataFrame:
     )
 
 
-def taxi_out_percentiles(legs: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of taxi-out time, read off each origin's histogram."""
-    origin, minutes = Window.partitionBy("origin"), F.col("taxi_out_minutes")
-    histogram = (
-        legs.where(minutes >= 0)
-        .groupBy("origin", minutes)
-        .count()
-        .withColumns(
-            {
-                "so_far": F.sum("count").over(origin.orderBy(minutes)),
-                "legs": F.sum("count").over(origin),
-            }
-        )
-    )
-    percentiles = [
-        F.min(F.when(F.expr(f"100 * so_far >= {percent:d} * legs"), minutes)).alias(f"p{percent}")
-        for percent in percents
-    ]
-    return histogram.groupBy("origin", "legs").agg(*percentiles, F.max(minutes).alias("longest"))
+def taxi_out_percentiles(legs: DataFrame) -> DataFrame:
+    """The exact median, 90th and 99th percentile and the longest taxi-out time of each origin."""
+    taxied = legs.where("taxi_out_minutes >= 0")
+    percentiles = exact_percentiles(taxied, ["origin"], "taxi_out_minutes", (50, 90, 99, 100))
+    return percentiles.withColumnsRenamed({"size": "legs", "p100": "longest"})
 
 
 def disrupted_days(

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from legwork.functions import present
 from legwork.functions.clock import minutes
 from legwork.functions.delays import flew_as_planned
 from legwork.operators.joins import broadcast_if_small
@@ -42,7 +43,9 @@ def airport_rank(legs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
         return airports.withColumn("score", F.lit(0.0))
     links = materialize(_transition_shares(routes, airports, size, damping))
 
-    scores = links.where(F.col("airport") == _ANYWHERE).selectExpr("target AS airport", "share AS score")
+    scores = links.where(F.col("airport") == _ANYWHERE).selectExpr(
+        "target AS airport", "share AS score"
+    )
     links = broadcast_if_small(links, links.count())
     while True:
         # The change from the last step is one more vector, and is pushed along the same links.
@@ -58,11 +61,15 @@ def airport_rank(legs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
             )
 
 
-def _transition_shares(routes: DataFrame, airports: DataFrame, size: int, damping: float) -> DataFrame:
+def _transition_shares(
+    routes: DataFrame, airports: DataFrame, size: int, damping: float
+) -> DataFrame:
     """The ``share`` of its score that each ``airport`` passes to each ``target``."""
     anywhere = F.lit(_ANYWHERE)
     flights = routes.select(
-        "origin", "dest", damping * F.col("count") / F.sum("count").over(Window.partitionBy("origin"))
+        "origin", "dest", damping * F.col("count") / F.sum("count").over(
+            Window.partitionBy("origin")
+        )
     )
     jump_share = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
     jumps = airports.select(
@@ -94,7 +101,9 @@ def fewest_legs(legs: DataFrame) -> DataFrame:
     """Per airline, the fewest ``legs`` from each of its airports to each that it can reach."""
     pair = ["airline_code", "origin", "dest"]
     routes = materialize(
-        legs.where("NOT cancelled AND origin != dest").select(*pair).dropna().distinct()
+        legs.where("NOT cancelled AND origin != dest").where(present(*pair)).select(
+            *pair
+        ).distinct()
     )
     known, known_count = routes.withColumn("legs", F.lit(1)), routes.count()
     onward = broadcast_if_small(routes.withColumnRenamed("origin", "via"), known_count)
@@ -121,7 +130,7 @@ def earliest_arrivals(
     legs. Clocks are local, so a leg may land at an earlier reading than it left; arrival times are
     therefore improved until none changes, rather than settled in time order.
     """
-    usable = legs.dropna(subset=["origin", "dest"]).where(
+    usable = legs.where(present("origin", "dest")).where(
         flew_as_planned() & (F.col("arr_time") >= F.col("dep_time") - minutes(12 * 60))
     )
     if hub is None:
@@ -164,10 +173,12 @@ def _useful_hops(usable: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        usable.dropna(subset="flight_date")
+        usable.where(present("flight_date"))
         .groupBy(*route_day, "dep_time")
         .agg(F.min("arr_time").alias("arr_time"))
         .withColumn("by_waiting", F.min("arr_time").over(later_legs))
         .where("by_waiting IS NULL OR arr_time < by_waiting")
-        .selectExpr("flight_date AS travel_date", "origin AS airport", "dest", "dep_time", "arr_time")
+        .selectExpr(
+            "flight_date AS travel_date", "origin AS airport", "dest", "dep_time", "arr_time"
+        )
     )

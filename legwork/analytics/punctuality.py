@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.contract import DELAY_BUCKETS, PARTITION_COLUMNS
+from legwork.functions import present
 from legwork.functions.delays import delay_bin, flew_as_planned, is_completed, is_late
 
 FLIGHT = ("airline_code", "flight_number", "origin", "dest")
@@ -43,7 +44,7 @@ def airline_league(legs: DataFrame) -> DataFrame:
     league = Window.partitionBy("month_start").orderBy(F.asc_nulls_last("late_rate"))
     completed = is_completed()
     return (
-        legs.dropna(subset="flight_date")
+        legs.where(present("flight_date"))
         .groupBy(F.trunc("flight_date", "month").alias("month_start"), "airline_code")
         .agg(
             F.count("*").alias("legs"),
@@ -120,7 +121,7 @@ def late_streaks(legs: DataFrame, min_days: int = 3) -> DataFrame:
     """The runs of consecutive calendar days on which a scheduled flight arrived late."""
     late_days = (
         legs.where(is_late())
-        .dropna(subset=[*FLIGHT, "flight_date"])
+        .where(present(*FLIGHT, "flight_date"))
         .groupBy(*FLIGHT, "flight_date")
         .agg(F.max("arr_delay_minutes").alias("delay"))
     )

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.analytics import airports, network, punctuality, rotations, schedule, sketches
 from legwork.operators.queries import cleaned_legs, curated_legs, standardized_legs
-from legwork.sources.datasets import read_dataset
-from legwork.sources.queries import publish_single_run
+from legwork.sources.datasets import publish_new_table, read_as_one_run, read_dataset
 from legwork.workspace import new_folder
 
 
 def route_delay_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Curate, store and publish the legs, then ask in SQL for each route's delay buckets."""
-    return punctuality.route_buckets(spark, publish_single_run(spark, sf_dir))
+    return punctuality.route_buckets(spark, publish_new_table(read_as_one_run(spark, sf_dir)))
 
 
 def delay_bins(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from legwork.contract import LATE_AFTER_MINUTES
+from legwork.functions import present
 from legwork.functions.clock import whole_minutes_between
 
 _ORDER = ("scheduled_dep", "origin", "dest")
@@ -19,7 +20,7 @@ def _flown_legs(legs: DataFrame, *columns: str) -> DataFrame:
     """One row per leg that was not cancelled; repeated reports give their greatest values."""
     return (
         legs.where("NOT cancelled")
-        .dropna(subset=AIRCRAFT_LEG)
+        .where(present(*AIRCRAFT_LEG))
         .groupBy(*AIRCRAFT_LEG)
         .agg(*(F.max(name).alias(name) for name in columns))
         .withColumn("dep_date", F.col("scheduled_dep").cast("date"))
@@ -35,11 +36,11 @@ def _across_days() -> WindowSpec:
 
 
 def _mark_day_ends(flown: DataFrame, carried: Column) -> DataFrame:
-    """Add what the day's ``previous`` leg ``carried``, and whether a leg opens or closes its day."""
+    """Add what the day's ``previous`` leg ``carried``, and mark each day's first and last leg."""
     day = _within_day()
-    return flown.withColumns(
+    return flown.withColumn("carried", carried).withColumns(
         {
-            "previous": F.lag(carried).over(day),
+            "previous": F.lag("carried").over(day),
             "opens_day": F.lag("scheduled_dep").over(day).isNull(),
             "closes_day": F.lead("scheduled_dep").over(day).isNull(),
         }
@@ -56,7 +57,7 @@ def turnarounds(legs: DataFrame) -> DataFrame:
     marked = _mark_day_ends(_flown_legs(legs, "scheduled_arr", "dep_time", "arr_time"), arrival)
     overnight = (
         marked.where("opens_day OR closes_day")
-        .withColumn("previous", F.lag(arrival).over(_across_days()))
+        .withColumn("previous", F.lag("carried").over(_across_days()))
         .where("opens_day AND previous IS NOT NULL")
     )
     connected = F.col("previous.dest") == F.col("origin")
@@ -130,5 +131,7 @@ def _chain_totals() -> list[Column]:
     return [
         *(F.expr(f"max({name}) FILTER (WHERE NOT follows)").alias(name) for name in head),
         F.expr("sum(followers + if(follows, 1, 0))").alias("followers"),
-        F.expr("sum(knock_on_minutes + if(follows, dep_delay_minutes, 0))").alias("knock_on_minutes"),
+        F.expr(
+            "sum(knock_on_minutes + if(follows, dep_delay_minutes, 0))"
+        ).alias("knock_on_minutes"),
     ]

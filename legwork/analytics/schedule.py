@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.contract import LEG_KEY
+from legwork.functions import present
 from legwork.functions.clock import (
     clock_micros,
     known_zone,
@@ -53,7 +54,7 @@ def missed_connections(
 
     def movements(airport: str, scheduled: Column, actual: Column) -> DataFrame:
         times = flown.select(airport, "airline_code", clock_micros(scheduled), clock_micros(actual))
-        return times.toDF(*keys, "x", "y").dropna(subset=[*keys, "x"])
+        return times.toDF(*keys, "x", "y").where(present(*keys, "x"))
 
     departures = movements("origin", F.col("scheduled_dep"), F.col("dep_time"))
     layovers = movements(

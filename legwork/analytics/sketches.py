@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from legwork.functions import present
 from legwork.functions.delays import is_completed, is_late
 from legwork.sources.tables import DailyTable
 
@@ -39,7 +40,7 @@ def aircraft_summary_table(spark: SparkSession, path: str) -> DailyTable:
 def daily_aircraft_summaries(legs: DataFrame) -> DataFrame:
     """Per origin and flight date, the number of legs and a sketch of the aircraft that left."""
     return (
-        legs.dropna(subset=["tail_number", "flight_date"])
+        legs.where(present("tail_number", "flight_date"))
         .groupBy("origin", "flight_date")
         .agg(
             F.count("*").alias("legs"),

@@ -8,6 +8,7 @@ outbound AS (
         avg(arr_delay_minutes) FILTER (NOT cancelled AND NOT diverted) AS mean_arr_delay
     FROM legs WHERE dest IS NOT NULL GROUP BY ALL
 )
-SELECT airport, flight_date, coalesce(outbound.n, 0) AS departures, coalesce(inbound.n, 0) AS arrivals,
+SELECT airport, flight_date, coalesce(outbound.n, 0) AS departures,
+    coalesce(inbound.n, 0) AS arrivals,
     coalesce(cancelled, 0) AS cancelled_departures, mean_dep_delay, mean_arr_delay
 FROM outbound FULL JOIN inbound USING (airport, flight_date)

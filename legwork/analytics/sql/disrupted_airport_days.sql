@@ -8,5 +8,6 @@ SELECT days.*,
     if(count(past.origin) >= 5, stddev_samp(past.mean_delay), NULL) AS spread,
     coalesce(days.mean_delay > baseline + 3 * spread, false) AS disrupted
 FROM days LEFT JOIN days past
-    ON past.origin = days.origin AND past.flight_date BETWEEN days.flight_date - 14 AND days.flight_date - 1
+    ON past.origin = days.origin AND past.flight_date BETWEEN days.flight_date - 14
+        AND days.flight_date - 1
 GROUP BY days.origin, days.flight_date, days.mean_delay

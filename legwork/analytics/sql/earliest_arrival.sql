@@ -11,7 +11,8 @@ WITH RECURSIVE usable AS MATERIALIZED (
     UNION
     SELECT travel_date, dest, min(arr_time)
     FROM arrivals JOIN usable
-        ON flight_date = travel_date AND origin = airport AND dep_time >= arrived + INTERVAL 45 MINUTE
+        ON flight_date = travel_date AND origin = airport
+            AND dep_time >= arrived + INTERVAL 45 MINUTE
     GROUP BY ALL
 )
 SELECT travel_date, airport, min(arrived) AS earliest_arr

@@ -1,6 +1,7 @@
 WITH RECURSIVE legs AS MATERIALIZED (
     SELECT *, coalesce(
-        dep_delay_minutes > 15 AND lag(dest) OVER path = origin AND lag(arr_delay_minutes) OVER path > 15,
+        dep_delay_minutes > 15 AND lag(dest) OVER path = origin AND lag(arr_delay_minutes)
+            OVER path > 15,
         false
     ) AS inherited
     FROM {{aircraft_legs}} WINDOW path AS (PARTITION BY tail_number ORDER BY turn)

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions import present
 from legwork.sources.raw import is_csv
 
 
@@ -36,14 +37,13 @@ def locate_objects(listing: DataFrame, zones: Zones = DEFAULT_ZONES) -> DataFram
         F.col("zone") == "processed", F.regexp_replace(key, f"{processed}(?s:.*)", "$1-$2-$3")
     )
     origin_folder = F.regexp_extract(key, f"{processed}(origin=[^/]*)/", 4)
-    return listing.withColumn(
-        "zone", F.when(key.rlike(raw), "raw").when(key.rlike(processed), "processed")
-    ).withColumns(
-        {
-            "object_date": spelt_date.try_cast("date"),
-            "origin_folder": F.nullif(origin_folder, F.lit("")),
-        }
-    ).dropna(subset="object_date")
+    zone = F.when(key.rlike(raw), "raw").when(key.rlike(processed), "processed")
+    return (
+        listing.withColumn("zone", zone)
+        .withColumn("object_date", spelt_date.try_cast("date"))
+        .withColumn("origin_folder", F.nullif(origin_folder, F.lit("")))
+        .where(present("object_date"))
+    )
 
 
 def _bytes_if(condition: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 # The "today" of ready-made queries whose caller gives none. Fixed, so that results repeat.
 DEFAULT_RUN_DATE = date(2026, 3, 17)
 
@@ -22,3 +24,11 @@ def date_range(first: date | str, last: date | str) -> list[date]:
     """Every date from ``first`` to ``last``, both included."""
     first, last = parse_date(first), parse_date(last)
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def landing_dates(rows: DataFrame) -> list[date]:
+    """The distinct ``ingest_date`` values, in order. The calendar bounds them, not the data.
+
+    As a filter they prune files and partitions, which a join on the date would not.
+    """
+    return sorted(day for (day,) in rows.select("ingest_date").distinct().collect())

@@ -1,5 +1,11 @@
 """Column expressions. All are built from Spark's own functions, and none raises on bad data."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

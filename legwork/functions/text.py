@@ -1,6 +1,7 @@
 """Cleaning, matching and listing text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,11 +9,36 @@ from pyspark.sql import functions as F
 from legwork.contract import NULL_TOKENS
 from legwork.functions import ColumnOrName
 
+# A token of n letters has 2**n spellings. Up to this length they are worth listing.
+_MAX_LISTED_LENGTH = 6
 
-def clean_text(value: ColumnOrName, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """Trim spaces (not tabs) and turn the null tokens, in any case, into null."""
-    trimmed = F.trim(value)
-    return F.when(~F.lower(trimmed).isin([token.lower() for token in null_tokens]), trimmed)
+
+def quoted_name(name: str) -> str:
+    """A column name as SQL. Columns outside the contract may have any characters in theirs."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(text: str) -> str:
+    """A text literal as SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def clean_text(name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """A column without spaces (not tabs) at its ends, and null for a null token in any case."""
+    trimmed = f"trim({quoted_name(name)})"
+    if not null_tokens:
+        return F.expr(trimmed)
+    # Looking a value up among all spellings of the tokens is much cheaper than lower-casing it.
+    if max(map(len, null_tokens)) <= _MAX_LISTED_LENGTH:
+        value, spellings = trimmed, {text for token in null_tokens for text in _all_cases(token)}
+    else:
+        value, spellings = f"lower({trimmed})", {token.lower() for token in null_tokens}
+    listed = ", ".join(map(quoted_text, sorted(spellings)))
+    return F.expr(f"if({value} IN ({listed}), NULL, {trimmed})")
+
+
+def _all_cases(token: str) -> Iterator[str]:
+    return map("".join, product(*({letter.lower(), letter.upper()} for letter in token)))
 
 
 def anchored(pattern: str) -> str:

@@ -47,7 +47,9 @@ class ArrivalModel:
     def fit(cls, legs: DataFrame) -> "ArrivalModel":
         """Learn from legs with both delays. Weighted group means give the same fit as the rows."""
         change = F.col("arr_delay_minutes").cast("double") - F.col("dep_delay_minutes")
-        bounded = F.greatest(F.least(change, F.lit(_MAX_CHANGE_MINUTES)), F.lit(-_MAX_CHANGE_MINUTES))
+        bounded = F.greatest(
+            F.least(change, F.lit(_MAX_CHANGE_MINUTES)), F.lit(-_MAX_CHANGE_MINUTES)
+        )
         examples = materialize(
             _with_features(legs)
             .groupBy(*_FEATURES)
@@ -78,7 +80,9 @@ class ArrivalModel:
 
 def predict_arrival_delays(legs: DataFrame, cutoff: date) -> DataFrame:
     """Learn from legs before ``cutoff``; predict for each later key and departure delay."""
-    past, held_out = split_by_date(legs.where(is_completed() & F.isnotnull("dep_delay_minutes")), cutoff)
+    past, held_out = split_by_date(
+        legs.where(is_completed() & F.isnotnull("dep_delay_minutes")), cutoff
+    )
     model = ArrivalModel.fit(past)
     log.info(
         "mean absolute error from %s on: %s minutes, against %s for the departure delay alone",

@@ -18,11 +18,15 @@ def split_by_date(legs: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 def with_schedule_features(legs: DataFrame) -> DataFrame:
     """Add the ``weekday`` and the scheduled local ``dep_hour``."""
-    return legs.withColumns({"weekday": F.weekday("flight_date"), "dep_hour": F.hour("scheduled_dep")})
+    return legs.withColumns(
+        {"weekday": F.weekday("flight_date"), "dep_hour": F.hour("scheduled_dep")}
+    )
 
 
 def category_hasher(columns: Sequence[str]) -> FeatureHasher:
-    """One indicator per value. Hashing needs no vocabulary, and an unseen or null code adds nothing."""
+    """One indicator per value. Hashing needs no vocabulary and accepts unseen and null codes."""
     return FeatureHasher(
-        numFeatures=2**16, inputCols=list(columns), categoricalCols=list(columns), outputCol="features"
+        numFeatures=2**14, inputCols=list(columns), categoricalCols=list(
+            columns
+        ), outputCol="features"
     )

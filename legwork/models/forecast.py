@@ -46,13 +46,22 @@ def forecast_late_rates(legs: DataFrame, first_date: date, days: int = 7) -> Dat
         .join(origins, "origin")
         .withColumn("forecast_date", F.explode(coming))
         .join(weekdays, F.weekday("forecast_date") == F.col("weekday"), "left")
-        .select("origin", "forecast_date", "past_rate", F.least(forecast, F.lit(1.0)).alias("forecast_rate"))
+        .select(
+            "origin",
+            "forecast_date",
+            "past_rate",
+            F.least(forecast, F.lit(1.0)).alias("forecast_rate"),
+        )
     )
 
 
 def _fit(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each weekday's ``weekday_rate`` and each origin's ``origin_factor``."""
-    weekdays = history.groupBy("weekday").agg((F.sum("late") / F.sum("flown")).alias("weekday_rate"))
+    weekdays = history.groupBy("weekday").agg(
+        (F.sum("late") / F.sum("flown")).alias("weekday_rate")
+    )
     observed, expected = F.sum("late"), F.sum(F.expr("flown * weekday_rate"))
     factor = (observed + _PRIOR_LATE_LEGS) / (expected + _PRIOR_LATE_LEGS)
-    return weekdays, history.join(weekdays, "weekday").groupBy("origin").agg(factor.alias("origin_factor"))
+    return weekdays, history.join(weekdays, "weekday").groupBy("origin").agg(
+        factor.alias("origin_factor")
+    )

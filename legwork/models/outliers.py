@@ -1,77 +1,82 @@
 """Finding legs that keep every rule and are still implausible for their route."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.contract import LEG_KEY
+from legwork.functions import present
 from legwork.functions.clock import whole_minutes_between
 from legwork.functions.delays import flew_as_planned
-from legwork.functions.text import names_where
 from legwork.operators.curate import standardize
 from legwork.operators.joins import broadcast_if_small
+from legwork.operators.percentiles import exact_percentiles
 from legwork.quality.rules import is_failing
 from legwork.workspace import materialize
 
 # The measures of a leg, each with the least spread assumed for it. Without a floor, a route whose
-# legs mostly agree exactly would flag every rounding difference.
+# legs mostly agree exactly would flag every difference of a mile or a minute.
 MIN_SPREADS = {
-    "distance_miles": 2.0,
-    "air_time_minutes": 6.0,
-    "taxi_out_minutes": 10.0,
-    "taxi_in_minutes": 8.0,
-    "speed_mph": 25.0,
-    "unexplained_minutes": 15.0,
+    "distance_miles": 2,
+    "air_time_minutes": 6,
+    "taxi_out_minutes": 10,
+    "taxi_in_minutes": 8,
+    "speed_mph": 25,
+    "unexplained_minutes": 15,
 }
 
+_ROUTE_MEASURE = ["origin", "dest", "measure"]
 _INTERQUARTILE_SIGMAS = 1.349
 
 
 def unusual_legs(delivered: DataFrame, threshold: float = 6.0, min_legs: int = 8) -> DataFrame:
     """The valid legs with a measure more than ``threshold`` spreads from their route's median.
 
-    Takes legs as delivered. Each result has its greatest such distance as ``score`` and lists the
-    ``unusual`` measures. Medians and quartiles are not swayed by the outliers themselves. A route
-    with fewer than ``min_legs`` values of a measure has no norm for it yet.
+    Takes legs as delivered. Each result lists its ``unusual`` measures and gives the worst one:
+    the ``measure``, its ``value``, the route's ``typical`` value and the distance as ``score``.
     """
-    flown = standardize(delivered.where(~is_failing() & flew_as_planned()))
-    measured = _with_joint_measures(flown.dropna(subset=["origin", "dest"]))
-    norms = materialize(
-        measured.groupBy("origin", "dest").agg(
-            *(_norm(name, min_legs).alias(f"{name}_norm") for name in MIN_SPREADS)
-        )
-    )
-    distances = {
-        name: F.expr(f"abs({name} - {name}_norm.median) / {name}_norm.spread") for name in MIN_SPREADS
-    }
-    unusual = names_where({name: distance > threshold for name, distance in distances.items()})
+    values = _measure(delivered.where(~is_failing() & flew_as_planned()))
+    norms = materialize(_route_norms(values, min_legs))
     return (
-        measured.join(broadcast_if_small(norms, norms.count()), ["origin", "dest"])
-        .withColumn("score", F.greatest(*distances.values()))
+        values.join(broadcast_if_small(norms, norms.count()), _ROUTE_MEASURE)
+        .withColumn("score", F.expr("abs(value - typical) / spread"))
         .where(F.col("score") > threshold)
-        .select("ingest_date", *LEG_KEY, *MIN_SPREADS, "score", unusual.alias("unusual"))
+        .groupBy("ingest_date", *LEG_KEY)
+        .agg(
+            F.max(F.struct("score", "measure", "value", "typical")).alias("worst"),
+            F.array_join(F.sort_array(F.collect_set("measure")), ",").alias("unusual"),
+        )
+        .select("ingest_date", *LEG_KEY, "worst.*", "unusual")
     )
 
 
-def _with_joint_measures(legs: DataFrame) -> DataFrame:
-    """Add measures of how a leg's values fit together.
+def _measure(legs: DataFrame) -> DataFrame:
+    """One row per leg and measure. Two of the measures say how a leg's values fit together.
 
-    Gate-to-gate clock time less the three durations leaves only the difference between the two
-    airports' clocks, which is the same for all legs of a route.
+    One is the speed. The other is gate-to-gate clock time less the three durations, which leaves
+    only the difference between the airports' clocks and so is alike for all legs of a route.
     """
     gate_to_gate = whole_minutes_between(F.col("dep_time"), F.col("arr_time"))
     moving = F.expr("bigint(taxi_out_minutes) + air_time_minutes + taxi_in_minutes")
-    return legs.withColumns(
-        {
-            "speed_mph": 60 * F.try_divide("distance_miles", "air_time_minutes"),
-            "unexplained_minutes": gate_to_gate - moving,
-        }
+    measures = ", ".join(
+        f"'{name}', bigint({name}), {floor}" for name, floor in MIN_SPREADS.items()
+    )
+    return (
+        standardize(legs)
+        .where(present("origin", "dest"))
+        .withColumn("speed_mph", F.expr("60L * distance_miles DIV nullifzero(air_time_minutes)"))
+        .withColumn("unexplained_minutes", gate_to_gate - moving)
+        .selectExpr(
+            "ingest_date",
+            *LEG_KEY,
+            f"stack({len(MIN_SPREADS)}, {measures}) AS (measure, value, min_spread)",
+        )
     )
 
 
-def _norm(measure: str, min_legs: int) -> Column:
-    quartiles = F.percentile_approx(F.col(measure).cast("double"), [0.25, 0.5, 0.75], 200)
-    spread = (quartiles[2] - quartiles[0]) / _INTERQUARTILE_SIGMAS
-    norm = F.struct(
-        quartiles[1].alias("median"), F.greatest(spread, F.lit(MIN_SPREADS[measure])).alias("spread")
+def _route_norms(values: DataFrame, min_legs: int) -> DataFrame:
+    """Medians and quartiles, which the outliers themselves do not sway. Rare routes get none."""
+    quartiles = exact_percentiles(values, [*_ROUTE_MEASURE, "min_spread"], "value", (25, 50, 75))
+    spread = F.greatest(F.expr("p75 - p25") / _INTERQUARTILE_SIGMAS, "min_spread")
+    return quartiles.where(F.col("size") >= min_legs).select(
+        *_ROUTE_MEASURE, F.col("p50").alias("typical"), spread.alias("spread")
     )
-    return F.when(F.count(measure) >= min_legs, norm)

@@ -2,15 +2,18 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.contract import DELAY_BUCKETS
+from legwork.functions import present
 from legwork.functions.delays import is_completed
 from legwork.workspace import materialize
 
 SHARES = ("share_on_time", "share_0_15", "share_16_60", "share_over_60")
 
+_MAX_STARTS = 10
+
 
 def delay_profiles(legs: DataFrame, min_legs: int = 10) -> DataFrame:
     """For each flight with enough completed legs, the share of them in every delay bucket."""
@@ -20,7 +23,7 @@ def delay_profiles(legs: DataFrame, min_legs: int = 10) -> DataFrame:
     ]
     return (
         legs.where(is_completed())
-        .dropna(subset=["airline_code", "flight_number"])
+        .where(present("airline_code", "flight_number"))
         .groupBy("airline_code", "flight_number")
         .agg(*shares, F.count("*").alias("legs"))
         .where(F.col("legs") >= min_legs)
@@ -28,17 +31,24 @@ def delay_profiles(legs: DataFrame, min_legs: int = 10) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
-    """Add a k-means ``cluster`` to ``delay_profiles``, numbered from the most punctual down.
-
-    K-means can settle in a poor local optimum, so the tightest of several ``restarts`` is kept.
-    """
-    points = materialize(profiles).withColumn("features", array_to_vector(F.array(*SHARES)))
-    if points.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    fits = (KMeans(k=clusters, seed=seed, tol=1e-3).fit(points) for seed in range(restarts))
-    assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
-    ranking = assigned.groupBy("prediction").agg(F.avg("share_on_time").alias("on_time")).collect()
-    order = [row.prediction for row in sorted(ranking, key=lambda row: (-row.on_time, row.prediction))]
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """Add a k-means ``cluster`` to ``delay_profiles``, numbered from the most punctual down."""
+    profiles = materialize(profiles)
+    features = array_to_vector(F.array(*SHARES))
+    points = materialize(profiles.groupBy(*SHARES).count()).withColumn("features", features)
+    if points.count() <= clusters:
+        own_cluster = F.row_number().over(Window.orderBy(*map(F.desc, SHARES))) - 1
+        numbered = points.select(*SHARES, own_cluster.alias("cluster"))
+        return profiles.join(numbered, list(SHARES)).select(*profiles.columns, "cluster")
+    on_time = F.sum(F.expr("share_on_time * count")) / F.sum("count")
+    # An unlucky start can leave a cluster empty; another start is then tried.
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-3).fit(points)
+        punctuality = dict(model.transform(points).groupBy("prediction").agg(on_time).collect())
+        if len(punctuality) == clusters:
+            break
+    order = sorted(punctuality, key=lambda label: (-punctuality[label], label))
     cluster = F.array_position(F.lit(order), F.col("prediction")) - 1
-    return assigned.select(*profiles.columns, cluster.cast("int").alias("cluster"))
+    return model.transform(profiles.withColumn("features", features)).select(
+        *profiles.columns, cluster.cast("int").alias("cluster")
+    )

@@ -14,7 +14,9 @@ from legwork.sources.datasets import read_dataset
 DEFAULT_CUTOFF = date(2026, 3, 9)
 
 
-def late_arrival_classifier(spark: SparkSession, sf_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def late_arrival_classifier(
+    spark: SparkSession, sf_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Each later leg's chance of arriving more than 15 minutes late."""
     return risk.late_arrival_risk(cleaned_legs(spark, sf_dir), cutoff)
 
@@ -24,12 +26,16 @@ def cancellation_risk(spark: SparkSession, sf_dir: str, cutoff: date = DEFAULT_C
     return risk.cancellation_risk(cleaned_legs(spark, sf_dir), cutoff)
 
 
-def arrival_delay_regression(spark: SparkSession, sf_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def arrival_delay_regression(
+    spark: SparkSession, sf_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Each later leg's arrival delay, as predicted when it leaves the gate."""
     return arrival.predict_arrival_delays(cleaned_legs(spark, sf_dir), cutoff)
 
 
-def origin_delay_forecast(spark: SparkSession, sf_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def origin_delay_forecast(
+    spark: SparkSession, sf_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Each origin's share of late arrivals on each of the next seven days."""
     return forecast.forecast_late_rates(cleaned_legs(spark, sf_dir), cutoff)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.contract import LEG_KEY
+from legwork.functions import present
 from legwork.functions.delays import is_completed, is_late
 from legwork.models.features import (
     SCHEDULE_FEATURES,
@@ -65,13 +66,17 @@ class RiskModel:
 
     def score(self, legs: DataFrame, name: str) -> DataFrame:
         """Each distinct key of ``legs`` with its probability, in a column called ``name``."""
-        scored = self.stages.transform(with_schedule_features(legs.select(*LEG_KEY).distinct()))
-        return scored.select(*LEG_KEY, vector_to_array(F.col("probability"))[1].alias(name))
+        keys = with_schedule_features(legs.select(*LEG_KEY).distinct())
+        return self._with_chance(keys, name).select(*LEG_KEY, name)
 
     def area_under_roc(self, legs: DataFrame) -> float:
         """How well the model ranks ``legs``: 0.5 is chance and 1 is perfect."""
-        scored = self.stages.transform(_examples(legs, self.outcome))
-        return BinaryClassificationEvaluator(weightCol="legs").evaluate(scored)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="chance", weightCol="legs")
+        return evaluator.evaluate(self._with_chance(_examples(legs, self.outcome), "chance"))
+
+    def _with_chance(self, rows: DataFrame, name: str) -> DataFrame:
+        chance = vector_to_array(F.col("probability"))[1]
+        return self.stages.transform(rows).withColumn(name, chance)
 
 
 def late_arrival_risk(legs: DataFrame, cutoff: date) -> DataFrame:
@@ -80,8 +85,10 @@ def late_arrival_risk(legs: DataFrame, cutoff: date) -> DataFrame:
 
 
 def cancellation_risk(legs: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from legs before ``cutoff``; give later ones with a known status a ``cancel_probability``."""
-    return _backtest(legs.dropna(subset="cancelled"), cutoff, F.col("cancelled"), "cancel_probability")
+    """Among legs of known status: learn before ``cutoff``, then give a ``cancel_probability``."""
+    return _backtest(
+        legs.where(present("cancelled")), cutoff, F.col("cancelled"), "cancel_probability"
+    )
 
 
 def _backtest(legs: DataFrame, cutoff: date, outcome: Column, name: str) -> DataFrame:

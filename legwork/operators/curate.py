@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from legwork import contract
 from legwork.contract import Kind, require_columns
@@ -38,15 +38,10 @@ def normalize_text(
     """
     names = [field.name for field in legs.schema if isinstance(field.dataType, StringType)]
     return legs.withColumns(
-        {name: clean_text(_quoted(name), () if name in exempt else null_tokens) for name in names}
+        {name: clean_text(name, () if name in exempt else null_tokens) for name in names}
     )
 
 
-def _quoted(name: str) -> str:
-    """Columns outside the contract may have dots or backticks in their names."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def uppercase_codes(legs: DataFrame) -> DataFrame:
     """Upper-case the airport and airline codes, and no other text."""
     return legs.withColumns(
@@ -56,20 +51,31 @@ def uppercase_codes(legs: DataFrame) -> DataFrame:
 
 def repair_types(legs: DataFrame) -> DataFrame:
     """Bring contract columns that have another type to their own; what does not fit is null."""
-    repairs = {}
+    spelt: dict[Kind, list[str]] = {}
     for field in legs.schema:
         kind = contract.KINDS.get(field.name)
         if kind not in REPAIRS or field.dataType == kind.spark_type:
             continue
-        # A number in a date or time column is a spelling such as 20260309, not an offset.
-        spelt = isinstance(field.dataType, StringType) or (
-            isinstance(field.dataType, NumericType) and kind not in (Kind.INTEGER, Kind.FLAG)
-        )
-        value = F.col(field.name)
-        repairs[field.name] = (
-            REPAIRS[kind](value.cast("string")) if spelt else value.try_cast(kind.spark_type)
+        if _is_spelling(field.dataType, kind):
+            spelt.setdefault(kind, []).append(field.name)
+        else:
+            legs = legs.withColumn(field.name, F.col(field.name).try_cast(kind.spark_type))
+    # One repair mapped over all columns of a kind keeps the generated code small enough to compile.
+    for kind, names in spelt.items():
+        texts = F.array(*(F.col(name).cast("string") for name in names))
+        legs = (
+            legs.withColumn("_repaired", F.transform(texts, lambda text: REPAIRS[kind](text)))
+            .withColumns({name: F.get("_repaired", index) for index, name in enumerate(names)})
+            .drop("_repaired")
         )
-    return legs.withColumns(repairs) if repairs else legs
+    return legs
+
+
+def _is_spelling(delivered: DataType, kind: Kind) -> bool:
+    """Text is, and so is a number in a date or time column, such as 20260309."""
+    if isinstance(delivered, NumericType):
+        return kind not in (Kind.INTEGER, Kind.FLAG)
+    return isinstance(delivered, StringType)
 
 
 def with_route(legs: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def curated_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def curated_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Curate a status extract, which lacks most contract columns and has two of its own."""
     columns = ("record_id", "origin", "dest", "tail_number", "cancelled", "remarks")
-    return curate.curate(read_dataset(spark, sf_dir, "text_legs").select(*columns), DEFAULT_RUN_DATE)
+    return curate.curate(
+        read_dataset(spark, sf_dir, "text_legs").select(*columns), DEFAULT_RUN_DATE
+    )
 
 
 def curated_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def curated_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curate.curate(endpoints, DEFAULT_RUN_DATE)
 
 
-def stamped_legs(spark: SparkSession, sf_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def stamped_legs(
+    spark: SparkSession, sf_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """The delivered legs, with a load time given to those that lack one."""
     return curate.stamp_load_time(read_dataset(spark, sf_dir, "flight_legs"), loaded_at)
 
@@ -90,7 +94,9 @@ def leg_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def leg_delay_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each leg's key, arrival delay and bucket."""
-    return curate.with_delay_bucket(cleaned_legs(spark, sf_dir).select(*LEG_KEY, "arr_delay_minutes"))
+    return curate.with_delay_bucket(
+        cleaned_legs(spark, sf_dir).select(*LEG_KEY, "arr_delay_minutes")
+    )
 
 
 def run_date_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,11 +107,17 @@ def run_date_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flight_date_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each leg's key and its partition in a table laid out by flight date."""
-    return curate.with_date_parts(cleaned_legs(spark, sf_dir).select(*LEG_KEY), F.col("flight_date"))
+    return curate.with_date_parts(
+        cleaned_legs(spark, sf_dir).select(*LEG_KEY), F.col("flight_date")
+    )
 
 
-def _repaired(spark: SparkSession, sf_dir: str, repairs: dict[Kind, Callable[[str], Column]]) -> DataFrame:
-    values = [repair(name).alias(name) for kind, repair in repairs.items() for name in columns_of(kind)]
+def _repaired(
+    spark: SparkSession, sf_dir: str, repairs: dict[Kind, Callable[[str], Column]]
+) -> DataFrame:
+    values = [
+        repair(name).alias(name) for kind, repair in repairs.items() for name in columns_of(kind)
+    ]
     return read_dataset(spark, sf_dir, "text_legs").select("record_id", *values)
 
 

@@ -21,33 +21,22 @@ def count_points_in_ranges(
 
     Equal rows are first merged into weights. The line is then cut into blocks of ``width``, so
     that a range is the tail of one block and the head of the next, and a busy key spreads over
-    all its blocks. The work is O(n log m) for m distinct positions in a block, however many pairs
-    there are.
+    all its blocks. Each block is swept upward in ``y`` with running counts of its points by
+    position. The work is O(n log n), however many pairs there are.
     """
     if width <= 0:
         raise ValueError("ranges must have a positive width")
-    block = [*keys, "block"]
-    nodes = _assign_to_nodes(_entries(points, ranges, keys, width), block)
-
-    is_point = F.col("role") == _POINT
-    heights = nodes.groupBy(*block, "node", "y").agg(
-        F.sum(F.when(is_point, F.col("weight")).otherwise(0)).alias("points"),
-        F.sum(F.when(is_point, 0).otherwise(F.col("weight"))).alias("ranges"),
-    )
-    upward = (
-        Window.partitionBy(*block, "node")
-        .orderBy(F.asc_nulls_last("y"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # Spark's sort is quickest when its first column settles most comparisons.
+    block = ["block", *keys]
+    entries = _entries(points, ranges, keys, width)
     return (
-        heights.withColumn("below", F.when(F.isnotnull("y"), F.sum("points").over(upward)))
-        .groupBy(*block, "node")
+        entries.transform(_count_by_position, block)
+        .transform(_count_by_height, block)
+        .groupBy(*keys)
         .agg(
-            (F.sum("points") * F.sum("ranges")).alias("pairs"),
-            F.sum(F.col("ranges") * F.zeroifnull("below")).alias("pairs_below"),
+            F.expr("sum(weight * inside) FILTER (WHERE level = 0)").alias("pairs"),
+            F.expr("sum(weight * below)").alias("pairs_below"),
         )
-        .groupBy(*keys)
-        .agg(F.sum("pairs").alias("pairs"), F.sum("pairs_below").alias("pairs_below"))
         .where("pairs > 0")
     )
 
@@ -68,26 +57,44 @@ def _entries(points: DataFrame, ranges: DataFrame, keys: Sequence[str], width: i
     )
 
 
-def _assign_to_nodes(entries: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Copy entries to tree nodes so that a range meets each of its points in exactly one node.
+def _count_by_position(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Give each bound the points ``inside`` its part of the block, and rank the positions."""
+    along = Window.partitionBy(*block).orderBy("x")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    role, points = F.col("role"), F.expr(f"sum(if(role = {_POINT}, weight, 0))")
+    before = F.zeroifnull(points.over(along.rangeBetween(Window.unboundedPreceding, -1)))
+    inside = F.when(role == _START, points.over(whole) - before).when(
+        role == _END, points.over(along)
+    )
+    ranked = entries.withColumns({"inside": inside, "rank": F.dense_rank().over(along) - 1})
+    return ranked.withColumn("top_rank", F.max("rank").over(whole))
+
 
-    The distinct positions of a block are the leaves of a binary tree, numbered as in a heap. A
-    point joins its leaf and the nodes above it. A range start covers its leaf and every right-hand
-    sibling on the way up; a range end covers its leaf and every left-hand sibling.
+def _count_by_height(ranked: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Give each bound the points inside its part of the block that lie ``below`` it.
+
+    Two ranks are ordered by the one hex ``digit`` that follows their longest common ``prefix``, so
+    sixteen running counts per prefix can compare any number of positions. An entry takes one row
+    per digit; most blocks have at most sixteen positions and need a single ``level``.
     """
-    whole_block = Window.partitionBy(*block)
-    leaves = (
-        entries.withColumn("rank", F.dense_rank().over(whole_block.orderBy("x")) - 1)
-        .withColumn("depth", F.length(F.bin(F.max("rank").over(whole_block))))
-        .withColumn("leaf", F.expr("shiftleft(1L, depth) + rank"))
-        .withColumn("level", F.expr("explode(sequence(0, depth))"))
+    digits = (
+        ranked.withColumn("level", F.expr("explode(sequence(0, length(hex(top_rank)) - 1))"))
+        .withColumn("prefix", F.expr("shiftright(bigint(rank), 4 * level + 4)"))
+        .withColumn("digit", F.expr("shiftright(rank, 4 * level) & 15"))
     )
-    role, ancestor = F.col("role"), F.expr("shiftright(leaf, level)")
-    node = (
-        # The root has no sibling, so its turn is used to put a range bound on its own leaf.
-        F.when(ancestor == 1, F.when(role != _POINT, F.col("leaf")))
-        .when(role == _POINT, ancestor)
-        .when((role == _START) & (ancestor.bitwiseAND(1) == 0), ancestor + 1)
-        .when((role == _END) & (ancestor.bitwiseAND(1) == 1), ancestor - 1)
+    # At equal heights the bounds come before the points, which makes "below" strict.
+    upward = (
+        Window.partitionBy(*block, "level", "prefix")
+        .orderBy(F.asc_nulls_last("y"), "role")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return leaves.select(*block, node.alias("node"), "role", "y", "weight").dropna(subset="node")
+    counts = [
+        F.expr(f"sum(if(role = {_POINT} AND digit < {digit}, weight, 0))").over(upward)
+        for digit in range(17)
+    ]
+    # Points with an equal digit are left to the next level, except at the last, where they count.
+    below = f"""
+        CASE WHEN y IS NULL OR role = {_POINT} THEN 0
+             WHEN role = {_START} THEN under_digit[16] - under_digit[digit + int(level > 0)]
+             ELSE under_digit[digit + int(level = 0)] END"""
+    return digits.withColumn("under_digit", F.array(*counts)).withColumn("below", F.expr(below))

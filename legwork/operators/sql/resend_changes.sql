@@ -23,18 +23,23 @@ WITH old AS (
             if(old.origin_city IS DISTINCT FROM new.origin_city, 'origin_city', NULL),
             if(old.dest_city IS DISTINCT FROM new.dest_city, 'dest_city', NULL),
             if(old.dep_time IS DISTINCT FROM new.dep_time, 'dep_time', NULL),
-            if(old.dep_delay_minutes IS DISTINCT FROM new.dep_delay_minutes, 'dep_delay_minutes', NULL),
+            if(old.dep_delay_minutes IS DISTINCT FROM new.dep_delay_minutes, 'dep_delay_minutes',
+            NULL),
             if(old.scheduled_arr IS DISTINCT FROM new.scheduled_arr, 'scheduled_arr', NULL),
             if(old.arr_time IS DISTINCT FROM new.arr_time, 'arr_time', NULL),
-            if(old.arr_delay_minutes IS DISTINCT FROM new.arr_delay_minutes, 'arr_delay_minutes', NULL),
+            if(old.arr_delay_minutes IS DISTINCT FROM new.arr_delay_minutes, 'arr_delay_minutes',
+            NULL),
             if(old.cancelled IS DISTINCT FROM new.cancelled, 'cancelled', NULL),
-            if(old.cancellation_code IS DISTINCT FROM new.cancellation_code, 'cancellation_code', NULL),
+            if(old.cancellation_code IS DISTINCT FROM new.cancellation_code, 'cancellation_code',
+            NULL),
             if(old.diverted IS DISTINCT FROM new.diverted, 'diverted', NULL),
             if(old.wheels_off IS DISTINCT FROM new.wheels_off, 'wheels_off', NULL),
             if(old.wheels_on IS DISTINCT FROM new.wheels_on, 'wheels_on', NULL),
-            if(old.taxi_out_minutes IS DISTINCT FROM new.taxi_out_minutes, 'taxi_out_minutes', NULL),
+            if(old.taxi_out_minutes IS DISTINCT FROM new.taxi_out_minutes, 'taxi_out_minutes',
+            NULL),
             if(old.taxi_in_minutes IS DISTINCT FROM new.taxi_in_minutes, 'taxi_in_minutes', NULL),
-            if(old.air_time_minutes IS DISTINCT FROM new.air_time_minutes, 'air_time_minutes', NULL),
+            if(old.air_time_minutes IS DISTINCT FROM new.air_time_minutes, 'air_time_minutes',
+            NULL),
             if(old.distance_miles IS DISTINCT FROM new.distance_miles, 'distance_miles', NULL),
             if(old.equipment IS DISTINCT FROM new.equipment, 'equipment', NULL),
             if(old.data_source IS DISTINCT FROM new.data_source, 'data_source', NULL)

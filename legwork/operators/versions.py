@@ -4,18 +4,25 @@ All operators take cleaned legs and are aggregates rather than windows or joins:
 its copies of a key to one before the shuffle, and null key parts group like any other value.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from legwork.contract import COLUMNS, LEG_KEY
+from legwork.dates import landing_dates
 from legwork.functions import ColumnOrName
 from legwork.functions.text import names_where
 
 DETAIL_COLUMNS = tuple(name for name in COLUMNS if name not in (*LEG_KEY, "ingest_ts"))
 
 
+def group_by_leg(legs: DataFrame, *more_keys: str) -> GroupedData:
+    """Group by the leg key, for aggregates over structs, which Spark computes by sorting.
+
+    The leading ``key_hash`` lets the sort settle nearly every comparison without reading the rows.
+    """
+    return legs.groupBy(F.xxhash64(*LEG_KEY).alias("key_hash"), *LEG_KEY, *more_keys)
+
+
 def _version(*carried: ColumnOrName) -> Column:
     """Orders the versions of a key: by load time, then by content, so ties are settled too."""
     return F.struct("ingest_ts", *DETAIL_COLUMNS, *carried)
@@ -26,19 +33,20 @@ def _unpacked(version: str) -> list[str]:
 
 
 def _latest_of_each_side(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], version: Column
+    old: DataFrame, new: DataFrame, version: Column, *more_keys: str
 ) -> DataFrame:
-    """Per key, the latest ``old`` and ``new`` version; null where a side lacks the key."""
+    """Per leg, the latest ``old`` and ``new`` version; null where a side lacks the leg."""
+    keys = (*LEG_KEY, *more_keys)
     sides = old.select(*keys, version.alias("old")).unionByName(
         new.select(*keys, version.alias("new")), allowMissingColumns=True
     )
-    return sides.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return group_by_leg(sides, *more_keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
 
 
 def latest_versions(legs: DataFrame) -> DataFrame:
     """One row per leg: its most recently loaded version, and how many ``versions`` there were."""
     return (
-        legs.groupBy(*LEG_KEY)
+        group_by_leg(legs)
         .agg(F.max(_version()).alias("latest"), F.count("*").alias("versions"))
         .select(*_unpacked("latest"), "versions")
     )
@@ -52,7 +60,7 @@ def merge_versions(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFr
     ``inserted`` or ``updated``.
     """
     incoming = incoming.withColumns({"batch": F.lit(batch), "action": F.lit("inserted")})
-    sides = _latest_of_each_side(stored, incoming, LEG_KEY, _version("batch", "action"))
+    sides = _latest_of_each_side(stored, incoming, _version("batch", "action"))
     # Inside a struct, null compares below every time instead of making the comparison null.
     updated = F.isnotnull("old") & (F.struct("new.ingest_ts") > F.struct("old.ingest_ts"))
     winner = F.when(updated, F.col("new")).otherwise(F.coalesce("old", "new"))
@@ -65,8 +73,8 @@ def merge_versions(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFr
 
 def delivery_changes(first: DataFrame, resent: DataFrame) -> DataFrame:
     """The legs that a second delivery of some landing dates adds, removes or changes."""
-    replaced = first.join(resent.select("ingest_date").distinct(), "ingest_date", "left_semi")
-    sides = _latest_of_each_side(replaced, resent, ("ingest_date", *LEG_KEY), _version())
+    replaced = first.where(F.col("ingest_date").isin(landing_dates(resent)))
+    sides = _latest_of_each_side(replaced, resent, _version(), "ingest_date")
     differing = names_where(
         {name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in DETAIL_COLUMNS}
     )

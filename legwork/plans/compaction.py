@@ -51,10 +51,10 @@ def compact(table: DailyTable, target_file_bytes: int = TARGET_FILE_BYTES) -> in
         rows.write.parquet(folder)
         copy = table.spark.read.schema(rows.schema).parquet(folder)
         _require_equal_counts(rows, copy)
-        slot = F.pmod(F.xxhash64(*table.schema.names), F.col("wanted"))
-        table.overwrite_partitions(
-            copy.repartition(sum(wanted_files), "partition", slot), rebalance=False
-        )
+        # A row's place in the copy spreads even identical rows, and is the same if a task reruns.
+        slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("wanted"))
+        arranged = copy.withColumn("slot", slot).repartition(sum(wanted_files), "partition", "slot")
+        table.overwrite_partitions(arranged, rebalance=False)
     return sum(partitions)
 
 
@@ -62,6 +62,8 @@ def _require_equal_counts(original: DataFrame, copy: DataFrame) -> None:
     signed = original.select("partition", F.lit(1).alias("sign")).union(
         copy.select("partition", F.lit(-1))
     )
-    unequal = signed.groupBy("partition").agg(F.sum("sign").alias("lost")).where("lost != 0").first()
+    unequal = signed.groupBy("partition").agg(
+        F.sum("sign").alias("lost")
+    ).where("lost != 0").first()
     if unequal:
         raise CompactionError(f"the copy of {unequal.partition} is off by {unequal.lost} rows")

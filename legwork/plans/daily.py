@@ -25,6 +25,10 @@ from legwork.sources.tables import CuratedTable
 log = logging.getLogger(__name__)
 
 
+class LoadError(Exception):
+    """Some of the dates asked for were not loaded."""
+
+
 class Status(StrEnum):
     """How a date's run ended."""
 
@@ -97,10 +101,17 @@ def load_days(
     return runs
 
 
+def require_success(runs: Iterable[DayRun]) -> None:
+    """Raise ``LoadError`` unless every run succeeded."""
+    if missed := [f"{run.run_date} ({run.status})" for run in runs if not run.succeeded]:
+        raise LoadError(f"not loaded: {', '.join(missed)}")
+
+
 def _check_files(spark: SparkSession, raw_zone: str, runs: dict[date, DayRun]) -> None:
     """End the dates whose files the strict reader would refuse, so they cannot fail the others."""
     folders = {day: raw.day_folder(raw_zone, day) for day in runs}
-    refusal = F.when(F.col("status") != "ok", F.concat_ws(" ", "status", "file", "first_bad_line"))
+    reason = F.expr("concat_ws(' ', file || ':', status, 'at line ' || first_bad_line)")
+    refusal = F.when(F.col("status") != "ok", reason)
     verdicts = (
         judge_files(raw.read_lines(spark, *folders.values()))
         .groupBy(raw.ingest_date_of("file").alias("day"))
@@ -117,7 +128,7 @@ def _check_files(spark: SparkSession, raw_zone: str, runs: dict[date, DayRun]) -
             if not raw.read_lines(spark, folders[day]).inputFiles():
                 run.end(Status.NO_DATA, "no CSV file has landed")
         elif verdict.refused:
-            run.end(Status.FAILED, f"{verdict.refused} files refused, such as: {verdict.example}")
+            run.end(Status.FAILED, f"{verdict.refused} files refused, such as {verdict.example}")
         else:
             run.raw_rows = verdict.records
 
@@ -148,14 +159,16 @@ def load_deliveries(
     *,
     validate: bool = False,
 ) -> list[DayRun]:
-    """The whole way from delivered files to SQL: land, load, verify and publish as ``table_name``."""
+    """From delivered files to SQL: land, load, verify, and publish as ``table_name``."""
     landed, runs = [], []
     for delivery in landing.judge_deliveries(landing.land_inbox(spark, inbox, raw_zone)).collect():
         if delivery.status == "landed":
             landed.append(delivery.ingest_date)
         else:
             status = Status.NO_DATA if delivery.status == "no_csv" else Status.FAILED
-            runs.append(DayRun(delivery.ingest_date, status, detail=f"not landed: {delivery.status}"))
+            runs.append(
+                DayRun(delivery.ingest_date, status, detail=f"not landed: {delivery.status}")
+            )
     runs += load_days(spark, raw_zone, curated_zone, landed, validate=validate)
     catalog.publish(CuratedTable(spark, curated_zone), table_name)
     return sorted(runs, key=lambda run: run.run_date)

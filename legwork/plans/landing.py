@@ -94,16 +94,12 @@ def with_headers(files: DataFrame) -> DataFrame:
     """Read the first line of each CSV ``source``; adds ``header`` and ``header_bytes``."""
     line = objects.first_line(F.when(raw.is_csv("file_path"), F.col("source")))
     text = F.make_valid_utf8(line.cast("string"))
-    return files.withColumns(
-        {
-            "header": F.regexp_replace(text, r"\A\x{FEFF}|\r?\n\z", ""),
-            "header_bytes": F.octet_length(line),
-        }
-    )
+    without_mark_and_ending = F.regexp_replace(text, r"\A\x{FEFF}|\r?\n\z", "")
+    return files.withColumns({"header": without_mark_and_ending, "header_bytes": F.length(line)})
 
 
 def judge_deliveries(files: DataFrame) -> DataFrame:
-    """Per ``ingest_date``: ``no_csv``, ``bad_header`` if any header is too long or short, or ``landed``."""
+    """Per ``ingest_date``: ``no_csv``, ``bad_header`` for any wrong field count, or ``landed``."""
     is_csv = raw.is_csv("file_path")
     csv_files = F.count_if(is_csv)
     bad_files = F.count_if(is_csv & ~strict.has_contract_width("header"))
@@ -160,7 +156,9 @@ def _sync(files: DataFrame, raw_zone: str, dry_run: bool, part_bytes: int) -> Da
 
 def _report_bad_headers(files: DataFrame) -> None:
     bad = files.where(raw.is_csv("file_path") & ~strict.has_contract_width("header"))
-    for source, fields in bad.select("source", F.size(strict.header_fields("header"))).toLocalIterator():
+    for source, fields in bad.select(
+        "source", F.size(strict.header_fields("header"))
+    ).toLocalIterator():
         log.warning("%s has %d header fields instead of %d", source, fields, len(COLUMNS))
 
 

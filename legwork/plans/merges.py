@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork import contract
+from legwork.dates import landing_dates
 from legwork.operators.curate import clean, curate
+from legwork.operators.joins import broadcast_if_small
 from legwork.operators.versions import merge_versions
 from legwork.sources.tables import CuratedTable, DailyTable
+from legwork.workspace import materialize
 
 
 def flight_date_table(spark: SparkSession, path: str) -> CuratedTable:
@@ -19,22 +22,24 @@ def flight_date_table(spark: SparkSession, path: str) -> CuratedTable:
 def load_by_flight_date(landings: DataFrame, table: CuratedTable) -> None:
     """Merge whole landings into a ``flight_date_table``.
 
-    Overwriting would let a few late rows wipe out an old flight date. Instead, each partition
-    that the batch reaches is rewritten with the rows that other landings put there. Rows from the
-    batch's own landings are replaced, so loading them again adds nothing.
+    Overwriting would let a few late rows wipe out an old flight date, so new landings are
+    appended. If the table already has rows of the batch's landings, from an earlier or an
+    interrupted run, the partitions that the batch reaches are rewritten without them instead.
     """
+    batch = curate(landings, F.col("flight_date")).select(*table.schema.names)
+    stored = table.read_beside(batch)
+    same_landing = F.col("ingest_date").isin(landing_dates(landings))
+    if stored.where(same_landing).isEmpty():
+        table.append(batch)
+        return
     partition = F.struct(*contract.PARTITION_COLUMNS).alias("partition")
-
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return (
-            stored.join(batch.select("ingest_date").distinct(), "ingest_date", "left_anti")
-            .select("*", partition)
-            .join(batch.select(partition).distinct(), "partition", "left_semi")
-            .drop("partition")
-            .unionByName(batch)
-        )
-
-    table.merge(curate(landings, F.col("flight_date")).select(*table.schema.names), combine)
+    reached = materialize(batch.select(partition).distinct())
+    others = (
+        stored.where(~same_landing)
+        .select("*", partition)
+        .join(broadcast_if_small(reached, reached.count()), "partition", "left_semi")
+    )
+    table.overwrite_partitions(others.drop("partition").unionByName(batch))
 
 
 def leg_table(spark: SparkSession, path: str) -> DailyTable:
@@ -51,4 +56,5 @@ def upsert_legs(legs: DataFrame, table: DailyTable, batch: str) -> None:
 
     Stale versions are ignored, so merging a batch again changes nothing.
     """
-    table.merge(clean(legs), lambda stored, incoming: merge_versions(stored, incoming, batch))
+    incoming = clean(legs)
+    table.overwrite_partitions(merge_versions(table.read_beside(incoming), incoming, batch))

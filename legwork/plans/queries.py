@@ -8,17 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.audit.storage import DEFAULT_ZONES
 from legwork.audit.table import control_totals, partition_totals, reconcile
 from legwork.contract import COLUMNS, PARTITION_COLUMNS
 from legwork.dates import DEFAULT_RUN_DATE
-from legwork.audit.storage import DEFAULT_ZONES
 from legwork.operators.curate import curate, curate_by_landing
 from legwork.plans import backfill, landing, merges, quarantine
 from legwork.quality.files import summarize_lines
 from legwork.quality.rules import STATUS_NULLS
-from legwork.sources.datasets import read_dataset
+from legwork.sources.datasets import new_table, read_dataset
 from legwork.sources.ledger import RunLedger
-from legwork.sources.queries import new_table
 from legwork.sources.tables import CuratedTable
 from legwork.workspace import materialize, new_folder
 
@@ -49,10 +48,14 @@ def rerun_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rerun_replace_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all landings and let each resend replace its whole day; count rows before and after."""
     table = new_table(curate_by_landing(read_dataset(spark, sf_dir, "flight_legs")))
-    before = materialize(partition_totals(table.read()).withColumnRenamed("row_count", "rows_before"))
+    before = materialize(
+        partition_totals(table.read()).withColumnRenamed("row_count", "rows_before")
+    )
     table.replace_days(curate_by_landing(read_dataset(spark, sf_dir, "resent_legs")))
     after = partition_totals(table.read()).withColumnRenamed("row_count", "rows_after")
-    return before.join(after, list(PARTITION_COLUMNS), "full").fillna(0, ["rows_before", "rows_after"])
+    return before.join(after, list(PARTITION_COLUMNS), "full").fillna(
+        0, ["rows_before", "rows_after"]
+    )
 
 
 def row_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,11 +67,15 @@ def row_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile(table, ledger)
 
 
-def flight_date_load(spark: SparkSession, sf_dir: str, rerun_date: date = date(2026, 3, 9)) -> DataFrame:
-    """Build the flight-date table in batches around a landing that is run twice; give control totals."""
+def flight_date_load(
+    spark: SparkSession, sf_dir: str, rerun_date: date = date(2026, 3, 9)
+) -> DataFrame:
+    """Build the flight-date table in batches, one of them run twice; give its control totals."""
     legs, landed = read_dataset(spark, sf_dir, "flight_legs"), F.col("ingest_date")
     table = merges.flight_date_table(spark, new_folder(spark, "by-flight-date"))
-    for batch in (landed < rerun_date, landed == rerun_date, landed == rerun_date, landed > rerun_date):
+    for batch in (
+        landed < rerun_date, landed == rerun_date, landed == rerun_date, landed > rerun_date
+    ):
         merges.load_by_flight_date(legs.where(batch), table)
     return control_totals(table.read())
 
@@ -91,7 +98,10 @@ def quarantine_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     loaded = (
         table.read()
         .groupBy(table.day().alias("ingest_date"))
-        .agg(F.count("*").alias("loaded_rows"), F.count_if(STATUS_NULLS.broken()).alias("warned_rows"))
+        .agg(
+            F.count("*").alias("loaded_rows"),
+            F.count_if(STATUS_NULLS.broken()).alias("warned_rows"),
+        )
     )
     refused = set_aside.read().groupBy("ingest_date").agg(F.count("*").alias("quarantined_rows"))
     return loaded.join(refused, "ingest_date", "full").fillna(0)

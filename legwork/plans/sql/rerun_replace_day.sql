@@ -1,6 +1,7 @@
 WITH first_run AS {{curated_legs}}, rerun AS {{curated_resends}}
 SELECT year, month, day, origin,
-    count(*) FILTER (point = 'before') AS rows_before, count(*) FILTER (point = 'after') AS rows_after
+    count(*) FILTER (point = 'before') AS rows_before,
+    count(*) FILTER (point = 'after') AS rows_after
 FROM (
     SELECT *, 'before' AS point FROM first_run
     UNION ALL SELECT *, 'after' FROM rerun

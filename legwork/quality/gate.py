@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.contract import LEG_KEY
+from legwork.operators.joins import broadcast_if_small
 from legwork.operators.versions import DETAIL_COLUMNS
 from legwork.quality.rules import RULES, Rule
+from legwork.workspace import materialize
 
 UNIQUE_KEY = "unique_key"
 
@@ -21,7 +23,9 @@ def rule_summary(legs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     names = [rule.name for rule in rules]
     per_key = legs.groupBy("ingest_date", *LEG_KEY).agg(
-        F.count("*").alias("copies"), *(F.count_if(rule.broken()).alias(rule.name) for rule in rules)
+        F.count("*").alias("copies"), *(
+            F.count_if(rule.broken()).alias(rule.name) for rule in rules
+        )
     )
     per_date = per_key.groupBy("ingest_date").agg(
         F.sum("copies").alias("checked"),
@@ -51,22 +55,20 @@ def _blocking_names(rules: Sequence[Rule]) -> list[str]:
 
 
 def duplicate_keys(legs: DataFrame) -> DataFrame:
-    """Keys with several rows over all landings. A ``version_count`` of 1 means plain copies."""
-    repeated = (
-        legs.groupBy(*LEG_KEY)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("ingest_date").alias("landing_count"))
-        .where("row_count > 1")
-        .withColumn("key", F.struct(*LEG_KEY))
-    )
-    conflicting = (
-        legs.select(*LEG_KEY, *DETAIL_COLUMNS)
-        .distinct()
+    """Keys with several rows over all landings. A ``version_count`` of 1 means plain copies.
+
+    Most keys occur once, and a first pass over eight-byte key hashes rules those out. Whole rows
+    are compared only for the rest, by their real keys, so a hash collision changes nothing.
+    """
+    hashed = legs.withColumn("key_hash", F.xxhash64(*LEG_KEY))
+    suspects = materialize(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    return (
+        hashed.join(broadcast_if_small(suspects, suspects.count()), "key_hash", "left_semi")
         .groupBy(*LEG_KEY)
-        .count()
-        .where("count > 1")
-        .select(F.struct(*LEG_KEY).alias("key"), "count")
-    )
-    # Unlike separate columns, structs join on their null fields too.
-    return repeated.join(conflicting, "key", "left").select(
-        *LEG_KEY, "row_count", F.coalesce("count", F.lit(1)).alias("version_count"), "landing_count"
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*DETAIL_COLUMNS)).alias("version_count"),
+            F.count_distinct("ingest_date").alias("landing_count"),
+        )
+        .where("row_count > 1")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork import contract
 from legwork.contract import Field, Kind
+from legwork.functions import present
 from legwork.functions.clock import clock_micros
 from legwork.functions.geo import great_circle_miles
 
@@ -53,7 +54,7 @@ def ingest_lag(legs: DataFrame) -> DataFrame:
     source = Window.partitionBy("data_source")
     landed = F.sum("row_count").over(source.orderBy("lag_days"))
     return (
-        legs.dropna(subset="flight_date")
+        legs.where(present("flight_date"))
         .groupBy("data_source", F.datediff("ingest_date", "flight_date").alias("lag_days"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("landed_share", landed / F.sum("row_count").over(source))
@@ -68,7 +69,7 @@ def distance_mismatches(
     Codes are only trimmed and upper-cased, so an airport whose code is a null token is checked too.
     """
     reported = (
-        legs.dropna(subset="distance_miles")
+        legs.where(present("distance_miles"))
         .groupBy(*(F.upper(F.trim(end)).alias(end) for end in ("origin", "dest")), "distance_miles")
         .count()
     )

@@ -47,7 +47,9 @@ def presence_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def code_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feed, how often airline and airport codes are malformed."""
-    return rules.faults_by_source(_legs(spark, sf_dir), [rules.AIRLINE_FORMAT, rules.AIRPORT_FORMAT])
+    return rules.faults_by_source(
+        _legs(spark, sf_dir), [rules.AIRLINE_FORMAT, rules.AIRPORT_FORMAT]
+    )
 
 
 def range_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,4 +110,6 @@ def ingest_lag_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def route_distance_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reported distances against the great-circle miles of each route."""
-    return profile.distance_mismatches(_legs(spark, sf_dir), read_dataset(spark, sf_dir, "airports"))
+    return profile.distance_mismatches(
+        _legs(spark, sf_dir), read_dataset(spark, sf_dir, "airports")
+    )

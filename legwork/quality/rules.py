@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.contract import CANCELLATION_REASONS, FIELDS, KINDS, LEG_KEY, Kind
+from legwork.functions import present
 from legwork.functions.text import anchored, names_where
 
 
@@ -127,7 +128,9 @@ def offending_values(legs: DataFrame, rules: Sequence[Rule] = VALUE_RULES) -> Da
     )
     return (
         legs.where(breaks_any(rules))
-        .selectExpr("ingest_date", f"stack({len(faults)}, {offences}) AS (column_name, bad_value, bad)")
+        .selectExpr(
+            "ingest_date", f"stack({len(faults)}, {offences}) AS (column_name, bad_value, bad)"
+        )
         .where("bad")
         .groupBy("column_name", "bad_value")
         .agg(
@@ -151,7 +154,7 @@ def contradicted_delays(legs: DataFrame) -> DataFrame:
     return (
         legs.where(breaks_any(list(DELAY_RULES.values())))
         .select("ingest_date", *LEG_KEY, F.inline(F.array(*sides)))
-        .dropna(subset="side")
+        .where(present("side"))
     )
 
 

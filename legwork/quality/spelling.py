@@ -56,7 +56,9 @@ def _is_spelt(spellings: Mapping[Kind, str]) -> Column:
 def _for_every_column(counts: DataFrame) -> DataFrame:
     """Add each column's declared type, and rows of zeros if the feed has no rows."""
     declared = [(field.name, field.kind.declared) for field in contract.FIELDS]
-    columns = literal_frame(counts.sparkSession, declared, "column_name string, declared_type string")
+    columns = literal_frame(
+        counts.sparkSession, declared, "column_name string, declared_type string"
+    )
     return columns.join(counts, "column_name", "left").fillna(0)
 
 
@@ -103,22 +105,28 @@ def cleaning_losses(feed: DataFrame) -> DataFrame:
     column's type, or is ``kept``. The most frequent unreadable value shows what to repair next.
     """
     is_unreadable = _by_kind({kind: F.isnull(repair("text")) for kind, repair in REPAIRS.items()})
+    outcome = (
+        F.when(F.isnull("value"), "absent")
+        .when(F.isnull("text"), "erased")
+        .when(is_unreadable, "unreadable")
+        .otherwise("kept")
+    )
+    # Values repeat a great deal, so each distinct one is put through its repair only once.
     spellings = (
         _values(feed, contract.COLUMNS)
+        .groupBy("column_name", F.trim("value").alias("value"))
+        .count()
         .withColumn("text", clean_text("value"))
-        .groupBy("column_name", F.when(is_unreadable, F.col("text")).alias("junk"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("value").alias("delivered"),
-            F.count("text").alias("meaningful"),
-        )
+        .withColumn("outcome", outcome)
     )
     counts = spellings.groupBy("column_name").agg(
-        F.expr("sum(rows - delivered)").alias("absent"),
-        F.expr("sum(delivered - meaningful)").alias("erased"),
-        F.expr("sum(meaningful) FILTER (WHERE junk IS NOT NULL)").alias("unreadable"),
-        F.expr("sum(meaningful) FILTER (WHERE junk IS NULL)").alias("kept"),
-        F.expr("min_by(junk, (-rows, junk)) FILTER (WHERE junk IS NOT NULL)").alias("top_unreadable"),
+        *(
+            F.expr(f"sum(count) FILTER (WHERE outcome = '{name}') AS {name}")
+            for name in ("absent", "erased", "unreadable", "kept")
+        ),
+        F.expr(
+            "min_by(text, (-count, text)) FILTER (WHERE outcome = 'unreadable') AS top_unreadable"
+        ),
     )
     return _for_every_column(counts).drop("declared_type")
 

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT *, 'dep' AS side, dep_delay_minutes AS reported_minutes, dep_time - scheduled_dep AS late_by
+    SELECT *, 'dep' AS side, dep_delay_minutes AS reported_minutes,
+        dep_time - scheduled_dep AS late_by
     FROM flight_legs
     UNION ALL
     SELECT *, 'arr', arr_delay_minutes, arr_time - scheduled_arr FROM flight_legs

@@ -1,7 +1,7 @@
 -- Each non-empty line after a header, split into fields, with the reason if it is malformed.
 WITH records AS (
     SELECT *, [
-        nullif(trim(field, '"'), '')
+        nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
         FOR field IN regexp_extract_all(',' || line_text, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1)
     ] AS fields
     FROM drop_lines

@@ -6,5 +6,6 @@ WITH headers AS (
 )
 SELECT file_id, file_path, len(fields)::INT AS field_count, len(fields) = 27 AS ok,
     fields = names AS names_match,
-    coalesce(array_to_string([name FOR name IN names IF name NOT IN fields], ','), '') AS missing_names
+    coalesce(array_to_string([name FOR name IN names IF name NOT IN fields], ','), '')
+        AS missing_names
 FROM headers, (SELECT list(column_name ORDER BY position) AS names FROM {{contract_fields}})

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The JVM never compiles a method of over 8,000 bytes, which fusing the checks and cleaning of
+# a wide record can reach. Above this limit Spark generates several small methods instead.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _DEFAULTS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -49,6 +54,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.set(key, value)
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, for a stream that outlives the call."""
+    derived = spark.newSession()
+    inherited = spark.conf.getAll.items() - derived.conf.getAll.items()
+    for key, value in {**dict(inherited), **settings}.items():
+        derived.conf.set(key, value)
+    return derived
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -1,8 +1,41 @@
-"""The Parquet datasets that the ready-made queries read."""
+"""The Parquet datasets that the ready-made queries read, and the tables they build from them."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legwork.dates import DEFAULT_RUN_DATE
+from legwork.operators.curate import curate
+from legwork.sources import catalog
+from legwork.sources.tables import CuratedTable
+from legwork.workspace import new_folder
+
 
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def read_as_one_run(spark: SparkSession, folder: str, name: str = "flight_legs") -> DataFrame:
+    """A whole dataset of legs, curated under the default run date."""
+    return curate(read_dataset(spark, folder, name).drop("ingest_date"), DEFAULT_RUN_DATE)
+
+
+def new_table(curated: DataFrame) -> CuratedTable:
+    """Store curated rows as a new table in the shared folder."""
+    spark = curated.sparkSession
+    table = CuratedTable(spark, new_folder(spark, "curated"), curated.schema)
+    table.overwrite_partitions(curated)
+    return table
+
+
+def new_table_name() -> str:
+    """A catalog name that no other run uses."""
+    return f"curated_legs_{uuid.uuid4().hex}"
+
+
+def publish_new_table(curated: DataFrame) -> str:
+    """Store curated rows as a new table, publish it and return its name."""
+    name = new_table_name()
+    catalog.publish(new_table(curated), name)
+    return name

@@ -29,23 +29,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, rather than a folder, a pattern or nothing."""
+    store, location = resolve(spark, path)
+    return store.isFile(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``. Meant for a folder per day, not for data files."""
     store, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
-def single_listing_job(spark: SparkSession) -> AbstractContextManager[None]:
-    """While active, readers list all the day folders they are given in one Spark job.
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings under which a reader lists all the day folders it is given in one Spark job.
 
     Left alone, Spark walks up to 32 folders one by one and starts a job for each that has many
     subfolders, with a task for every subfolder.
     """
     discovery = "spark.sql.sources.parallelPartitionDiscovery"
-    return session_settings(
-        spark,
-        {
-            f"{discovery}.threshold": 3,
-            f"{discovery}.parallelism": spark.sparkContext.defaultParallelism,
-        },
-    )
+    return {
+        f"{discovery}.threshold": 3,
+        f"{discovery}.parallelism": spark.sparkContext.defaultParallelism,
+    }
+
+
+def single_listing_job(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hold the ``listing_settings`` for the length of a ``with`` block."""
+    return session_settings(spark, listing_settings(spark))

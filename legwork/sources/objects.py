@@ -12,11 +12,10 @@ import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions import ColumnOrName
@@ -61,17 +60,19 @@ def list_objects(
 
 
 def first_line(path: ColumnOrName) -> Column:
-    """The bytes of a file's first line, with its ending. The rest of the file is not read."""
-    return F.pandas_udf(_first_lines, "binary")(path)
+    """The bytes of a file's first line with its ending, or null if it is empty. Reads no more."""
+    return F.arrow_udf(_first_lines, "binary")(path)
 
 
-def copy_parts(parts: DataFrame) -> None:
+def copy_parts(parts: DataFrame) -> int:
     """Copy the lines that begin in bytes ``start`` to ``end`` of each ``source`` to ``target``.
 
     A part that does not begin its file is given the file's first line as well. A target appears
     only once it is complete, so a task that is lost or runs twice leaves nothing half-written.
+    Returns the number of files written.
     """
-    parts.select("source", "target", "start", "end").foreachPartition(_copy_parts)
+    parts = parts.select("source", "target", "start", "end")
+    return parts.mapInArrow(_copy_parts, parts.schema).count()
 
 
 class Stores:
@@ -116,27 +117,33 @@ def _open_folders(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterato
             yield pa.RecordBatch.from_pylist(found, _ENTRY_SCHEMA)
 
 
-def _first_lines(paths: pd.Series) -> pd.Series:
+def _first_lines(paths: pa.Array) -> pa.Array:
     stores = Stores()
 
-    def read(path: str) -> bytes:
+    def read(path: str) -> bytes | None:
         with stores.read(path) as source:
-            return source.readline()
+            return source.readline() or None
 
-    return paths.map(read, na_action="ignore")
+    return pa.array([path and read(path) for path in paths.to_pylist()], pa.binary())
 
 
-def _copy_parts(parts: Iterable[Row]) -> None:
+def _copy_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stores = Stores()
-    for part in parts:
-        store, target = stores.locate(part.target)
-        folder = posixpath.dirname(target)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.copying"
-        store.create_dir(folder)
-        with stores.read(part.source) as source, store.open_output_stream(unfinished) as sink:
-            for chunk in _whole_lines(source, part.start, part.end):
-                sink.write(chunk)
-        store.move(unfinished, target)
+    for batch in batches:
+        for part in batch.to_pylist():
+            _copy_part(stores, **part)
+        yield batch
+
+
+def _copy_part(stores: Stores, source: str, target: str, start: int, end: int) -> None:
+    store, location = stores.locate(target)
+    folder = posixpath.dirname(location)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.copying"
+    store.create_dir(folder)
+    with stores.read(source) as reader, store.open_output_stream(unfinished) as sink:
+        for chunk in _whole_lines(reader, start, end):
+            sink.write(chunk)
+    store.move(unfinished, location)
 
 
 def _whole_lines(source: io.BufferedReader, start: int, end: int) -> Iterator[bytes]:

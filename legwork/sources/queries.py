@@ -3,17 +3,20 @@
 Each builds its own table in the shared folder.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.audit.table import control_totals, partition_totals
 from legwork.contract import PARTITION_COLUMNS
-from legwork.dates import DEFAULT_RUN_DATE
 from legwork.operators.curate import curate, curate_by_landing
 from legwork.sources import catalog, filesystem
-from legwork.sources.datasets import read_dataset
+from legwork.sources.datasets import (
+    new_table,
+    new_table_name,
+    publish_new_table,
+    read_as_one_run,
+    read_dataset,
+)
 from legwork.sources.tables import CuratedTable
 from legwork.workspace import materialize, new_folder
 
@@ -26,34 +29,9 @@ GROUP BY equipment
 """
 
 
-def new_table(curated: DataFrame) -> CuratedTable:
-    """Store curated rows as a new table in the shared folder."""
-    spark = curated.sparkSession
-    table = CuratedTable(spark, new_folder(spark, "curated"), curated.schema)
-    table.overwrite_partitions(curated)
-    return table
-
-
-def new_table_name() -> str:
-    """A catalog name that no other run uses."""
-    return f"curated_legs_{uuid.uuid4().hex}"
-
-
-def single_run(spark: SparkSession, sf_dir: str, dataset: str = "flight_legs") -> DataFrame:
-    """A whole dataset of legs, curated as one run."""
-    return curate(read_dataset(spark, sf_dir, dataset).drop("ingest_date"), DEFAULT_RUN_DATE)
-
-
-def publish_single_run(spark: SparkSession, sf_dir: str) -> str:
-    """Store all legs as one run, publish the table and return its name."""
-    name = new_table_name()
-    catalog.publish(new_table(single_run(spark, sf_dir)), name)
-    return name
-
-
 def stored_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One run's rows as read back, with the partition columns recovered from folder names."""
-    return new_table(single_run(spark, sf_dir)).read()
+    return new_table(read_as_one_run(spark, sf_dir)).read()
 
 
 def stored_run_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,14 +41,14 @@ def stored_run_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def overwritten_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows left when a run is repeated on the resent legs, which replace only their origins."""
-    table = new_table(single_run(spark, sf_dir))
-    table.overwrite_partitions(single_run(spark, sf_dir, "resent_legs"))
+    table = new_table(read_as_one_run(spark, sf_dir))
+    table.overwrite_partitions(read_as_one_run(spark, sf_dir, "resent_legs"))
     return table.read()
 
 
 def fleet_use(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SQL on the published table: the legs, aircraft and miles of each aircraft type."""
-    return spark.sql(_FLEET_USE, args={"table": publish_single_run(spark, sf_dir)})
+    return spark.sql(_FLEET_USE, args={"table": publish_new_table(read_as_one_run(spark, sf_dir))})
 
 
 def latest_day_severe_delays(spark: SparkSession, sf_dir: str) -> DataFrame:

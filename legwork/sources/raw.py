@@ -1,10 +1,11 @@
 """The raw zone: delivered CSV files, at any depth under ``ingest_date=YYYY-MM-DD/``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from legwork import contract
 from legwork.functions import ColumnOrName, strict
@@ -59,20 +60,24 @@ def ingest_date_of(path: ColumnOrName) -> Column:
 
 
 def read_strict(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read CSV files, or all those under some folders, with the contract's schema.
+    """Read one file, or all ``.csv`` files under some folders, with the contract's schema.
 
     A wrong header or a malformed record fails the action that reads it. Spark converts only the
     columns that an action uses, so one that is meant as a check must use them all.
     """
-    reader = spark.read.schema(contract.SCHEMA).options(**STRICT_CSV, **CSV_FILES)
-    with filesystem.single_listing_job(spark):
-        return reader.csv(list(paths))
+    return _read_csv(spark, contract.SCHEMA, paths)
 
 
-def read_untyped(spark: SparkSession, path: str) -> DataFrame:
+def read_untyped(spark: SparkSession, *paths: str) -> DataFrame:
     """Like ``read_strict`` for headers and field counts, but leave every value as text."""
-    schema = ", ".join(f"{name} string" for name in contract.COLUMNS)
-    return spark.read.schema(schema).options(**STRICT_CSV, **CSV_FILES).csv(path)
+    return _read_csv(spark, ", ".join(f"{name} string" for name in contract.COLUMNS), paths)
+
+
+def _read_csv(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    one_file = len(paths) == 1 and filesystem.is_file(spark, paths[0])
+    reader = spark.read.schema(schema).options(**STRICT_CSV, **({} if one_file else CSV_FILES))
+    with filesystem.single_listing_job(spark):
+        return reader.csv(list(paths))
 
 
 def read_days(spark: SparkSession, raw_zone: str, days: Iterable[date]) -> DataFrame:

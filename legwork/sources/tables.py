@@ -4,7 +4,7 @@ A table has one writer at a time. Old files are given up only through Spark's ov
 """
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork import contract
-from legwork.session import literal_frame, session_settings
+from legwork.session import COMPILABLE_CODE, literal_frame, session_settings
 from legwork.sources import filesystem
 from legwork.workspace import scratch_folder
 
@@ -26,9 +26,16 @@ PARQUET_WRITE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# Writing costs time per file as well as per byte, so even a small batch should use every core.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+WRITE_SETTINGS = {
+    # Rebalancing is a feature of adaptive execution.
+    "spark.sql.adaptive.enabled": "true",
+    # Writing costs time per file as well as per byte, so even a small batch should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    **COMPILABLE_CODE,
+}
 
+_REPLACE_PARTITIONS = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+_REPLACE_FOLDER = {"mode": "overwrite", "partitionOverwriteMode": "static"}
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -85,6 +92,10 @@ class DailyTable:
             return literal_frame(self.spark, [], self.schema)
         return rows.select(*self.schema.names)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``rows`` belong to: all that a merge has to see."""
+        return self.read(self.days_of(rows) if self.days() else ())
+
     def files(self, days: Collection[Day] | None = None) -> DataFrame:
         """One row per stored file: its partition, ``file`` URI and ``size_bytes``."""
         partition = [self.schema[name] for name in self.partition_columns]
@@ -120,7 +131,13 @@ class DailyTable:
         Rebalancing gives a small partition one file and splits a hot one over many tasks; turn it
         off for rows that are already arranged into files.
         """
-        self._write(rows, self.path, self.partition_columns, "dynamic", rebalance)
+        self._write(
+            rows, self.path, self.partition_columns, rebalance=rebalance, **_REPLACE_PARTITIONS
+        )
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files beside the stored ones."""
+        self._write(rows, self.path, self.partition_columns, mode="append")
 
     def replace_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
         """Make ``rows`` the whole content of the days they belong to, and of ``days``.
@@ -141,17 +158,16 @@ class DailyTable:
                 self.overwrite_partitions(saved.read(affected - stored))
             below_day = self.partition_columns[len(self.day_columns) :]
             for day in affected & stored:
-                self._write(saved.read([day]), self.folder(day), below_day, "static", True)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Overwrite with ``combine(stored, changes)``, reading only the days of ``changes``."""
-        touched = self.days_of(changes) if self.days() else ()
-        self.overwrite_partitions(combine(self.read(touched), changes))
+                self._write(saved.read([day]), self.folder(day), below_day, **_REPLACE_FOLDER)
 
     def _write(
-        self, rows: DataFrame, path: str, partition_by: tuple[str, ...], mode: str, rebalance: bool
+        self,
+        rows: DataFrame,
+        path: str,
+        partition_by: tuple[str, ...],
+        *,
+        rebalance: bool = True,
+        **options: str,
     ) -> None:
         if self.fed_by_stream():
             raise ValueError(f"{self.path} belongs to a stream, which would not see a batch write")
@@ -159,9 +175,10 @@ class DailyTable:
         rows = rows.select(*(name for name in self.schema.names if name not in in_path))
         if rebalance:
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.options(partitionOverwriteMode=mode, **PARQUET_WRITE_OPTIONS)
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
-            writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            rows.write.partitionBy(*partition_by).save(
+                path, "parquet", **options, **PARQUET_WRITE_OPTIONS
+            )
 
 
 @dataclass(frozen=True)

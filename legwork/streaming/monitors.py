@@ -31,7 +31,9 @@ def start_quality_monitor(
         .agg(F.count("*").alias("row_count"), F.count_if(is_failing()).alias("failing_rows"))
         .withColumn("failure_rate", F.col("failing_rows") / F.col("row_count"))
     )
-    return _log_updates(totals, BatchLog(legs.sparkSession, path, _QUALITY_COLUMNS), checkpoint, every)
+    return _log_updates(
+        totals, BatchLog(legs.sparkSession, path, _QUALITY_COLUMNS), checkpoint, every
+    )
 
 
 def read_quality_monitor(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +57,9 @@ def start_departure_windows(
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    return _log_updates(totals, BatchLog(legs.sparkSession, path, _DEPARTURE_COLUMNS), checkpoint, every)
+    return _log_updates(
+        totals, BatchLog(legs.sparkSession, path, _DEPARTURE_COLUMNS), checkpoint, every
+    )
 
 
 def read_departure_windows(spark: SparkSession, path: str) -> DataFrame:
@@ -69,4 +73,6 @@ def _log_updates(
     # Every state partition writes files on every batch, so have no more of them than cores.
     cores = log.spark.sparkContext.defaultParallelism
     with session_settings(log.spark, {"spark.sql.shuffle.partitions": cores}):
-        return start(totals.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, every)
+        return start(
+            totals.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, every
+        )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.contract import LEG_KEY, SCHEMA
+from legwork.functions import present
 from legwork.functions.clock import floor_to_multiple
 from legwork.operators.curate import clean, with_delay_bucket
 from legwork.operators.joins import repeat_rows
@@ -51,7 +52,7 @@ class ResendMatcher:
         both = first.select(*columns, F.lit(False).alias("resent")).union(
             resent.select(*columns, F.lit(True))
         )
-        reports = with_delay_bucket(clean(both)).dropna(subset=[*LEG_KEY, "ingest_ts"])
+        reports = with_delay_bucket(clean(both)).where(present(*LEG_KEY, "ingest_ts"))
         return start(reports.writeStream.foreachBatch(self.match_batch), checkpoint, every)
 
     def match_batch(self, reports: DataFrame, batch_id: int) -> None:
@@ -72,7 +73,9 @@ def _bucket_changes(reports: DataFrame) -> DataFrame:
     """Pair each resend with the first reports of the same or the previous week-long slot."""
     slot = floor_to_multiple(F.unix_micros("ingest_ts"), MAX_LAG_MICROS)
     old = reports.where("NOT resent").withColumn("slot", slot)
-    new = reports.where("resent").withColumn("slot", F.explode(F.array(slot, slot - MAX_LAG_MICROS)))
+    new = reports.where("resent").withColumn(
+        "slot", F.explode(F.array(slot, slot - MAX_LAG_MICROS))
+    )
     lag = F.unix_micros("new.ingest_ts") - F.unix_micros("old.ingest_ts")
     return (
         old.alias("old")

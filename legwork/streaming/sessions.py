@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from legwork.functions import present
 from legwork.functions.clock import clock_micros, floor_to_multiple, minutes
 from legwork.operators.curate import normalize_text
 from legwork.streaming.batches import BatchLog, start
@@ -38,8 +39,10 @@ def start_sessions(
     """Keep a ``session_log`` up to date from a stream of delivered legs."""
     departures = normalize_text(
         legs.where("NOT cancelled").select("tail_number", "dep_time", "dep_delay_minutes")
-    ).dropna(subset=["tail_number", "dep_time"])
-    writer = departures.writeStream.foreachBatch(lambda batch, number: add_departures(log, batch, number))
+    ).where(present("tail_number", "dep_time"))
+    writer = departures.writeStream.foreachBatch(
+        lambda batch, number: add_departures(log, batch, number)
+    )
     return start(writer, checkpoint, every)
 
 
@@ -77,12 +80,17 @@ def _session_changes(pieces: DataFrame) -> DataFrame:
         F.sum("total_dep_delay").alias("total_dep_delay"),
         F.lit(1).alias("sign"),
     )
-    withdrawn = F.collect_list(F.when(F.col("logged"), F.struct(*_SESSION, F.lit(-1).alias("sign"))))
+    withdrawn = F.collect_list(
+        F.when(F.col("logged"), F.struct(*_SESSION, F.lit(-1).alias("sign")))
+    )
     return (
         pieces.withColumn("after_gap", F.col("first_dep") > ended + minutes(MAX_GAP_MINUTES))
         .withColumn("session", F.count_if("after_gap").over(in_order))
         .groupBy("tail_number", "session")
-        .agg(F.bool_and("logged").alias("unchanged"), F.array_append(withdrawn, merged).alias("entries"))
+        .agg(
+            F.bool_and("logged").alias("unchanged"),
+            F.array_append(withdrawn, merged).alias("entries"),
+        )
         .where("NOT unchanged")
         .select("tail_number", F.inline("entries"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from legwork.contract import LEG_KEY, SCHEMA
 from legwork.operators.curate import clean
+from legwork.operators.versions import group_by_leg
 from legwork.sources.tables import DailyTable
 from legwork.streaming.batches import start
 
@@ -17,7 +18,9 @@ STATUS = ("ingest_ts", "arr_delay_minutes", "cancelled")
 def status_table(spark: SparkSession, path: str) -> DailyTable:
     """One row per leg: its status, its number of ``reports`` and the last batch that had any."""
     schema = StructType([SCHEMA[name] for name in (*LEG_KEY, *STATUS)])
-    return DailyTable(spark, path, schema.add("reports", "long").add("batch_id", "long"), "flight_date")
+    return DailyTable(
+        spark, path, schema.add("reports", "long").add("batch_id", "long"), "flight_date"
+    )
 
 
 def start_status_upsert(
@@ -25,7 +28,9 @@ def start_status_upsert(
 ) -> StreamingQuery:
     """Merge each batch of delivered legs into a ``status_table``."""
     reports = clean(legs.select(*LEG_KEY, *STATUS))
-    writer = reports.writeStream.foreachBatch(lambda batch, number: merge_reports(table, batch, number))
+    writer = reports.writeStream.foreachBatch(
+        lambda batch, number: merge_reports(table, batch, number)
+    )
     return start(writer, checkpoint, every)
 
 
@@ -35,20 +40,12 @@ def merge_reports(table: DailyTable, reports: DataFrame, batch_id: int) -> None:
     A leg that already carries this batch's number has counted it, so a replay changes nothing even
     if the first try got through only some of the flight dates.
     """
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        counted = F.max("batch_id") >= batch_id
-        added = F.when(counted, 0).otherwise(F.count_if(F.isnull("batch_id")))
-        last_batch = F.when(added > 0, batch_id).otherwise(F.max("batch_id"))
-        return (
-            stored.unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*LEG_KEY)
-            .agg(
-                F.max(F.struct(*STATUS)).alias("status"),
-                (F.zeroifnull(F.sum("reports")) + added).alias("reports"),
-                last_batch.alias("batch_id"),
-            )
-            .select(*LEG_KEY, "status.*", "reports", "batch_id")
-        )
-
-    table.merge(reports, combine)
+    counted = F.max("batch_id") >= batch_id
+    added = F.when(counted, 0).otherwise(F.count_if(F.isnull("batch_id")))
+    both = table.read_beside(reports).unionByName(reports, allowMissingColumns=True)
+    merged = group_by_leg(both).agg(
+        F.max(F.struct(*STATUS)).alias("status"),
+        (F.zeroifnull(F.sum("reports")) + added).alias("reports"),
+        F.when(added > 0, batch_id).otherwise(F.max("batch_id")).alias("batch_id"),
+    )
+    table.overwrite_partitions(merged.select(*LEG_KEY, "status.*", "reports", "batch_id"))

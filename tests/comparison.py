@@ -45,9 +45,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, err_msg=name)
         elif not got.equals(wanted):
             row = next(i for i, pair in enumerate(zip(got, wanted)) if not pair[0].equals(pair[1]))
-            raise AssertionError(
-                f"{name} differs:\n{actual.take([row]).to_pylist()}\n{expected.take([row]).to_pylist()}"
-            )
+            shown = [table.take([row]).to_pylist() for table in (actual, expected)]
+            raise AssertionError(f"{name} differs:\n{shown[0]}\n{shown[1]}")
 
 
 def _described(table: pa.Table) -> list[tuple[str, str]]:
