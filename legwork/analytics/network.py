@@ -43,9 +43,8 @@ def airport_rank(legs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
         return airports.withColumn("score", F.lit(0.0))
     links = materialize(_transition_shares(routes, airports, size, damping))
 
-    scores = links.where(F.col("airport") == _ANYWHERE).selectExpr(
-        "target AS airport", "share AS score"
-    )
+    evenly = links.where(F.col("airport") == _ANYWHERE)
+    scores = evenly.selectExpr("target AS airport", "share AS score")
     links = broadcast_if_small(links, links.count())
     while True:
         # The change from the last step is one more vector, and is pushed along the same links.
@@ -65,22 +64,18 @@ def _transition_shares(
     routes: DataFrame, airports: DataFrame, size: int, damping: float
 ) -> DataFrame:
     """The ``share`` of its score that each ``airport`` passes to each ``target``."""
+    departures = F.sum("count").over(Window.partitionBy("origin"))
+    flights = routes.select("origin", "dest", damping * F.col("count") / departures)
     anywhere = F.lit(_ANYWHERE)
-    flights = routes.select(
-        "origin", "dest", damping * F.col("count") / F.sum("count").over(
-            Window.partitionBy("origin")
-        )
-    )
-    jump_share = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
-    jumps = airports.select(
-        F.stack(
-            F.lit(3),
-            *(F.col("airport"), anywhere, jump_share),
-            *(anywhere, F.col("airport"), F.lit(damping / size)),
-            *(anywhere, anywhere, F.lit((1 - damping) / size)),
-        )
+    leaving = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
+    # The extra node keeps part of its score, or scores could swing to it and back without settling.
+    staying = routes.sparkSession.range(1).select(anywhere, anywhere, F.lit(1 - damping))
+    return (
+        flights.union(airports.select("airport", anywhere, leaving))
+        .union(airports.select(anywhere, "airport", F.lit(damping / size)))
+        .union(staying)
+        .toDF("airport", "target", "share")
     )
-    return flights.union(jumps).toDF("airport", "target", "share")
 
 
 def _step(scores: DataFrame, links: DataFrame, *vectors: str) -> DataFrame:
@@ -100,11 +95,8 @@ def _with_change(after: DataFrame, before: DataFrame) -> DataFrame:
 def fewest_legs(legs: DataFrame) -> DataFrame:
     """Per airline, the fewest ``legs`` from each of its airports to each that it can reach."""
     pair = ["airline_code", "origin", "dest"]
-    routes = materialize(
-        legs.where("NOT cancelled AND origin != dest").where(present(*pair)).select(
-            *pair
-        ).distinct()
-    )
+    flown = legs.where("NOT cancelled AND origin != dest AND airline_code IS NOT NULL")
+    routes = materialize(flown.select(*pair).distinct())
     known, known_count = routes.withColumn("legs", F.lit(1)), routes.count()
     onward = broadcast_if_small(routes.withColumnRenamed("origin", "via"), known_count)
     for length in count(1):

@@ -7,12 +7,10 @@ busy route or airline is no larger in a window than a quiet one.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from legwork.contract import DELAY_BUCKETS, PARTITION_COLUMNS
+from legwork.contract import DELAY_BUCKETS, FLIGHT_KEY, PARTITION_COLUMNS
 from legwork.functions import present
 from legwork.functions.delays import delay_bin, flew_as_planned, is_completed, is_late
 
-FLIGHT = ("airline_code", "flight_number", "origin", "dest")
-
 _BUCKET_COLUMNS = ("on_time", "delay_0_15", "delay_16_60", "delay_over_60")
 
 _ROUTE_BUCKETS = """
@@ -72,9 +70,13 @@ def bucket_rollup(legs: DataFrame) -> DataFrame:
     )
     measures = (*_BUCKET_COLUMNS, "total_delay")
     depth = len(PARTITION_COLUMNS) - F.bit_count(F.grouping_id())
+    # An empty partition makes sure of a grand total when no leg has flown.
+    nothing = legs.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in _BUCKET_COLUMNS))
     return (
-        partitions.rollup(*PARTITION_COLUMNS)
+        partitions.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*PARTITION_COLUMNS)
         .agg(depth.alias("depth"), *(F.sum(name).alias(name) for name in measures))
+        .where(f"depth = 0 OR {' + '.join(_BUCKET_COLUMNS)} > 0")
         .select("depth", *PARTITION_COLUMNS, *measures)
     )
 
@@ -121,15 +123,15 @@ def late_streaks(legs: DataFrame, min_days: int = 3) -> DataFrame:
     """The runs of consecutive calendar days on which a scheduled flight arrived late."""
     late_days = (
         legs.where(is_late())
-        .where(present(*FLIGHT, "flight_date"))
-        .groupBy(*FLIGHT, "flight_date")
+        .where(present(*FLIGHT_KEY, "flight_date"))
+        .groupBy(*FLIGHT_KEY, "flight_date")
         .agg(F.max("arr_delay_minutes").alias("delay"))
     )
     # Date and position advance in step along a run, so their difference identifies it.
-    position = F.row_number().over(Window.partitionBy(*FLIGHT).orderBy("flight_date"))
+    position = F.row_number().over(Window.partitionBy(*FLIGHT_KEY).orderBy("flight_date"))
     return (
         late_days.withColumn("streak", F.unix_date("flight_date") - position)
-        .groupBy(*FLIGHT, "streak")
+        .groupBy(*FLIGHT_KEY, "streak")
         .agg(
             F.min("flight_date").alias("first_date"),
             F.max("flight_date").alias("last_date"),

@@ -130,8 +130,6 @@ def _chain_totals() -> list[Column]:
     head = (*_ORDER, "dep_delay_minutes", "arr_delay_minutes")
     return [
         *(F.expr(f"max({name}) FILTER (WHERE NOT follows)").alias(name) for name in head),
-        F.expr("sum(followers + if(follows, 1, 0))").alias("followers"),
-        F.expr(
-            "sum(knock_on_minutes + if(follows, dep_delay_minutes, 0))"
-        ).alias("knock_on_minutes"),
+        F.expr("sum(followers + if(follows, 1, 0)) AS followers"),
+        F.expr("sum(knock_on_minutes + if(follows, dep_delay_minutes, 0)) AS knock_on_minutes"),
     ]

@@ -14,6 +14,8 @@ from legwork.sources.tables import DailyTable
 # standard error of 0.8 percent beyond. Unlike HyperLogLog, they do not depend on row order.
 _LOG2_SKETCH_ENTRIES = 14
 
+_SKETCH_MERGERS = 256
+
 
 def route_delay_quantiles(legs: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per route, the median, 90th and 99th percentile of arrival delay, within ``rank_error``."""
@@ -68,13 +70,19 @@ def frequent_late_routes(legs: DataFrame, share: float = 0.005, error: float = 0
     if not 0 < error < share:
         raise ValueError("error must be positive and below share")
     # A sketch of m counters errs by at most 3.5 / m, and the cut lies half the error below share.
-    counters, most = math.ceil(7 / error), math.ceil(1 / (share - error))
+    most = math.ceil(1 / (share - error))
+    counters = max(math.ceil(7 / error), most)
+    sketch = F.expr(f"approx_top_k_accumulate(route, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})")
+    # The tasks' sketches are merged in two steps, so that no one task has to take them all. The
+    # second step groups by a constant because Spark cannot combine an empty set of sketches.
     return (
         legs.where(is_late())
-        .agg(
-            F.expr(f"approx_top_k(route, {most}, {max(counters, most)})").alias("top"),
-            F.count("*").alias("total_late"),
-        )
+        .withColumn("merger", F.pmod(F.spark_partition_id(), _SKETCH_MERGERS))
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("late"))
+        .groupBy(F.lit("all").alias("merger"))
+        .agg(top.alias("top"), F.sum("late").alias("total_late"))
         .select(F.inline("top").alias("route", "late_legs"), "total_late")
         .where(F.col("late_legs") >= (share - error / 2) * F.col("total_late"))
     )

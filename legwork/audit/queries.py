@@ -20,6 +20,11 @@ def output_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return storage.output_audit(read_dataset(spark, sf_dir, "store_objects"))
 
 
+def fragmented_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which run dates are worth compacting."""
+    return storage.fragmented_days(read_dataset(spark, sf_dir, "store_objects"))
+
+
 def retention_review(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The size of both zones by month, and what has outlived its retention."""
     return storage.retention_review(read_dataset(spark, sf_dir, "store_objects"), as_of)

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.audit.table import TARGET_FILE_BYTES, with_too_many_files
 from legwork.functions import present
 from legwork.sources.raw import is_csv
 
@@ -93,12 +94,31 @@ def output_audit(listing: DataFrame, zones: Zones = DEFAULT_ZONES) -> DataFrame:
     )
 
 
+def fragmented_days(
+    listing: DataFrame, zones: Zones = DEFAULT_ZONES, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """The run dates that compaction would change, with the files saved and the bytes it costs."""
+    return (
+        locate_objects(listing.where(F.col("object_key").endswith(".parquet")), zones)
+        .where(present("origin_folder"))
+        .groupBy(F.col("object_date").alias("run_date"), "origin_folder")
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+        .transform(with_too_many_files, target_file_bytes)
+        .groupBy("run_date")
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.sum("files").alias("files_now"),
+            F.sum("wanted").alias("files_wanted"),
+            F.sum("size_bytes").alias("bytes_to_rewrite"),
+        )
+    )
+
+
 def retention_review(listing: DataFrame, as_of: date, zones: Zones = DEFAULT_ZONES) -> DataFrame:
     """Per zone and month, what is stored and what has outlived its retention. Deletes nothing."""
-    today = F.lit(as_of)
-    oldest_kept = F.when(
-        F.col("zone") == "raw", F.date_sub(today, zones.raw_retention_days)
-    ).otherwise(F.add_months(today, -zones.processed_retention_months))
+    oldest_raw = F.date_sub(F.lit(as_of), zones.raw_retention_days)
+    oldest_processed = F.add_months(F.lit(as_of), -zones.processed_retention_months)
+    oldest_kept = F.when(F.col("zone") == "raw", oldest_raw).otherwise(oldest_processed)
     expired = F.col("object_date") < oldest_kept
     return (
         locate_objects(listing, zones)

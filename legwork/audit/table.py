@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from legwork.contract import DATE_PARTS, PARTITION_COLUMNS, UNKNOWN_ORIGIN
 from legwork.operators.curate import curate
 from legwork.sources.ledger import RunLedger
-from legwork.sources.tables import CuratedTable
+from legwork.sources.tables import CuratedTable, DailyTable, Day
+
+TARGET_FILE_BYTES = 128 * 2**20
 
 # Stands for a missing delay in lookups, where null would be an awkward key.
 MISSING_DELAY = -999
@@ -30,6 +32,21 @@ def missing_output(table: CuratedTable, run_dates: Collection[date]) -> dict[dat
     }
 
 
+def file_counts(table: DailyTable, days: Collection[Day] | None = None) -> DataFrame:
+    """Per partition, its number of ``files`` and their ``size_bytes``."""
+    return (
+        table.files(days)
+        .groupBy(*table.partition_columns)
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    )
+
+
+def with_too_many_files(partitions: DataFrame, target_file_bytes: int) -> DataFrame:
+    """The rows of ``file_counts`` with more files than the number ``wanted`` for their size."""
+    wanted = F.greatest(F.ceil(F.col("size_bytes") / target_file_bytes), F.lit(1))
+    return partitions.withColumn("wanted", wanted).where("files > wanted")
+
+
 def partition_totals(curated: DataFrame, *measures: Column) -> DataFrame:
     """Per partition, its ``row_count`` and any further aggregate ``measures``."""
     return curated.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("row_count"), *measures)

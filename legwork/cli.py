@@ -47,7 +47,7 @@ _OPTIONS = {
     "datasets": _path("folder of Parquet datasets"),
     "table": {"required": True, "help": "name in the catalog"},
     "name": {"required": True, "help": "query to run; an unknown name lists them all"},
-    "report": {"required": True, "choices": ("census", "output", "retention")},
+    "report": {"required": True, "choices": ("census", "output", "fragments", "retention")},
     "run_date": {"required": True, "type": parse_date, "help": "YYYY-MM-DD"},
     "until": {"type": parse_date, "help": "also run every later date up to this one"},
     "ingest_date": {"type": parse_date, "help": "YYYY-MM-DD; today by default"},
@@ -128,10 +128,11 @@ def compact(spark: SparkSession, curated_zone: str):
 
 
 def audit(spark: SparkSession, report: str, root: str, output: str | None):
-    """List both storage zones and report on landings, output or retention."""
+    """List both storage zones and report on landings, output, small files or retention."""
     reports = {
         "census": storage.landing_census,
         "output": storage.output_audit,
+        "fragments": storage.fragmented_days,
         "retention": lambda listing: storage.retention_review(listing, date.today()),
     }
     _emit(reports[report](objects.list_objects(spark, root)), output)

@@ -76,6 +76,7 @@ HEADER = ",".join(COLUMNS)
 SCHEMA = T.StructType([T.StructField(field.name, field.kind.spark_type) for field in FIELDS])
 
 LEG_KEY = ("flight_date", "origin", "dest", "airline_code", "flight_number", "scheduled_dep")
+FLIGHT_KEY = ("airline_code", "flight_number", "origin", "dest")
 CODE_COLUMNS = ("origin", "dest", "airline_code")
 
 # Spellings that feeds use for "no value", compared after trimming and lower-casing.

@@ -1,7 +1,7 @@
 """Repairs that read typed values from text, whichever way a feed spelt them.
 
 Each rewrites the known spellings into one canonical form and casts only that. Anything else is
-null, with or without ANSI mode, and no exception is thrown and caught on the way.
+null, with or without ANSI mode.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from legwork.contract import Kind
 from legwork.functions import ColumnOrName, strict
 from legwork.functions.clock import utc_instant
-from legwork.functions.text import anchored
+from legwork.functions.text import anchored, matches
 
 # Spellings of the two flag values, compared after trimming and lower-casing.
 TRUE_TOKENS = ("1", "true", "t", "yes", "y")
@@ -21,35 +21,34 @@ FALSE_TOKENS = ("0", "false", "f", "no", "n")
 # Accepted spellings besides ISO 8601, each with its rewrite to ISO 8601:
 # yyyyMMdd and MM/dd/yyyy for dates, MM/dd/yyyy HH:mm for times.
 DATE_REWRITES = {
-    r"(\d{4})(\d\d)(\d\d)": "$1-$2-$3",
-    r"(\d\d)/(\d\d)/(\d{4})": "$3-$1-$2",
+    anchored(r"(\d{4})(\d\d)(\d\d)"): "$1-$2-$3",
+    anchored(r"(\d\d)/(\d\d)/(\d{4})"): "$3-$1-$2",
 }
-TIME_REWRITES = {r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)": "$3-$1-$2 $4:00"}
+TIME_REWRITES = {anchored(r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)"): "$3-$1-$2 $4:00"}
 
-_DROP_UTC_SUFFIX = {r"(.{10}T.{8})Z": "$1"}
-_DROP_FRACTION = {r"(?<sign>[+-]?)(?<whole>\d*)\.\d*": "${sign}0${whole}"}
+_DROP_SEPARATORS = {r"[,\s]": ""}
+_DROP_FRACTION = {anchored(r"(?<sign>[+-]?)(?<whole>\d*)\.\d*"): "${sign}0${whole}"}
+_DROP_UTC_SUFFIX = {anchored("(.{10}T.{8})Z"): "$1"}
 
 
 def _canonical(value: ColumnOrName, rewrites: Mapping[str, str], form: str) -> Column:
-    """The value after ``rewrites`` if it then has the canonical ``form``, otherwise null."""
+    """The value in its canonical ``form``, rewritten only if it has to be; null if it cannot be."""
+    rewritten = value = F.col(value) if isinstance(value, str) else value
     for spelling, replacement in rewrites.items():
-        value = F.regexp_replace(value, anchored(spelling), replacement)
-    return F.regexp_substr(value, F.lit(anchored(form)))
-
-
-def _without_separators(value: ColumnOrName) -> Column:
-    return F.regexp_replace(value, r"[,\s]", "")
+        rewritten = F.regexp_replace(rewritten, spelling, replacement)
+    repaired = F.regexp_substr(rewritten, F.lit(anchored(form)))
+    return F.when(matches(value, form), value).otherwise(repaired)
 
 
 def to_integer(value: ColumnOrName) -> Column:
     """A 32-bit integer. Commas and white space are ignored; a fraction is cut toward zero."""
-    return _canonical(_without_separators(value), _DROP_FRACTION, r"[+-]?\d+").try_cast("int")
+    return _canonical(value, _DROP_SEPARATORS | _DROP_FRACTION, r"[+-]?\d+").try_cast("int")
 
 
 def to_double(value: ColumnOrName) -> Column:
     """A decimal number with an optional exponent. Commas and white space are ignored."""
-    number = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-    return _canonical(_without_separators(value), {}, number).try_cast("double")
+    number = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+    return _canonical(value, _DROP_SEPARATORS, number).try_cast("double")
 
 
 def to_date(value: ColumnOrName, rewrites: Mapping[str, str] = DATE_REWRITES) -> Column:

@@ -11,7 +11,7 @@ SCHEDULE_FEATURES = ("airline_code", "origin", "dest", "weekday", "dep_hour")
 
 
 def split_by_date(legs: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The legs flown before ``cutoff``, to learn from, and the later ones, to be judged on."""
+    """The legs flown before ``cutoff``, to learn from, and the later ones, to be tested on."""
     flown = F.col("flight_date")
     return legs.where(flown < cutoff), legs.where(flown >= cutoff)
 

@@ -57,6 +57,13 @@ def resend_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def leg_status_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each leg's arrival delay and cancellation as they were known over time."""
+    first, resent = (read_dataset(spark, sf_dir, name) for name in ("flight_legs", "resent_legs"))
+    reports = curate.clean(first.unionByName(resent))
+    return versions.version_history(reports, ["arr_delay_minutes", "cancelled"])
+
+
 def contract_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered legs with exactly the contract's columns, in file order."""
     return curate.project_contract(read_dataset(spark, sf_dir, "flight_legs").drop("ingest_date"))

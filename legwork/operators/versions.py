@@ -1,10 +1,12 @@
 """Choosing between, merging and comparing versions of the same flight leg.
 
-All operators take cleaned legs and are aggregates rather than windows or joins: each task reduces
-its copies of a key to one before the shuffle, and null key parts group like any other value.
+All operators take cleaned legs and start with an aggregate rather than a window or a join: each
+task reduces its copies of a key to one before the shuffle, and null key parts group like any value.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from legwork.contract import COLUMNS, LEG_KEY
@@ -75,13 +77,34 @@ def delivery_changes(first: DataFrame, resent: DataFrame) -> DataFrame:
     """The legs that a second delivery of some landing dates adds, removes or changes."""
     replaced = first.where(F.col("ingest_date").isin(landing_dates(resent)))
     sides = _latest_of_each_side(replaced, resent, _version(), "ingest_date")
-    differing = names_where(
-        {name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in DETAIL_COLUMNS}
-    )
+    differs = {name: f"old.{name} IS DISTINCT FROM new.{name}" for name in DETAIL_COLUMNS}
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    return sides.select(
+    columns = names_where({name: F.expr(condition) for name, condition in differs.items()})
+    return sides.where(" OR ".join(["old IS NULL", "new IS NULL", *differs.values()])).select(
         "ingest_date",
         *LEG_KEY,
         change.alias("change"),
-        F.when(change == "changed", differing).alias("changed_columns"),
-    ).where("changed_columns IS DISTINCT FROM ''")
+        F.when(change == "changed", columns).alias("changed_columns"),
+    )
+
+
+def version_history(legs: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """Each leg's successive values of the ``tracked`` columns, to tell what was known when.
+
+    A row holds from the load time ``valid_from`` until ``valid_to``; null stands for "from the
+    start" and "still". Loads that change none of the columns start no row, and of several reports
+    with the same load time the greatest counts.
+    """
+    by_load = Window.partitionBy("key_hash", *LEG_KEY).orderBy("ingest_ts")
+    return (
+        group_by_leg(legs, "ingest_ts")
+        .agg(F.max(F.struct(*tracked)).alias("state"))
+        .withColumn("before", F.lag("state").over(by_load))
+        .where("state IS DISTINCT FROM before")
+        .select(
+            *LEG_KEY,
+            "state.*",
+            F.col("ingest_ts").alias("valid_from"),
+            F.lead("ingest_ts").over(by_load).alias("valid_to"),
+        )
+    )

@@ -16,8 +16,9 @@ log = logging.getLogger(__name__)
 def load_and_record(legs: DataFrame, table: CuratedTable, ledger: RunLedger) -> None:
     """Load ``legs`` under their ``ingest_date``, loaded before or not, and note their counts."""
     curated = curate(legs, F.col("ingest_date"))
+    attempt = ledger.begin_attempt()
     table.overwrite_partitions(curated)
-    ledger.record(curated, ledger.next_attempt())
+    ledger.record(curated, attempt)
 
 
 def resume_load(legs: DataFrame, table: CuratedTable, ledger: RunLedger) -> None:
@@ -28,7 +29,7 @@ def resume_load(legs: DataFrame, table: CuratedTable, ledger: RunLedger) -> None
     next attempt overwrites its partitions.
     """
     curated = curate(legs, F.col("ingest_date"))
-    attempt = ledger.next_attempt()
+    attempt = ledger.begin_attempt()
     unfinished = sorted(table.days_of(curated) - ledger.finished_dates())
     log.info("attempt %d has %d dates to load", attempt, len(unfinished))
     for _, week in groupby(unfinished, key=lambda day: day.isocalendar()[:2]):

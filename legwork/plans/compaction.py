@@ -1,44 +1,35 @@
 """Compaction: rewriting the small files of a partition as few large ones."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legwork.audit.table import TARGET_FILE_BYTES, file_counts, with_too_many_files
 from legwork.operators.joins import broadcast_if_small
-from legwork.sources.tables import DailyTable
+from legwork.sources.tables import DailyTable, Day
 from legwork.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 * 2**20
-
 
 class CompactionError(Exception):
     """The copied rows did not match the table, which was therefore left as it was."""
 
 
-def file_counts(table: DailyTable) -> DataFrame:
-    """Per partition, its number of ``files`` and their ``size_bytes``."""
-    return (
-        table.files()
-        .groupBy(*table.partition_columns)
-        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
-    )
-
-
-def compact(table: DailyTable, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite the partitions with more files than their size calls for; return how many.
+def compact(
+    table: DailyTable,
+    days: Collection[Day] | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> int:
+    """Rewrite those partitions of ``days``, or of all, that have too many files; return how many.
 
     The rows are first copied to the shared folder and counted there. The old files are given up
     only if every partition's count matches, and the copy is kept should the rewrite then fail.
     """
     partition = F.struct(*table.partition_columns).alias("partition")
-    fragmented = materialize(
-        file_counts(table)
-        .withColumn("wanted", F.greatest(F.ceil(F.col("size_bytes") / target_file_bytes), F.lit(1)))
-        .where("files > wanted")
-    )
+    fragmented = materialize(with_too_many_files(file_counts(table, days), target_file_bytes))
     per_day = fragmented.groupBy(table.day()).agg(F.count("*"), F.sum("wanted")).collect()
     if not per_day:
         return 0
@@ -62,8 +53,6 @@ def _require_equal_counts(original: DataFrame, copy: DataFrame) -> None:
     signed = original.select("partition", F.lit(1).alias("sign")).union(
         copy.select("partition", F.lit(-1))
     )
-    unequal = signed.groupBy("partition").agg(
-        F.sum("sign").alias("lost")
-    ).where("lost != 0").first()
-    if unequal:
+    balance = signed.groupBy("partition").agg(F.sum("sign").alias("lost"))
+    if unequal := balance.where("lost != 0").first():
         raise CompactionError(f"the copy of {unequal.partition} is off by {unequal.lost} rows")

@@ -18,7 +18,7 @@ from legwork.dates import parse_date
 from legwork.operators.curate import curate_by_landing
 from legwork.plans import landing, transform
 from legwork.quality import gate
-from legwork.quality.files import judge_files
+from legwork.quality.files import assess_files
 from legwork.sources import catalog, filesystem, raw
 from legwork.sources.tables import CuratedTable
 
@@ -113,7 +113,7 @@ def _check_files(spark: SparkSession, raw_zone: str, runs: dict[date, DayRun]) -
     reason = F.expr("concat_ws(' ', file || ':', status, 'at line ' || first_bad_line)")
     refusal = F.when(F.col("status") != "ok", reason)
     verdicts = (
-        judge_files(raw.read_lines(spark, *folders.values()))
+        assess_files(raw.read_lines(spark, *folders.values()))
         .groupBy(raw.ingest_date_of("file").alias("day"))
         .agg(
             F.sum("records").alias("records"),
@@ -161,7 +161,7 @@ def load_deliveries(
 ) -> list[DayRun]:
     """From delivered files to SQL: land, load, verify, and publish as ``table_name``."""
     landed, runs = [], []
-    for delivery in landing.judge_deliveries(landing.land_inbox(spark, inbox, raw_zone)).collect():
+    for delivery in landing.assess_deliveries(landing.land_inbox(spark, inbox, raw_zone)).collect():
         if delivery.status == "landed":
             landed.append(delivery.ingest_date)
         else:

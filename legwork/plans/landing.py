@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from legwork.contract import COLUMNS
 from legwork.dates import parse_date
 from legwork.functions import strict
+from legwork.session import session_settings
 from legwork.sources import filesystem, objects, raw
 from legwork.workspace import materialize
 
@@ -23,6 +24,12 @@ PART_BYTES = 512 * 2**20
 _PART_SUFFIX = ".part-%05d.csv"
 _PART_SUFFIX_PATTERN = r"(?<=\.csv)\.part-\d{5,}\.csv\z"
 
+# Spark takes a listing to be as small as the one folder name it starts from.
+_MEASURED_BROADCASTS_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 
 class LandingError(Exception):
     """A delivery was refused, and none of its files was landed."""
@@ -46,7 +53,7 @@ def land(
         {"ingest_date": F.lit(day), "file_path": F.col("object_key")}
     )
     plan = _sync(files, raw_zone, dry_run, part_bytes)
-    verdict = judge_deliveries(plan).first()
+    verdict = assess_deliveries(plan).first()
     if verdict is None or verdict.status == "no_csv":
         raise LandingError(f"no CSV files under {source}")
     if verdict.status == "bad_header":
@@ -82,23 +89,25 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_in_inbox(files: DataFrame, relative_path: Column) -> DataFrame:
     """Add ``ingest_date`` and ``file_path``; leave out files that are in no delivery folder."""
-    return files.withColumns(
-        {
-            "ingest_date": raw.ingest_date_of(relative_path),
-            "file_path": F.regexp_replace(relative_path, "^[^/]*/", ""),
-        }
-    ).where(relative_path.rlike(f"^ingest_date={strict.DATE}/"))
+    return (
+        files.where(relative_path.rlike(f"^ingest_date={strict.DATE}/"))
+        .withColumn("ingest_date", raw.ingest_date_of(relative_path))
+        .withColumn("file_path", F.regexp_replace(relative_path, "^[^/]*/", ""))
+    )
 
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Read the first line of each CSV ``source``; adds ``header`` and ``header_bytes``."""
-    line = objects.first_line(F.when(raw.is_csv("file_path"), F.col("source")))
-    text = F.make_valid_utf8(line.cast("string"))
+    text = F.make_valid_utf8(F.col("first_line").cast("string"))
     without_mark_and_ending = F.regexp_replace(text, r"\A\x{FEFF}|\r?\n\z", "")
-    return files.withColumns({"header": without_mark_and_ending, "header_bytes": F.length(line)})
+    return (
+        objects.with_first_line(files, F.when(raw.is_csv("file_path"), F.col("source")))
+        .withColumns({"header": without_mark_and_ending, "header_bytes": F.length("first_line")})
+        .drop("first_line")
+    )
 
 
-def judge_deliveries(files: DataFrame) -> DataFrame:
+def assess_deliveries(files: DataFrame) -> DataFrame:
     """Per ``ingest_date``: ``no_csv``, ``bad_header`` for any wrong field count, or ``landed``."""
     is_csv = raw.is_csv("file_path")
     csv_files = F.count_if(is_csv)
@@ -131,7 +140,7 @@ def plan_landing(files: DataFrame, stored: DataFrame, key_prefix: str = "") -> D
         .otherwise("keep")
     )
     return (
-        files.join(judge_deliveries(files).select("ingest_date", "status"), "ingest_date")
+        files.join(assess_deliveries(files).select("ingest_date", "status"), "ingest_date")
         .withColumn("object_key", object_key(key_prefix))
         .join(stored, "object_key", "left")
         .withColumn("action", action)
@@ -141,11 +150,12 @@ def plan_landing(files: DataFrame, stored: DataFrame, key_prefix: str = "") -> D
 
 def _sync(files: DataFrame, raw_zone: str, dry_run: bool, part_bytes: int) -> DataFrame:
     files = materialize(with_headers(files).withColumn("file_path", raw.visible_path("file_path")))
-    deliveries = judge_deliveries(files).collect()
+    deliveries = assess_deliveries(files).collect()
     if any(delivery.bad_files for delivery in deliveries):
         _report_bad_headers(files)
     accepted = [delivery.ingest_date for delivery in deliveries if delivery.status == "landed"]
-    plan = materialize(plan_landing(files, _landed_before(files, raw_zone, accepted)))
+    with session_settings(files.sparkSession, _MEASURED_BROADCASTS_ONLY):
+        plan = materialize(plan_landing(files, _landed_before(files, raw_zone, accepted)))
     if not dry_run:
         copy_files(plan.where("action IN ('upload', 'replace')"), raw_zone, part_bytes)
     for delivery in sorted(deliveries):
@@ -156,9 +166,8 @@ def _sync(files: DataFrame, raw_zone: str, dry_run: bool, part_bytes: int) -> Da
 
 def _report_bad_headers(files: DataFrame) -> None:
     bad = files.where(raw.is_csv("file_path") & ~strict.has_contract_width("header"))
-    for source, fields in bad.select(
-        "source", F.size(strict.header_fields("header"))
-    ).toLocalIterator():
+    counted = bad.select("source", F.size(strict.header_fields("header")))
+    for source, fields in counted.hint("rebalance").toLocalIterator():
         log.warning("%s has %d header fields instead of %d", source, fields, len(COLUMNS))
 
 

@@ -43,7 +43,7 @@ def salvage_lines(
         .withColumn("usable", strict.is_contract_header("header"))
         .select(key, "ingest_date", "file_path", "header_line_no", "usable")
     )
-    for skipped in headed.where("NOT usable").toLocalIterator():
+    for skipped in headed.where("NOT usable").hint("rebalance").toLocalIterator():
         log.warning("skipped %s of %s for its header", skipped.file_path, skipped.ingest_date)
 
     usable = headed.where("usable").select(key, "ingest_date", "header_line_no")

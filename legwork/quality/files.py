@@ -36,7 +36,7 @@ def header_report(files: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(lines: DataFrame) -> DataFrame:
+def assess_files(lines: DataFrame) -> DataFrame:
     """From ``raw.read_lines``, each file's ``status``: ``bad_header``, ``malformed`` or ``ok``.
 
     A good file has its number of ``records``, a malformed one its ``first_bad_line``. The text is
@@ -83,8 +83,8 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every CSV file under ``folder`` by its relative ``file_path``, ``empty`` ones too."""
-    judged = judge_files(raw.read_lines(spark, folder)).select(
+    """Assess every CSV file under ``folder`` by its relative ``file_path``, ``empty`` ones too."""
+    assessed = assess_files(raw.read_lines(spark, folder)).select(
         raw.path_below(spark, folder, "file").alias("file_path"),
         "status",
         "records",
@@ -95,4 +95,4 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
         .where(raw.is_csv("object_key") & (F.col("size_bytes") == 0))
         .select(F.col("object_key").alias("file_path"), F.lit("empty").alias("status"))
     )
-    return judged.unionByName(empty, allowMissingColumns=True)
+    return assessed.unionByName(empty, allowMissingColumns=True)

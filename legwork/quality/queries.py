@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators.curate import normalize_text
-from legwork.quality import files, gate, profile, rules, spelling
+from legwork.operators.queries import cleaned_legs
+from legwork.quality import completeness, files, gate, profile, rules, spelling
 from legwork.sources.datasets import read_dataset
 
 
@@ -104,8 +104,17 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_lag_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many days after the flight each feed's records land."""
-    landings = _legs(spark, sf_dir).select("data_source", "flight_date", "ingest_date")
-    return profile.ingest_lag(normalize_text(landings))
+    return profile.ingest_lag(cleaned_legs(spark, sf_dir))
+
+
+def feed_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each feed's daily number of rows against its usual one."""
+    return completeness.feed_volume(cleaned_legs(spark, sf_dir))
+
+
+def unreported_flight_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days for which no record of a daily flight was ever delivered."""
+    return completeness.unreported_days(cleaned_legs(spark, sf_dir))
 
 
 def route_distance_check(spark: SparkSession, sf_dir: str) -> DataFrame:

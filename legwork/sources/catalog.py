@@ -21,9 +21,7 @@ def register(table: DailyTable, name: str) -> None:
         args={"name": name, "location": location},
     )
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
-    if described.where(
-        (F.col("col_name") == "Location") & (F.col("data_type") == location)
-    ).isEmpty():
+    if described.where("col_name = 'Location'").where(F.col("data_type") == location).isEmpty():
         raise ValueError(f"the table {name} exists, but not at {location}")
 
 

@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and its parents, unless they exist."""
+    store, location = resolve(spark, path)
+    store.mkdirs(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``. Meant for a folder per day, not for data files."""
     store, location = resolve(spark, pattern)

@@ -15,21 +15,33 @@ _SCHEMA = "run_date date, origin string, row_count bigint, attempt int"
 
 @dataclass(frozen=True)
 class RunLedger:
-    """An append-only Parquet folder with one row per attempt, run date and origin."""
+    """An append-only Parquet table with a folder per attempt and a row per run date and origin."""
 
     spark: SparkSession
     path: str
 
+    def begin_attempt(self) -> int:
+        """Claim the next attempt number. An attempt counts even if it never finishes a date."""
+        folders = filesystem.glob(self.spark, f"{self.path}/attempt=*")
+        attempt = 1 + max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
+        filesystem.make_folder(self.spark, f"{self.path}/attempt={attempt}")
+        return attempt
+
+    def record(self, curated: DataFrame, attempt: int) -> None:
+        """Note that ``curated`` has been written. Call this only after that write succeeded."""
+        counts = curated.groupBy(F.make_date(*DATE_PARTS).alias("run_date"), "origin").agg(
+            F.count("*").alias("row_count")
+        )
+        # All entries of a date share a file, so a date is recorded completely or not at all.
+        writer = counts.repartition("run_date").write.mode("append")
+        writer.parquet(f"{self.path}/attempt={attempt}")
+
     def entries(self) -> DataFrame:
         """Everything recorded so far."""
         if not filesystem.exists(self.spark, self.path):
             return literal_frame(self.spark, [], _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
-    def next_attempt(self) -> int:
-        """One more than the last attempt that finished anything."""
-        return (self.entries().agg(F.max("attempt")).first()[0] or 0) + 1
-
     def finished_dates(self) -> set[date]:
         """The run dates that some attempt wrote completely."""
         return {row.run_date for row in self.entries().select("run_date").distinct().collect()}
@@ -38,11 +50,3 @@ class RunLedger:
         """The entries of each run date's most recent attempt."""
         last = F.max("attempt").over(Window.partitionBy("run_date"))
         return self.entries().withColumn("last", last).where("attempt = last").drop("last")
-
-    def record(self, curated: DataFrame, attempt: int) -> None:
-        """Note that ``curated`` has been written. Call this only after that write succeeded."""
-        counts = curated.groupBy(F.make_date(*DATE_PARTS).alias("run_date"), "origin").agg(
-            F.count("*").alias("row_count"), F.lit(attempt).alias("attempt")
-        )
-        # All entries of a date share a file, so a date is recorded completely or not at all.
-        counts.repartition("run_date").write.mode("append").parquet(self.path)

@@ -17,8 +17,8 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from legwork.functions import ColumnOrName
 from legwork.session import literal_frame
 from legwork.sources import filesystem
 
@@ -59,9 +59,13 @@ def list_objects(
     )
 
 
-def first_line(path: ColumnOrName) -> Column:
-    """The bytes of a file's first line with its ending, or null if it is empty. Reads no more."""
-    return F.arrow_udf(_first_lines, "binary")(path)
+def with_first_line(files: DataFrame, path: Column) -> DataFrame:
+    """Add the bytes of the ``first_line`` at ``path``, with its ending, and read no further.
+
+    The line is null if the path is, or if the file is empty.
+    """
+    schema = StructType(list(files.schema)).add("first_line", "binary")
+    return files.withColumn("first_line", path).mapInArrow(_first_lines, schema)
 
 
 def copy_parts(parts: DataFrame) -> int:
@@ -117,14 +121,18 @@ def _open_folders(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterato
             yield pa.RecordBatch.from_pylist(found, _ENTRY_SCHEMA)
 
 
-def _first_lines(paths: pa.Array) -> pa.Array:
+def _first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the paths in the last column by their files' first lines."""
     stores = Stores()
 
     def read(path: str) -> bytes | None:
         with stores.read(path) as source:
             return source.readline() or None
 
-    return pa.array([path and read(path) for path in paths.to_pylist()], pa.binary())
+    for batch in batches:
+        *others, paths = batch.columns
+        lines = pa.array([path and read(path) for path in paths.to_pylist()], pa.binary())
+        yield pa.record_batch([*others, lines], names=batch.schema.names)
 
 
 def _copy_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

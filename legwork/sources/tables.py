@@ -5,6 +5,7 @@ A table has one writer at a time. Old files are given up only through Spark's ov
 
 import re
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -13,27 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork import contract
-from legwork.session import COMPILABLE_CODE, literal_frame, session_settings
+from legwork.session import literal_frame, session_settings
 from legwork.sources import filesystem
+from legwork.sources.writing import PARQUET_OPTIONS, sized_write_settings
 from legwork.workspace import scratch_folder
 
 Day = date | None
 
-# Parquet pages carry checksums of their own, so on ``file:`` paths Hadoop's checksum file beside
-# each data file would only double the number of files to create.
-PARQUET_WRITE_OPTIONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-WRITE_SETTINGS = {
-    # Rebalancing is a feature of adaptive execution.
-    "spark.sql.adaptive.enabled": "true",
-    # Writing costs time per file as well as per byte, so even a small batch should use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    **COMPILABLE_CODE,
-}
-
 _REPLACE_PARTITIONS = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
 _REPLACE_FOLDER = {"mode": "overwrite", "partitionOverwriteMode": "static"}
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -74,12 +61,17 @@ class DailyTable:
     def days(self) -> set[Day]:
         """The days that have a folder. No data file is listed or read."""
         pattern = "/".join([self.path, *(f"{name}=*" for name in self.day_columns)])
-        days = set()
-        for folder in filesystem.glob(self.spark, pattern):
-            steps = folder.split("/")[-len(self.day_columns) :]
-            numbers = re.findall(r"(?<=[=-])\d+", "/".join(steps))
-            days.add(date(*map(int, numbers)) if numbers else None)
-        return days
+        return set(map(self._day_of_folder, filesystem.glob(self.spark, pattern)))
+
+    def _day_of_folder(self, folder: str) -> Day:
+        """Refuses a name that no write gives, like ``month=03``: a rerun would double its rows."""
+        name = "/".join(folder.split("/")[-len(self.day_columns) :])
+        numbers = re.findall(r"(?<=[=-])\d+", name)
+        with suppress(ValueError):
+            day = date(*map(int, numbers)) if len(numbers) == 3 else None
+            if self.folder(day) == f"{self.path}/{name}":
+                return day
+        raise ValueError(f"{folder} is not a day folder of this table")
 
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The days that ``rows`` belong to: a set no larger than the calendar."""
@@ -175,10 +167,8 @@ class DailyTable:
         rows = rows.select(*(name for name in self.schema.names if name not in in_path))
         if rebalance:
             rows = rows.hint("rebalance", *partition_by)
-        with session_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.partitionBy(*partition_by).save(
-                path, "parquet", **options, **PARQUET_WRITE_OPTIONS
-            )
+        with session_settings(rows.sparkSession, sized_write_settings(rows)):
+            rows.write.partitionBy(*partition_by).save(path, "parquet", **options | PARQUET_OPTIONS)
 
 
 @dataclass(frozen=True)

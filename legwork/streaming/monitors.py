@@ -1,9 +1,11 @@
 """Running totals by the hour: contract violations per feed, and departures per airport.
 
 Their state grows with the calendar, not with traffic, so it lives in Spark's state store. Each
-batch logs the totals that it changed, and the ``read_*`` functions give the current ones.
+batch logs the totals that it changed, and the ``current_*`` functions give the latest of each.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,40 +14,50 @@ from legwork.functions.clock import floor_to_multiple
 from legwork.operators.curate import clean
 from legwork.quality.rules import is_failing
 from legwork.session import session_settings
+from legwork.sources.tables import Day
 from legwork.streaming.batches import BatchLog, start
 
-_QUALITY_COLUMNS = """data_source string, hour_start timestamp,
-    row_count bigint, failing_rows bigint, failure_rate double"""
-_DEPARTURE_COLUMNS = """origin string, window_start timestamp_ntz,
-    departures bigint, cancelled_legs bigint, mean_dep_delay double"""
+
+def quality_log(spark: SparkSession, path: str) -> BatchLog:
+    """The updates of a quality monitor, by UTC day of loading."""
+    columns = """data_source string, hour_start timestamp, row_count bigint, failing_rows bigint,
+        failure_rate double, load_date date"""
+    return BatchLog(spark, path, columns, "load_date")
 
 
 def start_quality_monitor(
-    legs: DataFrame, path: str, checkpoint: str, every: str | None = None
+    legs: DataFrame, log: BatchLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Count delivered legs, and those that break a rule, per feed and UTC hour of loading."""
     # A time window would drop the rows that have no load time; here they form a group.
     hour_start = F.timestamp_seconds(floor_to_multiple(F.unix_seconds("ingest_ts"), 3600))
+    load_date = F.date_from_unix_date(F.floor(F.unix_seconds("hour_start") / 86400).cast("int"))
     totals = (
         legs.groupBy("data_source", hour_start.alias("hour_start"))
         .agg(F.count("*").alias("row_count"), F.count_if(is_failing()).alias("failing_rows"))
-        .withColumn("failure_rate", F.col("failing_rows") / F.col("row_count"))
-    )
-    return _log_updates(
-        totals, BatchLog(legs.sparkSession, path, _QUALITY_COLUMNS), checkpoint, every
+        .withColumns({"failure_rate": F.expr("failing_rows / row_count"), "load_date": load_date})
     )
+    return _log_updates(totals, log, checkpoint, every)
+
 
+def current_quality(log: BatchLog, days: Collection[Day] | None = None) -> DataFrame:
+    """The counts in a ``quality_log`` as they stand."""
+    return log.latest(["data_source", "hour_start"], days)
 
-def read_quality_monitor(spark: SparkSession, path: str) -> DataFrame:
-    """The current counts of ``start_quality_monitor``."""
-    return BatchLog(spark, path, _QUALITY_COLUMNS).latest(["data_source", "hour_start"])
+
+def departure_log(spark: SparkSession, path: str) -> BatchLog:
+    """The updates of departure windows, by the local day on which they start."""
+    columns = """origin string, window_start timestamp_ntz, departures bigint,
+        cancelled_legs bigint, mean_dep_delay double, window_date date"""
+    return BatchLog(spark, path, columns, "window_date")
 
 
 def start_departure_windows(
-    legs: DataFrame, path: str, checkpoint: str, every: str | None = None
+    legs: DataFrame, log: BatchLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Total each origin's departures over three hours of its local clock, advancing hourly."""
     delay = F.when(~F.col("cancelled"), F.col("dep_delay_minutes"))
+    opens = F.col("window.start")
     totals = (
         clean(legs.select("origin", "scheduled_dep", "cancelled", "dep_delay_minutes"))
         .groupBy("origin", F.window("scheduled_dep", "3 hours", "1 hour"))
@@ -54,25 +66,21 @@ def start_departure_windows(
             F.count_if("cancelled").alias("cancelled_legs"),
             F.avg(delay).alias("mean_dep_delay"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-    return _log_updates(
-        totals, BatchLog(legs.sparkSession, path, _DEPARTURE_COLUMNS), checkpoint, every
+        .withColumns({"window_start": opens, "window_date": opens.cast("date")})
     )
+    return _log_updates(totals, log, checkpoint, every)
 
 
-def read_departure_windows(spark: SparkSession, path: str) -> DataFrame:
-    """The current totals of ``start_departure_windows``."""
-    return BatchLog(spark, path, _DEPARTURE_COLUMNS).latest(["origin", "window_start"])
+def current_departures(log: BatchLog, days: Collection[Day] | None = None) -> DataFrame:
+    """The windows in a ``departure_log`` as they stand."""
+    return log.latest(["origin", "window_start"], days)
 
 
 def _log_updates(
     totals: DataFrame, log: BatchLog, checkpoint: str, every: str | None
 ) -> StreamingQuery:
+    writer = totals.writeStream.outputMode("update").foreachBatch(log.write)
     # Every state partition writes files on every batch, so have no more of them than cores.
     cores = log.spark.sparkContext.defaultParallelism
-    with session_settings(log.spark, {"spark.sql.shuffle.partitions": cores}):
-        return start(
-            totals.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, every
-        )
+    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": cores}):
+        return start(writer, checkpoint, every)

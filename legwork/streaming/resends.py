@@ -1,12 +1,10 @@
 """Matching resent legs to their first reports, to raise corrections that change the delay bucket.
 
-Either side may arrive first, by any margin, so nothing can ever be evicted from a stream-to-stream
-join. The reports are kept in Parquet instead, with copies merged into a count, and each batch is
-matched against the stored reports of the flight dates that it holds.
+Either side may arrive first, by any margin, so nothing could ever be evicted from the state of a
+stream-to-stream join. The reports are kept in Parquet instead, with copies merged into a count, and
+each batch is matched against the stored reports of the flight dates that it holds.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,28 +19,22 @@ from legwork.streaming.batches import BatchLog, start
 MAX_LAG_MICROS = 168 * 3600 * 1_000_000
 
 _KEY_COLUMNS = ", ".join(f"{name} {SCHEMA[name].dataType.simpleString()}" for name in LEG_KEY)
+_REPORT_COLUMNS = f"""{_KEY_COLUMNS}, ingest_ts timestamp, delay_bucket string, resent boolean,
+    copies bigint"""
+_PAIR_COLUMNS = f"""{_KEY_COLUMNS}, first_ts timestamp, old_bucket string, resent_ts timestamp,
+    new_bucket string, copies bigint"""
 
 
-@dataclass(frozen=True)
 class ResendMatcher:
     """Keeps the reports seen and the corrections found under ``path``."""
 
-    spark: SparkSession
-    path: str
-
-    @property
-    def _reports(self) -> BatchLog:
-        columns = "ingest_ts timestamp, delay_bucket string, resent boolean, copies bigint"
-        return BatchLog(self.spark, f"{self.path}/reports", f"{_KEY_COLUMNS}, {columns}")
-
-    @property
-    def _corrections(self) -> BatchLog:
-        columns = "first_ts timestamp, old_bucket string, resent_ts timestamp, new_bucket string"
-        return BatchLog(self.spark, f"{self.path}/corrections", f"{_KEY_COLUMNS}, {columns}")
+    def __init__(self, spark: SparkSession, path: str):
+        self._reports = BatchLog(spark, f"{path}/reports", _REPORT_COLUMNS, "flight_date")
+        self._pairs = BatchLog(spark, f"{path}/corrections", _PAIR_COLUMNS, "flight_date")
 
     def corrections(self) -> DataFrame:
         """One row per first report and resend, up to a week later, that differ in their bucket."""
-        return self._corrections.read().drop("batch_id")
+        return repeat_rows(self._pairs.read().drop("batch_id"), "copies")
 
     def start(
         self, first: DataFrame, resent: DataFrame, checkpoint: str, every: str | None = None
@@ -57,29 +49,21 @@ class ResendMatcher:
 
     def match_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Store a batch, and log the pairs that it completes."""
-        merged = reports.groupBy(*LEG_KEY, "ingest_ts", "delay_bucket", "resent").agg(
-            F.count("*").alias("copies")
-        )
-        # Sorted files let later batches skip other flight dates by their Parquet statistics.
-        self._reports.write(merged.sortWithinPartitions("flight_date"), batch_id)
-        stored = self._reports.read().where(F.col("batch_id") <= batch_id)
-        days = stored.where(F.col("batch_id") == batch_id).select("flight_date").distinct()
-        candidates = stored.where(F.col("flight_date").isin([day for (day,) in days.collect()]))
-        pairs = _bucket_changes(candidates).where(F.col("completed_in") == batch_id)
-        self._corrections.write(repeat_rows(pairs.drop("completed_in"), "copies"), batch_id)
+        merged = reports.groupBy(*LEG_KEY, "ingest_ts", "delay_bucket", "resent")
+        self._reports.write(merged.agg(F.count("*").alias("copies")), batch_id)
+        pairs = _bucket_changes(self._reports.read_beside(reports))
+        self._pairs.write(pairs.where(F.col("completed_in") == batch_id), batch_id)
 
 
 def _bucket_changes(reports: DataFrame) -> DataFrame:
     """Pair each resend with the first reports of the same or the previous week-long slot."""
     slot = floor_to_multiple(F.unix_micros("ingest_ts"), MAX_LAG_MICROS)
-    old = reports.where("NOT resent").withColumn("slot", slot)
-    new = reports.where("resent").withColumn(
-        "slot", F.explode(F.array(slot, slot - MAX_LAG_MICROS))
-    )
+    slots_in_reach = F.explode(F.array(slot, slot - MAX_LAG_MICROS))
+    old = reports.where("NOT resent").withColumn("slot", slot).alias("old")
+    new = reports.where("resent").withColumn("slot", slots_in_reach).alias("new")
     lag = F.unix_micros("new.ingest_ts") - F.unix_micros("old.ingest_ts")
     return (
-        old.alias("old")
-        .join(new.alias("new"), [*LEG_KEY, "slot"])
+        old.join(new, [*LEG_KEY, "slot"])
         .where(lag.between(1, MAX_LAG_MICROS) & F.expr("old.delay_bucket != new.delay_bucket"))
         .selectExpr(
             *LEG_KEY,

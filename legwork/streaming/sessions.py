@@ -5,6 +5,8 @@ only by holding and re-emitting every session on every batch. Here a batch logs
 that it changed: the new ones with ``sign`` 1, and those they replace with ``sign`` -1.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,6 @@ from legwork.functions import present
 from legwork.functions.clock import clock_micros, floor_to_multiple, minutes
 from legwork.operators.curate import normalize_text
 from legwork.streaming.batches import BatchLog, start
-from legwork.workspace import materialize
 
 MAX_GAP_MINUTES = 8 * 60
 
@@ -21,10 +22,10 @@ _SESSION = ("first_dep", "last_dep", "row_count", "total_dep_delay")
 
 
 def session_log(spark: SparkSession, path: str) -> BatchLog:
-    """The log of sessions added and withdrawn."""
+    """The log of sessions added and withdrawn, by the day of their last departure."""
     columns = """tail_number string, first_dep timestamp_ntz, last_dep timestamp_ntz,
-        row_count bigint, total_dep_delay bigint, sign int"""
-    return BatchLog(spark, path, columns)
+        row_count bigint, total_dep_delay bigint, sign int, last_date date"""
+    return BatchLog(spark, path, columns, "last_date")
 
 
 def current_sessions(entries: DataFrame) -> DataFrame:
@@ -37,30 +38,27 @@ def start_sessions(
     legs: DataFrame, log: BatchLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a ``session_log`` up to date from a stream of delivered legs."""
-    departures = normalize_text(
-        legs.where("NOT cancelled").select("tail_number", "dep_time", "dep_delay_minutes")
-    ).where(present("tail_number", "dep_time"))
-    writer = departures.writeStream.foreachBatch(
-        lambda batch, number: add_departures(log, batch, number)
-    )
+    flown = legs.where("NOT cancelled").select("tail_number", "dep_time", "dep_delay_minutes")
+    departures = normalize_text(flown).where(present("tail_number", "dep_time"))
+    writer = departures.writeStream.foreachBatch(partial(add_departures, log))
     return start(writer, checkpoint, every)
 
 
 def add_departures(log: BatchLog, departures: DataFrame, batch_id: int) -> None:
     """Log how one batch changes the sessions that earlier batches left."""
+    (reach,) = departures.agg((F.min("dep_time") - minutes(MAX_GAP_MINUTES)).cast("date")).first()
+    if reach is None:
+        return
+    earlier = log.read({day for day in log.days() if day >= reach}).where(f"batch_id < {batch_id}")
     # Departures in one gap-sized slot always share a session, so an aircraft has at most three
     # spans a day however many rows carry its registration.
     slot = floor_to_multiple(clock_micros(F.col("dep_time")), MAX_GAP_MINUTES * 60_000_000)
-    spans = materialize(
-        departures.groupBy("tail_number", slot.alias("slot")).agg(
-            F.min("dep_time").alias("first_dep"),
-            F.max("dep_time").alias("last_dep"),
-            F.count("*").alias("row_count"),
-            F.sum("dep_delay_minutes").alias("total_dep_delay"),
-        )
+    spans = departures.groupBy("tail_number", slot.alias("slot")).agg(
+        F.min("dep_time").alias("first_dep"),
+        F.max("dep_time").alias("last_dep"),
+        F.count("*").alias("row_count"),
+        F.sum("dep_delay_minutes").alias("total_dep_delay"),
     )
-    reach = spans.agg(F.min("first_dep") - minutes(MAX_GAP_MINUTES)).scalar()
-    earlier = log.read().where((F.col("batch_id") < batch_id) & (F.col("last_dep") >= reach))
     pieces = (
         current_sessions(earlier)
         .withColumn("logged", F.lit(True))
@@ -93,4 +91,5 @@ def _session_changes(pieces: DataFrame) -> DataFrame:
         )
         .where("NOT unchanged")
         .select("tail_number", F.inline("entries"))
+        .withColumn("last_date", F.col("last_dep").cast("date"))
     )

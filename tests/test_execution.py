@@ -6,11 +6,14 @@ import pytest
 
 from legwork import workspace
 from legwork.analytics import queries as analytics
+from legwork.audit.table import file_counts
 from legwork.operators import joins
 from legwork.operators import queries as operators
+from legwork.operators.curate import curate
 from legwork.session import derived_session, session_settings
-from legwork.sources import filesystem
+from legwork.sources import filesystem, writing
 from legwork.sources import queries as sources
+from legwork.sources.tables import CuratedTable
 
 
 @pytest.fixture
@@ -57,6 +60,30 @@ def test_the_latest_day_is_read_without_listing_the_others(spark, awkward_folder
     assert all("/year=2026/month=3/day=11/" in file for file in files)
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writing, "MAX_TASK_BYTES", 50_000)
+    legs = spark.range(0, 40_000, 1, 8).selectExpr(
+        "if(id < 100, 'AAA', 'HUB') AS origin", "string(id) AS dest"
+    )
+    curated = curate(legs, "2026-03-03")
+    table = CuratedTable(spark, str(tmp_path), curated.schema)
+    table.overwrite_partitions(curated)
+    files = dict(file_counts(table).select("origin", "files").collect())
+    assert files["AAA"] == 1
+    assert files["HUB"] >= 4
+    assert table.read().count() == 40_000
+
+
+def test_write_tasks_grow_with_the_input(spark):
+    def sizing(row_count: int) -> tuple[int, int]:
+        settings = writing.sized_write_settings(spark.range(row_count))
+        task_bytes = settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+        return task_bytes, settings["spark.sql.shuffle.partitions"]
+
+    assert sizing(10) == (writing.MIN_TASK_BYTES, 8)
+    assert sizing(1000 * writing.MAX_TASK_BYTES // 8) == (writing.MAX_TASK_BYTES, 1000)
+
+
 def test_only_small_lookups_are_broadcast(spark):
     lookup = spark.range(3)
     assert joins.broadcast_if_small(lookup, joins.MAX_BROADCAST_ROWS) is not lookup

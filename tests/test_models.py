@@ -1,4 +1,4 @@
-"""Models, judged on held-out dates and on planted effects."""
+"""Models, tested on held-out dates and on planted effects."""
 
 import logging
 from datetime import date, timedelta
@@ -69,9 +69,8 @@ def test_the_forecast_holds_up_against_the_past_rate(spark, scale, ratio):
     )
     legs = held_out("completed_legs", folder, result, ("origin", "flight_date"))
     actual = legs.groupby(["origin", "flight_date"]).late.transform("mean")
-    assert (legs.forecast_rate - actual).abs().mean() <= ratio * (
-        legs.past_rate - actual
-    ).abs().mean()
+    error = (legs.forecast_rate - actual).abs().mean()
+    assert error <= ratio * (legs.past_rate - actual).abs().mean()
 
 
 def test_the_forecast_covers_weekdays_it_has_never_seen(spark):

@@ -64,7 +64,7 @@ def test_type_conformance_needs_every_column_and_reports_others(spark, caplog):
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "700"])
-def test_files_are_judged_alike_however_they_are_split(spark, tmp_path, split_bytes):
+def test_files_are_assessed_alike_however_they_are_split(spark, tmp_path, split_bytes):
     good = [leg(), "", leg()] * 10
     write_csv(tmp_path / "deep er/ok.csv", *good, header=HEADER.upper())
     write_csv(tmp_path / "late.csv", *good, csv_line(leg(diverted="no")), *good, "cut")

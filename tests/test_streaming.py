@@ -48,7 +48,7 @@ def crash_after(query, progress: str) -> None:
         marker.unlink()
 
 
-def test_files_land_once_and_are_judged_alone(spark, tmp_path, progress, output):
+def test_files_land_once_and_are_assessed_alone(spark, tmp_path, progress, output):
     inbox, zone, verdicts = tmp_path / "in box", tmp_path / "raw", ingest.verdict_log(spark, output)
     day = inbox / "ingest_date=2026-03-03"
 
@@ -108,17 +108,28 @@ def test_status_keeps_the_newest_report_and_counts_each_once(spark, feed, progre
     }
 
 
+def test_a_replay_restores_a_day_that_a_crash_lost_in_mid_overwrite(spark, feed, progress, output):
+    table = status.status_table(spark, output)
+    status.start_status_upsert(feed.send(leg()), table, progress).awaitTermination()
+    second = feed.send(leg(flight_number="new"))
+    crash_after(status.start_status_upsert(second, table, progress), progress)
+    for file in Path(output).glob("flight_date=*/*.parquet"):
+        file.unlink()
+    status.start_status_upsert(feed.send(), table, progress).awaitTermination()
+    assert values(table.read(), "flight_number", "reports") == {("0042", 1): 1, ("new", 1): 1}
+
+
 def test_the_quality_monitor_updates_after_every_batch(spark, feed, progress, output):
     def counts():
-        totals = monitors.read_quality_monitor(spark, output)
+        totals = monitors.current_quality(log)
         return set(values(totals, "hour_start", "row_count", "failing_rows"))
 
-    hour = datetime(2026, 3, 3, 4, tzinfo=UTC)
+    log, hour = monitors.quality_log(spark, output), datetime(2026, 3, 3, 4, tzinfo=UTC)
     first = feed.send(leg(), leg(ingest_ts=None, origin="x"))
-    crash_after(monitors.start_quality_monitor(first, output, progress), progress)
+    crash_after(monitors.start_quality_monitor(first, log, progress), progress)
     assert counts() == {(hour, 1, 0), (None, 1, 1)}
     second = feed.send(leg(ingest_ts=hour + timedelta(seconds=3599), distance_miles=0))
-    monitors.start_quality_monitor(second, output, progress).awaitTermination()
+    monitors.start_quality_monitor(second, log, progress).awaitTermination()
     assert counts() == {(hour, 2, 1), (None, 1, 1)}
 
 
@@ -126,11 +137,12 @@ def test_late_departures_update_their_three_windows(spark, feed, progress, outpu
     def at(hour: int, minute: int = 0) -> datetime:
         return datetime(2026, 3, 8, hour, minute)
 
+    log = monitors.departure_log(spark, output)
     first = feed.send(leg(scheduled_dep=at(3)), leg(scheduled_dep=at(3) + timedelta(days=9)))
-    crash_after(monitors.start_departure_windows(first, output, progress), progress)
+    crash_after(monitors.start_departure_windows(first, log, progress), progress)
     second = feed.send(leg(scheduled_dep=at(2, 30), cancelled=True), leg(scheduled_dep=None))
-    monitors.start_departure_windows(second, output, progress).awaitTermination()
-    windows = sorted(values(monitors.read_departure_windows(spark, output).drop("origin")))
+    monitors.start_departure_windows(second, log, progress).awaitTermination()
+    windows = sorted(values(monitors.current_departures(log).drop("origin")))
     assert len(windows) == 7
     assert windows[:4] == [
         (at(0), 1, 1, None), (at(1), 2, 1, 5), (at(2), 2, 1, 5), (at(3), 1, 0, 5)

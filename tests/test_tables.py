@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from legwork.audit.table import file_counts
 from legwork.operators.curate import curate_by_landing
 from legwork.plans import backfill, compaction, merges, quarantine
 from legwork.session import session_settings
@@ -36,6 +37,19 @@ def test_a_table_that_was_never_written_is_empty(table):
     ) == 0
 
 
+@pytest.mark.parametrize("name", ["month=03/day=1", "month=2/day=30", "month=3/day=latest"])
+def test_a_foreign_day_folder_is_refused(table, folder, name):
+    (folder / "year=2026" / name).mkdir(parents=True)
+    with pytest.raises(ValueError, match="not a day folder"):
+        table.read()
+
+
+def test_an_attempt_counts_even_if_it_finishes_nothing(spark, folder):
+    ledger = RunLedger(spark, str(folder))
+    assert [ledger.begin_attempt(), ledger.begin_attempt()] == [1, 2]
+    assert ledger.finished_dates() == set()
+
+
 def test_the_catalog_follows_the_folder_at_each_sync(spark, table, tmp_path):
     def load(day: int, *origins: str):
         legs = [leg(origin=origin, ingest_date=march(day)) for origin in origins]
@@ -158,12 +172,12 @@ def fragmented(spark, table):
 
 def test_compaction_keeps_the_rows_and_leaves_compact_partitions_alone(fragmented, folder):
     def files_of_hub() -> int:
-        return compaction.file_counts(fragmented).where("origin = 'AAA'").first().files
+        return file_counts(fragmented).where("origin = 'AAA'").first().files
 
     rows, untouched = values(fragmented.read()), file_stamps(
         folder / "year=2026/month=3/day=3/origin=X0"
     )
-    half = compaction.file_counts(fragmented).agg(F.max("size_bytes")).first()[0] // 2 + 1
+    half = file_counts(fragmented).agg(F.max("size_bytes")).first()[0] // 2 + 1
     assert compaction.compact(fragmented, target_file_bytes=half) == 1
     assert files_of_hub() == 2
     assert compaction.compact(fragmented) == 1
