@@ -1,8 +1,8 @@
 """The route network as a graph.
 
 Functions take standardized legs, in which a missing origin is still null and so is no airport.
-Each reduces the legs to edges in one pass and then iterates on those alone, with a reliable
-checkpoint between iterations.
+Each first reduces the legs to edges and then iterates on those alone, with a reliable checkpoint
+between iterations.
 """
 
 from itertools import count

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from legwork.audit.table import TARGET_FILE_BYTES, with_too_many_files
 from legwork.functions import present
 from legwork.sources.raw import is_csv
+from legwork.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def _bytes_if(condition: Column) -> Column:
 def landing_census(listing: DataFrame, zones: Zones = DEFAULT_ZONES) -> DataFrame:
     """For every date from the first landing to the last, gaps included: what has landed."""
     has_records = is_csv("object_key") & (F.col("size_bytes") > 0)
-    landed = (
+    landed = materialize(
         locate_objects(listing.where(F.col("object_key").startswith(zones.raw_prefix)), zones)
         .groupBy(F.col("object_date").alias("ingest_date"))
         .agg(

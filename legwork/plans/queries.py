@@ -28,7 +28,7 @@ def raw_landing_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_dataset(spark, sf_dir, "drop_files"), read_dataset(spark, sf_dir, "drop_lines")
     )
     stored = read_dataset(spark, sf_dir, "store_objects")
-    plan = landing.plan_landing(files, stored, DEFAULT_ZONES.raw_prefix)
+    plan = landing.plan_landing(materialize(files), stored, DEFAULT_ZONES.raw_prefix)
     return plan.select("file_id", "object_key", "size_bytes", "action")
 
 
@@ -48,14 +48,10 @@ def rerun_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rerun_replace_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all landings and let each resend replace its whole day; count rows before and after."""
     table = new_table(curate_by_landing(read_dataset(spark, sf_dir, "flight_legs")))
-    before = materialize(
-        partition_totals(table.read()).withColumnRenamed("row_count", "rows_before")
-    )
+    before = materialize(partition_totals(table.read()))
     table.replace_days(curate_by_landing(read_dataset(spark, sf_dir, "resent_legs")))
-    after = partition_totals(table.read()).withColumnRenamed("row_count", "rows_after")
-    return before.join(after, list(PARTITION_COLUMNS), "full").fillna(
-        0, ["rows_before", "rows_after"]
-    )
+    both = before.join(partition_totals(table.read()), list(PARTITION_COLUMNS), "full")
+    return both.toDF(*PARTITION_COLUMNS, "rows_before", "rows_after").fillna(0)
 
 
 def row_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,9 +69,8 @@ def flight_date_load(
     """Build the flight-date table in batches, one of them run twice; give its control totals."""
     legs, landed = read_dataset(spark, sf_dir, "flight_legs"), F.col("ingest_date")
     table = merges.flight_date_table(spark, new_folder(spark, "by-flight-date"))
-    for batch in (
-        landed < rerun_date, landed == rerun_date, landed == rerun_date, landed > rerun_date
-    ):
+    rerun = landed == rerun_date
+    for batch in (landed < rerun_date, rerun, rerun, landed > rerun_date):
         merges.load_by_flight_date(legs.where(batch), table)
     return control_totals(table.read())
 

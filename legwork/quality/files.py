@@ -11,10 +11,20 @@ from legwork.sources.objects import list_objects
 
 def summarize_lines(files: DataFrame, lines: DataFrame, key: str = "file_id") -> DataFrame:
     """Add to ``files`` what their numbered ``lines`` tell: the header and the size in bytes."""
-    per_file = lines.groupBy(key).agg(
-        F.min_by("line_text", "line_no").alias("header"),
-        F.min("line_no").alias("header_line_no"),
-        F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
+    # Picking a text in an aggregate makes Spark sort its input. So the lines that are numbered too
+    # high to be any file's first are summed up beforehand, without their text.
+    starts = lines.groupBy(key).agg(F.min("line_no").alias("start"))
+    may_be_first = F.col("line_no") <= starts.agg(F.max("start")).scalar()
+    per_file = (
+        lines.withColumn("candidate", F.when(may_be_first, F.col("line_text")))
+        .groupBy(key, "candidate")
+        .agg(F.min("line_no").alias("line_no"), F.expr("sum(octet_length(line_text) + 1) AS bytes"))
+        .groupBy(key)
+        .agg(
+            F.min_by("candidate", "line_no").alias("header"),
+            F.min("line_no").alias("header_line_no"),
+            F.sum("bytes").alias("size_bytes"),
+        )
     )
     return files.join(per_file, key, "left").fillna(0, "size_bytes")
 

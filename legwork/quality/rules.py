@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from legwork.contract import CANCELLATION_REASONS, FIELDS, KINDS, LEG_KEY, Kind
 from legwork.functions import present
-from legwork.functions.text import anchored, names_where
+from legwork.functions.text import anchored, names_where, quoted_text
 
 
 @dataclass(frozen=True)
@@ -40,13 +40,13 @@ def _value(column: str) -> str:
 
 def format_rule(name: str, columns: Sequence[str], pattern: str) -> Rule:
     """Values of ``columns`` must match a regular expression as a whole."""
-    mismatch = f"NOT RLIKE r'{anchored(pattern)}'"
+    mismatch = f"NOT RLIKE {quoted_text(anchored(pattern))}"
     return Rule(name, {column: f"{_value(column)} {mismatch}" for column in columns})
 
 
 def reason_rule(reasons: Sequence[str]) -> Rule:
     """A cancelled leg must give one of ``reasons``, and any other leg none."""
-    code, allowed = _value("cancellation_code"), ", ".join(f"'{reason}'" for reason in reasons)
+    code, allowed = _value("cancellation_code"), ", ".join(map(quoted_text, reasons))
     fault = f"""
         CASE WHEN cancelled THEN ({code} IN ({allowed})) IS NOT TRUE
              WHEN NOT cancelled THEN {code} IS NOT NULL END"""

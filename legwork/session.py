@@ -40,7 +40,7 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block."""
+    """Apply SQL settings for the length of a ``with`` block. Other threads see them too."""
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

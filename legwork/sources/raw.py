@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork import contract
-from legwork.functions import ColumnOrName, strict
+from legwork.functions import ColumnOrName
 from legwork.sources import filesystem
 from legwork.workspace import materialize
 
@@ -55,8 +55,10 @@ def visible_path(path: ColumnOrName) -> Column:
 
 
 def ingest_date_of(path: ColumnOrName) -> Column:
-    """The date of the first ``ingest_date=`` folder in a path, or null."""
-    return F.regexp_extract(path, f"ingest_date=({strict.DATE})/", 1).try_cast("date")
+    """The date of the first ``ingest_date=`` folder in a path."""
+    marker = "ingest_date="
+    start = F.instr(path, marker) + len(marker)
+    return F.substring(path, start, len("YYYY-MM-DD")).try_cast("date")
 
 
 def read_strict(spark: SparkSession, *paths: str) -> DataFrame:

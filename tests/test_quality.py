@@ -1,13 +1,16 @@
 """Rules, the gate and the file checks, against hand-written answers."""
 
+import random
 from datetime import date, datetime
 
 import pytest
 
 from legwork.contract import COLUMNS, HEADER
+from legwork.functions import strict
 from legwork.quality import gate, rules, spelling
 from legwork.quality.files import scan_folder
 from legwork.session import literal_frame, session_settings
+from legwork.sources import raw
 from tests.rows import csv_line, leg, legs_frame, values, write_csv
 
 CANCELLED = {"cancelled": True, "dep_time": None, "dep_delay_minutes": None, "arr_time": None}
@@ -63,6 +66,25 @@ def test_type_conformance_needs_every_column_and_reports_others(spark, caplog):
         spelling.type_conformance(feed.drop("wheels_on"))
 
 
+def test_the_strict_reader_takes_every_line_that_the_check_accepts(spark, tmp_path):
+    # Records corrupted at random for this test, mostly around their quotes and commas.
+    rng = random.Random(3)
+    lines = [csv_line(leg(airline_name='a,"' * 50_000))]
+    for _ in range(20_000):
+        fields = csv_line(leg(airline_name="Quill")).split(",")
+        for position in rng.sample(range(len(fields)), 2):
+            pieces = ['"', '"', '""', ",", " ", "\\", "x", fields[position]]
+            fields[position] = "".join(rng.choices(pieces, k=rng.randrange(5)))
+        lines.append(",".join(fields))
+    accepted = values(
+        literal_frame(spark, zip(lines), "line string").where(strict.is_well_formed("line"))
+    )
+    assert lines[0] in accepted
+    assert 1_000 < len(accepted) < 10_000
+    read = raw.read_strict(spark, str(write_csv(tmp_path / "legs.csv", *accepted)))
+    assert read.toArrow().num_rows == len(accepted)
+
+
 @pytest.mark.parametrize("split_bytes", ["128m", "700"])
 def test_files_are_assessed_alike_however_they_are_split(spark, tmp_path, split_bytes):
     good = [leg(), "", leg()] * 10
