@@ -31,10 +31,6 @@ def _within_day() -> WindowSpec:
     return Window.partitionBy("tail_number", "dep_date").orderBy(*_ORDER)
 
 
-def _across_days() -> WindowSpec:
-    return Window.partitionBy("tail_number").orderBy(*_ORDER)
-
-
 def _mark_day_ends(flown: DataFrame, carried: Column) -> DataFrame:
     """Add what the day's ``previous`` leg ``carried``, and mark each day's first and last leg."""
     day = _within_day()
@@ -55,9 +51,10 @@ def turnarounds(legs: DataFrame) -> DataFrame:
     """
     arrival = F.struct("dest", "scheduled_arr", "arr_time")
     marked = _mark_day_ends(_flown_legs(legs, "scheduled_arr", "dep_time", "arr_time"), arrival)
+    across_days = Window.partitionBy("tail_number").orderBy(*_ORDER)
     overnight = (
         marked.where("opens_day OR closes_day")
-        .withColumn("previous", F.lag("carried").over(_across_days()))
+        .withColumn("previous", F.lag("carried").over(across_days))
         .where("opens_day AND previous IS NOT NULL")
     )
     connected = F.col("previous.dest") == F.col("origin")
@@ -79,31 +76,34 @@ def turnarounds(legs: DataFrame) -> DataFrame:
 def knock_on_chains(legs: DataFrame) -> DataFrame:
     """Chains of legs that each left late because their aircraft came in late, by first leg."""
     pieces = _chain_pieces(_flown_legs(legs, "dep_delay_minutes", "arr_delay_minutes"))
-    at_day_end = F.col("opens_day") | F.col("closes_day")
-    continues = F.col("opens_day") & _inherits(F.lag("late_at").over(_across_days()))
-    stitched = (
-        _number_chains(pieces.where(at_day_end), continues, _across_days())
-        .groupBy("tail_number", "chain")
-        .agg(*_chain_totals())
-    )
-    columns = (*AIRCRAFT_LEG, "arr_delay_minutes", "followers", "knock_on_minutes")
+    # A piece in the middle of a day is a whole chain already, and is kept apart by its date.
+    midday = F.when(~F.col("opens_day") & ~F.col("closes_day"), F.col("dep_date"))
+    across_days = Window.partitionBy("tail_number", "midday").orderBy(*_ORDER)
+    continues = F.col("opens_day") & _inherits(F.lag("late_at").over(across_days))
     return (
-        pieces.where(~at_day_end)
-        .select(*columns)
-        .union(stitched.select(*columns))
+        pieces.where("opens_day OR closes_day OR followers > 0")
+        .withColumn("midday", midday)
+        .withColumn("follows", continues)
+        .withColumn("chain", _chain_number(across_days))
+        .groupBy("tail_number", "midday", "chain")
+        .agg(*_chain_totals())
         .where("followers > 0")
         .withColumnRenamed("arr_delay_minutes", "first_arr_delay")
+        .select(*AIRCRAFT_LEG, "first_arr_delay", "followers", "knock_on_minutes")
     )
 
 
 def _chain_pieces(flown: DataFrame) -> DataFrame:
     """The chains within each day. ``late_at`` is where a day's last leg arrived, if it was late."""
     late_at = F.when(F.col("arr_delay_minutes") > LATE_AFTER_MINUTES, F.col("dest"))
-    single_legs = _mark_day_ends(flown, late_at).withColumns(
-        {"followers": F.lit(0), "knock_on_minutes": F.lit(0)}
-    )
+    # A punctual leg is in no chain, but a day's last leg must stay to keep the next day's apart.
+    delayed = F.greatest("dep_delay_minutes", "arr_delay_minutes") > LATE_AFTER_MINUTES
     return (
-        _number_chains(single_legs, _inherits(F.col("previous")), _within_day())
+        _mark_day_ends(flown, late_at)
+        .where(delayed | F.col("closes_day"))
+        .withColumns({"followers": F.lit(0), "knock_on_minutes": F.lit(0)})
+        .withColumn("follows", _inherits(F.col("previous")))
+        .withColumn("chain", _chain_number(_within_day()))
         .groupBy("tail_number", "dep_date", "chain")
         .agg(
             *_chain_totals(),
@@ -119,10 +119,9 @@ def _inherits(previous_late_at: Column) -> Column:
     return F.coalesce(left_late & (F.col("origin") == previous_late_at), F.lit(False))
 
 
-def _number_chains(links: DataFrame, follows: Column, order: WindowSpec) -> DataFrame:
-    """Start a new ``chain`` at every link, a leg or a piece of chain, that does not follow."""
-    marked = links.withColumn("follows", follows)
-    return marked.withColumn("chain", F.count_if(~F.col("follows")).over(order))
+def _chain_number(order: WindowSpec) -> Column:
+    """Goes up at every link, a leg or a piece of chain, that does not follow the one before."""
+    return F.count_if(~F.col("follows")).over(order)
 
 
 def _chain_totals() -> list[Column]:

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.audit import storage
 from legwork.dates import date_range, parse_date
-from legwork.plans import compaction, daily, landing, quarantine
+from legwork.plans import compaction, daily, landing, merges, quarantine
+from legwork.plans.backfill import resume_load
 from legwork.plans.transform import run_transform
 from legwork.quality.files import scan_folder
 from legwork.session import build_session
 from legwork.sources import catalog, objects, raw
+from legwork.sources.ledger import RunLedger
 from legwork.sources.tables import CuratedTable
 from legwork.streaming import ingest
 
@@ -41,7 +43,8 @@ _OPTIONS = {
     "curated_zone": _path("root of the curated table"),
     "quarantine_zone": _path("root of the table for records that are set aside"),
     "input_path": _path("raw CSV file or folder"),
-    "output_path": _path("root of the curated table"),
+    "output_path": _path("root of the table to write"),
+    "ledger": _path("folder that records the finished dates"),
     "state": _path("folder in which the stream keeps its progress"),
     "root": _path("folder that holds raw/legs and processed/legs"),
     "datasets": _path("folder of Parquet datasets"),
@@ -95,6 +98,46 @@ def load(
     daily.require_success(daily.load_days(spark, raw_zone, curated_zone, days, **switches))
 
 
+def backfill(
+    spark: SparkSession,
+    raw_zone: str,
+    curated_zone: str,
+    ledger: str,
+    run_date: date,
+    until: date | None,
+):
+    """Load a span of dates, picking up where an earlier attempt stopped."""
+    legs = _landed_legs(spark, raw_zone, run_date, until)
+    resume_load(legs, CuratedTable(spark, curated_zone), RunLedger(spark, ledger))
+
+
+def load_valid(
+    spark: SparkSession,
+    raw_zone: str,
+    curated_zone: str,
+    quarantine_zone: str,
+    run_date: date,
+    until: date | None,
+):
+    """Load the rows that keep the rules and quarantine the others."""
+    legs = _landed_legs(spark, raw_zone, run_date, until)
+    quarantine.load_valid_rows(legs, CuratedTable(spark, curated_zone), quarantine_zone)
+
+
+def load_by_flight_date(
+    spark: SparkSession, raw_zone: str, output_path: str, run_date: date, until: date | None
+):
+    """Merge landings into a table that is partitioned by flight date."""
+    legs = _landed_legs(spark, raw_zone, run_date, until)
+    merges.load_by_flight_date(legs, merges.flight_date_table(spark, output_path))
+
+
+def upsert(spark: SparkSession, raw_zone: str, output_path: str, run_date: date):
+    """Merge a landing into a table with one row per leg."""
+    legs = _landed_legs(spark, raw_zone, run_date, None)
+    merges.upsert_legs(legs, merges.leg_table(spark, output_path), batch=run_date.isoformat())
+
+
 def deliveries(
     spark: SparkSession, inbox: str, raw_zone: str, curated_zone: str, table: str, validate: bool
 ):
@@ -162,6 +205,10 @@ _COMMANDS = (
     land,
     transform,
     load,
+    backfill,
+    load_valid,
+    load_by_flight_date,
+    upsert,
     deliveries,
     scan,
     salvage,
@@ -185,6 +232,13 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _landed_legs(spark: SparkSession, raw_zone: str, first: date, last: date | None) -> DataFrame:
+    days = raw.landed_days(spark, raw_zone, date_range(first, last or first))
+    if not days:
+        raise daily.LoadError(f"nothing has landed from {first} to {last or first}")
+    return raw.read_days(spark, raw_zone, days)
+
+
 def _emit(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

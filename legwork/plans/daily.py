@@ -19,7 +19,7 @@ from legwork.operators.curate import curate_by_landing
 from legwork.plans import landing, transform
 from legwork.quality import gate
 from legwork.quality.files import assess_files
-from legwork.sources import catalog, filesystem, raw
+from legwork.sources import catalog, raw
 from legwork.sources.tables import CuratedTable
 
 log = logging.getLogger(__name__)
@@ -82,8 +82,9 @@ def load_days(
     def running() -> dict[date, DayRun]:
         return {run.run_date: run for run in runs if run.status is None}
 
-    for day, run in running().items():
-        if not filesystem.exists(spark, raw.day_folder(raw_zone, day)):
+    landed = raw.landed_days(spark, raw_zone, running())
+    for run in runs:
+        if run.run_date not in landed:
             run.end(Status.NO_DATA, "nothing has landed")
     if running():
         _check_files(spark, raw_zone, running())

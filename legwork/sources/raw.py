@@ -42,6 +42,11 @@ def day_folder(raw_zone: str, ingest_date: date) -> str:
     return f"{raw_zone}/{day_name(ingest_date)}"
 
 
+def landed_days(spark: SparkSession, raw_zone: str, days: Iterable[date]) -> list[date]:
+    """Those of ``days`` that have a folder."""
+    return [day for day in days if filesystem.exists(spark, day_folder(raw_zone, day))]
+
+
 def is_csv(path: ColumnOrName) -> Column:
     """Whether a path names a file that counts as data. Case matters."""
     return F.endswith(path, F.lit(".csv"))

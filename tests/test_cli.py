@@ -27,6 +27,36 @@ def test_a_day_from_delivery_to_sql(spark, tmp_path, capsys):
     ) == {(1, "ok"): 1}
 
 
+def test_the_other_loads_read_the_raw_zone(spark, tmp_path):
+    def stored(table: str, *columns: str):
+        return values(spark.read.parquet(str(tmp_path / table)), *columns)
+
+    zone = tmp_path / "raw"
+    corrected = leg(distance_miles=0, ingest_ts="2026-03-09T04:00:00Z")
+    write_csv(zone / "ingest_date=2026-03-03/legs.csv", leg())
+    write_csv(zone / "ingest_date=2026-03-09/legs.csv", corrected)
+    span = {"raw_zone": zone, "run_date": "2026-03-01", "until": "2026-03-10"}
+
+    assert run("backfill", curated_zone=tmp_path / "all", ledger=tmp_path / "ledger", **span) == 0
+    assert stored("all", "day") == {3: 1, 9: 1}
+    tables = {"curated_zone": tmp_path / "valid", "quarantine_zone": tmp_path / "bad"}
+    assert run("load_valid", **tables, **span) == 0
+    assert (stored("valid", "day"), stored("bad", "broken")) == ({3: 1}, {"ranges": 1})
+    assert run("load_by_flight_date", output_path=tmp_path / "flown", **span) == 0
+    assert stored("flown", "day") == {2: 2}
+    for day in ("2026-03-09", "2026-03-03"):
+        assert run("upsert", raw_zone=zone, output_path=tmp_path / "legs", run_date=day) == 0
+    assert stored("legs", "distance_miles", "batch") == {(0, "2026-03-09"): 1}
+
+
+def test_streams_take_an_inbox_to_the_curated_table(spark, tmp_path):
+    write_csv(tmp_path / "inbox/ingest_date=2026-03-03/legs.csv", leg())
+    zone, curated = tmp_path / "raw", tmp_path / "curated"
+    assert run("watch_inbox", inbox=tmp_path / "inbox", raw_zone=zone, state=tmp_path / "a") == 0
+    assert run("watch_raw", raw_zone=zone, curated_zone=curated, state=tmp_path / "b") == 0
+    assert values(spark.read.parquet(str(curated)), "route") == {"AAA→BBB": 1}
+
+
 def test_failures_show_in_the_exit_status(spark, tmp_path):
     assert run("land", source=tmp_path, raw_zone=tmp_path) == 1
     assert run("load", raw_zone=tmp_path, curated_zone=tmp_path, run_date="2026-03-03") == 1
