@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from legwork.contract import LEG_KEY, SCHEMA
 from legwork.operators.curate import clean
 from legwork.operators.versions import group_by_leg
-from legwork.sources import filesystem
+from legwork.sources.rewrites import read_for_merge, rewrite_partitions
 from legwork.sources.tables import DailyTable
 from legwork.streaming.batches import start
 
@@ -19,8 +19,9 @@ STATUS = ("ingest_ts", "arr_delay_minutes", "cancelled")
 
 
 def status_table(spark: SparkSession, path: str) -> DailyTable:
-    """One row per leg, with its status and its number of ``reports``."""
-    schema = StructType([SCHEMA[name] for name in (*LEG_KEY, *STATUS)]).add("reports", "long")
+    """One row per leg: its status, its number of ``reports`` and the last batch that had any."""
+    reported = StructType([SCHEMA[name] for name in (*LEG_KEY, *STATUS)])
+    schema = reported.add("reports", "long").add("batch_id", "long")
     return DailyTable(spark, path, schema, "flight_date")
 
 
@@ -35,24 +36,14 @@ def start_status_upsert(
 def merge_reports(table: DailyTable, reports: DataFrame, batch_id: int) -> None:
     """Merge one batch of cleaned reports, rewriting only the flight dates that it holds.
 
-    The merged days are saved under the batch's number before the table is touched. A replay finds
-    them there and only publishes them again, so it neither counts a report twice nor builds on a
-    table that a crash left half-overwritten.
+    A leg that already carries this batch's number has counted it, so a replay changes nothing.
     """
-    pending = f"{table.path}/_pending"
-    saved = f"{pending}/batch_id={batch_id}"
-    if not all(filesystem.exists(table.spark, path) for path in (saved, f"{pending}/_SUCCESS")):
-        merged = _merge(table.read_beside(reports), reports).withColumn("batch_id", F.lit(batch_id))
-        writer = merged.write.option("partitionOverwriteMode", "static").partitionBy("batch_id")
-        writer.mode("overwrite").parquet(pending)
-    # A batch without rows saves no folder.
-    if filesystem.exists(table.spark, saved):
-        table.overwrite_partitions(table.spark.read.schema(table.schema).parquet(saved))
-
-
-def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    return (
-        group_by_leg(stored.unionByName(reports.withColumn("reports", F.lit(1))))
-        .agg(F.max(F.struct(*STATUS)).alias("status"), F.sum("reports").alias("reports"))
-        .select(*LEG_KEY, "status.*", "reports")
+    counted = F.max("batch_id") >= batch_id
+    added = F.when(counted, 0).otherwise(F.count_if(F.isnull("batch_id")))
+    both = read_for_merge(table, reports).unionByName(reports, allowMissingColumns=True)
+    merged = group_by_leg(both).agg(
+        F.max(F.struct(*STATUS)).alias("status"),
+        (F.zeroifnull(F.sum("reports")) + added).alias("reports"),
+        F.when(added > 0, batch_id).otherwise(F.max("batch_id")).alias("batch_id"),
     )
+    rewrite_partitions(table, merged.select(*LEG_KEY, "status.*", "reports", "batch_id"))

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from legwork.contract import HEADER
 from legwork.operators.curate import curate_by_landing
@@ -11,6 +12,7 @@ from legwork.plans.landing import with_landed_records
 from legwork.sources.tables import CuratedTable
 from legwork.streaming import ingest, monitors, sessions, status
 from legwork.streaming.resends import ResendMatcher
+from tests.faults import TornTable
 from tests.rows import LANDED_SCHEMA, file_stamps, leg, legs_frame, values, write_csv
 
 
@@ -111,10 +113,11 @@ def test_status_keeps_the_newest_report_and_counts_each_once(spark, feed, progre
 def test_a_replay_restores_a_day_that_a_crash_lost_in_mid_overwrite(spark, feed, progress, output):
     table = status.status_table(spark, output)
     status.start_status_upsert(feed.send(leg()), table, progress).awaitTermination()
+    torn = TornTable(spark, table.path, table.schema, table.date_column)
     second = feed.send(leg(flight_number="new"))
-    crash_after(status.start_status_upsert(second, table, progress), progress)
-    for file in Path(output).glob("flight_date=*/*.parquet"):
-        file.unlink()
+    with pytest.raises(StreamingQueryException, match="went away"):
+        status.start_status_upsert(second, torn, progress).awaitTermination()
+    assert table.read().count() == 0
     status.start_status_upsert(feed.send(), table, progress).awaitTermination()
     assert values(table.read(), "flight_number", "reports") == {("0042", 1): 1, ("new", 1): 1}
 

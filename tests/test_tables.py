@@ -12,6 +12,7 @@ from legwork.session import session_settings
 from legwork.sources import catalog
 from legwork.sources.ledger import RunLedger
 from legwork.sources.tables import CuratedTable
+from tests.faults import TornTable
 from tests.rows import csv_line, file_stamps, leg, legs_frame, values, write_csv
 
 
@@ -72,7 +73,7 @@ def test_the_catalog_follows_the_folder_at_each_sync(spark, table, tmp_path):
 
 
 def test_a_restart_redoes_only_the_unfinished_dates(spark, table, folder, tmp_path):
-    class TornTable(CuratedTable):
+    class HalfWrittenTable(CuratedTable):
         def overwrite_partitions(self, rows, **options):
             super().overwrite_partitions(rows.where("flight_number != 'lost'"), **options)
             if march(9) in self.days():
@@ -82,7 +83,7 @@ def test_a_restart_redoes_only_the_unfinished_dates(spark, table, folder, tmp_pa
     legs = legs_frame(spark, [*delivered, leg(ingest_date=march(9), flight_number="lost")])
     ledger = RunLedger(spark, str(tmp_path / "ledger"))
     with pytest.raises(OSError, match="went away"):
-        backfill.resume_load(legs, TornTable(spark, table.path), ledger)
+        backfill.resume_load(legs, HalfWrittenTable(spark, table.path), ledger)
     finished = file_stamps(folder / "year=2026/month=3/day=2")
 
     backfill.resume_load(legs, table, ledger)
@@ -133,6 +134,21 @@ def test_an_upsert_ignores_stale_versions_and_is_repeatable(spark, folder):
     assert file_stamps(folder / "flight_date=2026-03-01") == untouched
 
 
+def test_the_next_upsert_finishes_one_that_died_in_mid_overwrite(spark, folder):
+    def upsert(number: str, into) -> None:
+        merges.upsert_legs(legs_frame(spark, [leg(flight_number=number)]), into, number)
+
+    table = merges.leg_table(spark, str(folder))
+    upsert("1", table)
+    with pytest.raises(OSError, match="went away"):
+        upsert("2", TornTable(spark, table.path, table.schema, table.date_column))
+    assert table.read().count() == 0
+    upsert("3", table)
+    upsert("4", table)
+    assert values(table.read(), "flight_number") == dict.fromkeys("1234", 1)
+    assert len(list((folder / "_rewrites").iterdir())) == 1
+
+
 def test_a_corrected_row_leaves_the_quarantine(spark, table, tmp_path):
     def load(*legs):
         set_aside = quarantine.load_valid_rows(
