@@ -62,6 +62,5 @@ def _fit(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     observed, expected = F.sum("late"), F.sum(F.expr("flown * weekday_rate"))
     factor = (observed + _PRIOR_LATE_LEGS) / (expected + _PRIOR_LATE_LEGS)
-    return weekdays, history.join(weekdays, "weekday").groupBy("origin").agg(
-        factor.alias("origin_factor")
-    )
+    origins = history.join(weekdays, "weekday").groupBy("origin").agg(factor.alias("origin_factor"))
+    return weekdays, origins

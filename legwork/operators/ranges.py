@@ -63,9 +63,8 @@ def _count_by_position(entries: DataFrame, block: Sequence[str]) -> DataFrame:
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     role, points = F.col("role"), F.expr(f"sum(if(role = {_POINT}, weight, 0))")
     before = F.zeroifnull(points.over(along.rangeBetween(Window.unboundedPreceding, -1)))
-    inside = F.when(role == _START, points.over(whole) - before).when(
-        role == _END, points.over(along)
-    )
+    onward, so_far = points.over(whole) - before, points.over(along)
+    inside = F.when(role == _START, onward).when(role == _END, so_far)
     ranked = entries.withColumns({"inside": inside, "rank": F.dense_rank().over(along) - 1})
     return ranked.withColumn("top_rank", F.max("rank").over(whole))
 

@@ -21,18 +21,20 @@ def load_and_record(legs: DataFrame, table: CuratedTable, ledger: RunLedger) ->
     ledger.record(curated, attempt)
 
 
-def resume_load(legs: DataFrame, table: CuratedTable, ledger: RunLedger) -> None:
+def resume_load(
+    legs: DataFrame, table: CuratedTable, ledger: RunLedger, days_per_step: int = 7
+) -> None:
     """Load those landing dates of ``legs`` that the ledger does not list as finished.
 
-    Dates are written and then recorded one calendar week at a time, oldest first, so a failure
-    costs at most a week's work. A date that was left half-written is not in the ledger, and the
-    next attempt overwrites its partitions.
+    Dates are written and then recorded in steps, by default Monday to Sunday, oldest first. A
+    failure thus costs at most one step's work. A date that was left half-written is not in the
+    ledger, and the next attempt overwrites its partitions.
     """
     curated = curate(legs, F.col("ingest_date"))
     attempt = ledger.begin_attempt()
     unfinished = sorted(table.days_of(curated) - ledger.finished_dates())
     log.info("attempt %d has %d dates to load", attempt, len(unfinished))
-    for _, week in groupby(unfinished, key=lambda day: day.isocalendar()[:2]):
-        batch = curated.where(F.col("ingest_date").isin(list(week)))
+    for _, days in groupby(unfinished, key=lambda day: (day.toordinal() - 1) // days_per_step):
+        batch = curated.where(F.col("ingest_date").isin(list(days)))
         table.overwrite_partitions(batch)
         ledger.record(batch, attempt)

@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Backfills, iterations and streams repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows wide plans down noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

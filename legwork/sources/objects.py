@@ -86,6 +86,7 @@ class Stores:
         self._open = {}
 
     def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        """The store that holds ``path``, and the path within it."""
         scheme, _, rest = path.partition(":")
         host, _, below = rest.removeprefix("//").partition("/")
         uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(host, safe='@:')}/"
@@ -95,6 +96,7 @@ class Stores:
         return store, f"{base.rstrip('/')}/{below}"
 
     def read(self, path: str) -> io.BufferedReader:
+        """Open ``path`` for reading and seeking."""
         store, location = self.locate(path)
         return io.BufferedReader(store.open_input_file(location))
 

@@ -142,3 +142,18 @@ def test_only_valid_but_implausible_legs_are_flagged(spark):
         ("kilometres", "distance_miles", 1127, 700, "distance_miles,speed_mph"): 1,
         ("placeholder", "taxi_in_minutes", 9999, 7, "taxi_in_minutes,unexplained_minutes"): 1,
     }
+
+
+def test_placeholder_durations_are_all_found_among_few_flagged_legs(spark):
+    folder = dataset_folder("sf0.1")
+    flagged = values(queries.unusual_leg_detection(spark, folder), *LEG_KEY)
+    placeholders = f"""
+        WITH valid AS (FROM ({load_sql("checked_legs")}) WHERE NOT failing)
+        SELECT {", ".join(LEG_KEY)}
+        FROM (WITH flight_legs AS (FROM valid) FROM ({load_sql("standardized_legs")}))
+        WHERE 9999 IN (taxi_out_minutes, air_time_minutes) AND NOT cancelled AND NOT diverted
+            AND origin IS NOT NULL AND dest IS NOT NULL"""
+    expected = {tuple(row.values()) for row in run_sql(placeholders, folder).to_pylist()}
+    assert expected
+    assert expected <= flagged.keys()
+    assert flagged.total() < 0.01 * cleaned_legs(spark, folder).count()

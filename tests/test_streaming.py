@@ -86,6 +86,18 @@ def test_landed_files_are_curated_once(spark, tmp_path, progress, output):
         table.overwrite_partitions(table.read())
 
 
+def test_a_malformed_file_stops_the_stream_until_it_is_repaired(spark, tmp_path, progress, output):
+    zone, table = tmp_path / "raw", CuratedTable(spark, output)
+    write_csv(zone / "ingest_date=2026-03-04/good.csv", leg())
+    damaged = write_csv(zone / "ingest_date=2026-03-04/legs.csv", leg(), "cut")
+    with pytest.raises(StreamingQueryException, match="legs.csv"):
+        ingest.start_curated_load(str(zone), table, progress).awaitTermination()
+    assert table.read().count() == 0
+    write_csv(damaged, leg(), leg())
+    ingest.start_curated_load(str(zone), table, progress).awaitTermination()
+    assert table.read().count() == 3
+
+
 def test_a_stream_refuses_a_table_with_batch_output(spark, tmp_path, progress, output):
     table = CuratedTable(spark, output)
     table.overwrite_partitions(curate_by_landing(legs_frame(spark, [leg()])))
