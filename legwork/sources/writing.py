@@ -33,7 +33,7 @@ def sized_write_settings(rows: DataFrame) -> dict[str, str | int]:
     huge one gets large tasks, for large files, and enough shuffle partitions to feed them.
     """
     spark = rows.sparkSession
-    size = _input_bytes(rows)
+    size = input_bytes(rows)
     per_core = size // spark.sparkContext.defaultParallelism
     task_bytes = min(max(per_core, MIN_TASK_BYTES), MAX_TASK_BYTES)
     needed = min(size // task_bytes, _MAX_SHUFFLE_PARTITIONS)
@@ -44,7 +44,7 @@ def sized_write_settings(rows: DataFrame) -> dict[str, str | int]:
     }
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The stored size of what ``rows`` reads, as far as Spark knows it without running a job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())]

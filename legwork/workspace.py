@@ -3,27 +3,36 @@
 Nothing here lives on a single machine, so a lost executor costs only its running tasks.
 """
 
-import re
-import tempfile
+import itertools
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legwork.session import session_settings
 from legwork.sources import filesystem
+from legwork.sources.writing import PARQUET_OPTIONS
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Once rows are saved, the shuffle files that led to them only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may leave it unconfigured."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="legwork-"))
-    return context.getCheckpointDir()
+    """The folder that all executors share.
+
+    It is the session's checkpoint folder. A session without one uses the folder in the environment
+    variable ``LEGWORK_SCRATCH_DIR``, or else a folder in its warehouse.
+    """
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.environ.get("LEGWORK_SCRATCH_DIR")
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/legwork-scratch"
+    )
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,9 +49,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     store.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``save_table``, whose tables last until the end of the block."""
+    with scratch_folder(spark, purpose) as folder:
+        numbers = itertools.count()
+        yield lambda rows: save_table(rows, f"{folder}/{next(numbers)}")
+
+
+def save_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new ``folder`` as Parquet, and read them from there."""
+    spark = rows.sparkSession
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return rows.checkpoint()
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        return rows.checkpoint()
