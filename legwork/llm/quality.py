@@ -16,7 +16,7 @@ from legwork.llm.texts import ALPHANUMERIC, WHITESPACE, Texts, Tokens, byte_clas
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # In nats per n-gram. Good text scores near zero in a corpus that is mostly good, hence the margin.
-MIN_SCORE = -0.2
+MIN_SCORE = -0.4
 
 _BUCKET_BITS = 16
 _REPEAT_WINDOW_WORDS = 8
