@@ -24,6 +24,7 @@ SHARD_BYTES = 8 * 2**20
 QUERY_TERMS = 32
 
 _TOPICS = 2**16
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 # What a row costs apart from its text. It bounds the rows in a shard of very short texts.
 _ROW_BYTES = 256
 _PIECE_COLUMNS = (
@@ -70,17 +71,18 @@ def pack_documents(
     idf = context.broadcast(bm25.inverse_frequencies(census.frequencies, rows))
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("draw", "ascending")])
+        shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "draw", "copy")])
         column = shard["text"].combine_chunks()
         ids, offsets = tokenizer.encode(Texts(column))
         ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
         lengths = np.diff(offsets) + 1
         index = bm25.Bm25Index(column, idf.value, mean_length)
-        pieces = _fill_sequences(lengths, index, sequence_tokens, query_terms)
+        families = shard["draw"].to_numpy()
+        pieces = _fill_sequences(lengths, families, index, sequence_tokens, query_terms)
         return _piece_table(shard, sorted(pieces), ids, lengths)
 
     copies = numbered_copies(texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies")))
-    drawn = copies.withColumn("draw", F.xxhash64("doc_id", "text", "copy"))
+    drawn = copies.withColumn("draw", F.xxhash64("doc_id", "text"))
     sharded = _with_shards(drawn, census.topic_bytes, shard_bytes)
     return sharded.groupBy("shard").applyInArrow(pack, _PIECE_COLUMNS)
 
@@ -139,27 +141,37 @@ def _topics(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _with_shards(rows: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
     """Lay the topics end to end and cut them into equal shards.
 
-    A row's ``draw`` places it within its topic, so a crowded topic spreads over many shards.
+    A document's ``draw`` places it within its topic, so a crowded topic spreads over many shards.
+    Its further copies are spread evenly over all shards.
     """
     total = max(int(topic_bytes.sum()), 1)
     shards = -(-total // shard_bytes)
     edges = arrays.offsets_of(topic_bytes) * (shards / total)
 
-    def shard_of(column: pa.Array, draws: pa.Array) -> pa.Array:
+    def shard_of(column: pa.Array, draws: pa.Array, copies: pa.Array) -> pa.Array:
         topics = np.concatenate([_topics(*bm25.term_hashes(some)) for some in in_batches(column)])
         shares = draws.to_numpy().view(np.uint64) / 2.0**64
         places = edges[topics] + shares * (edges[topics + 1] - edges[topics])
-        return pa.array(np.minimum(places, shards - 1).astype(np.int32))
+        places += copies.to_numpy() * _GOLDEN_RATIO % 1 * shards
+        return pa.array(places.astype(np.int32) % shards)
 
-    shard = F.arrow_udf(shard_of, "int")("text", "draw")
+    shard = F.arrow_udf(shard_of, "int")("text", "draw", "copy")
     tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return rows.withColumn("shard", shard).repartitionById(tasks, "shard")
 
 
 def _fill_sequences(
-    lengths: np.ndarray, index: bm25.Bm25Index, capacity: int, query_terms: int
+    lengths: np.ndarray,
+    families: np.ndarray,
+    index: bm25.Bm25Index,
+    capacity: int,
+    query_terms: int,
 ) -> Iterator[tuple[int, int, int, int, int]]:
-    """Yield a shard's pieces: document, start in it, length, sequence and offset in that."""
+    """Yield a shard's pieces: document, start in it, length, sequence and offset in that.
+
+    The copies of a document form a family. A model would learn nothing from reading one after
+    another, so they are each other's last choice.
+    """
     sequence = 0
     for document, length in enumerate(lengths.tolist()):
         for start in range(0, length - capacity + 1, capacity):
@@ -179,6 +191,7 @@ def _fill_sequences(
             rests[document] -= length
             if not rests[document]:
                 used[document] = np.inf
+                scores[families == families[document]] = -1
                 document = (scores - used).argmax()
         sequence += 1
 

@@ -73,6 +73,13 @@ def test_related_documents_share_sequences(spark, path):
     assert sum(a != b for a, b in zip(order, order[1:])) == 5
 
 
+def test_copies_of_a_document_do_not_share_a_sequence_while_there_is_a_choice(spark, path):
+    rows = [(number, corpus.prose(20, number)) for number in range(100)] * 3
+    pieces = packing.pack_documents(corpus.documents(spark, rows), path, 256).collect()
+    meetings = Counter((piece.sequence_id, piece.doc_id) for piece in pieces)
+    assert sum(count > 1 for count in meetings.values()) <= 3
+
+
 def test_copies_of_one_text_spread_over_even_shards_whatever_the_partitioning(spark, path):
     table = corpus.documents(spark, [(1, corpus.prose(30, 1))] * 1500 + [corpus.prose(30, 1)] * 500)
     first, second = (
