@@ -169,8 +169,9 @@ def _fill_sequences(
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """Yield a shard's pieces: document, start in it, length, sequence and offset in that.
 
-    The copies of a document form a family. A model would learn nothing from reading one after
-    another, so they are each other's last choice.
+    When a seed has no unused neighbour left, the next document takes over as the seed. The copies
+    of a document form a family. A model would learn nothing from reading one after another, so they
+    are each other's last choice.
     """
     sequence = 0
     for document, length in enumerate(lengths.tolist()):
@@ -193,6 +194,8 @@ def _fill_sequences(
                 used[document] = np.inf
                 scores[families == families[document]] = -1
                 document = (scores - used).argmax()
+                if scores[document] == 0:
+                    scores = np.where(scores < 0, scores, index.scores(document, query_terms))
         sequence += 1
 
 
