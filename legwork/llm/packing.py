@@ -63,7 +63,7 @@ def pack_documents(
     if sequence_tokens < 1:
         raise ValueError("sequence_tokens must be positive")
     tokenizer = ArrayTokenizer(tokenizer_path)
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = documents.select("doc_id", whole_text().alias("text"))
     census = _take_census(texts)
     rows, terms = census.totals.tolist()
     mean_length = max(terms, 1) / max(rows, 1)
@@ -206,7 +206,7 @@ def _piece_table(shard: pa.Table, pieces: list, ids: np.ndarray, lengths: np.nda
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(document),
+            "doc_id": shard["doc_id"].take(document).cast(pa.int64()),
             "copy": shard["copy"].take(document),
             "start": start,
             "length": length,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.llm.texts import Texts
-from legwork.session import literal_frame
+from legwork.session import literal_frame, session_settings
 from tests.comparison import dataset_folder
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -79,6 +79,12 @@ def as_folder(table: DataFrame, folder, name: str = "documents") -> str:
     return str(folder)
 
 
+def file_scans(rows: DataFrame) -> int:
+    """How often a plan reads a file. Without adaptive execution, it shows shared shuffles."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return rows.select("*")._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
 def batch(*texts: str) -> Texts:
     return Texts(pa.array(texts, pa.string()))
 

@@ -111,5 +111,9 @@ def test_scores_follow_the_bm25_formula():
     assert bm25.inverse_frequencies(np.array([2]), 10) == pytest.approx([math.log(1 + 8.5 / 2.5)])
 
 
+def test_rare_and_much_repeated_rows_share_one_scan(spark):
+    assert corpus.file_scans(queries.packed_pieces(spark, dataset_folder("sf0.001"))) == 1
+
+
 def test_an_empty_table_has_no_pieces(spark, path):
     assert packing.pack_documents(corpus.documents(spark, []), path).count() == 0
