@@ -24,8 +24,6 @@ _FEATURES = ("airline_code", "origin", "dest", "service", "dep_bin")
 
 # An effect needs about this many legs before it reaches half its observed size.
 _SHRINKAGE_LEGS = 5.0
-# Changes on the way count up to this many minutes, so that freak values cannot drag a mean along.
-_MAX_CHANGE_MINUTES = 120
 
 
 def _with_features(legs: DataFrame) -> DataFrame:
@@ -39,25 +37,26 @@ def _with_features(legs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ArrivalModel:
-    """A ridge regression of the change in delay between departure and arrival."""
+    """A ridge regression of the change in delay between departure and arrival.
 
-    stages: PipelineModel
+    Without any legs to learn from it has no ``stages``, and predicts no change.
+    """
+
+    stages: PipelineModel | None
 
     @classmethod
     def fit(cls, legs: DataFrame) -> "ArrivalModel":
         """Learn from legs with both delays. Weighted group means give the same fit as the rows."""
         change = F.col("arr_delay_minutes").cast("double") - F.col("dep_delay_minutes")
-        bounded = F.greatest(
-            F.least(change, F.lit(_MAX_CHANGE_MINUTES)), F.lit(-_MAX_CHANGE_MINUTES)
-        )
         examples = materialize(
             _with_features(legs)
             .groupBy(*_FEATURES)
-            .agg(F.avg(bounded).alias("label"), F.count("*").alias("legs"))
+            .agg(F.avg(change).alias("label"), F.count("*").alias("legs"))
         )
         total = examples.agg(F.sum("legs")).first()[0]
         if not total:
-            raise ValueError("there are no legs to learn from")
+            log.warning("there are no legs to learn from, so the departure delay is predicted")
+            return cls(None)
         regression = LinearRegression(
             weightCol="legs", regParam=_SHRINKAGE_LEGS / total, standardization=False, tol=1e-3
         )
@@ -65,6 +64,8 @@ class ArrivalModel:
 
     def predict(self, legs: DataFrame) -> DataFrame:
         """Add ``predicted_arr_delay`` to legs that have their codes and departure delay."""
+        if self.stages is None:
+            return legs.withColumn("predicted_arr_delay", F.col("dep_delay_minutes").cast("double"))
         predicted = F.col("dep_delay_minutes") + F.col("prediction")
         return self.stages.transform(_with_features(legs)).select(
             *legs.columns, predicted.alias("predicted_arr_delay")

@@ -25,8 +25,7 @@ def with_schedule_features(legs: DataFrame) -> DataFrame:
 
 def category_hasher(columns: Sequence[str]) -> FeatureHasher:
     """One indicator per value. Hashing needs no vocabulary and accepts unseen and null codes."""
+    names = list(columns)
     return FeatureHasher(
-        numFeatures=2**14, inputCols=list(columns), categoricalCols=list(
-            columns
-        ), outputCol="features"
+        numFeatures=2**14, inputCols=names, categoricalCols=names, outputCol="features"
     )

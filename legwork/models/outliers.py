@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.contract import LEG_KEY
-from legwork.functions import present
 from legwork.functions.clock import whole_minutes_between
 from legwork.functions.delays import flew_as_planned
-from legwork.operators.curate import standardize
 from legwork.operators.joins import broadcast_if_small
 from legwork.operators.percentiles import exact_percentiles
 from legwork.quality.rules import is_failing
@@ -25,17 +23,22 @@ MIN_SPREADS = {
 }
 
 _ROUTE_MEASURE = ["origin", "dest", "measure"]
+# The fewest legs whose median one outlier cannot move.
+_MEDIAN_LEGS = 3
 _INTERQUARTILE_SIGMAS = 1.349
 
 
-def unusual_legs(delivered: DataFrame, threshold: float = 6.0, min_legs: int = 8) -> DataFrame:
+def unusual_legs(delivered: DataFrame, threshold: float = 6.0, trusted_legs: int = 8) -> DataFrame:
     """The valid legs with a measure more than ``threshold`` spreads from their route's median.
 
     Takes legs as delivered. Each result lists its ``unusual`` measures and gives the worst one:
     the ``measure``, its ``value``, the route's ``typical`` value and the distance as ``score``.
+
+    Every valid leg is scored. A route with fewer than ``trusted_legs`` leans on the norms of its
+    airport, and such an airport on those of the whole network.
     """
-    values = _measure(delivered.where(~is_failing() & flew_as_planned()))
-    norms = materialize(_route_norms(values, min_legs))
+    values = _measure(delivered.where(~is_failing()))
+    norms = materialize(_route_norms(values, trusted_legs))
     return (
         values.join(broadcast_if_small(norms, norms.count()), _ROUTE_MEASURE)
         .withColumn("score", F.expr("abs(value - typical) / spread"))
@@ -54,29 +57,49 @@ def _measure(legs: DataFrame) -> DataFrame:
 
     One is the speed. The other is gate-to-gate clock time less the three durations, which leaves
     only the difference between the airports' clocks and so is alike for all legs of a route.
+    Neither they nor the air time say anything about a leg that was cancelled or diverted.
     """
     gate_to_gate = whole_minutes_between(F.col("dep_time"), F.col("arr_time"))
     moving = F.expr("bigint(taxi_out_minutes) + air_time_minutes + taxi_in_minutes")
     measures = ", ".join(
         f"'{name}', bigint({name}), {floor}" for name, floor in MIN_SPREADS.items()
     )
-    return (
-        standardize(legs)
-        .where(present("origin", "dest"))
-        .withColumn("speed_mph", F.expr("60L * distance_miles DIV nullifzero(air_time_minutes)"))
-        .withColumn("unexplained_minutes", gate_to_gate - moving)
-        .selectExpr(
-            "ingest_date",
-            *LEG_KEY,
-            f"stack({len(MIN_SPREADS)}, {measures}) AS (measure, value, min_spread)",
-        )
+    in_flight = {
+        "air_time_minutes": F.col("air_time_minutes"),
+        "speed_mph": F.expr("60L * distance_miles DIV nullifzero(air_time_minutes)"),
+        "unexplained_minutes": gate_to_gate - moving,
+    }
+    return legs.withColumns(
+        {name: F.when(flew_as_planned(), value) for name, value in in_flight.items()}
+    ).selectExpr(
+        "ingest_date",
+        *LEG_KEY,
+        f"stack({len(MIN_SPREADS)}, {measures}) AS (measure, value, min_spread)",
     )
 
 
-def _route_norms(values: DataFrame, min_legs: int) -> DataFrame:
-    """Medians and quartiles, which the outliers themselves do not sway. Rare routes get none."""
-    quartiles = exact_percentiles(values, [*_ROUTE_MEASURE, "min_spread"], "value", (25, 50, 75))
-    spread = F.greatest(F.expr("p75 - p25") / _INTERQUARTILE_SIGMAS, "min_spread")
-    return quartiles.where(F.col("size") >= min_legs).select(
-        *_ROUTE_MEASURE, F.col("p50").alias("typical"), spread.alias("spread")
+def _route_norms(values: DataFrame, trusted_legs: int) -> DataFrame:
+    """Medians and quartiles, which the outliers themselves do not sway, from the network down."""
+    airport = F.when(F.col("measure") == "taxi_in_minutes", F.col("dest")).otherwise(F.col("origin"))
+    histogram = materialize(
+        values.groupBy(*_ROUTE_MEASURE, "min_spread", "value").count().withColumn("airport", airport)
     )
+
+    def norms_by(keys: list[str]) -> DataFrame:
+        quartiles = exact_percentiles(histogram, keys, "value", (25, 50, 75), weight="count")
+        spread = F.greatest(F.expr("p75 - p25") / _INTERQUARTILE_SIGMAS, "min_spread")
+        return quartiles.select(*keys, "size", F.col("p50").alias("typical"), spread.alias("spread"))
+
+    trust = F.col("size") / trusted_legs
+    typical = F.when(F.col("size") >= _MEDIAN_LEGS, F.col("typical")).otherwise(F.col("wider.typical"))
+    # In a thin group one outlier can widen the quartiles, so they may only narrow the wider spread.
+    blended = trust * F.least("spread", "wider.spread") + (1 - trust) * F.col("wider.spread")
+    spread = F.when(trust >= 1, F.col("spread")).otherwise(blended)
+
+    keys = ["measure", "min_spread"]
+    norms = norms_by(keys)
+    for narrower in ["airport"], ["origin", "dest"]:
+        wider = norms.select(*keys, F.struct("typical", "spread").alias("wider"))
+        norms = norms_by(keys + narrower).join(wider, keys)
+        norms, keys = norms.withColumns({"typical": typical, "spread": spread}), keys + narrower
+    return norms.select(*_ROUTE_MEASURE, "typical", "spread")

@@ -47,6 +47,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         punctuality = dict(model.transform(points).groupBy("prediction").agg(on_time).collect())
         if len(punctuality) == clusters:
             break
+    else:
+        raise RuntimeError(f"each of {_MAX_STARTS} starts left one of {clusters} clusters empty")
     order = sorted(punctuality, key=lambda label: (-punctuality[label], label))
     cluster = F.array_position(F.lit(order), F.col("prediction")) - 1
     return model.transform(profiles.withColumn("features", features)).select(

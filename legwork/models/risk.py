@@ -32,6 +32,14 @@ log = logging.getLogger(__name__)
 # keeps rare codes near the average and fades as the data grows.
 _PRIOR_PRECISION = 9.0
 
+# Rough long-run rates in scheduled aviation, for when there is nothing to learn from.
+LATE_PRIOR = 0.2
+CANCELLATION_PRIOR = 0.02
+
+
+class NothingToLearn(ValueError):
+    """No leg has a known outcome."""
+
 
 def _examples(legs: DataFrame, outcome: Column) -> DataFrame:
     return (
@@ -57,7 +65,7 @@ class RiskModel:
         examples = materialize(_examples(legs, outcome))
         total = examples.agg(F.sum("legs")).first()[0]
         if not total:
-            raise ValueError("there are no legs to learn from")
+            raise NothingToLearn("there are no legs to learn from")
         regression = LogisticRegression(
             weightCol="legs", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-5
         )
@@ -81,18 +89,21 @@ class RiskModel:
 
 def late_arrival_risk(legs: DataFrame, cutoff: date) -> DataFrame:
     """Learn from completed legs before ``cutoff``; give every later leg a ``late_probability``."""
-    return _backtest(legs, cutoff, F.when(is_completed(), is_late()), "late_probability")
+    return _backtest(legs, cutoff, F.when(is_completed(), is_late()), "late_probability", LATE_PRIOR)
 
 
 def cancellation_risk(legs: DataFrame, cutoff: date) -> DataFrame:
     """Among legs of known status: learn before ``cutoff``, then give a ``cancel_probability``."""
-    return _backtest(
-        legs.where(present("cancelled")), cutoff, F.col("cancelled"), "cancel_probability"
-    )
+    known = legs.where(present("cancelled"))
+    return _backtest(known, cutoff, F.col("cancelled"), "cancel_probability", CANCELLATION_PRIOR)
 
 
-def _backtest(legs: DataFrame, cutoff: date, outcome: Column, name: str) -> DataFrame:
+def _backtest(legs: DataFrame, cutoff: date, outcome: Column, name: str, prior: float) -> DataFrame:
     past, held_out = split_by_date(legs, cutoff)
-    model = RiskModel.fit(past, outcome)
+    try:
+        model = RiskModel.fit(past, outcome)
+    except NothingToLearn as error:
+        log.warning("%s, so every %s is %s", error, name, prior)
+        return held_out.select(*LEG_KEY).distinct().withColumn(name, F.lit(prior))
     log.info("%s from %s on: area under ROC %.3f", name, cutoff, model.area_under_roc(held_out))
     return model.score(held_out, name)

@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per key, the ``size`` n of the group and a column ``p<percent>`` for each of ``percents``.
 
     That is the value at position ceiling(percent * n / 100), nulls left out. It is read off the
-    group's histogram, so a task holds the group's distinct values and never its rows.
+    group's histogram, so a task holds the group's distinct values and never its rows. A
+    ``weight`` column says how many rows each one stands for.
     """
     group = Window.partitionBy(*keys)
     histogram = (
         rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .withColumn("so_far", F.sum("count").over(group.orderBy(value)))
         .withColumn("size", F.sum("count").over(group))
     )

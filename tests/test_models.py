@@ -101,8 +101,28 @@ def test_unseen_codes_and_constant_history_give_finite_answers(spark):
     legs = legs_frame(spark, [leg(), leg(), unseen])
     assert risk.cancellation_risk(legs, DEFAULT_CUTOFF).first().cancel_probability == 0
     assert arrival.predict_arrival_delays(legs, DEFAULT_CUTOFF).first().predicted_arr_delay == 7
-    with pytest.raises(ValueError, match="no legs to learn from"):
-        risk.late_arrival_risk(legs, date(2020, 1, 1))
+
+
+def test_without_any_history_the_models_fall_back_and_say_so(spark, caplog):
+    legs, start = legs_frame(spark, [leg(), leg()]), date(2020, 1, 1)
+    assert values(risk.late_arrival_risk(legs, start), "late_probability") == {risk.LATE_PRIOR: 1}
+    assert values(arrival.predict_arrival_delays(legs, start), "predicted_arr_delay") == {5: 1}
+    assert caplog.text.count("no legs to learn from") == 2
+
+
+def test_a_large_change_of_delay_on_the_way_is_learned_in_full(spark):
+    legs = legs_frame(spark, [leg(arr_delay_minutes=305), leg(flight_date=DEFAULT_CUTOFF)])
+    assert arrival.predict_arrival_delays(legs, DEFAULT_CUTOFF).first().predicted_arr_delay == 305
+
+
+def test_clustering_fails_rather_than_return_too_few_clusters(spark, monkeypatch):
+    k_means = profiles.KMeans
+    monkeypatch.setattr(profiles, "KMeans", lambda k, **settings: k_means(k=k - 1, **settings))
+    monkeypatch.setattr(profiles, "_MAX_STARTS", 1)
+    rows = [(1 - rank / 8, rank / 8, 0.0, 0.0) for rank in range(6)]
+    schema = ", ".join(f"{name} double" for name in profiles.SHARES)
+    with pytest.raises(RuntimeError, match="clusters empty"):
+        profiles.cluster_profiles(literal_frame(spark, rows, schema))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -134,13 +154,18 @@ def test_only_valid_but_implausible_legs_are_flagged(spark):
         leg(flight_number="kilometres", distance_miles=1127),
         leg(flight_number="placeholder", taxi_in_minutes=9999),
         leg(flight_number="invalid anyway", distance_miles=-5),
-        leg(flight_number="rare route", dest="CCC", distance_miles=1),
+        *[leg(flight_number="thin route", dest="NAN")] * 2,
+        leg(flight_number="thin route", dest="NAN", taxi_in_minutes=9999),
+        leg(flight_number="only leg", origin="CCC", dest="DDD", taxi_in_minutes=9999),
         leg(flight_number="unmeasured", air_time_minutes=None, distance_miles=None),
     ]
     flagged = outliers.unusual_legs(legs_frame(spark, usual + planted))
     assert values(flagged, "flight_number", "measure", "value", "typical", "unusual") == {
         ("kilometres", "distance_miles", 1127, 700, "distance_miles,speed_mph"): 1,
-        ("placeholder", "taxi_in_minutes", 9999, 7, "taxi_in_minutes,unexplained_minutes"): 1,
+        **{
+            (number, "taxi_in_minutes", 9999, 7, "taxi_in_minutes,unexplained_minutes"): 1
+            for number in ("placeholder", "thin route", "only leg")
+        },
     }
 
 
@@ -148,11 +173,9 @@ def test_placeholder_durations_are_all_found_among_few_flagged_legs(spark):
     folder = dataset_folder("sf0.1")
     flagged = values(queries.unusual_leg_detection(spark, folder), *LEG_KEY)
     placeholders = f"""
-        WITH valid AS (FROM ({load_sql("checked_legs")}) WHERE NOT failing)
-        SELECT {", ".join(LEG_KEY)}
-        FROM (WITH flight_legs AS (FROM valid) FROM ({load_sql("standardized_legs")}))
-        WHERE 9999 IN (taxi_out_minutes, air_time_minutes) AND NOT cancelled AND NOT diverted
-            AND origin IS NOT NULL AND dest IS NOT NULL"""
+        SELECT {", ".join(LEG_KEY)} FROM ({load_sql("checked_legs")})
+        WHERE 9999 IN (taxi_out_minutes, air_time_minutes)
+            AND NOT failing AND NOT cancelled AND NOT diverted"""
     expected = {tuple(row.values()) for row in run_sql(placeholders, folder).to_pylist()}
     assert expected
     assert expected <= flagged.keys()
