@@ -4,7 +4,7 @@ Besides the whole curation, each of its steps can be run alone to see what it do
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +23,20 @@ def curated_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curate.curate_by_landing(read_dataset(spark, sf_dir, "flight_legs"))
 
 
-def curated_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+def curated_extract(
+    spark: SparkSession, sf_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Curate a status extract, which lacks most contract columns and has two of its own."""
     columns = ("record_id", "origin", "dest", "tail_number", "cancelled", "remarks")
-    return curate.curate(
-        read_dataset(spark, sf_dir, "text_legs").select(*columns), DEFAULT_RUN_DATE
-    )
+    return curate.curate(read_dataset(spark, sf_dir, "text_legs").select(*columns), run_date)
 
 
-def curated_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
+def curated_endpoints(
+    spark: SparkSession, sf_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Curate the least that curation accepts: an origin and a destination."""
     endpoints = read_dataset(spark, sf_dir, "flight_legs").select("origin", "dest")
-    return curate.curate(endpoints, DEFAULT_RUN_DATE)
+    return curate.curate(endpoints, run_date)
 
 
 def stamped_legs(
@@ -125,7 +127,7 @@ def _repaired(
     values = [
         repair(name).alias(name) for kind, repair in repairs.items() for name in columns_of(kind)
     ]
-    return read_dataset(spark, sf_dir, "text_legs").select("record_id", *values)
+    return normalized_feed(spark, sf_dir).select("record_id", *values)
 
 
 def feed_integers(spark: SparkSession, sf_dir: str) -> DataFrame:

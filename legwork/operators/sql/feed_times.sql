@@ -7,6 +7,6 @@ WITH readings AS (
         ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y %H:%M']
     )
     FROM (SELECT * REPLACE (regexp_replace(ingest_ts, '(T.{8})Z$', '\1')
-        AS ingest_ts) FROM text_legs)
+        AS ingest_ts) FROM {{normalized_feed}})
 )
 SELECT * REPLACE (timezone('UTC', ingest_ts) AS ingest_ts) FROM readings
