@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.analytics import airports, network, punctuality, rotations, schedule, sketches
+from legwork.analytics import (
+    airports,
+    disruption,
+    network,
+    punctuality,
+    rotations,
+    schedule,
+    sketches,
+)
 from legwork.operators.queries import cleaned_legs, curated_legs, standardized_legs
+from legwork.operators.versions import latest_versions
 from legwork.sources.datasets import publish_new_table, read_as_one_run, read_dataset
 from legwork.workspace import new_folder
 
@@ -83,6 +92,16 @@ def knock_on_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rotations.knock_on_chains(cleaned_legs(spark, sf_dir))
 
 
+def cancellation_rebooking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The flight that next served each cancelled leg's route, and the time that travellers lost."""
+    return disruption.rebookings(latest_versions(cleaned_legs(spark, sf_dir)))
+
+
+def delay_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where late arrivals lost their minutes: at the gate, taxiing or in the air."""
+    return disruption.attribute_delays(standardized_legs(spark, sf_dir))
+
+
 def utc_leg_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scheduled times in UTC, and each leg's true planned duration."""
     return schedule.utc_times(cleaned_legs(spark, sf_dir), read_dataset(spark, sf_dir, "airports"))
