@@ -5,16 +5,20 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.audit import storage
+from legwork.contract import COLUMNS, NULL_TOKENS
 from legwork.dates import date_range, parse_date
+from legwork.operators.curate import Cleaning
 from legwork.plans import compaction, daily, landing, merges, quarantine
 from legwork.plans.backfill import resume_load
+from legwork.plans.summaries import DailySummary
 from legwork.plans.transform import run_transform
 from legwork.quality.files import scan_folder
+from legwork.quality.rules import RULES, Rule
 from legwork.session import build_session
 from legwork.sources import catalog, objects, raw
 from legwork.sources.ledger import RunLedger
@@ -24,7 +28,6 @@ from legwork.streaming import ingest
 log = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("operators", "sources", "plans", "quality", "audit", "analytics", "models")
-_SHOWN_ROWS = 100
 
 
 def _path(purpose: str) -> dict:
@@ -55,17 +58,54 @@ _OPTIONS = {
     "until": {"type": parse_date, "help": "also run every later date up to this one"},
     "ingest_date": {"type": parse_date, "help": "YYYY-MM-DD; today by default"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
-    "output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+    "output": {"help": "write the whole result to this new Parquet folder instead of printing it"},
     "dry_run": _switch("do everything but write"),
     "validate": _switch("reject dates that fail the quality gate"),
     "lenient": _switch("repair values that do not fit their type instead of failing"),
     "replace_day": _switch("replace whole days, not only the origins present in the input"),
+    "fractions": _switch("accept and keep fractions of a second"),
+    "new_columns": _switch("also add the columns that the files have and the catalog lacks"),
+    "on": {"type": parse_date, "help": "the run date or cutoff, for a query that has one"},
+    "loaded_at": {
+        "type": datetime.fromisoformat,
+        "help": "load time for records without one, such as 2026-03-17T02:00:00Z",
+    },
+    "null_tokens": {"nargs": "*", "default": NULL_TOKENS, "help": "texts that mean no value"},
+    "exempt": {
+        "nargs": "+",
+        "default": (),
+        "choices": COLUMNS,
+        "metavar": "COLUMN",
+        "help": "columns in which the null tokens are real values",
+    },
+    "skip_rules": {
+        "nargs": "+",
+        "default": (),
+        "choices": [rule.name for rule in RULES],
+        "help": "rules not to apply",
+    },
 }
 
 
-def land(spark: SparkSession, source: str, raw_zone: str, ingest_date: date | None, dry_run: bool):
+def _rules_without(skip_rules: Sequence[str]) -> list[Rule]:
+    return [rule for rule in RULES if rule.name not in skip_rules]
+
+
+# These parameters are built from options, which are in turn the parameters of their builder.
+_BUILDERS = {"cleaning": Cleaning, "rules": _rules_without}
+
+
+def land(
+    spark: SparkSession,
+    source: str,
+    raw_zone: str,
+    ingest_date: date | None,
+    dry_run: bool,
+    output: str | None,
+):
     """Check the headers of one delivery and copy its files into the raw zone."""
-    _emit(landing.land(spark, source, raw_zone, ingest_date, dry_run=dry_run).drop("header"))
+    files = landing.land(spark, source, raw_zone, ingest_date, dry_run=dry_run)
+    _emit(files.drop("header").orderBy("file_path"), output)
 
 
 def transform(
@@ -76,10 +116,13 @@ def transform(
     dry_run: bool,
     lenient: bool,
     replace_day: bool,
+    fractions: bool,
+    cleaning: Cleaning,
 ):
     """Curate raw CSV into partitioned Parquet for one run date."""
     switches = {"dry_run": dry_run, "lenient": lenient, "replace_day": replace_day}
-    run_transform(spark, input_path, output_path, run_date, **switches)
+    reading = {"fractions": fractions, "cleaning": cleaning}
+    run_transform(spark, input_path, output_path, run_date, **switches, **reading)
 
 
 def load(
@@ -91,11 +134,16 @@ def load(
     validate: bool,
     dry_run: bool,
     replace_day: bool,
+    fractions: bool,
+    cleaning: Cleaning,
+    rules: Sequence[Rule],
 ):
     """Find, check, transform and verify the raw data of one or more dates."""
     days = date_range(run_date, until or run_date)
     switches = {"validate": validate, "dry_run": dry_run, "replace_days": replace_day}
-    daily.require_success(daily.load_days(spark, raw_zone, curated_zone, days, **switches))
+    reading = {"fractions": fractions, "cleaning": cleaning, "rules": rules}
+    runs = daily.load_days(spark, raw_zone, curated_zone, days, **switches, **reading)
+    daily.require_success(runs)
 
 
 def backfill(
@@ -118,10 +166,24 @@ def load_valid(
     quarantine_zone: str,
     run_date: date,
     until: date | None,
+    cleaning: Cleaning,
+    rules: Sequence[Rule],
 ):
     """Load the rows that keep the rules and quarantine the others."""
-    legs = _landed_legs(spark, raw_zone, run_date, until)
-    quarantine.load_valid_rows(legs, CuratedTable(spark, curated_zone), quarantine_zone)
+    legs, table = _landed_legs(spark, raw_zone, run_date, until), CuratedTable(spark, curated_zone)
+    quarantine.load_valid_rows(legs, table, quarantine_zone, rules, cleaning)
+
+
+def replay(
+    spark: SparkSession,
+    curated_zone: str,
+    quarantine_zone: str,
+    cleaning: Cleaning,
+    rules: Sequence[Rule],
+):
+    """Repair quarantined rows, and release those that then keep the rules."""
+    held = quarantine.quarantine_table(spark, quarantine_zone)
+    quarantine.replay_quarantine(held, CuratedTable(spark, curated_zone), rules, cleaning)
 
 
 def load_by_flight_date(
@@ -139,10 +201,19 @@ def upsert(spark: SparkSession, raw_zone: str, output_path: str, run_date: date)
 
 
 def deliveries(
-    spark: SparkSession, inbox: str, raw_zone: str, curated_zone: str, table: str, validate: bool
+    spark: SparkSession,
+    inbox: str,
+    raw_zone: str,
+    curated_zone: str,
+    table: str,
+    validate: bool,
+    fractions: bool,
+    cleaning: Cleaning,
+    rules: Sequence[Rule],
 ):
     """Land and load every delivery in an inbox, and publish the table."""
-    runs = daily.load_deliveries(spark, inbox, raw_zone, curated_zone, table, validate=validate)
+    options = {"validate": validate, "fractions": fractions, "cleaning": cleaning, "rules": rules}
+    runs = daily.load_deliveries(spark, inbox, raw_zone, curated_zone, table, **options)
     daily.require_success(runs)
 
 
@@ -160,9 +231,15 @@ def salvage(
     _emit(set_aside.read([run_date]).groupBy("reason").count())
 
 
-def publish(spark: SparkSession, curated_zone: str, table: str):
+def publish(spark: SparkSession, curated_zone: str, table: str, new_columns: bool):
     """Register the curated table in the catalog and sync its partitions."""
-    catalog.publish(CuratedTable(spark, curated_zone), table)
+    (catalog.evolve if new_columns else catalog.publish)(CuratedTable(spark, curated_zone), table)
+
+
+def summarize(spark: SparkSession, curated_zone: str, output_path: str):
+    """Bring the stored daily punctuality summary up to date."""
+    changed = DailySummary(CuratedTable(spark, curated_zone), output_path).refresh()
+    log.info("summarised %d new or changed run dates", len(changed))
 
 
 def compact(spark: SparkSession, curated_zone: str):
@@ -187,18 +264,30 @@ def watch_inbox(spark: SparkSession, inbox: str, raw_zone: str, state: str, ever
     ingest.start_landing(inbox, raw_zone, verdicts, f"{state}/progress", every).awaitTermination()
 
 
-def watch_raw(spark: SparkSession, raw_zone: str, curated_zone: str, state: str, every: str | None):
+def watch_raw(
+    spark: SparkSession,
+    raw_zone: str,
+    curated_zone: str,
+    state: str,
+    every: str | None,
+    fractions: bool,
+    cleaning: Cleaning,
+):
     """Curate landed files as a stream."""
-    table = CuratedTable(spark, curated_zone)
-    ingest.start_curated_load(raw_zone, table, state, every).awaitTermination()
+    table, reading = CuratedTable(spark, curated_zone), {"fractions": fractions, "cleaning": cleaning}
+    ingest.start_curated_load(raw_zone, table, state, every, **reading).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, datasets: str, output: str | None):
+def query(spark: SparkSession, name: str, datasets: str, on: date | None, output: str | None):
     """Run a ready-made report, analysis or model."""
     known = ready_made_queries()
     if name not in known:
         raise SystemExit(f"unknown query {name}; choose from: {', '.join(sorted(known))}")
-    _emit(known[name](spark, datasets), output)
+    parameters = inspect.signature(known[name]).parameters.values()
+    dates = {one.name: on for one in parameters if on and one.annotation is date}
+    if on and not dates:
+        raise SystemExit(f"{name} does not depend on a date")
+    _emit(known[name](spark, datasets, **dates), output)
 
 
 _COMMANDS = (
@@ -207,12 +296,14 @@ _COMMANDS = (
     load,
     backfill,
     load_valid,
+    replay,
     load_by_flight_date,
     upsert,
     deliveries,
     scan,
     salvage,
     publish,
+    summarize,
     compact,
     audit,
     watch_inbox,
@@ -240,10 +331,24 @@ def _landed_legs(spark: SparkSession, raw_zone: str, first: date, last: date | N
 
 
 def _emit(result: DataFrame, output: str | None = None) -> None:
+    """Write the whole result, or print it with tabs between the columns, a partition at a time."""
     if output:
         result.write.parquet(output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        return
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
+def _option_names(function: Callable) -> list[str]:
+    names = [name for name in inspect.signature(function).parameters if name != "spark"]
+    nested = (_option_names(_BUILDERS[name]) if name in _BUILDERS else [name] for name in names)
+    return [option for options in nested for option in options]
+
+
+def _call(function: Callable, given: dict):
+    names = inspect.signature(function).parameters
+    return function(*(_call(_BUILDERS[n], given) if n in _BUILDERS else given[n] for n in names))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -254,7 +359,7 @@ def _parser() -> argparse.ArgumentParser:
             command.__name__, help=command.__doc__, description=command.__doc__
         )
         options.set_defaults(command=command)
-        for name in list(inspect.signature(command).parameters)[1:]:
+        for name in _option_names(command):
             options.add_argument(f"--{name}", **_OPTIONS[name])
     return parser
 
@@ -264,9 +369,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("legwork").setLevel(logging.INFO)
+    options["spark"] = SparkSession.getActiveSession() or build_session()
     try:
-        options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
-    except (landing.LandingError, daily.LoadError) as error:
+        with raw.reporting_malformed_input():
+            _call(options["command"], options)
+    except (landing.LandingError, daily.LoadError, raw.MalformedInput) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -41,14 +41,21 @@ SPELLINGS = {
     Kind.INSTANT: f"{LOCAL_TIME}Z",
 }
 
+_FRACTION = r"(?:\.\d{1,6})?"
+_FRACTIONAL_SPELLINGS = SPELLINGS | {
+    Kind.LOCAL_TIME: f"{LOCAL_TIME}{_FRACTION}",
+    Kind.INSTANT: f"{LOCAL_TIME}{_FRACTION}Z",
+}
+
 # A field runs to the next comma, except that one which opens a quote must first close it.
 _ANY_FIELD = r'(?:"[^"]*+")*+(?!")[^,]*+'
 
 
-def _field(kind: Kind) -> str:
+def _field(kind: Kind, fractions: bool = False) -> str:
     if kind is Kind.TEXT:
         return _ANY_FIELD
-    return f'(?:{SPELLINGS[kind]}||"(?:{SPELLINGS[kind]})?")'
+    spelling = (_FRACTIONAL_SPELLINGS if fractions else SPELLINGS)[kind]
+    return f'(?:{spelling}||"(?:{spelling})?")'
 
 
 def header_fields(line: ColumnOrName) -> Column:
@@ -66,14 +73,19 @@ def is_contract_header(line: ColumnOrName) -> Column:
     return F.coalesce(matches(line, f"(?i){HEADER}"), F.lit(False))
 
 
-def is_well_formed(line: ColumnOrName) -> Column:
-    """Whether a CSV line has one field per contract column, each empty or of its type."""
-    return matches(line, ",".join(_field(field.kind) for field in FIELDS))
+def has_all_fields(line: ColumnOrName) -> Column:
+    """Whether a CSV line has one field per contract column."""
+    return matches(line, ",".join([_ANY_FIELD] * len(FIELDS)))
+
+
+def is_well_formed(line: ColumnOrName, fractions: bool = False) -> Column:
+    """Whether each of those fields is empty or of its type. Times may have ``fractions`` if asked."""
+    return matches(line, ",".join(_field(field.kind, fractions) for field in FIELDS))
 
 
 def record_fault(line: ColumnOrName) -> Column:
     """Why a line is malformed: ``field_count``, or the first column that does not fit."""
-    fault = F.when(~matches(line, ",".join([_ANY_FIELD] * len(FIELDS))), "field_count")
+    fault = F.when(~has_all_fields(line), "field_count")
     for position, field in enumerate(FIELDS):
         if field.kind is not Kind.TEXT:
             fitting = f"(?:{_ANY_FIELD},){{{position}}}{_field(field.kind)}(?s:,.*)?"

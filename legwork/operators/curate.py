@@ -5,6 +5,7 @@ Steps skip contract columns that are absent and pass unknown columns through.
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,22 @@ from legwork.functions.lenient import REPAIRS
 from legwork.functions.text import clean_text
 
 
+@dataclass(frozen=True)
+class Cleaning:
+    """The choices that a job can make about cleaning.
+
+    ``null_tokens`` are erased from all text but that of the ``exempt`` columns. With ``loaded_at``,
+    records without a load time get that one.
+    """
+
+    null_tokens: Sequence[str] = contract.NULL_TOKENS
+    exempt: Collection[str] = ()
+    loaded_at: datetime | None = None
+
+
+DEFAULT_CLEANING = Cleaning()
+
+
 def project_contract(legs: DataFrame) -> DataFrame:
     """Put the contract columns in file order; raise ``ValueError`` on missing or extra ones."""
     if extra := contract.extra_columns(legs):
@@ -114,17 +131,23 @@ def stamp_load_time(legs: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
-def standardize(legs: DataFrame) -> DataFrame:
+def standardize(legs: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING) -> DataFrame:
     """Clean text, codes and types. A missing origin stays null."""
-    return legs.transform(normalize_text).transform(uppercase_codes).transform(repair_types)
+    normalized = normalize_text(legs, cleaning.null_tokens, cleaning.exempt)
+    typed = repair_types(uppercase_codes(normalized))
+    if cleaning.loaded_at is None or "ingest_ts" not in legs.columns:
+        return typed
+    return stamp_load_time(typed, cleaning.loaded_at).drop("stamped")
 
 
-def clean(legs: DataFrame) -> DataFrame:
+def clean(legs: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING) -> DataFrame:
     """Give the delivered columns their curated values without adding any column."""
-    return fill_unknown_origin(standardize(legs))
+    return fill_unknown_origin(standardize(legs, cleaning))
 
 
-def curate(legs: DataFrame, run_date: date | str | Column) -> DataFrame:
+def curate(
+    legs: DataFrame, run_date: date | str | Column, cleaning: Cleaning = DEFAULT_CLEANING
+) -> DataFrame:
     """Clean ``legs`` and add ``route``, ``delay_bucket`` and the parts of ``run_date``.
 
     Only ``origin`` and ``dest`` must be present. The route is built before a missing origin is
@@ -132,7 +155,7 @@ def curate(legs: DataFrame, run_date: date | str | Column) -> DataFrame:
     """
     curated = (
         require_columns(legs, ("origin", "dest"))
-        .transform(standardize)
+        .transform(standardize, cleaning)
         .transform(with_route)
         .transform(with_delay_bucket)
         .transform(with_date_parts, run_date)
@@ -141,6 +164,6 @@ def curate(legs: DataFrame, run_date: date | str | Column) -> DataFrame:
     return require_columns(curated, (*contract.PARTITION_COLUMNS, "route", "delay_bucket"))
 
 
-def curate_by_landing(legs: DataFrame) -> DataFrame:
+def curate_by_landing(legs: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING) -> DataFrame:
     """Curate several landings at once, each row with its ``ingest_date`` as the run date."""
-    return curate(legs, F.col("ingest_date")).drop("ingest_date")
+    return curate(legs, F.col("ingest_date"), cleaning).drop("ingest_date")

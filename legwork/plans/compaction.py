@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Collection
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.audit.table import TARGET_FILE_BYTES, file_counts, with_too_many_files
 from legwork.operators.joins import broadcast_if_small
+from legwork.session import literal_frame
 from legwork.sources.tables import DailyTable, Day
 from legwork.workspace import materialize, scratch_folder
 
@@ -34,7 +36,14 @@ def compact(
     if not per_day:
         return 0
     days, partitions, wanted_files = zip(*per_day, strict=True)
-    targets = broadcast_if_small(fragmented.select(partition, "wanted"), sum(partitions))
+    starts = zip(days, accumulate(wanted_files, initial=0))
+    day_starts = literal_frame(table.spark, starts, "stored_under date, day_start long")
+    in_day = Window.partitionBy("stored_under").orderBy(*table.partition_columns)
+    first_file = F.col("day_start") + F.sum("wanted").over(in_day) - F.col("wanted")
+    numbered = fragmented.join(day_starts, table.day().eqNullSafe(F.col("stored_under"))).select(
+        partition, "wanted", first_file.alias("first_file")
+    )
+    targets = broadcast_if_small(numbered, sum(partitions))
     rows = table.read(days).select("*", partition).join(targets, "partition")
 
     with scratch_folder(table.spark, "compaction") as folder:
@@ -44,7 +53,7 @@ def compact(
         _require_equal_counts(rows, copy)
         # A row's place in the copy spreads even identical rows, and is the same if a task reruns.
         slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("wanted"))
-        arranged = copy.withColumn("slot", slot).repartition(sum(wanted_files), "partition", "slot")
+        arranged = copy.repartitionById(sum(wanted_files), (F.col("first_file") + slot).cast("int"))
         table.overwrite_partitions(arranged, rebalance=False)
     return sum(partitions)
 

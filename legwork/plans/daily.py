@@ -2,25 +2,31 @@
 
 Any number of dates go through each step together, so a backfill of a year takes as many Spark jobs
 as a single day does. A date leaves the run at its first failing step and holds up no other.
+The raw text is read once. A lone date is checked as it is written. Several dates, or one that must
+pass the quality gate, are first kept as typed rows in the shared folder and judged there.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.audit.table import missing_output
+from legwork.contract import COLUMNS
 from legwork.dates import parse_date
-from legwork.operators.curate import curate_by_landing
+from legwork.operators.curate import DEFAULT_CLEANING, Cleaning, curate_by_landing
 from legwork.plans import landing, transform
 from legwork.quality import gate
 from legwork.quality.files import assess_files
+from legwork.quality.rules import RULES, Rule
+from legwork.session import COMPILABLE_CODE, session_settings
 from legwork.sources import catalog, raw
 from legwork.sources.tables import CuratedTable
+from legwork.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -70,35 +76,52 @@ def load_days(
     validate: bool = False,
     dry_run: bool = False,
     replace_days: bool = False,
+    fractions: bool = False,
+    cleaning: Cleaning = DEFAULT_CLEANING,
+    rules: Sequence[Rule] = RULES,
 ) -> list[DayRun]:
-    """Load each date's raw folder into the curated table, and tell how each run ended.
+    """Load each date's ``.csv`` files into the curated table, and tell how each run ended.
 
-    With ``validate``, a date that fails the quality gate is rejected before anything is written.
-    ``dry_run`` and ``replace_days`` are those of the transform job.
+    With ``validate``, a date that breaks the ``rules`` or repeats a key is rejected before anything
+    is written. The other options are those of the transform job.
     """
     runs = [DayRun(day) for day in sorted(set(map(parse_date, run_dates)))]
-    table = CuratedTable(spark, curated_zone)
+    table, spelling = CuratedTable(spark, curated_zone), raw.Spelling(fractions=fractions)
 
     def running() -> dict[date, DayRun]:
         return {run.run_date: run for run in runs if run.status is None}
 
+    def store(legs: DataFrame) -> dict[date, transform.Rehearsal]:
+        curated = curate_by_landing(legs, cleaning)
+        return transform.store(curated, table, dry_run=dry_run, replace_days=replace_days)
+
     landed = raw.landed_days(spark, raw_zone, running())
     for run in runs:
         if run.run_date not in landed:
             run.end(Status.NO_DATA, "nothing has landed")
+
+    rehearsals = {}
+    if len(landed) == 1 and not validate:
+        (run,) = running().values()
+        rehearsals = _store_checking(raw.read_days(spark, raw_zone, landed, spelling), run, store)
+    elif landed:
+        with scratch_tables(spark, "typed-lines") as keep, session_settings(spark, COMPILABLE_CODE):
+            text = raw.read_lines(spark, *(raw.day_folder(raw_zone, day) for day in landed))
+            lines = keep(raw.parse_lines(raw.judge_lines(text, spelling), spelling))
+            _check_files(lines, running())
+            if running() and validate:
+                _check_rules(_records(lines, running()), running(), rules)
+            if running():
+                rehearsals = store(_records(lines, running()))
+
+    for day, run in running().items():
+        if not run.raw_rows and not raw.read_text(spark, raw.day_folder(raw_zone, day)).inputFiles():
+            run.end(Status.NO_DATA, "no CSV file has landed")
+        elif dry_run:
+            run.rehearsal = rehearsals.get(day, transform.Rehearsal())
+            run.end(Status.REHEARSED, f"{run.rehearsal.row_count} rows would be written")
     if running():
-        _check_files(spark, raw_zone, running())
-    if running() and validate:
-        _check_rules(spark, raw_zone, running())
-    if running():
-        curated = curate_by_landing(raw.read_days(spark, raw_zone, running()))
-        rehearsals = transform.store(curated, table, dry_run=dry_run, replace_days=replace_days)
-        if dry_run:
-            for day, run in running().items():
-                run.rehearsal = rehearsals.get(day, transform.Rehearsal())
-                run.end(Status.REHEARSED, f"{run.rehearsal.row_count} rows would be written")
-        else:
-            _verify_output(table, running())
+        _verify_output(table, running())
     return runs
 
 
@@ -108,34 +131,42 @@ def require_success(runs: Iterable[DayRun]) -> None:
         raise LoadError(f"not loaded: {', '.join(missed)}")
 
 
-def _check_files(spark: SparkSession, raw_zone: str, runs: dict[date, DayRun]) -> None:
-    """End the dates whose files the strict reader would refuse, so they cannot fail the others."""
-    folders = {day: raw.day_folder(raw_zone, day) for day in runs}
+def _store_checking(legs: DataFrame, run: DayRun, store: Callable[[DataFrame], dict]) -> dict:
+    """Store and count one date's strictly read rows, and end its run if the reader refuses."""
+    counted, rehearsals = Observation(), {}
+    try:
+        with raw.reporting_malformed_input():
+            if not legs.isEmpty():
+                rehearsals = store(legs.observe(counted, F.count("*").alias("rows")))
+                run.raw_rows = counted.get["rows"]
+    except raw.MalformedInput as refusal:
+        run.end(Status.FAILED, str(refusal))
+    return rehearsals
+
+
+def _records(lines: DataFrame, days: Iterable[date]) -> DataFrame:
+    wanted = (F.col("role") == "record") & F.col("ingest_date").isin(list(days))
+    return lines.where(wanted).select(*COLUMNS, "ingest_date")
+
+
+def _check_files(lines: DataFrame, runs: dict[date, DayRun]) -> None:
+    """End the dates that have a wrong header or a malformed record, and count the others' rows."""
     reason = F.expr("concat_ws(' ', file || ':', status, 'at line ' || first_bad_line)")
     refusal = F.when(F.col("status") != "ok", reason)
     verdicts = (
-        assess_files(raw.read_lines(spark, *folders.values()))
-        .groupBy(raw.ingest_date_of("file").alias("day"))
-        .agg(
-            F.sum("records").alias("records"),
-            F.count(refusal).alias("refused"),
-            F.min(refusal).alias("example"),
-        )
+        assess_files(lines)
+        .groupBy(raw.ingest_date_of("file"))
+        .agg(F.sum("records"), F.count(refusal), F.min(refusal))
     )
-    by_day = {verdict.day: verdict for verdict in verdicts.collect()}
-    for day, run in runs.items():
-        verdict = by_day.get(day)
-        if verdict is None:
-            if not raw.read_lines(spark, folders[day]).inputFiles():
-                run.end(Status.NO_DATA, "no CSV file has landed")
-        elif verdict.refused:
-            run.end(Status.FAILED, f"{verdict.refused} files refused, such as {verdict.example}")
+    for day, records, refused, example in verdicts.collect():
+        if refused:
+            runs[day].end(Status.FAILED, f"{refused} files refused, such as {example}")
         else:
-            run.raw_rows = verdict.records
+            runs[day].raw_rows = records
 
 
-def _check_rules(spark: SparkSession, raw_zone: str, runs: dict[date, DayRun]) -> None:
-    for day, failures in gate.rejections(raw.read_days(spark, raw_zone, runs)).items():
+def _check_rules(legs: DataFrame, runs: dict[date, DayRun], rules: Sequence[Rule]) -> None:
+    for day, failures in gate.rejections(legs, rules).items():
         counts = ", ".join(f"{rule} {count}" for rule, count in failures.items())
         runs[day].end(Status.REJECTED, f"rows failing each rule: {counts}")
 
@@ -157,10 +188,9 @@ def load_deliveries(
     raw_zone: str,
     curated_zone: str,
     table_name: str,
-    *,
-    validate: bool = False,
+    **options,
 ) -> list[DayRun]:
-    """From delivered files to SQL: land, load, verify, and publish as ``table_name``."""
+    """From delivered files to SQL: land, load with the ``options`` of ``load_days``, and publish."""
     landed, runs = [], []
     for delivery in landing.assess_deliveries(landing.land_inbox(spark, inbox, raw_zone)).collect():
         if delivery.status == "landed":
@@ -170,6 +200,6 @@ def load_deliveries(
             runs.append(
                 DayRun(delivery.ingest_date, status, detail=f"not landed: {delivery.status}")
             )
-    runs += load_days(spark, raw_zone, curated_zone, landed, validate=validate)
+    runs += load_days(spark, raw_zone, curated_zone, landed, **options)
     catalog.publish(CuratedTable(spark, curated_zone), table_name)
     return sorted(runs, key=lambda run: run.run_date)

@@ -2,7 +2,7 @@
 
 Landing is a sync. It lists both sides, copies what is new or changed under the same relative path,
 and never removes anything, so running it again adds nothing. Files are copied byte for byte by
-Spark tasks; one larger than ``part_bytes`` lands as several files, each with the header.
+Spark tasks, in parts of ``part_bytes``. Every job reads and reports the parts as the one file.
 """
 
 import logging
@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from legwork.contract import COLUMNS
 from legwork.dates import parse_date
 from legwork.functions import strict
+from legwork.quality.findings import report_findings
 from legwork.session import session_settings
-from legwork.sources import filesystem, objects, raw
+from legwork.sources import filesystem, layout, objects, raw
+from legwork.sources.objects import PART_BYTES
 from legwork.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-PART_BYTES = 512 * 2**20
-_PART_SUFFIX = ".part-%05d.csv"
-_PART_SUFFIX_PATTERN = r"(?<=\.csv)\.part-\d{5,}\.csv\z"
-
 # Spark takes a listing to be as small as the one folder name it starts from.
-_MEASURED_BROADCASTS_ONLY = {
+MEASURED_BROADCASTS_ONLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
@@ -49,7 +47,7 @@ def land(
     Raises ``LandingError`` if there is no CSV file or any header has the wrong number of fields.
     """
     day = parse_date(ingest_date or date.today())
-    files = _list_files(spark, source).withColumns(
+    files = list_files(spark, source).withColumns(
         {"ingest_date": F.lit(day), "file_path": F.col("object_key")}
     )
     plan = _sync(files, raw_zone, dry_run, part_bytes)
@@ -76,11 +74,12 @@ def land_inbox(
 
     A refused delivery is reported and does not hold up the others.
     """
-    files = locate_in_inbox(_list_files(spark, inbox), F.col("object_key"))
+    files = locate_in_inbox(list_files(spark, inbox), F.col("object_key"))
     return _sync(files, raw_zone, dry_run, part_bytes)
 
 
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of a folder, with each file's full path as its ``source``."""
     root = F.lit(filesystem.qualify(spark, folder))
     return objects.list_objects(spark, folder).withColumn(
         "source", F.concat_ws("/", root, "object_key")
@@ -97,12 +96,12 @@ def locate_in_inbox(files: DataFrame, relative_path: Column) -> DataFrame:
 
 
 def with_headers(files: DataFrame) -> DataFrame:
-    """Read the first line of each CSV ``source``; adds ``header`` and ``header_bytes``."""
+    """Read the first line of each CSV ``source``; adds ``header``."""
     text = F.make_valid_utf8(F.col("first_line").cast("string"))
     without_mark_and_ending = F.regexp_replace(text, r"\A\x{FEFF}|\r?\n\z", "")
     return (
         objects.with_first_line(files, F.when(raw.is_csv("file_path"), F.col("source")))
-        .withColumns({"header": without_mark_and_ending, "header_bytes": F.length("first_line")})
+        .withColumn("header", without_mark_and_ending)
         .drop("first_line")
     )
 
@@ -119,7 +118,7 @@ def assess_deliveries(files: DataFrame) -> DataFrame:
 
 
 def object_key(key_prefix: str = "") -> Column:
-    """Where the ``file_path`` of an ``ingest_date`` lands."""
+    """The key for the ``file_path`` of an ``ingest_date``. It is stored ``layout.escaped``."""
     day = F.col("ingest_date").cast("string")
     return F.concat(F.lit(f"{key_prefix}ingest_date="), day, F.lit("/"), "file_path")
 
@@ -131,7 +130,9 @@ def plan_landing(files: DataFrame, stored: DataFrame, key_prefix: str = "") -> D
     new one is to ``upload``, one of another size or modified since is to ``replace``, and the
     rest are to ``keep``.
     """
-    stored = stored.withColumnsRenamed({"size_bytes": "stored_bytes", "modified_at": "stored_at"})
+    stored = layout.whole_files(stored).withColumnsRenamed(
+        {"size_bytes": "stored_bytes", "modified_at": "stored_at"}
+    )
     action = (
         F.when(~raw.is_csv("file_path"), "ignore")
         .when(F.col("status") == "bad_header", "blocked")
@@ -149,13 +150,14 @@ def plan_landing(files: DataFrame, stored: DataFrame, key_prefix: str = "") -> D
 
 
 def _sync(files: DataFrame, raw_zone: str, dry_run: bool, part_bytes: int) -> DataFrame:
-    files = materialize(with_headers(files).withColumn("file_path", raw.visible_path("file_path")))
+    files = materialize(with_headers(files).withColumn("file_path", layout.escaped("file_path")))
     deliveries = assess_deliveries(files).collect()
     if any(delivery.bad_files for delivery in deliveries):
         _report_bad_headers(files)
     accepted = [delivery.ingest_date for delivery in deliveries if delivery.status == "landed"]
-    with session_settings(files.sparkSession, _MEASURED_BROADCASTS_ONLY):
-        plan = materialize(plan_landing(files, _landed_before(files, raw_zone, accepted)))
+    stored = objects.list_objects(files.sparkSession, raw_zone, map(raw.day_name, accepted))
+    with session_settings(files.sparkSession, MEASURED_BROADCASTS_ONLY):
+        plan = materialize(plan_landing(files, stored))
     if not dry_run:
         copy_files(plan.where("action IN ('upload', 'replace')"), raw_zone, part_bytes)
     for delivery in sorted(deliveries):
@@ -166,46 +168,17 @@ def _sync(files: DataFrame, raw_zone: str, dry_run: bool, part_bytes: int) -> Da
 
 def _report_bad_headers(files: DataFrame) -> None:
     bad = files.where(raw.is_csv("file_path") & ~strict.has_contract_width("header"))
-    counted = bad.select("source", F.size(strict.header_fields("header")))
-    for source, fields in counted.hint("rebalance").toLocalIterator():
-        log.warning("%s has %d header fields instead of %d", source, fields, len(COLUMNS))
-
-
-def _landed_before(files: DataFrame, raw_zone: str, days: list[date]) -> DataFrame:
-    """The listing of those days, with the parts of a large file added up to the file itself."""
-    whole_key = F.regexp_replace("object_key", _PART_SUFFIX_PATTERN, "")
-    stored = (
-        objects.list_objects(files.sparkSession, raw_zone, map(raw.day_name, days))
-        .groupBy(whole_key.alias("object_key"))
-        .agg(
-            F.sum("size_bytes").alias("size_bytes"),
-            F.min("modified_at").alias("modified_at"),
-            F.count("*").alias("stored_parts"),
-        )
-    )
-    return (
-        stored.join(files.select(object_key().alias("object_key"), "header_bytes"), "object_key")
-        .withColumn("size_bytes", F.expr("size_bytes - (stored_parts - 1) * header_bytes"))
-        .drop("header_bytes")
-    )
+    counted = bad.select("source", F.size(strict.header_fields("header")).alias("field_count"))
+    report_findings(log, counted, "bad-headers", f"%s has %d header fields instead of {len(COLUMNS)}")
 
 
 def copy_files(files: DataFrame, raw_zone: str, part_bytes: int = PART_BYTES) -> None:
     """Copy each ``source`` to its ``object_key`` in the raw zone, a large one by many tasks."""
-    spark = files.sparkSession
-    # A file that has shrunk keeps its number of parts; the spare ones hold only the header.
-    stored_parts = F.col("stored_parts") if "stored_parts" in files.columns else F.lit(1)
-    part_count = F.greatest(F.ceil(F.col("size_bytes") / part_bytes), stored_parts)
-    part = F.col("part")
-    suffix = F.when(part > 0, F.format_string(_PART_SUFFIX, part)).otherwise("")
-    zone = F.lit(f"{filesystem.qualify(spark, raw_zone)}/")
-    parts = files.withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1))).select(
-        "source",
-        F.concat(zone, "object_key", suffix).alias("target"),
-        F.least(part * part_bytes, "size_bytes").alias("start"),
-        F.least((part + 1) * part_bytes, "size_bytes").alias("end"),
-    )
-    objects.copy_parts(parts.repartition(spark.sparkContext.defaultParallelism, "target"))
+    # A file that has shrunk keeps its number of parts, and the spare ones are emptied.
+    stored_parts = F.col("stored_parts") if "stored_parts" in files.columns else None
+    path = F.concat_ws("/", F.lit(filesystem.qualify(files.sparkSession, raw_zone)), "object_key")
+    parts = objects.in_parts(files, part_bytes, stored_parts)
+    objects.copy_parts(parts.withColumn("target", layout.part_path(path, F.col("part"))))
 
 
 def with_landed_records(deliveries: DataFrame, raw_zone: str) -> DataFrame:
@@ -214,10 +187,10 @@ def with_landed_records(deliveries: DataFrame, raw_zone: str) -> DataFrame:
     if not filesystem.exists(spark, raw_zone):
         return deliveries.withColumn("records", F.lit(0).cast("bigint"))
     landed = (
-        raw.read_lines(spark, raw_zone)
-        .groupBy("file")
-        .agg(F.expr("count_if(line_text != '') - 1").alias("records"))
+        raw.read_text(spark, raw_zone)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.count_if(F.col("value") != "").alias("lines"))
         .groupBy(raw.ingest_date_of("file").alias("ingest_date"))
-        .agg(F.sum("records").alias("records"))
+        .agg((F.sum("lines") - F.count_if(layout.part_of("file") == 0)).alias("records"))
     )
     return deliveries.join(landed, "ingest_date", "left").fillna(0, "records")

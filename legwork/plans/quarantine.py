@@ -1,29 +1,103 @@
 """Loads that set bad records aside, with their reasons, instead of refusing a whole day."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from legwork.contract import CODE_COLUMNS, SCHEMA
 from legwork.functions import strict
-from legwork.operators.curate import curate_by_landing
+from legwork.functions.text import clean_text
+from legwork.operators.curate import DEFAULT_CLEANING, Cleaning, curate_by_landing
 from legwork.operators.joins import broadcast_if_small
 from legwork.quality.files import summarize_lines
-from legwork.quality.rules import broken_rules, is_failing
-from legwork.sources import raw
+from legwork.quality.findings import report_findings
+from legwork.quality.rules import DELAY_RULES, RULES, Rule, broken_rules, expected_delay, is_failing
+from legwork.sources import objects, raw
+from legwork.sources.rewrites import Journal
 from legwork.sources.tables import CuratedTable, DailyTable
 from legwork.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def load_valid_rows(legs: DataFrame, table: CuratedTable, quarantine_path: str) -> DailyTable:
-    """Load the rows of whole landings that keep the rules; return the quarantine of the others.
+def quarantine_table(spark: SparkSession, path: str) -> DailyTable:
+    """Rows that break the rules, with their delivered values and the list of ``broken`` rules."""
+    schema = StructType(list(SCHEMA)).add("ingest_date", "date").add("broken", "string")
+    return DailyTable(spark, path, schema, "ingest_date")
 
-    Quarantined rows keep their delivered values and gain the list of ``broken`` rules.
+
+def load_valid_rows(
+    legs: DataFrame,
+    table: CuratedTable,
+    quarantine_path: str,
+    rules: Sequence[Rule] = RULES,
+    cleaning: Cleaning = DEFAULT_CLEANING,
+) -> DailyTable:
+    """Load the rows of whole landings that keep the rules; return the ``quarantine_table``."""
+    _releases(quarantine_table(table.spark, quarantine_path), table).finish_interrupted()
+    valid = curate_by_landing(legs.where(~is_failing(rules)), cleaning)
+    failing = legs.where(is_failing(rules)).withColumn("broken", broken_rules(rules))
+    return _store(legs, valid, failing, table, quarantine_path)
+
+
+def replay_quarantine(
+    quarantine: DailyTable,
+    table: CuratedTable,
+    rules: Sequence[Rule] = RULES,
+    cleaning: Cleaning = DEFAULT_CLEANING,
+) -> None:
+    """Move the quarantined rows that keep the rules once ``repaired`` into the curated table.
+
+    They join their landing date's partitions as new files, and the other rows stay as delivered.
+    Both changes are saved before either is made, so a row is released exactly once even if the
+    replay is repeated or interrupted.
     """
-    failing = legs.where(is_failing()).withColumn("broken", broken_rules())
-    return _store(legs, legs.where(~is_failing()), failing, table, quarantine_path)
+    journal = _releases(quarantine, table)
+    journal.finish_interrupted()
+    rows = repaired(quarantine.read().withColumn("delivered", F.struct("*")))
+    released = rows.where(~is_failing(rules)).drop("delivered", "broken")
+    if not (days := quarantine.days_of(released)):
+        return
+    staying = rows.where(is_failing(rules) & quarantine.is_on(days))
+
+    def save(folder: str) -> None:
+        replace(table, path=f"{folder}/released").append(curate_by_landing(released, cleaning))
+        replace(quarantine, path=f"{folder}/staying").append(staying.select("delivered.*"))
+
+    journal.commit(save)
+    log.info("released rows of %d landing dates into %s", len(days), table.path)
+
+
+def repaired(legs: DataFrame) -> DataFrame:
+    """Mend what the contract itself settles: padded or lower-case codes, and contradicted delays.
+
+    A code that cleaning would erase stays as it is.
+    """
+    codes = {
+        name: F.coalesce(F.upper(clean_text(name)), name)
+        for name in (*CODE_COLUMNS, "cancellation_code")
+    }
+    delays = {
+        f"{side}_delay_minutes": F.expr(
+            f"try_cast(coalesce({expected_delay(side)}, {side}_delay_minutes) AS int)"
+        )
+        for side in DELAY_RULES
+    }
+    return legs.withColumns(codes | delays)
+
+
+def _releases(quarantine: DailyTable, table: CuratedTable) -> Journal:
+    def publish(folder: str) -> None:
+        released = replace(table, path=f"{folder}/released")
+        # The files keep their names, so copying them a second time adds nothing.
+        objects.copy_folder(table.spark, released.path, table.path, ".parquet")
+        quarantine.replace_days(replace(quarantine, path=f"{folder}/staying").read(), released.days())
+
+    return Journal(table.spark, f"{quarantine.path}/_releases", publish)
 
 
 def salvage_lines(
@@ -43,8 +117,8 @@ def salvage_lines(
         .withColumn("usable", strict.is_contract_header("header"))
         .select(key, "ingest_date", "file_path", "header_line_no", "usable")
     )
-    for skipped in headed.where("NOT usable").hint("rebalance").toLocalIterator():
-        log.warning("skipped %s of %s for its header", skipped.file_path, skipped.ingest_date)
+    skipped = headed.where("NOT usable").select("file_path", "ingest_date")
+    report_findings(log, skipped, "skipped-files", "skipped %s of %s for its header")
 
     usable = headed.where("usable").select(key, "ingest_date", "header_line_no")
     records = lines.join(broadcast_if_small(usable, usable.count()), key).where(
@@ -53,13 +127,13 @@ def salvage_lines(
     well_formed = strict.is_well_formed("line_text")
     legs = (
         records.where(well_formed)
-        .select("ingest_date", raw.parse_record("line_text").alias("leg"))
+        .select("ingest_date", raw.STRICT.parse("line_text").alias("leg"))
         .select("leg.*", "ingest_date")
     )
     malformed = records.where(~well_formed).select(
         key, "line_no", "line_text", strict.record_fault("line_text").alias("reason"), "ingest_date"
     )
-    return _store(usable, legs, malformed, table, quarantine_path)
+    return _store(usable, curate_by_landing(legs), malformed, table, quarantine_path)
 
 
 def salvage_folders(
@@ -79,6 +153,6 @@ def _store(
     """Replace the batch's dates in both tables, so a record that changed sides is in only one."""
     quarantine = DailyTable(table.spark, quarantine_path, bad.schema, "ingest_date")
     days = quarantine.days_of(batch)
-    table.replace_days(curate_by_landing(good), days)
+    table.replace_days(good, days)
     quarantine.replace_days(bad, days)
     return quarantine

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from legwork.audit.storage import DEFAULT_ZONES
 from legwork.audit.table import control_totals, partition_totals, reconcile
-from legwork.contract import COLUMNS, PARTITION_COLUMNS
+from legwork.contract import COLUMNS, LEG_KEY, PARTITION_COLUMNS
 from legwork.dates import DEFAULT_RUN_DATE
 from legwork.operators.curate import curate, curate_by_landing
 from legwork.plans import backfill, landing, merges, quarantine
+from legwork.plans.summaries import DailySummary
 from legwork.quality.files import summarize_lines
 from legwork.quality.rules import STATUS_NULLS
 from legwork.sources.datasets import new_table, read_dataset
@@ -54,6 +55,16 @@ def rerun_replace_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return both.toDF(*PARTITION_COLUMNS, "rows_before", "rows_after").fillna(0)
 
 
+def summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load and summarise all landings, rerun the resent ones, and bring the summary up to date."""
+    table = new_table(curate_by_landing(read_dataset(spark, sf_dir, "flight_legs")))
+    summary = DailySummary(table, new_folder(spark, "summary"))
+    summary.refresh()
+    table.overwrite_partitions(curate_by_landing(read_dataset(spark, sf_dir, "resent_legs")))
+    summary.refresh()
+    return summary.read()
+
+
 def row_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all landings and rerun the resent ones; compare each date's last run with the table."""
     folder = new_folder(spark, "reconciliation")
@@ -102,6 +113,22 @@ def quarantine_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded.join(refused, "ingest_date", "full").fillna(0)
 
 
+def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load with a quarantine and replay it twice; tell in which table each row ends up."""
+    folder = new_folder(spark, "replayed")
+    table = CuratedTable(spark, f"{folder}/curated")
+    legs = read_dataset(spark, sf_dir, "flight_legs")
+    set_aside = quarantine.load_valid_rows(legs, table, f"{folder}/quarantine")
+    for _ in range(2):
+        quarantine.replay_quarantine(set_aside, table)
+    shown = *LEG_KEY, "dep_delay_minutes", "arr_delay_minutes", "cancellation_code"
+    curated, held = (
+        one.read().select(F.lit(name).alias("stored_in"), one.day().alias("ingest_date"), *shown)
+        for name, one in {"curated": table, "quarantine": set_aside}.items()
+    )
+    return curated.union(held)
+
+
 def csv_salvage_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load what is well formed in the delivered files; return the quarantined lines."""
     folder = new_folder(spark, "salvaged")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.contract import FLIGHT_KEY
 from legwork.functions import present
+from legwork.workspace import materialize
 
 
 def feed_volume(
@@ -39,26 +40,34 @@ def feed_volume(
     return days.withColumn("usual_rows", median).withColumn("status", status)
 
 
-def unreported_days(legs: DataFrame, min_days: int = 7, min_coverage: float = 0.75) -> DataFrame:
+def unreported_days(legs: DataFrame, min_days: int = 7, min_regularity: float = 0.75) -> DataFrame:
     """The runs of days on which a daily flight has no cleaned leg, not even a cancelled one.
 
-    A flight counts as daily if it is reported on at least ``min_days`` days that make up
-    ``min_coverage`` of the time from its first day to its last.
+    A flight counts as daily if it is reported on at least ``min_days`` days, and ``min_regularity``
+    of its reports after the first come the day after another. An outage thus counts against it
+    once, however long it lasts. One that has not ended is ``ongoing``, and runs to the last
+    complete flight date: the last with at least half as many flights as the busiest.
     """
+    reported = legs.where(present(*FLIGHT_KEY, "flight_date")).select(*FLIGHT_KEY, "flight_date")
+    reported = materialize(reported.distinct())
+    per_day = reported.groupBy("flight_date").count()
+    is_complete = 2 * F.col("count") >= per_day.agg(F.max("count")).scalar()
+    last_complete = per_day.where(is_complete).agg(F.max("flight_date")).scalar()
+
     flight = Window.partitionBy(*FLIGHT_KEY)
-    span = F.datediff(F.max("flight_date").over(flight), F.min("flight_date").over(flight)) + 1
-    reported = F.count("*").over(flight)
+    steps = F.count("resumed").over(flight)
+    regular = F.count_if(F.datediff("resumed", "flight_date") == 1).over(flight)
     return (
-        legs.where(present(*FLIGHT_KEY, "flight_date"))
-        .select(*FLIGHT_KEY, "flight_date")
-        .distinct()
-        .withColumn("resumed", F.lead("flight_date").over(flight.orderBy("flight_date")))
-        .withColumn("daily", (reported >= min_days) & (reported >= min_coverage * span))
-        .where("daily AND resumed > date_add(flight_date, 1)")
+        reported.withColumn("resumed", F.lead("flight_date").over(flight.orderBy("flight_date")))
+        .withColumn("daily", (steps + 1 >= min_days) & (regular >= min_regularity * steps))
+        .withColumn("first_date", F.date_add("flight_date", 1))
+        .withColumn("last_date", F.coalesce(F.date_sub("resumed", 1), last_complete))
+        .where("daily AND first_date <= last_date")
         .select(
             *FLIGHT_KEY,
-            F.date_add("flight_date", 1).alias("first_date"),
-            F.date_sub("resumed", 1).alias("last_date"),
-            (F.datediff("resumed", "flight_date") - 1).alias("missing_days"),
+            "first_date",
+            "last_date",
+            (F.datediff("last_date", "first_date") + 1).alias("missing_days"),
+            F.isnull("resumed").alias("ongoing"),
         )
     )

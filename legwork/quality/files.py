@@ -1,12 +1,11 @@
 """Checks of whole CSV files: their headers, and whether a strict load would take them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.contract import COLUMNS
 from legwork.functions import strict
-from legwork.sources import raw
-from legwork.sources.objects import list_objects
+from legwork.sources import filesystem, layout, objects, raw
 
 
 def summarize_lines(files: DataFrame, lines: DataFrame, key: str = "file_id") -> DataFrame:
@@ -46,63 +45,57 @@ def header_report(files: DataFrame) -> DataFrame:
     )
 
 
-def assess_files(lines: DataFrame) -> DataFrame:
-    """From ``raw.read_lines``, each file's ``status``: ``bad_header``, ``malformed`` or ``ok``.
+def assess_files(judged: DataFrame) -> DataFrame:
+    """From ``raw.judge_lines``, each file's ``status``: ``bad_header``, ``malformed`` or ``ok``.
 
-    A good file has its number of ``records``, a malformed one its ``first_bad_line``. The text is
-    read once, and only a summary of each split is shuffled.
+    A good file has its number of ``records``, a malformed one its ``first_bad_line``. Only a
+    summary of each split is shuffled, and the stored parts of a file count as that file.
     """
-    splits = _summarize_splits(lines).withColumn(
-        "bad_line", raw.lines_before_split("lines") + F.col("bad_offset") + 1
+    role = F.col("role")
+    splits = judged.groupBy("file", "split").agg(
+        F.count("*").alias("lines"),
+        F.count_if(role == "record").alias("records"),
+        F.bool_or(role == "header").alias("has_header"),
+        F.min(F.when(role == "malformed", F.col("line_index"))).alias("bad_index"),
     )
     status = (
         F.when(~F.bool_or("has_header"), "bad_header")
         .when(F.min("bad_line").isNotNull(), "malformed")
         .otherwise("ok")
     )
-    return splits.groupBy("file").agg(
-        status.alias("status"),
-        F.when(status == "ok", F.sum("filled_lines") - 1).alias("records"),
-        F.when(status == "malformed", F.min("bad_line")).alias("first_bad_line"),
-    )
-
-
-def _summarize_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its line counts, whether it opens with the header, and its first bad line."""
-    filled = F.col("line_text") != ""
-    # The header is right as a file's first line and malformed anywhere else. Which line is first
-    # is known only after grouping, so each copy of the header is kept as a group of its own.
-    header_at = F.when(strict.is_contract_header("line_text"), F.col("serial"))
-    groups = lines.groupBy("file", "split", header_at.alias("header_at")).agg(
-        F.min("serial").alias("first"),
-        F.count("*").alias("lines"),
-        F.count_if(filled).alias("filled_lines"),
-        F.min(F.when(filled & ~strict.is_well_formed("line_text"), F.col("serial"))).alias("bad"),
-    )
-    opens_file = F.expr("split = 0 AND header_at <=> start")
     return (
-        groups.withColumn("start", F.min("first").over(Window.partitionBy("file", "split")))
-        .groupBy("file", "split")
+        splits.withColumn("bad_line", raw.lines_before_split("lines") + F.col("bad_index") + 1)
+        .groupBy(layout.file_of("file").alias("file"))
         .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("filled_lines").alias("filled_lines"),
-            F.bool_or(opens_file).alias("has_header"),
-            F.min(F.when(~opens_file, F.col("bad") - F.col("start"))).alias("bad_offset"),
+            status.alias("status"),
+            F.when(status == "ok", F.sum("records")).alias("records"),
+            F.when(status == "malformed", F.min("bad_line")).alias("first_bad_line"),
         )
     )
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Assess every CSV file under ``folder`` by its relative ``file_path``, ``empty`` ones too."""
-    assessed = assess_files(raw.read_lines(spark, folder)).select(
-        raw.path_below(spark, folder, "file").alias("file_path"),
-        "status",
-        "records",
-        "first_bad_line",
+    """Assess every CSV file under ``folder`` by its relative ``file_path``.
+
+    ``empty`` files, and those whose names Spark's reader skips, are taken from the listing.
+    """
+    root = filesystem.qualify(spark, folder).rstrip("/")
+    is_readable = ~layout.is_unreadable(raw.path_below(spark, folder, "_metadata.file_path"))
+    readable = raw.index_lines(raw.read_text(spark, folder).where(is_readable))
+
+    listed = layout.whole_files(objects.list_objects(spark, folder)).where(raw.is_csv("object_key"))
+    others = listed.where(layout.is_unreadable("object_key"))
+    other_lines = objects.read_lines(
+        others.withColumn("file", F.concat_ws("/", F.lit(root), "object_key"))
     )
-    empty = (
-        list_objects(spark, folder)
-        .where(raw.is_csv("object_key") & (F.col("size_bytes") == 0))
-        .select(F.col("object_key").alias("file_path"), F.lit("empty").alias("status"))
+    empty = listed.where("size_bytes = 0").selectExpr("object_key AS file_path", "'empty' AS status")
+
+    def assessed(lines: DataFrame, path: Column) -> DataFrame:
+        files = assess_files(raw.judge_lines(lines))
+        return files.select(path.alias("file_path"), "status", "records", "first_bad_line")
+
+    return (
+        assessed(readable, raw.path_below(spark, folder, "file"))
+        .union(assessed(other_lines, F.substr("file", F.lit(len(root) + 2))))
+        .unionByName(empty, allowMissingColumns=True)
     )
-    return assessed.unionByName(empty, allowMissingColumns=True)

@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.contract import LEG_KEY
-from legwork.operators.joins import broadcast_if_small
 from legwork.operators.versions import DETAIL_COLUMNS
 from legwork.quality.rules import RULES, Rule
-from legwork.workspace import materialize
 
 UNIQUE_KEY = "unique_key"
 
@@ -23,9 +21,8 @@ def rule_summary(legs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     names = [rule.name for rule in rules]
     per_key = legs.groupBy("ingest_date", *LEG_KEY).agg(
-        F.count("*").alias("copies"), *(
-            F.count_if(rule.broken()).alias(rule.name) for rule in rules
-        )
+        F.count("*").alias("copies"),
+        *(F.count_if(rule.broken()).alias(rule.name) for rule in rules),
     )
     per_date = per_key.groupBy("ingest_date").agg(
         F.sum("copies").alias("checked"),
@@ -57,18 +54,17 @@ def _blocking_names(rules: Sequence[Rule]) -> list[str]:
 def duplicate_keys(legs: DataFrame) -> DataFrame:
     """Keys with several rows over all landings. A ``version_count`` of 1 means plain copies.
 
-    Most keys occur once, and a first pass over eight-byte key hashes rules those out. Whole rows
-    are compared only for the rest, by their real keys, so a hash collision changes nothing.
+    A row's other columns are reduced to a hash, and each task merges its copies, before anything is
+    shuffled. Hashes are compared only within a key, so 64 bits are plenty.
     """
-    hashed = legs.withColumn("key_hash", F.xxhash64(*LEG_KEY))
-    suspects = materialize(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    # The hash passes over nulls, so it has to be told where they are.
+    version = F.xxhash64(*DETAIL_COLUMNS, *map(F.isnull, DETAIL_COLUMNS))
     return (
-        hashed.join(broadcast_if_small(suspects, suspects.count()), "key_hash", "left_semi")
-        .groupBy(*LEG_KEY)
+        legs.groupBy(*LEG_KEY)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*DETAIL_COLUMNS)).alias("version_count"),
-            F.count_distinct("ingest_date").alias("landing_count"),
+            F.count_distinct(version).alias("version_count"),
+            F.size(F.collect_set("ingest_date")).cast("bigint").alias("landing_count"),
         )
         .where("row_count > 1")
     )

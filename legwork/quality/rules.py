@@ -53,15 +53,15 @@ def reason_rule(reasons: Sequence[str]) -> Rule:
     return Rule("cancellation_code", {"cancellation_code": fault})
 
 
-def _expected_delay(side: str) -> str:
-    """Actual minus scheduled time, to the nearest minute with halves away from zero."""
+def expected_delay(side: str) -> str:
+    """SQL for actual minus scheduled time, to the nearest minute with halves away from zero."""
     elapsed = f"({side}_time - scheduled_{side})"
     return f"({elapsed} DIV INTERVAL '30' SECOND - {elapsed} DIV INTERVAL '60' SECOND)"
 
 
 def _delay_rule(side: str) -> Rule:
     timed = f"{side}_time IS NOT NULL AND scheduled_{side} IS NOT NULL"
-    fault = f"{timed} AND {side}_delay_minutes IS DISTINCT FROM {_expected_delay(side)}"
+    fault = f"{timed} AND {side}_delay_minutes IS DISTINCT FROM {expected_delay(side)}"
     return Rule(f"{side}_delay", {f"{side}_delay_minutes": fault})
 
 
@@ -147,7 +147,7 @@ def contradicted_delays(legs: DataFrame) -> DataFrame:
         F.struct(
             F.when(rule.broken(), side).alias("side"),
             F.col(f"{side}_delay_minutes").alias("reported_minutes"),
-            F.expr(_expected_delay(side)).alias("expected_minutes"),
+            F.expr(expected_delay(side)).alias("expected_minutes"),
         )
         for side, rule in DELAY_RULES.items()
     ]

@@ -1,10 +1,13 @@
 """Publishing a Parquet folder in Spark's catalog, so that SQL can ask for it by name."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from legwork.sources import filesystem
-from legwork.sources.tables import DailyTable
+from legwork.sources.tables import DailyTable, Day
 
 
 def register(table: DailyTable, name: str) -> None:
@@ -37,6 +40,32 @@ def publish(table: DailyTable, name: str) -> None:
     sync(table, name)
 
 
+def evolve(table: DailyTable, name: str, days: Collection[Day] | None = None) -> list[str]:
+    """Publish, and add the columns that the stored files have and the catalog lacks; return them.
+
+    Only the footers of the files of ``days``, or of all, are read. Files without a column show it
+    as null, so none is rewritten and a column that is no longer sent stays. A column that is stored
+    with another type than the catalog's raises ``ValueError``.
+    """
+    spark = table.spark
+    publish(table, name)
+    present = table.days() if days is None else table.days().intersection(days)
+    if not present:
+        return []
+    with filesystem.single_listing_job(spark):
+        reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        stored = reader.parquet(*map(table.folder, present)).schema
+    known = {field.name.lower(): field.dataType for field in spark.table(name).schema}
+    for field in stored:
+        if known.get(field.name.lower(), field.dataType) != field.dataType:
+            raise ValueError(f"{field.name} is stored as {field.dataType.simpleString()}")
+    added = StructType([field for field in stored if field.name.lower() not in known])
+    if added.names:
+        statement = f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})"
+        spark.sql(statement, args={"name": name})
+    return added.names
+
+
 def partitions(table: DailyTable, name: str) -> DataFrame:
     """The partitions that the catalog lists at this moment, with their values unescaped."""
     listed = table.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": name})

@@ -29,12 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, rather than a folder, a pattern or nothing."""
-    store, location = resolve(spark, path)
-    return store.isFile(location)
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` and its parents, unless they exist."""
     store, location = resolve(spark, path)
@@ -47,6 +41,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth that Spark skips, as their names begin with _ or a dot."""
+    found, level = [], folder.rstrip("/")
+    while True:
+        store, entries = resolve(spark, f"{level}/*")
+        if not len(store.globStatus(entries) or ()):
+            return found
+        found += glob(spark, f"{level}/[_.]*")
+        level += "/[!_.]*"
+
+
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Settings under which a reader lists all the day folders it is given in one Spark job.
 

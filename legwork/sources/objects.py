@@ -1,4 +1,4 @@
-"""Listing, peeking at and copying stored files, inside Spark tasks.
+"""Listing, reading and copying stored files, inside Spark tasks.
 
 Spark's own readers hide empty files and markers, and its writers can keep neither a file's name
 nor its bytes. Landing needs all of that, so these tasks reach storage through ``pyarrow.fs``.
@@ -6,10 +6,13 @@ Paths must carry their scheme, as those from ``filesystem.qualify`` do.
 """
 
 import io
+import itertools
 import posixpath
 import sys
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,12 +24,19 @@ from pyspark.sql.types import StructType
 
 from legwork.session import literal_frame
 from legwork.sources import filesystem
+from legwork.workspace import materialize
 
 # Ship the task code with the tasks, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PART_BYTES = 512 * 2**20
+FOLDERS_PER_STEP = 128
+MAX_FIRST_LINE_BYTES = 2**16
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK_BYTES = 8 * 2**20
+_ENTRIES_PER_BATCH = 10_000
+_BYTE_ORDER_MARK = "﻿".encode()
 _ENTRY_COLUMNS = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 _ENTRY_SCHEMA = pa.schema(
     {
@@ -39,20 +49,29 @@ _ENTRY_SCHEMA = pa.schema(
 
 
 def list_objects(
-    spark: SparkSession, folder: str, subfolders: Iterable[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    subfolders: Iterable[str] | None = None,
+    folders_per_step: int = FOLDERS_PER_STEP,
 ) -> DataFrame:
     """Every file under ``folder``, or some ``subfolders``: ``object_key, size_bytes, modified_at``.
 
-    Keys are relative to ``folder``. Folders are walked in parallel, and one that does not exist
-    is empty.
+    Keys are relative to ``folder``, and a folder that does not exist is empty. A task walks
+    ``folders_per_step`` folders of a tree, level by level, and hands back those it has not opened.
+    They are spread over all tasks for the next step, so no tree is left to one task.
     """
     root = filesystem.qualify(spark, folder).rstrip("/")
     starts = [root] if subfolders is None else [f"{root}/{name}" for name in subfolders]
+    unopened = literal_frame(spark, zip(starts), "path string")
+    walk, steps = partial(_walk, folders=folders_per_step), []
+    while True:
+        steps.append(materialize(unopened.mapInArrow(walk, _ENTRY_COLUMNS)))
+        unopened = steps[-1].where("is_folder").select("path")
+        if not unopened.count():
+            break
+        unopened = unopened.repartition(spark.sparkContext.defaultParallelism)
     return (
-        literal_frame(spark, [(start, True, None, None) for start in starts], _ENTRY_COLUMNS)
-        .mapInArrow(lambda entries: _open_folders(entries, recursive=False), _ENTRY_COLUMNS)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(lambda entries: _open_folders(entries, recursive=True), _ENTRY_COLUMNS)
+        reduce(DataFrame.union, steps)
         .where("NOT is_folder")
         .withColumn("object_key", F.substr("path", F.lit(len(root) + 2)))
         .select("object_key", "size_bytes", "modified_at")
@@ -62,28 +81,67 @@ def list_objects(
 def with_first_line(files: DataFrame, path: Column) -> DataFrame:
     """Add the bytes of the ``first_line`` at ``path``, with its ending, and read no further.
 
-    The line is null if the path is, or if the file is empty.
+    The line is null if the path is, if the file is empty, or if the line does not end within
+    ``MAX_FIRST_LINE_BYTES`` and so cannot be a header.
     """
     schema = StructType(list(files.schema)).add("first_line", "binary")
-    return files.withColumn("first_line", path).mapInArrow(_first_lines, schema)
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("first_line", path).mapInArrow(_first_lines, schema)
+
+
+def in_parts(files: DataFrame, part_bytes: int, min_parts: Column | None = None) -> DataFrame:
+    """One row per ``part`` of each file's ``size_bytes``, with its ``start`` and ``end``.
+
+    The rows are dealt evenly to as many tasks as it takes for each to get about ``part_bytes``.
+    """
+    (total,) = files.agg(F.zeroifnull(F.sum("size_bytes"))).first()
+    tasks = max(total // part_bytes, files.sparkSession.sparkContext.defaultParallelism)
+    needed = F.greatest(F.ceil(F.col("size_bytes") / part_bytes), F.lit(1))
+    parts, part = needed if min_parts is None else F.greatest(needed, min_parts), F.col("part")
+    return (
+        files.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("start", F.least(part * part_bytes, "size_bytes"))
+        .withColumn("end", F.least((part + 1) * part_bytes, "size_bytes"))
+        .repartition(tasks)
+    )
 
 
 def copy_parts(parts: DataFrame) -> int:
     """Copy the lines that begin in bytes ``start`` to ``end`` of each ``source`` to ``target``.
 
-    A part that does not begin its file is given the file's first line as well. A target appears
-    only once it is complete, so a task that is lost or runs twice leaves nothing half-written.
-    Returns the number of files written.
+    A target appears only once it is complete, so a task that is lost or runs twice leaves nothing
+    half-written. Returns the number of files written.
     """
     parts = parts.select("source", "target", "start", "end")
     return parts.mapInArrow(_copy_parts, parts.schema).count()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str, ending: str) -> None:
+    """Copy the files under ``source`` that have this ``ending`` to their paths under ``target``."""
+    source_path, target_path = (
+        F.concat_ws("/", F.lit(filesystem.qualify(spark, folder)), "object_key")
+        for folder in (source, target)
+    )
+    files = list_objects(spark, source).where(F.col("object_key").endswith(ending))
+    whole = files.withColumns(
+        {"source": source_path, "target": target_path, "start": F.lit(0), "end": files.size_bytes}
+    )
+    copy_parts(whole.repartition(spark.sparkContext.defaultParallelism))
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """The lines of each ``file`` of ``size_bytes``, as ``raw.read_lines`` gives them."""
+    parts = in_parts(files, _CHUNK_BYTES).select("file", "start", "end")
+    columns = "file string, split bigint, line_index bigint, line_text binary"
+    lines = parts.mapInArrow(_read_parts, columns)
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
 class Stores:
     """The storage connections of one task, opened once for each scheme and host."""
 
-    def __init__(self):
-        self._open = {}
+    def __init__(self, connect=fs.FileSystem.from_uri):
+        self._connect, self._open = connect, {}
 
     def locate(self, path: str) -> tuple[fs.FileSystem, str]:
         """The store that holds ``path``, and the path within it."""
@@ -91,7 +149,7 @@ class Stores:
         host, _, below = rest.removeprefix("//").partition("/")
         uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(host, safe='@:')}/"
         if uri not in self._open:
-            self._open[uri] = fs.FileSystem.from_uri(uri)
+            self._open[uri] = self._connect(uri)
         store, base = self._open[uri]
         return store, f"{base.rstrip('/')}/{below}"
 
@@ -101,26 +159,27 @@ class Stores:
         return io.BufferedReader(store.open_input_file(location))
 
 
-def _open_folders(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by what it holds."""
+def _walk(batches: Iterable[pa.RecordBatch], folders: int) -> Iterator[pa.RecordBatch]:
     stores = Stores()
-    for batch in batches:
-        entries = batch.to_pylist()
-        files = [entry for entry in entries if not entry["is_folder"]]
-        yield pa.RecordBatch.from_pylist(files, _ENTRY_SCHEMA)
-        for folder in (entry["path"] for entry in entries if entry["is_folder"]):
-            store, location = stores.locate(folder)
-            selector = fs.FileSelector(location, allow_not_found=True, recursive=recursive)
-            found = [
-                {
-                    "path": folder + info.path.removeprefix(location.rstrip("/")),
-                    "is_folder": not info.is_file,
-                    "size_bytes": info.size,
-                    "modified_at": info.mtime,
-                }
-                for info in store.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(found, _ENTRY_SCHEMA)
+    tops = (top for batch in batches for top in batch["path"].to_pylist())
+    entries = (entry for top in tops for entry in _entries_below(stores, top, folders))
+    while some := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY_SCHEMA)
+
+
+def _entries_below(stores: Stores, top: str, folders: int) -> Iterator[dict]:
+    """The files in the first ``folders`` of a tree, and then the folders that remain."""
+    waiting = deque([top])
+    while waiting and folders:
+        folder, folders = waiting.popleft(), folders - 1
+        store, location = stores.locate(folder)
+        for info in store.get_file_info(fs.FileSelector(location, allow_not_found=True)):
+            path = folder + info.path.removeprefix(location.rstrip("/"))
+            if info.is_file:
+                yield dict(path=path, is_folder=False, size_bytes=info.size, modified_at=info.mtime)
+            else:
+                waiting.append(path)
+    yield from (dict(path=path, is_folder=True) for path in waiting)
 
 
 def _first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +188,8 @@ def _first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def read(path: str) -> bytes | None:
         with stores.read(path) as source:
-            return source.readline() or None
+            line = source.readline(MAX_FIRST_LINE_BYTES + 1)
+        return line if 0 < len(line) <= MAX_FIRST_LINE_BYTES else None
 
     for batch in batches:
         *others, paths = batch.columns
@@ -156,19 +216,33 @@ def _copy_part(stores: Stores, source: str, target: str, start: int, end: int) -
     store.move(unfinished, location)
 
 
+def _read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stores = Stores()
+    for file, start, end in (part.values() for batch in batches for part in batch.to_pylist()):
+        with stores.read(file) as reader:
+            content = b"".join(_whole_lines(reader, start, end))
+        lines = (content if start else content.removeprefix(_BYTE_ORDER_MARK)).splitlines()
+        if lines:
+            where = {"file": pa.repeat(file, len(lines)), "split": pa.repeat(start, len(lines))}
+            yield pa.record_batch(where | {"line_index": range(len(lines)), "line_text": lines})
+
+
 def _whole_lines(source: io.BufferedReader, start: int, end: int) -> Iterator[bytes]:
-    if start > 0:
-        yield source.readline()
+    position = _next_line_start(source, start, give_up_at=end)
+    if position >= end:
+        return
     stop = _next_line_start(source, end)
-    position = _next_line_start(source, start)
+    source.seek(position)
     while chunk := source.read(min(stop - position, _CHUNK_BYTES)):
         position += len(chunk)
         yield chunk
 
 
-def _next_line_start(source: io.BufferedReader, offset: int) -> int:
-    """Move to the first line that begins at or after ``offset``."""
+def _next_line_start(source: io.BufferedReader, offset: int, give_up_at: int = sys.maxsize) -> int:
+    """Where the first line begins at or after ``offset``. A long line is passed over in chunks."""
     source.seek(max(offset - 1, 0))
-    if offset > 0:
-        source.readline()
+    while offset > 0 and source.tell() < give_up_at:
+        chunk = source.readline(_CHUNK_BYTES)
+        if not chunk or chunk.endswith(b"\n"):
+            break
     return source.tell()

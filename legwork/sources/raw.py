@@ -1,15 +1,25 @@
-"""The raw zone: delivered CSV files, at any depth under ``ingest_date=YYYY-MM-DD/``."""
+"""The raw zone: delivered CSV files, at any depth under ``ingest_date=YYYY-MM-DD/``.
 
-from collections.abc import Iterable, Sequence
+Every job reads files as lines, judges the lines with ``judge_lines`` and parses the records in the
+same pass. So loads, rehearsals, scans and streams all agree on what is malformed.
+"""
+
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from legwork import contract
-from legwork.functions import ColumnOrName
-from legwork.sources import filesystem
+from legwork.functions import ColumnOrName, strict
+from legwork.sources import filesystem, layout
 from legwork.workspace import materialize
 
 CSV_FORMAT = {
@@ -20,16 +30,46 @@ CSV_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
     "timeZone": "UTC",
 }
-STRICT_CSV = {
-    **CSV_FORMAT,
-    "header": "true",
-    "mode": "FAILFAST",
-    # Compare every header with the schema, instead of binding columns by position.
-    "enforceSchema": "false",
-    "columnPruning": "false",
-    "enableDateTimeParsingFallback": "false",
+FRACTIONAL_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'",
 }
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+ALL_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*"}
+
+_REFUSAL = "refused CSV input: "
+_QUOTED_CHARACTERS = 200
+
+
+class MalformedInput(Exception):
+    """A file has a wrong header or a malformed record."""
+
+
+@dataclass(frozen=True)
+class Spelling:
+    """What a record must look like.
+
+    With ``fractions``, times may have up to six decimals, which are kept. Unless ``typed``, only
+    the number of fields is checked, and every value stays text.
+    """
+
+    typed: bool = True
+    fractions: bool = False
+
+    def accepts(self, line: ColumnOrName) -> Column:
+        """Whether a line is a well-formed record."""
+        if self.typed:
+            return strict.is_well_formed(line, self.fractions)
+        return strict.has_all_fields(line)
+
+    def parse(self, line: ColumnOrName) -> Column:
+        """A well-formed line as a struct of the contract's columns."""
+        untyped = ", ".join(f"{name} string" for name in contract.COLUMNS)
+        options = CSV_FORMAT | (FRACTIONAL_TIMES if self.fractions else {}) | {"mode": "FAILFAST"}
+        return F.from_csv(line, contract.SCHEMA.toDDL() if self.typed else untyped, options)
+
+
+STRICT = Spelling()
 
 
 def day_name(ingest_date: date) -> str:
@@ -48,17 +88,10 @@ def landed_days(spark: SparkSession, raw_zone: str, days: Iterable[date]) -> lis
 
 
 def is_csv(path: ColumnOrName) -> Column:
-    """Whether a path names a file that counts as data. Case matters."""
+    """Whether a path names a file that counts as data in a delivery. Case matters."""
     return F.endswith(path, F.lit(".csv"))
 
 
-def visible_path(path: ColumnOrName) -> Column:
-    """A relative path with what Spark would skip (a leading ``_`` or ``.``) or refuse escaped."""
-    for unreadable, escape in {r"(?<![^/])_": "%5F", r"(?<![^/])\.": "%2E", ":": "%3A"}.items():
-        path = F.regexp_replace(path, unreadable, escape)
-    return path
-
-
 def ingest_date_of(path: ColumnOrName) -> Column:
     """The date of the first ``ingest_date=`` folder in a path."""
     marker = "ingest_date="
@@ -66,41 +99,36 @@ def ingest_date_of(path: ColumnOrName) -> Column:
     return F.substring(path, start, len("YYYY-MM-DD")).try_cast("date")
 
 
-def read_strict(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one file, or all ``.csv`` files under some folders, with the contract's schema.
-
-    A wrong header or a malformed record fails the action that reads it. Spark converts only the
-    columns that an action uses, so one that is meant as a check must use them all.
-    """
-    return _read_csv(spark, contract.SCHEMA, paths)
-
+def path_below(spark: SparkSession, folder: str, uri: ColumnOrName) -> Column:
+    """The plain path, relative to ``folder``, of a file that Spark reports by its URI."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(filesystem.qualify(spark, folder).rstrip("/")) + 2))
 
-def read_untyped(spark: SparkSession, *paths: str) -> DataFrame:
-    """Like ``read_strict`` for headers and field counts, but leave every value as text."""
-    return _read_csv(spark, ", ".join(f"{name} string" for name in contract.COLUMNS), paths)
 
+def read_strict(spark: SparkSession, path: str, spelling: Spelling = STRICT) -> DataFrame:
+    """The records of one file, or of all files under a folder, whatever their names end in.
 
-def _read_csv(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
-    one_file = len(paths) == 1 and filesystem.is_file(spark, paths[0])
-    reader = spark.read.schema(schema).options(**STRICT_CSV, **({} if one_file else CSV_FILES))
-    with filesystem.single_listing_job(spark):
-        return reader.csv(list(paths))
+    Compressed files are unpacked. Names that begin with ``_`` or ``.`` are skipped.
+    """
+    lines = read_lines(spark, path, files=ALL_FILES)
+    return _strict_records(lines, spelling).select(*contract.COLUMNS)
 
 
-def read_days(spark: SparkSession, raw_zone: str, days: Iterable[date]) -> DataFrame:
-    """Strictly read the folders of some landing dates, and no others; adds ``ingest_date``."""
-    legs = read_strict(spark, *(day_folder(raw_zone, day) for day in days))
-    return legs.withColumn("ingest_date", ingest_date_of("_metadata.file_path"))
+def read_days(
+    spark: SparkSession, raw_zone: str, days: Iterable[date], spelling: Spelling = STRICT
+) -> DataFrame:
+    """The records of the ``.csv`` files of some landing dates, with their ``ingest_date``."""
+    lines = read_lines(spark, *(day_folder(raw_zone, day) for day in days))
+    return _strict_records(lines, spelling).select(*contract.COLUMNS, "ingest_date")
 
 
-def stream_days(spark: SparkSession, raw_zone: str, max_batch_bytes: int) -> DataFrame:
-    """Strictly read files as they land under any date; adds ``ingest_date``."""
-    return (
-        spark.readStream.schema(contract.SCHEMA)
-        .options(**STRICT_CSV, **CSV_FILES, **stream_options(max_batch_bytes))
-        .csv(f"{raw_zone}/ingest_date=*")
-        .withColumn("ingest_date", ingest_date_of("_metadata.file_path"))
-    )
+def stream_days(
+    spark: SparkSession, raw_zone: str, max_batch_bytes: int, spelling: Spelling = STRICT
+) -> DataFrame:
+    """Like ``read_days``, for files as they land under any date."""
+    reader = spark.readStream.options(**CSV_FILES, **stream_options(max_batch_bytes))
+    lines = index_lines(reader.text(f"{raw_zone}/ingest_date=*"))
+    return _strict_records(lines, spelling).select(*contract.COLUMNS, "ingest_date")
 
 
 def stream_options(max_batch_bytes: int) -> dict[str, str]:
@@ -108,47 +136,97 @@ def stream_options(max_batch_bytes: int) -> dict[str, str]:
     return {"maxBytesPerTrigger": str(max_batch_bytes), "maxFileAge": "36500d"}
 
 
-def parse_record(line: ColumnOrName) -> Column:
-    """A well-formed CSV line as a struct of the typed contract columns."""
-    return F.from_csv(line, contract.SCHEMA.toDDL(), {**CSV_FORMAT, "mode": "FAILFAST"})
+@contextmanager
+def reporting_malformed_input() -> Iterator[None]:
+    """Raise ``MalformedInput`` if an action in the block fails because a strict read refused."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if refusal := re.search(f"{_REFUSAL}(.*?)( SQLSTATE.*)?$", str(error), re.MULTILINE):
+            raise MalformedInput(refusal[1]) from error
+        raise
+
+
+def read_text(spark: SparkSession, *paths: str, files: Mapping[str, str] = CSV_FILES) -> DataFrame:
+    """Spark's plain text scan of the ``files`` under ``paths``."""
+    with filesystem.single_listing_job(spark):
+        return spark.read.options(**files).text(list(paths))
+
 
+def read_lines(spark: SparkSession, *paths: str, files: Mapping[str, str] = CSV_FILES) -> DataFrame:
+    """The ``index_lines`` of the ``files`` under ``paths``."""
+    return index_lines(read_text(spark, *paths, files=files))
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of all CSV files under ``paths``, unparsed.
 
-    Large files are read in splits. ``file`` is the file's URI, ``split`` the byte at which the
-    split starts, and ``serial`` counts up by one from line to line within a split.
+def index_lines(text: DataFrame) -> DataFrame:
+    """Turn a text scan into ``file, split, line_index, line_text``.
+
+    Large files are read in splits. ``file`` is the URI of a file or stored part, ``split`` the byte
+    at which the split starts, and ``line_index`` counts its lines from 0. No built-in function can
+    count so in a stream or without a shuffle, so one number per line passes through Python.
     """
-    with filesystem.single_listing_job(spark):
-        text = spark.read.options(**CSV_FILES).text(list(paths))
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+
+    def count_within(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, counted = None, 0
+        for batch in batches:
+            splits, rows = batch.to_numpy(), np.arange(len(batch))
+            opens = np.append(splits[0] != current, splits[1:] != splits[:-1])
+            indexes = rows - np.maximum.accumulate(np.where(opens, rows, -counted))
+            current, counted = splits[-1], indexes[-1] + 1
+            yield pa.array(indexes)
+
+    file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    index = F.arrow_udf(count_within, "bigint").asNondeterministic()(F.xxhash64(file, split))
+    return text.select(file, split, index, "value").toDF("file", "split", "line_index", "line_text")
+
+
+def judge_lines(lines: DataFrame, spelling: Spelling = STRICT) -> DataFrame:
+    """Add each line's ``role``: ``header``, ``bad_header``, ``blank``, ``record``, ``malformed``."""
+    opens_file = F.expr("split = 0 AND line_index = 0") & (layout.part_of("file") == 0)
+    header = F.when(strict.is_contract_header("line_text"), "header").otherwise("bad_header")
+    role = (
+        F.when(opens_file, header)
+        .when(F.col("line_text") == "", "blank")
+        .when(spelling.accepts("line_text"), "record")
+        .otherwise("malformed")
     )
+    # No filter moves below a generator, so each line is judged once, however its role is used.
+    return lines.withColumn("role", F.explode(F.array(role)))
+
+
+def is_fault() -> Column:
+    """Whether a judged line makes its file unfit for a strict load."""
+    return F.col("role").isin("bad_header", "malformed")
+
+
+def parse_lines(judged: DataFrame, spelling: Spelling = STRICT) -> DataFrame:
+    """Replace the text of judged lines by ``ingest_date`` and, for records, the contract's columns."""
+    record = spelling.parse(F.when(F.col("role") == "record", F.col("line_text")))
+    landed = ingest_date_of("file").alias("ingest_date")
+    return judged.select("*", landed, F.inline(F.array(record))).drop("line_text")
+
+
+def _strict_records(lines: DataFrame, spelling: Spelling) -> DataFrame:
+    """A wrong header or malformed record fails any action on the result."""
+    quote = F.left("line_text", F.lit(_QUOTED_CHARACTERS))
+    refusal = F.raise_error(F.format_string(f"{_REFUSAL}%s: %s: %s", "file", "role", quote))
+    wanted = F.when(is_fault(), refusal).otherwise(F.col("role") == "record")
+    return parse_lines(judge_lines(lines, spelling).where(wanted), spelling)
 
 
 def lines_before_split(line_count: ColumnOrName) -> Column:
-    """On one row per ``file`` and ``split``: the number of lines in the file's earlier splits."""
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    """On one row per ``file`` and ``split``: the number of lines before it in the whole file."""
+    in_order = Window.partitionBy(layout.file_of("file")).orderBy(layout.part_of("file"), "split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(line_count).over(earlier))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn ``read_lines`` into ``file, line_no, line_text``, without sorting any file."""
+    """Turn ``read_lines`` into ``file, line_no, line_text`` of whole files, without sorting any."""
     lines = materialize(lines)
-    offsets = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-        .select("file", "split", (lines_before_split("lines") + 1 - F.col("first")).alias("shift"))
-    )
-    return lines.join(offsets, ["file", "split"]).select(
-        "file", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    splits = lines.groupBy("file", "split").count().withColumn("before", lines_before_split("count"))
+    return lines.join(splits, ["file", "split"]).select(
+        layout.file_of("file").alias("file"),
+        F.expr("before + line_index + 1 AS line_no"),
+        "line_text",
     )
-
-
-def path_below(spark: SparkSession, folder: str, uri: ColumnOrName) -> Column:
-    """The plain path, relative to ``folder``, of a file that Spark reports by its URI."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(filesystem.qualify(spark, folder).rstrip("/")) + 2))

@@ -1,15 +1,16 @@
-"""Replacing partitions by rows that were built from them, without risking those rows.
+"""Replacing rows by others that were built from them, without risking them.
 
 An overwrite ends by deleting each old partition and moving the new one in. A load that dies in
-between is simply run again, but a merge would have lost part of its own input. So the merged rows
-are first saved beside the table, and the next merge finishes an overwrite that was cut short. All
-writes to such a table must therefore start with ``read_for_merge``.
+between is simply run again, but a merge would have lost part of its own input. So the new rows are
+first saved in a journal beside the table, and the next writer finishes a change that was cut short.
 """
 
 import logging
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from legwork.session import session_settings
 from legwork.sources import filesystem
@@ -19,33 +20,64 @@ from legwork.sources.writing import PARQUET_OPTIONS, sized_write_settings
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Journal:
+    """Changes that are saved in a folder under ``path`` and then published from there.
+
+    ``publish`` takes that folder and must be safe to repeat.
+    """
+
+    spark: SparkSession
+    path: str
+    publish: Callable[[str], None]
+
+    def finish_interrupted(self) -> None:
+        """Publish what an earlier writer saved. Call this before reading what it changes."""
+        for marker in filesystem.glob(self.spark, f"{self.path}/*/_SAVED"):
+            folder = marker.removesuffix("/_SAVED")
+            if not filesystem.exists(self.spark, f"{folder}/_FINISHED"):
+                self.publish(folder)
+                filesystem.make_folder(self.spark, f"{folder}/_FINISHED")
+                log.warning("finished an interrupted change; %s is no longer needed", folder)
+
+    def commit(self, save: Callable[[str], None]) -> None:
+        """Let ``save`` fill a new folder, publish it, and remove it."""
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        save(folder)
+        filesystem.make_folder(self.spark, f"{folder}/_SAVED")
+        self.publish(folder)
+        # The marker goes first, so that a half-removed copy is never taken for a whole one.
+        for own_path in (f"{folder}/_SAVED", folder):
+            store, location = filesystem.resolve(self.spark, own_path)
+            store.delete(location, True)
+
+    def commit_tables(self, **tables: DataFrame) -> None:
+        """Commit a folder that holds each of the ``tables`` as Parquet, under its name."""
+
+        def save(folder: str) -> None:
+            for name, rows in tables.items():
+                with session_settings(rows.sparkSession, sized_write_settings(rows)):
+                    rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/{name}")
+
+        self.commit(save)
+
+
 def read_for_merge(table: DailyTable, changes: DataFrame) -> DataFrame:
     """The stored rows of the days that ``changes`` belong to, after any repair that is due."""
-    for marker in filesystem.glob(table.spark, f"{table.path}/_rewrites/*/_SAVED"):
-        folder = marker.removesuffix("/_SAVED")
-        if not filesystem.exists(table.spark, f"{folder}/_FINISHED"):
-            _publish(table, folder)
-            filesystem.make_folder(table.spark, f"{folder}/_FINISHED")
-            log.warning("finished an interrupted merge; %s is no longer needed", folder)
+    _merges(table).finish_interrupted()
     return table.read_beside(changes)
 
 
 def rewrite_partitions(table: DailyTable, merged: DataFrame) -> None:
     """Replace the partitions that ``merged`` has, by way of a saved copy."""
-    spark = table.spark
-    if not table.days():
+    if table.days():
+        _merges(table).commit_tables(rows=merged)
+    else:
         table.overwrite_partitions(merged)
-        return
-    folder = f"{table.path}/_rewrites/{uuid.uuid4().hex}"
-    with session_settings(merged.sparkSession, sized_write_settings(merged)):
-        merged.write.options(**PARQUET_OPTIONS).parquet(folder)
-    filesystem.make_folder(spark, f"{folder}/_SAVED")
-    _publish(table, folder)
-    # The marker goes first, so that a half-removed copy is never taken for a whole one.
-    for own_path in (f"{folder}/_SAVED", folder):
-        store, location = filesystem.resolve(spark, own_path)
-        store.delete(location, True)
-
-
-def _publish(table: DailyTable, folder: str) -> None:
-    table.overwrite_partitions(table.spark.read.schema(table.schema).parquet(folder))
+
+
+def _merges(table: DailyTable) -> Journal:
+    def publish(folder: str) -> None:
+        table.overwrite_partitions(table.spark.read.schema(table.schema).parquet(f"{folder}/rows"))
+
+    return Journal(table.spark, f"{table.path}/_rewrites", publish)

@@ -77,6 +77,11 @@ class DailyTable:
         """The days that ``rows`` belong to: a set no larger than the calendar."""
         return {row[0] for row in rows.select(self.day()).distinct().collect()}
 
+    def is_on(self, days: Collection[Day]) -> Column:
+        """Whether a row belongs to one of ``days``."""
+        dated = self.day().isin([day for day in days if day])
+        return dated | self.day().isNull() if None in days else dated
+
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The stored rows, in schema order. With ``days``, other folders are not even listed."""
         rows = self._load(self.spark.read.format("parquet").schema(self.schema), days)
@@ -107,8 +112,7 @@ class DailyTable:
         if not present:
             return None
         if self.fed_by_stream():
-            wanted = F.coalesce(self.day().isin(list(present - {None})), F.lit(None in present))
-            return reader.load(self.path).where(wanted)
+            return reader.load(self.path).where(self.is_on(present))
         with filesystem.single_listing_job(self.spark):
             return reader.option("basePath", self.path).load(sorted(map(self.folder, present)))
 
@@ -146,10 +150,12 @@ class DailyTable:
             saved = DailyTable(self.spark, folder, dated.schema, "stored_under")
             saved.overwrite_partitions(dated, rebalance=False)
             affected = saved.days().union(days)
-            if affected - stored:
-                self.overwrite_partitions(saved.read(affected - stored))
             below_day = self.partition_columns[len(self.day_columns) :]
-            for day in affected & stored:
+            # One write can replace all days that are new or that consist of a single partition.
+            at_once = saved.days() - stored if below_day else saved.days()
+            if at_once:
+                self.overwrite_partitions(saved.read(at_once))
+            for day in (affected & stored) - at_once:
                 self._write(saved.read([day]), self.folder(day), below_day, **_REPLACE_FOLDER)
 
     def _write(

@@ -15,18 +15,26 @@ from legwork.operators.curate import clean
 from legwork.quality.rules import is_failing
 from legwork.session import session_settings
 from legwork.sources.tables import Day
-from legwork.streaming.batches import BatchLog, start
+from legwork.streaming.batches import BatchLog, latest_by, start
+
+# The state is small and every partition of it writes files on every batch, so a few are enough. A
+# checkpoint keeps the number that it was started with.
+STATE_PARTITIONS = 8
 
 
 def quality_log(spark: SparkSession, path: str) -> BatchLog:
     """The updates of a quality monitor, by UTC day of loading."""
     columns = """data_source string, hour_start timestamp, row_count bigint, failing_rows bigint,
         failure_rate double, load_date date"""
-    return BatchLog(spark, path, columns, "load_date")
+    return BatchLog(spark, path, columns, "load_date", latest_by("data_source", "hour_start"))
 
 
 def start_quality_monitor(
-    legs: DataFrame, log: BatchLog, checkpoint: str, every: str | None = None
+    legs: DataFrame,
+    log: BatchLog,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Count delivered legs, and those that break a rule, per feed and UTC hour of loading."""
     # A time window would drop the rows that have no load time; here they form a group.
@@ -37,23 +45,27 @@ def start_quality_monitor(
         .agg(F.count("*").alias("row_count"), F.count_if(is_failing()).alias("failing_rows"))
         .withColumns({"failure_rate": F.expr("failing_rows / row_count"), "load_date": load_date})
     )
-    return _log_updates(totals, log, checkpoint, every)
+    return _log_updates(totals, log, checkpoint, every, state_partitions)
 
 
 def current_quality(log: BatchLog, days: Collection[Day] | None = None) -> DataFrame:
     """The counts in a ``quality_log`` as they stand."""
-    return log.latest(["data_source", "hour_start"], days)
+    return log.current(days).drop("load_date")
 
 
 def departure_log(spark: SparkSession, path: str) -> BatchLog:
     """The updates of departure windows, by the local day on which they start."""
     columns = """origin string, window_start timestamp_ntz, departures bigint,
         cancelled_legs bigint, mean_dep_delay double, window_date date"""
-    return BatchLog(spark, path, columns, "window_date")
+    return BatchLog(spark, path, columns, "window_date", latest_by("origin", "window_start"))
 
 
 def start_departure_windows(
-    legs: DataFrame, log: BatchLog, checkpoint: str, every: str | None = None
+    legs: DataFrame,
+    log: BatchLog,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Total each origin's departures over three hours of its local clock, advancing hourly."""
     delay = F.when(~F.col("cancelled"), F.col("dep_delay_minutes"))
@@ -68,19 +80,17 @@ def start_departure_windows(
         )
         .withColumns({"window_start": opens, "window_date": opens.cast("date")})
     )
-    return _log_updates(totals, log, checkpoint, every)
+    return _log_updates(totals, log, checkpoint, every, state_partitions)
 
 
 def current_departures(log: BatchLog, days: Collection[Day] | None = None) -> DataFrame:
     """The windows in a ``departure_log`` as they stand."""
-    return log.latest(["origin", "window_start"], days)
+    return log.current(days).drop("window_date")
 
 
 def _log_updates(
-    totals: DataFrame, log: BatchLog, checkpoint: str, every: str | None
+    totals: DataFrame, log: BatchLog, checkpoint: str, every: str | None, partitions: int
 ) -> StreamingQuery:
     writer = totals.writeStream.outputMode("update").foreachBatch(log.write)
-    # Every state partition writes files on every batch, so have no more of them than cores.
-    cores = log.spark.sparkContext.defaultParallelism
-    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": cores}):
+    with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
         return start(writer, checkpoint, every)

@@ -2,7 +2,7 @@
 
 Either side may arrive first, by any margin, so nothing could ever be evicted from the state of a
 stream-to-stream join. The reports are kept in Parquet instead, with copies merged into a count, and
-each batch is matched against the stored reports of the flight dates that it holds.
+only the rows of each new batch are matched against the stored reports of their flight dates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from legwork.contract import LEG_KEY, SCHEMA
 from legwork.functions import present
 from legwork.functions.clock import floor_to_multiple
 from legwork.operators.curate import clean, with_delay_bucket
-from legwork.operators.joins import repeat_rows
+from legwork.operators.joins import broadcast_if_small, repeat_rows
 from legwork.streaming.batches import BatchLog, start
+from legwork.workspace import materialize
 
 MAX_LAG_MICROS = 168 * 3600 * 1_000_000
 
@@ -50,17 +51,23 @@ class ResendMatcher:
     def match_batch(self, reports: DataFrame, batch_id: int) -> None:
         """Store a batch, and log the pairs that it completes."""
         merged = reports.groupBy(*LEG_KEY, "ingest_ts", "delay_bucket", "resent")
-        self._reports.write(merged.agg(F.count("*").alias("copies")), batch_id)
-        pairs = _bucket_changes(self._reports.read_beside(reports))
-        self._pairs.write(pairs.where(F.col("completed_in") == batch_id), batch_id)
+        new = materialize(merged.agg(F.count("*").alias("copies")))
+        self._reports.write(new, batch_id)
+        per_day = dict(new.groupBy("flight_date").count().collect())
+        stored, batch = self._reports.read(per_day), F.col("batch_id")
+        new = broadcast_if_small(new, sum(per_day.values()))
+        pairs = _bucket_changes(new, stored.where(batch <= batch_id)).union(
+            _bucket_changes(stored.where(batch < batch_id), new)
+        )
+        self._pairs.write(pairs, batch_id)
 
 
-def _bucket_changes(reports: DataFrame) -> DataFrame:
+def _bucket_changes(firsts: DataFrame, resends: DataFrame) -> DataFrame:
     """Pair each resend with the first reports of the same or the previous week-long slot."""
     slot = floor_to_multiple(F.unix_micros("ingest_ts"), MAX_LAG_MICROS)
     slots_in_reach = F.explode(F.array(slot, slot - MAX_LAG_MICROS))
-    old = reports.where("NOT resent").withColumn("slot", slot).alias("old")
-    new = reports.where("resent").withColumn("slot", slots_in_reach).alias("new")
+    old = firsts.where("NOT resent").withColumn("slot", slot).alias("old")
+    new = resends.where("resent").withColumn("slot", slots_in_reach).alias("new")
     lag = F.unix_micros("new.ingest_ts") - F.unix_micros("old.ingest_ts")
     return (
         old.join(new, [*LEG_KEY, "slot"])
@@ -72,6 +79,5 @@ def _bucket_changes(reports: DataFrame) -> DataFrame:
             "new.ingest_ts AS resent_ts",
             "new.delay_bucket AS new_bucket",
             "old.copies * new.copies AS copies",
-            "greatest(old.batch_id, new.batch_id) AS completed_in",
         )
     )

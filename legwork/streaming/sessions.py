@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from legwork.functions import present
 from legwork.functions.clock import clock_micros, floor_to_multiple, minutes
 from legwork.operators.curate import normalize_text
+from legwork.operators.joins import broadcast_if_small
 from legwork.streaming.batches import BatchLog, start
+from legwork.workspace import materialize
 
 MAX_GAP_MINUTES = 8 * 60
 
@@ -25,13 +27,17 @@ def session_log(spark: SparkSession, path: str) -> BatchLog:
     """The log of sessions added and withdrawn, by the day of their last departure."""
     columns = """tail_number string, first_dep timestamp_ntz, last_dep timestamp_ntz,
         row_count bigint, total_dep_delay bigint, sign int, last_date date"""
-    return BatchLog(spark, path, columns, "last_date")
+    return BatchLog(spark, path, columns, "last_date", _standing)
 
 
 def current_sessions(entries: DataFrame) -> DataFrame:
     """The sessions in the rows of a ``session_log`` that have not been withdrawn."""
-    net = entries.groupBy("tail_number", *_SESSION).agg(F.sum("sign").alias("sign"))
-    return net.where("sign > 0").drop("sign")
+    return _standing(entries).drop("sign", "last_date")
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    sessions = entries.groupBy("tail_number", *_SESSION, "last_date")
+    return sessions.agg(F.sum("sign").cast("int").alias("sign")).where("sign > 0")
 
 
 def start_sessions(
@@ -46,10 +52,7 @@ def start_sessions(
 
 def add_departures(log: BatchLog, departures: DataFrame, batch_id: int) -> None:
     """Log how one batch changes the sessions that earlier batches left."""
-    (reach,) = departures.agg((F.min("dep_time") - minutes(MAX_GAP_MINUTES)).cast("date")).first()
-    if reach is None:
-        return
-    earlier = log.read({day for day in log.days() if day >= reach}).where(f"batch_id < {batch_id}")
+    log.prepare(batch_id)
     # Departures in one gap-sized slot always share a session, so an aircraft has at most three
     # spans a day however many rows carry its registration.
     slot = floor_to_multiple(clock_micros(F.col("dep_time")), MAX_GAP_MINUTES * 60_000_000)
@@ -59,14 +62,27 @@ def add_departures(log: BatchLog, departures: DataFrame, batch_id: int) -> None:
         F.count("*").alias("row_count"),
         F.sum("dep_delay_minutes").alias("total_dep_delay"),
     )
+    spans = materialize(spans)
     pieces = (
-        current_sessions(earlier)
+        current_sessions(entries_in_reach(log, spans).where(f"batch_id < {batch_id}"))
         .withColumn("logged", F.lit(True))
         .unionByName(spans.drop("slot").withColumn("logged", F.lit(False)))
     )
     log.write(_session_changes(pieces), batch_id)
 
 
+def entries_in_reach(log: BatchLog, spans: DataFrame) -> DataFrame:
+    """The logged sessions that new spans could extend: of their aircraft, and around their times."""
+    gap = minutes(MAX_GAP_MINUTES)
+    reaches = spans.groupBy(F.col("tail_number").alias("aircraft")).agg(
+        (F.min("first_dep") - gap).alias("since"), (F.max("last_dep") + gap).alias("until")
+    )
+    aircraft, first_day = reaches.agg(F.count("*"), F.min("since").cast("date")).first()
+    entries = log.read({day for day in log.days() if aircraft and day >= first_day})
+    in_reach = F.expr("tail_number = aircraft AND last_dep >= since AND first_dep <= until")
+    return entries.join(broadcast_if_small(reaches, aircraft), in_reach, "left_semi")
+
+
 def _session_changes(pieces: DataFrame) -> DataFrame:
     """Merge logged sessions and new spans; give each changed session and what it replaces."""
     in_order = Window.partitionBy("tail_number").orderBy("first_dep", "logged")

@@ -1,49 +1,47 @@
-"""Each leg's current status, kept up to date from first reports, copies and corrections."""
+"""Each leg's current status, kept up to date from first reports, copies and corrections.
+
+The table merges on read. A batch stores one row for each leg that it reports, so a late row costs
+one row and not its whole flight date. Reading folds the batches by key, and so does the compaction
+of a date that has gathered many.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from legwork.contract import LEG_KEY, SCHEMA
 from legwork.operators.curate import clean
 from legwork.operators.versions import group_by_leg
-from legwork.sources.rewrites import read_for_merge, rewrite_partitions
-from legwork.sources.tables import DailyTable
-from legwork.streaming.batches import start
+from legwork.streaming.batches import BatchLog, start
 
 # The greatest report in this order wins, so an old version that arrives late changes nothing.
 STATUS = ("ingest_ts", "arr_delay_minutes", "cancelled")
 
 
-def status_table(spark: SparkSession, path: str) -> DailyTable:
-    """One row per leg: its status, its number of ``reports`` and the last batch that had any."""
-    reported = StructType([SCHEMA[name] for name in (*LEG_KEY, *STATUS)])
-    schema = reported.add("reports", "long").add("batch_id", "long")
-    return DailyTable(spark, path, schema, "flight_date")
+def status_table(spark: SparkSession, path: str) -> BatchLog:
+    """A table whose ``current`` rows are one per leg: its status and its number of ``reports``."""
+    reported = (f"{name} {SCHEMA[name].dataType.simpleString()}" for name in (*LEG_KEY, *STATUS))
+    return BatchLog(spark, path, f"{', '.join(reported)}, reports bigint", "flight_date", _by_leg)
 
 
 def start_status_upsert(
-    legs: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+    legs: DataFrame, table: BatchLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch of delivered legs into a ``status_table`` of this checkpoint's own."""
     reports = clean(legs.select(*LEG_KEY, *STATUS))
     return start(reports.writeStream.foreachBatch(partial(merge_reports, table)), checkpoint, every)
 
 
-def merge_reports(table: DailyTable, reports: DataFrame, batch_id: int) -> None:
-    """Merge one batch of cleaned reports, rewriting only the flight dates that it holds.
+def merge_reports(table: BatchLog, reports: DataFrame, batch_id: int) -> None:
+    """Merge one batch of cleaned reports. A replay replaces its own rows, and so changes nothing."""
+    table.write(_by_leg(reports.withColumn("reports", F.lit(1))), batch_id)
+
 
-    A leg that already carries this batch's number has counted it, so a replay changes nothing.
-    """
-    counted = F.max("batch_id") >= batch_id
-    added = F.when(counted, 0).otherwise(F.count_if(F.isnull("batch_id")))
-    both = read_for_merge(table, reports).unionByName(reports, allowMissingColumns=True)
-    merged = group_by_leg(both).agg(
-        F.max(F.struct(*STATUS)).alias("status"),
-        (F.zeroifnull(F.sum("reports")) + added).alias("reports"),
-        F.when(added > 0, batch_id).otherwise(F.max("batch_id")).alias("batch_id"),
+def _by_leg(reports: DataFrame) -> DataFrame:
+    return (
+        group_by_leg(reports)
+        .agg(F.max(F.struct(*STATUS)).alias("status"), F.sum("reports").alias("reports"))
+        .select(*LEG_KEY, "status.*", "reports")
     )
-    rewrite_partitions(table, merged.select(*LEG_KEY, "status.*", "reports", "batch_id"))

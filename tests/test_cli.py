@@ -1,5 +1,7 @@
 """The command line, from a delivered folder to reports."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from legwork.cli import main
@@ -42,6 +44,9 @@ def test_the_other_loads_read_the_raw_zone(spark, tmp_path):
     tables = {"curated_zone": tmp_path / "valid", "quarantine_zone": tmp_path / "bad"}
     assert run("load_valid", **tables, **span) == 0
     assert (stored("valid", "day"), stored("bad", "broken")) == ({3: 1}, {"ranges": 1})
+    assert run("replay", **tables, skip_rules="ranges") == 0
+    assert run("summarize", curated_zone=tmp_path / "valid", output_path=tmp_path / "summary") == 0
+    assert stored("summary/totals", "route", "legs") == {("AAA→BBB", 2): 1}
     assert run("load_by_flight_date", output_path=tmp_path / "flown", **span) == 0
     assert stored("flown", "day") == {2: 2}
     for day in ("2026-03-09", "2026-03-03"):
@@ -49,6 +54,24 @@ def test_the_other_loads_read_the_raw_zone(spark, tmp_path):
     assert stored("legs", "distance_miles", "batch") == {(0, "2026-03-09"): 1}
 
 
+def test_a_landing_lists_every_file(spark, tmp_path, capsys):
+    for number in range(130):
+        write_csv(tmp_path / f"drop/{number}.csv")
+    assert run("land", "--dry_run", source=tmp_path / "drop", raw_zone=tmp_path / "raw") == 0
+    assert capsys.readouterr().out.count("upload") == 130
+
+
+def test_load_time_tokens_and_rules_can_be_chosen(spark, tmp_path):
+    odd = leg(origin="NAN", airline_code="Q1", equipment="?", ingest_ts=None)
+    write_csv(tmp_path / "raw/ingest_date=2026-03-03/legs.csv", odd)
+    day = {"raw_zone": tmp_path / "raw", "curated_zone": tmp_path / "out", "run_date": "2026-03-03"}
+    chosen = {"exempt": "origin", "null_tokens": "?", "loaded_at": "2026-03-04T00:00:00Z"}
+    assert run("load", "--validate", **day, **chosen) == 1
+    assert run("load", "--validate", **day, **chosen, skip_rules="airline_format") == 0
+    stored = values(spark.read.parquet(str(tmp_path / "out")), "origin", "equipment", "ingest_ts")
+    assert stored == {("NAN", None, datetime(2026, 3, 4, tzinfo=UTC)): 1}
+
+
 def test_streams_take_an_inbox_to_the_curated_table(spark, tmp_path):
     write_csv(tmp_path / "inbox/ingest_date=2026-03-03/legs.csv", leg())
     zone, curated = tmp_path / "raw", tmp_path / "curated"
@@ -69,3 +92,5 @@ def test_failures_show_in_the_exit_status(spark, tmp_path):
 def test_a_ready_made_query_by_name(spark, awkward_folder, capsys):
     assert run("query", name="delay_bins", datasets=awkward_folder) == 0
     assert "measured_rows" in capsys.readouterr().out
+    assert run("query", name="curated_extract", datasets=awkward_folder, on="2031-05-06") == 0
+    assert "\t2031\t5\t6" in capsys.readouterr().out

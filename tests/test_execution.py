@@ -10,6 +10,7 @@ from legwork.audit.table import file_counts
 from legwork.operators import joins
 from legwork.operators import queries as operators
 from legwork.operators.curate import curate
+from legwork.quality import queries as quality
 from legwork.session import derived_session, session_settings
 from legwork.sources import filesystem, writing
 from legwork.sources import queries as sources
@@ -54,6 +55,13 @@ def test_connections_are_counted_without_a_join(plan_of):
     assert "Join" not in plan_of(analytics.missed_connections)
 
 
+def test_repeated_keys_are_merged_before_every_shuffle(plan_of):
+    steps = plan_of(quality.key_uniqueness).splitlines()
+    shuffled = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
+    assert len(shuffled) == 2 and all("Aggregate" in below for below in shuffled)
+    assert not any("Join" in step or "Expand" in step for step in steps)
+
+
 def test_the_latest_day_is_read_without_listing_the_others(spark, awkward_folder):
     files = sources.latest_day_severe_delays(spark, awkward_folder).inputFiles()
     assert files

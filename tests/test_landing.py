@@ -3,12 +3,17 @@
 from datetime import date
 
 import pytest
+from pyarrow import fs
+from pyspark.sql import functions as F
 
 from legwork.audit.storage import landing_census
 from legwork.contract import HEADER
 from legwork.plans.landing import LandingError, land, land_inbox
-from legwork.sources import raw
+from legwork.plans.quarantine import salvage_folders
+from legwork.quality.files import scan_folder
+from legwork.sources import objects, raw
 from legwork.sources.objects import list_objects
+from legwork.sources.tables import CuratedTable
 from tests.rows import csv_line, file_stamps, leg, values, write_csv
 
 DAY = date(2026, 3, 3)
@@ -79,6 +84,65 @@ def test_a_large_file_lands_in_parts_that_hold_each_record_once(spark, actions,
     assert actions() == {"legs.csv": "keep"}
 
 
+def test_no_delivered_name_can_take_the_place_of_a_part_or_an_escape(spark, actions, source, zone):
+    names = ["a.csv", "a.csv.part-00001.csv", "a.csv%part-00001.csv", "_b.csv", "%5Fb.csv"]
+    for name in names:
+        write_csv(source / name, *[leg(equipment=name)] * 2)
+    actions(part_bytes=300)
+    write_csv(source / "a.csv", leg(equipment="a.csv"))
+    assert sorted(actions().values()) == ["keep"] * 4 + ["replace"]
+    assert set(actions(part_bytes=300).values()) == {"keep"}
+    landed = values(raw.read_days(spark, str(zone), [DAY]), "equipment")
+    assert landed == dict.fromkeys(names, 2) | {"a.csv": 1}
+
+
+@pytest.mark.parametrize("part_bytes", [100, 900, 2**30])
+def test_every_report_speaks_of_the_delivered_file(spark, actions, source, zone, part_bytes):
+    delivered = write_csv(source / "legs.csv", *[leg()] * 30, "cut", leg()).read_bytes()
+    actions(part_bytes=part_bytes)
+    day, lake = zone / f"ingest_date={DAY}", zone.parent.parent
+    assert b"".join(part.read_bytes() for part in sorted(day.iterdir())) == delivered
+    assert actions(dry_run=True) == {"legs.csv": "keep"}
+    assert values(scan_folder(spark, str(day))) == {("legs.csv", "malformed", None, 32): 1}
+    census = landing_census(list_objects(spark, str(lake)))
+    assert values(census) == {(DAY, 1, 1, len(delivered), True): 1}
+
+    table = CuratedTable(spark, str(lake / "curated"))
+    (set_aside,) = salvage_folders(spark, [str(day)], table, str(lake / "bad")).read().collect()
+    assert (set_aside.file.rpartition("/")[2], set_aside.line_no) == ("legs.csv", 32)
+    assert table.read().count() == 31
+
+
+def test_one_deep_delivery_is_listed_and_opened_by_many_tasks(spark, source):
+    def tasks(rows) -> int:
+        return len(values(rows.select(F.spark_partition_id())))
+
+    for number in range(60):
+        write_csv(source / f"only/branch/{number % 20}/{number}/legs.csv")
+    files = list_objects(spark, str(source), folders_per_step=4)
+    assert len(values(files, "object_key")) == files.count() == 60
+    assert tasks(files) > 1
+    assert tasks(objects.with_first_line(files.coalesce(1), F.lit(None).cast("string"))) > 1
+
+
+def test_a_file_without_line_ends_is_neither_held_whole_nor_taken_for_a_header(actions, source):
+    write_csv(source / "legs.csv", header=HEADER + "x" * objects.MAX_FIRST_LINE_BYTES)
+    with pytest.raises(LandingError, match="1 of the 1 CSV files"):
+        actions()
+
+
+def test_object_store_paths_reach_their_bucket_over_one_connection(tmp_path):
+    def connect(uri: str):
+        connections.append(uri)
+        return fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "lake"
+
+    connections, stores = [], objects.Stores(connect)
+    content = write_csv(tmp_path / "lake/in box/a%20b.csv", leg()).read_bytes()
+    objects._copy_part(stores, "s3a://lake/in box/a%20b.csv", "s3a://lake/raw/a.csv", 0, len(content))
+    assert (tmp_path / "lake/raw/a.csv").read_bytes() == content
+    assert connections == ["s3://lake/"]
+
+
 def test_names_that_spark_would_skip_stay_readable(spark, actions, source, zone):
     write_csv(source / "_batch/.legs 10:30.csv", leg())
     actions()
@@ -96,6 +160,15 @@ def test_one_bad_header_refuses_the_whole_delivery(actions, source, zone, caplog
     assert not zone.exists()
 
 
+def test_all_bad_files_are_reported_in_a_table(spark, actions, source, caplog):
+    for number in range(30):
+        write_csv(source / f"{number}.csv", header="a,b")
+    with pytest.raises(LandingError):
+        actions()
+    (table,) = (message.split()[-1] for message in caplog.messages if "all 30 findings" in message)
+    assert values(spark.read.parquet(table), "field_count") == {2: 30}
+
+
 def test_a_delivery_without_csv_files_fails(actions, source):
     with pytest.raises(LandingError, match="no CSV files"):
         actions()

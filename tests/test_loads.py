@@ -1,15 +1,21 @@
 """The transform job and the loads built on it."""
 
+import gzip
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from legwork.audit.table import missing_output
 from legwork.contract import COLUMNS, HEADER
+from legwork.operators.curate import Cleaning
 from legwork.plans import daily
 from legwork.plans.transform import Rehearsal, run_transform
+from legwork.quality.files import scan_folder
+from legwork.sources.raw import MalformedInput
 from legwork.sources.tables import CuratedTable
+from legwork.streaming.ingest import start_curated_load
 from tests.rows import csv_line, file_stamps, leg, values, write_csv
 
 SWAPPED_HEADER = HEADER.replace("origin,origin_city,dest", "dest,origin_city,origin")
@@ -39,12 +45,31 @@ def test_values_survive_the_way_from_csv_to_parquet(transform, table, tmp_path,
     assert "delay_bucket: string" in caplog.text
 
 
-def test_only_a_file_named_directly_may_lack_the_csv_ending(spark, table, tmp_path):
-    path = write_csv(tmp_path / "legs.txt", leg())
+def test_every_file_in_the_folder_is_read_or_reported(spark, table, tmp_path, caplog):
+    folder = tmp_path / "run"
+    hidden = ["_manifest.txt", "deep/.upload", "_tag=1.csv"]
+    for name in hidden:
+        write_csv(folder / name, header="not data")
     with pytest.raises(FileNotFoundError, match="no CSV files"):
-        run_transform(spark, str(path.parent), table.path, "2026-03-03")
-    run_transform(spark, str(path), table.path, "2026-03-03")
-    assert table.read().count() == 1
+        run_transform(spark, str(folder), table.path, "2026-03-03")
+
+    plain = [write_csv(folder / name, leg()) for name in ("a.csv", "deep/c.CSV", "d.txt")]
+    (folder / "b.csv.gz").write_bytes(gzip.compress(plain[0].read_bytes()))
+    caplog.clear()
+    run_transform(spark, str(folder), table.path, "2026-03-03")
+    assert table.read().count() == 4
+    assert set(caplog.messages) == {f"skipped file:{folder}/{name} for its name" for name in hidden}
+
+
+def test_fractions_load_times_and_real_tokens_are_kept_on_request(transform, table):
+    moment = datetime(2026, 3, 8, 2, 30, 0, 120_000)
+    legs = [leg(wheels_off="2026-03-08T02:30:00.12", origin="NAN", ingest_ts=None)]
+    with pytest.raises(MalformedInput):
+        transform(*legs)
+    loaded_at = datetime(2026, 3, 9, tzinfo=UTC)
+    transform(*legs, fractions=True, cleaning=Cleaning(exempt=["origin"], loaded_at=loaded_at))
+    stored = values(table.read(), "wheels_off", "origin", "ingest_ts")
+    assert stored == {(moment, "NAN", loaded_at): 1}
 
 
 def test_a_rerun_replaces_its_origins_or_its_whole_day(transform, table):
@@ -71,11 +96,53 @@ def test_a_rerun_replaces_its_origins_or_its_whole_day(transform, table):
 def test_bad_input_fails_the_run_and_changes_nothing(transform, tmp_path, last_line, options):
     transform(leg())
     before = file_stamps(tmp_path / "curated")
-    with pytest.raises(Exception, match="MALFORMED|CSV header|FAILED_READ_FILE"):
+    with pytest.raises(MalformedInput, match="input.csv: (malformed|bad_header)"):
         transform(*[leg()] * 20, last_line, **options)
     assert file_stamps(tmp_path / "curated") == before
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        HEADER,
+        "   ",
+        csv_line(leg()) + ",",
+        csv_line(leg(distance_miles="４２")),
+        csv_line(leg(ingest_ts="2026-03-03T04:00:00")),
+        csv_line(leg(flight_date="2026-02-29")),
+    ],
+    ids=["second header", "spaces", "extra field", "wide digits", "no zone", "no such day"],
+)
+def test_all_jobs_agree_that_a_line_is_malformed(spark, table, tmp_path, line):
+    zone = tmp_path / "raw"
+    folder = write_csv(zone / "ingest_date=2026-03-03/legs.csv", *[leg()] * 20, line).parent
+    for dry_run in (False, True):
+        with pytest.raises(MalformedInput):
+            run_transform(spark, str(folder), table.path, "2026-03-03", dry_run=dry_run)
+    for validate in (False, True):
+        (run,) = daily.load_days(spark, str(zone), table.path, ["2026-03-03"], validate=validate)
+        assert run.status == "failed" and "legs.csv: malformed" in run.detail
+    assert values(scan_folder(spark, str(folder)), "first_bad_line") == {22: 1}
+    with pytest.raises(StreamingQueryException, match="malformed"):
+        start_curated_load(str(zone), table, str(tmp_path / "progress")).awaitTermination()
+    assert table.read().count() == 0
+
+
+@pytest.mark.parametrize(("days", "validate"), [(1, False), (2, True)])
+def test_a_load_reads_the_raw_text_once(spark, table, tmp_path, days, validate):
+    def bytes_read() -> int:
+        counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    legs = [leg(flight_number=str(number)) for number in range(5000)]
+    dates = [date(2026, 3, 1 + offset) for offset in range(days)]
+    files = [write_csv(tmp_path / f"raw/ingest_date={day}/legs.csv", *legs) for day in dates]
+    before = bytes_read()
+    runs = daily.load_days(spark, str(tmp_path / "raw"), table.path, dates, validate=validate)
+    assert 1 <= (bytes_read() - before) / sum(file.stat().st_size for file in files) < 1.5
+    assert [(run.status, run.raw_rows) for run in runs] == [("loaded", 5000)] * days
+
+
 def test_a_lenient_run_repairs_what_it_can(transform, table):
     transform(leg(distance_miles="1,234", cancelled="n", flight_date="tbd"), lenient=True)
     assert values(
@@ -117,6 +184,12 @@ def test_each_date_ends_at_its_own_first_failure(spark, week, table, validate, t
         daily.require_success(runs)
 
 
+def test_a_date_ends_the_same_way_when_it_is_loaded_alone(spark, week, table):
+    runs = [daily.load_days(spark, week, table.path, [date(2026, 3, day)]) for day in range(1, 8)]
+    expected = ["loaded", "no_data", "loaded", "failed", "failed", "no_data", "no_data"]
+    assert [run.status for (run,) in runs] == expected
+
+
 def test_deliveries_reach_sql_and_a_second_run_changes_nothing(spark, week, table, tmp_path):
     for _ in range(2):
         runs = daily.load_deliveries(spark, week, str(tmp_path / "raw"), table.path, "delivered")

@@ -7,7 +7,7 @@ import pytest
 
 from legwork.contract import COLUMNS, HEADER
 from legwork.functions import strict
-from legwork.quality import gate, rules, spelling
+from legwork.quality import completeness, gate, rules, spelling
 from legwork.quality.files import scan_folder
 from legwork.session import literal_frame, session_settings
 from legwork.sources import raw
@@ -95,6 +95,9 @@ def test_files_are_assessed_alike_however_they_are_split(spark, tmp_path, split_
     write_csv(tmp_path / "ignored.txt", "cut")
     (tmp_path / "windows.csv").write_text(f"{HEADER}\r\n{csv_line(leg())}", encoding="utf-8-sig")
     (tmp_path / "empty.csv").touch()
+    write_csv(tmp_path / "_late/b.csv", *good, "cut")
+    write_csv(tmp_path / "_tag=1/10:30.csv", *good)
+    (tmp_path / ".c.csv").write_text(f"{HEADER}\r\n{csv_line(leg())}", encoding="utf-8-sig")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert set(values(scan_folder(spark, str(tmp_path)))) == {
             ("deep er/ok.csv", "ok", 20, None),
@@ -103,4 +106,22 @@ def test_files_are_assessed_alike_however_they_are_split(spark, tmp_path, split_
             ("shifted.csv", "bad_header", None, None),
             ("windows.csv", "ok", 1, None),
             ("empty.csv", "empty", None, None),
+            ("_late/b.csv", "malformed", None, 32),
+            ("_tag=1/10:30.csv", "ok", 20, None),
+            (".c.csv", "ok", 1, None),
         }
+
+
+def test_long_and_unfinished_outages_of_daily_flights_are_listed(spark):
+    missing = {"a": (), "b": (), "long": range(8, 22), "gone": range(26, 29), "weekly": None}
+    legs = [
+        leg(flight_number=number, flight_date=date(2026, 3, day))
+        for number, gap in missing.items()
+        for day in (range(1, 29, 4) if gap is None else set(range(1, 29)) - set(gap))
+    ]
+    stray = leg(flight_number="stray", flight_date=date(2026, 3, 30))
+    gaps = completeness.unreported_days(legs_frame(spark, [*legs, stray]))
+    assert values(gaps, "flight_number", "first_date", "missing_days", "ongoing") == {
+        ("long", date(2026, 3, 8), 14, False): 1,
+        ("gone", date(2026, 3, 26), 3, True): 1,
+    }

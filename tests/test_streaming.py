@@ -1,18 +1,19 @@
 """Streaming jobs across restarts, late rows and replayed batches."""
 
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from legwork.contract import HEADER
 from legwork.operators.curate import curate_by_landing
 from legwork.plans.landing import with_landed_records
 from legwork.sources.tables import CuratedTable
-from legwork.streaming import ingest, monitors, sessions, status
+from legwork.streaming import batches, ingest, monitors, resends, sessions, status
 from legwork.streaming.resends import ResendMatcher
-from tests.faults import TornTable
 from tests.rows import LANDED_SCHEMA, file_stamps, leg, legs_frame, values, write_csv
 
 
@@ -59,17 +60,20 @@ def test_files_land_once_and_are_assessed_alone(spark, tmp_path, progress, outpu
 
     write_csv(day / "a/legs.csv", leg(), "", "cut")
     write_csv(day / "renamed.csv", leg(), header=HEADER.replace("dest,", "to,"))
+    write_csv(day / "_late/b.csv", leg())
     crash_after(start(), progress)
     write_csv(day / "b b/legs.csv", leg(), header=HEADER.upper())
     write_csv(day / "legs.txt", leg())
     (day / "empty.csv").touch()
     start().awaitTermination()
+    write_csv(day / ".only 10:30.csv", leg())
+    start().awaitTermination()
     landed = file_stamps(zone)
     start().awaitTermination()
 
     assert file_stamps(zone) == landed
-    totals = with_landed_records(ingest.landing_totals(str(inbox), verdicts), str(zone))
-    assert values(totals) == {(date(2026, 3, 3), 2, 2, 3): 1}
+    totals = with_landed_records(ingest.landing_totals(verdicts), str(zone))
+    assert values(totals) == {(date(2026, 3, 3), 4, 2, 5): 1}
 
 
 def test_landed_files_are_curated_once(spark, tmp_path, progress, output):
@@ -116,22 +120,43 @@ def test_status_keeps_the_newest_report_and_counts_each_once(spark, feed, progre
     crash_after(status.start_status_upsert(first, table, progress), progress)
     second = feed.send(report(4, 99, origin=" aaa"), report(6, 2, flight_date=None))
     status.start_status_upsert(second, table, progress).awaitTermination()
-    assert values(table.read(), "flight_date", "arr_delay_minutes", "reports") == {
+    assert values(table.current(), "flight_date", "arr_delay_minutes", "reports") == {
         (date(2026, 3, 2), 10, 3): 1,
         (None, 2, 2): 1,
     }
 
 
-def test_a_replay_restores_a_day_that_a_crash_lost_in_mid_overwrite(spark, feed, progress, output):
+def test_one_late_report_stores_one_row_and_rewrites_nothing(spark, feed, progress, output):
+    table = status.status_table(spark, output)
+    day = feed.send(*(leg(flight_number=str(number)) for number in range(50)))
+    status.start_status_upsert(day, table, progress).awaitTermination()
+    before = file_stamps(Path(output))
+    status.start_status_upsert(feed.send(leg(flight_number="7")), table, progress).awaitTermination()
+    assert before.items() < file_stamps(Path(output)).items()
+    assert values(table.read(), "batch_id") == {0: 50, 1: 1}
+    assert values(table.current(), "reports") == {1: 49, 2: 1}
+
+
+def test_a_replay_restores_a_day_that_a_crash_lost_in_mid_compaction(
+    spark, feed, progress, output, monkeypatch
+):
+    def lose_the_day(rows, days):
+        batches.BatchLog.replace_days(table, rows.limit(0), days)
+        raise OSError("the storage went away")
+
+    def send(*legs: dict) -> None:
+        status.start_status_upsert(feed.send(*legs), table, progress).awaitTermination()
+
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 2)
     table = status.status_table(spark, output)
-    status.start_status_upsert(feed.send(leg()), table, progress).awaitTermination()
-    torn = TornTable(spark, table.path, table.schema, table.date_column)
-    second = feed.send(leg(flight_number="new"))
-    with pytest.raises(StreamingQueryException, match="went away"):
-        status.start_status_upsert(second, torn, progress).awaitTermination()
+    send(leg())
+    send(leg())
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException, match="went away"):
+        failing.setattr(table, "replace_days", lose_the_day)
+        send(leg(flight_number="new"))
     assert table.read().count() == 0
-    status.start_status_upsert(feed.send(), table, progress).awaitTermination()
-    assert values(table.read(), "flight_number", "reports") == {("0042", 1): 1, ("new", 1): 1}
+    send()
+    assert values(table.read(), "flight_number", "reports") == {("0042", 2): 1, ("new", 1): 1}
 
 
 def test_the_quality_monitor_updates_after_every_batch(spark, feed, progress, output):
@@ -146,6 +171,8 @@ def test_the_quality_monitor_updates_after_every_batch(spark, feed, progress, ou
     second = feed.send(leg(ingest_ts=hour + timedelta(seconds=3599), distance_miles=0))
     monitors.start_quality_monitor(second, log, progress).awaitTermination()
     assert counts() == {(hour, 2, 1), (None, 1, 1)}
+    log.compact(before=2)
+    assert counts() == {(hour, 2, 1), (None, 1, 1)} and log.read().count() == 2
 
 
 def test_late_departures_update_their_three_windows(spark, feed, progress, output):
@@ -179,6 +206,20 @@ def test_a_late_departure_joins_two_sessions(spark, feed, progress, output):
     crash_after(sessions.start_sessions(feed.send(leg(dep_time=at(8))), log, progress), progress)
     sessions.start_sessions(feed.send(leg(dep_time=at(8))), log, progress).awaitTermination()
     assert spells() == [(at(0), at(16), 4, 20), (at(24, 1), at(24, 1), 1, None)]
+    before = spells()
+    log.compact(before=3)
+    assert spells() == before and log.read().count() == 2
+
+
+def test_a_late_departure_reaches_only_the_nearby_sessions_of_its_aircraft(spark, output):
+    log = sessions.session_log(spark, output)
+    times = [datetime(2026, 3, day, 12) for day in range(1, 6)]
+    flown = [leg(tail_number=tail, dep_time=time) for tail in "ABC" for time in times]
+    sessions.add_departures(log, legs_frame(spark, flown), 0)
+    late = legs_frame(spark, [leg(tail_number="B", dep_time=datetime(2026, 3, 2, 15))])
+    spans = late.withColumns({"first_dep": F.col("dep_time"), "last_dep": F.col("dep_time")})
+    reached = sessions.entries_in_reach(log, spans)
+    assert values(reached, "tail_number", "first_dep") == {("B", times[1]): 1}
 
 
 def test_resends_match_whichever_side_arrives_first(spark, tmp_path, feed, progress, output):
@@ -186,15 +227,35 @@ def test_resends_match_whichever_side_arrives_first(spark, tmp_path, feed, progr
         loaded = datetime(2026, 3, 4, tzinfo=UTC) + timedelta(hours=hours)
         return leg(flight_number=number, ingest_ts=loaded, arr_delay_minutes=delay)
 
-    matcher, resends = ResendMatcher(spark, output), Feed(spark, tmp_path / "resends")
+    matcher, resent = ResendMatcher(spark, output), Feed(spark, tmp_path / "resends")
     first = feed.send(*[report("a", 0, 0)] * 2, report("null", 0, 0))
-    crash_after(matcher.start(first, resends.send(report("b", 168, 70)), progress), progress)
+    crash_after(matcher.start(first, resent.send(report("b", 168, 70)), progress), progress)
     unmatched = [
         report("a", 0, 70), report("a", 169, 70), report("a", 1, -5), report("null", 1, 70)
     ]
-    second = resends.send(*[report("a", 1, 20)] * 3, *unmatched)
+    second = resent.send(*[report("a", 1, 20)] * 3, *unmatched)
     matcher.start(feed.send(report("b", 0, 5)), second, progress).awaitTermination()
     assert values(matcher.corrections(), "flight_number", "old_bucket", "new_bucket") == {
         ("a", "on_time", "16-60"): 6,
         ("b", "0-15", "60+"): 1,
     }
+
+
+def test_a_batch_of_resends_joins_no_earlier_reports_to_each_other(spark, output, monkeypatch):
+    def batch(number: str):
+        reports = legs_frame(spark, [leg(flight_number=number)] * 2).coalesce(1)
+        resent = F.monotonically_increasing_id() > 0
+        later = F.col("ingest_ts") + F.make_dt_interval(resent.cast("int"))
+        return reports.withColumns(
+            {"resent": resent, "delay_bucket": resent.cast("string"), "ingest_ts": later}
+        )
+
+    def watched(firsts, later):
+        joined.update(values(pair(firsts, later), "flight_number"))
+        return pair(firsts, later)
+
+    matcher, pair, joined = ResendMatcher(spark, output), resends._bucket_changes, Counter()
+    monkeypatch.setattr(resends, "_bucket_changes", watched)
+    for batch_id, number in enumerate("ab"):
+        matcher.match_batch(batch(number), batch_id)
+    assert joined == values(matcher.corrections(), "flight_number") == {"a": 1, "b": 1}

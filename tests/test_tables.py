@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from legwork.audit.table import file_counts
 from legwork.operators.curate import curate_by_landing
 from legwork.plans import backfill, compaction, merges, quarantine
+from legwork.plans.summaries import DailySummary
 from legwork.session import session_settings
 from legwork.sources import catalog
 from legwork.sources.ledger import RunLedger
@@ -72,6 +73,50 @@ def test_the_catalog_follows_the_folder_at_each_sync(spark, table, tmp_path):
         catalog.register(CuratedTable(spark, str(tmp_path / "elsewhere")), "synced")
 
 
+def test_the_catalog_gains_new_columns_and_keeps_dropped_ones(spark, folder):
+    def load(day: int, **columns) -> list[str]:
+        legs = legs_frame(spark, [leg(ingest_date=march(day))]).select("origin", "dest", "ingest_date")
+        curated = curate_by_landing(legs.withColumns({k: F.lit(v) for k, v in columns.items()}))
+        table = CuratedTable(spark, str(folder), curated.schema)
+        table.overwrite_partitions(curated)
+        return catalog.evolve(table, "evolving", [march(day)])
+
+    assert load(1, gate="A1") == []
+    first_files = file_stamps(folder)
+    assert [load(2, seats=180), load(2, seats=180)] == [["seats"], []]
+    assert values(spark.table("evolving"), "gate", "seats") == {("A1", None): 1, (None, 180): 1}
+    assert first_files.items() <= file_stamps(folder).items()
+    with pytest.raises(ValueError, match="seats is stored as string"):
+        load(3, seats="many")
+
+
+def test_a_refresh_reads_only_changed_run_dates_and_takes_back_replaced_rows(spark, table, tmp_path):
+    class WatchedTable(CuratedTable):
+        def read(self, days=None):
+            read.append(days)
+            return super().read(days)
+
+    def load(day: int, *legs: dict) -> None:
+        landed = [one | {"ingest_date": march(day)} for one in legs]
+        table.replace_days(curate_by_landing(legs_frame(spark, landed)), [march(day)])
+
+    read, summary = [], DailySummary(WatchedTable(spark, table.path), str(tmp_path / "summary"))
+    load(3, leg(), leg(flight_date=None))
+    load(4, leg(arr_delay_minutes=90), leg(flight_date=march(1)), leg(flight_date=None))
+    summary.refresh()
+    load(4, leg(arr_delay_minutes=20))
+    assert summary.refresh() == {march(4)}
+    totals = values(summary.read(), "flight_date", "legs", "late_legs", "worst_arr_delay")
+    assert totals == {(march(2), 2, 1, 20): 1, (None, 1, 0, 7): 1}
+
+    before = file_stamps(tmp_path / "summary")
+    assert summary.refresh() == set() and file_stamps(tmp_path / "summary") == before
+    load(3)
+    summary.refresh()
+    assert values(summary.read(), "flight_date", "legs") == {(march(2), 1): 1}
+    assert read == [{march(3), march(4)}, {march(4)}, {march(3)}]
+
+
 def test_a_restart_redoes_only_the_unfinished_dates(spark, table, folder, tmp_path):
     class HalfWrittenTable(CuratedTable):
         def overwrite_partitions(self, rows, **options):
@@ -162,6 +207,17 @@ def test_a_corrected_row_leaves_the_quarantine(spark, table, tmp_path):
     assert load(leg(distance_miles=0)) == ({}, {("AAA", "ranges"): 1})
 
 
+def test_a_replay_that_dies_halfway_still_releases_each_row_once(spark, table, tmp_path):
+    legs = [leg(), *[leg(origin=" aaa", dep_delay_minutes=99)] * 2, leg(origin=" aaaa")]
+    held = quarantine.load_valid_rows(legs_frame(spark, legs), table, str(tmp_path / "bad"))
+    with pytest.raises(OSError, match="went away"):
+        quarantine.replay_quarantine(TornTable(spark, held.path, held.schema, "ingest_date"), table)
+    for _ in range(2):
+        quarantine.replay_quarantine(held, table)
+        assert values(table.read(), "origin", "dep_delay_minutes") == {("AAA", 5): 3}
+        assert values(held.read(), "origin") == {" aaaa": 1}
+
+
 def test_salvage_puts_every_record_in_exactly_one_table(spark, table, tmp_path, caplog):
     day = tmp_path / "ingest_date=2026-03-03"
     wrong_flag = csv_line(leg(diverted="no"))
@@ -203,6 +259,15 @@ def test_compaction_keeps_the_rows_and_leaves_compact_partitions_alone(fragmente
     assert file_stamps(folder / "year=2026/month=3/day=3/origin=X0") == untouched
 
 
+def test_compaction_makes_exactly_the_wanted_number_of_even_files(spark, table):
+    legs = legs_frame(spark, [leg(origin=origin) for origin in ("AAA", "BBB")] * 3000)
+    table.overwrite_partitions(curate_by_landing(legs).repartition(12), rebalance=False)
+    tenth = file_counts(table).agg(F.max("size_bytes")).first()[0] // 10 + 1
+    assert compaction.compact(table, target_file_bytes=tenth) == 2
+    rows_per_file = values(spark.read.parquet(table.path), "_metadata.file_path")
+    assert len(rows_per_file) == 20 and max(rows_per_file.values()) < 1.25 * 300
+
+
 def test_compaction_keeps_the_old_files_if_the_copy_is_short(fragmented, folder, monkeypatch):
     check = compaction._require_equal_counts
     monkeypatch.setattr(
