@@ -53,7 +53,9 @@ def _with_next_flight(cancelled: DataFrame, flights: DataFrame) -> DataFrame:
         .withColumn("day", F.col("at").cast("date"))
     )
     later_days = (
-        Window.partitionBy(*_ROUTE).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*_ROUTE)
+        .orderBy(F.desc("day"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     overnight = (
         events.groupBy(*_ROUTE, "day")
@@ -76,7 +78,8 @@ def attribute_delays(legs: DataFrame) -> DataFrame:
     its median on the route, and ``schedule_minutes`` is the rest: what the timetable lacked or had
     to spare. Only legs that flew as planned and have all their times count.
     """
-    used = legs.where(flew_as_planned() & present(*_ROUTE, "dep_delay_minutes", "arr_delay_minutes"))
+    needed = present(*_ROUTE, "dep_delay_minutes", "arr_delay_minutes")
+    used = legs.where(flew_as_planned() & needed)
     used = used.withColumnsRenamed({column: phase for phase, column in _PHASES.items()})
     for phase in _PHASES:
         used = used.where(F.col(phase).between(0, MAX_PHASE_MINUTES))

@@ -79,7 +79,7 @@ def has_all_fields(line: ColumnOrName) -> Column:
 
 
 def is_well_formed(line: ColumnOrName, fractions: bool = False) -> Column:
-    """Whether each of those fields is empty or of its type. Times may have ``fractions`` if asked."""
+    """Whether each of those fields is empty or of its type. ``fractions`` allows them in times."""
     return matches(line, ",".join(_field(field.kind, fractions) for field in FIELDS))
 
 

@@ -80,18 +80,18 @@ def _measure(legs: DataFrame) -> DataFrame:
 
 def _route_norms(values: DataFrame, trusted_legs: int) -> DataFrame:
     """Medians and quartiles, which the outliers themselves do not sway, from the network down."""
-    airport = F.when(F.col("measure") == "taxi_in_minutes", F.col("dest")).otherwise(F.col("origin"))
+    airport = F.expr("if(measure = 'taxi_in_minutes', dest, origin) AS airport")
     histogram = materialize(
-        values.groupBy(*_ROUTE_MEASURE, "min_spread", "value").count().withColumn("airport", airport)
+        values.groupBy(*_ROUTE_MEASURE, airport, "min_spread", "value").count()
     )
 
     def norms_by(keys: list[str]) -> DataFrame:
         quartiles = exact_percentiles(histogram, keys, "value", (25, 50, 75), weight="count")
         spread = F.greatest(F.expr("p75 - p25") / _INTERQUARTILE_SIGMAS, "min_spread")
-        return quartiles.select(*keys, "size", F.col("p50").alias("typical"), spread.alias("spread"))
+        return quartiles.select(*keys, "size", F.expr("p50 AS typical"), spread.alias("spread"))
 
     trust = F.col("size") / trusted_legs
-    typical = F.when(F.col("size") >= _MEDIAN_LEGS, F.col("typical")).otherwise(F.col("wider.typical"))
+    typical = F.expr(f"if(size >= {_MEDIAN_LEGS}, typical, wider.typical)")
     # In a thin group one outlier can widen the quartiles, so they may only narrow the wider spread.
     blended = trust * F.least("spread", "wider.spread") + (1 - trust) * F.col("wider.spread")
     spread = F.when(trust >= 1, F.col("spread")).otherwise(blended)

@@ -89,7 +89,8 @@ class RiskModel:
 
 def late_arrival_risk(legs: DataFrame, cutoff: date) -> DataFrame:
     """Learn from completed legs before ``cutoff``; give every later leg a ``late_probability``."""
-    return _backtest(legs, cutoff, F.when(is_completed(), is_late()), "late_probability", LATE_PRIOR)
+    outcome = F.when(is_completed(), is_late())
+    return _backtest(legs, cutoff, outcome, "late_probability", LATE_PRIOR)
 
 
 def cancellation_risk(legs: DataFrame, cutoff: date) -> DataFrame:

@@ -115,7 +115,8 @@ def load_days(
                 rehearsals = store(_records(lines, running()))
 
     for day, run in running().items():
-        if not run.raw_rows and not raw.read_text(spark, raw.day_folder(raw_zone, day)).inputFiles():
+        folder = raw.day_folder(raw_zone, day)
+        if not run.raw_rows and not raw.read_text(spark, folder).inputFiles():
             run.end(Status.NO_DATA, "no CSV file has landed")
         elif dry_run:
             run.rehearsal = rehearsals.get(day, transform.Rehearsal())
@@ -190,7 +191,7 @@ def load_deliveries(
     table_name: str,
     **options,
 ) -> list[DayRun]:
-    """From delivered files to SQL: land, load with the ``options`` of ``load_days``, and publish."""
+    """From delivered files to SQL: land, load with ``load_days`` and its ``options``, publish."""
     landed, runs = [], []
     for delivery in landing.assess_deliveries(landing.land_inbox(spark, inbox, raw_zone)).collect():
         if delivery.status == "landed":

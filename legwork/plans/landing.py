@@ -169,7 +169,8 @@ def _sync(files: DataFrame, raw_zone: str, dry_run: bool, part_bytes: int) -> Da
 def _report_bad_headers(files: DataFrame) -> None:
     bad = files.where(raw.is_csv("file_path") & ~strict.has_contract_width("header"))
     counted = bad.select("source", F.size(strict.header_fields("header")).alias("field_count"))
-    report_findings(log, counted, "bad-headers", f"%s has %d header fields instead of {len(COLUMNS)}")
+    message = f"%s has %d header fields instead of {len(COLUMNS)}"
+    report_findings(log, counted, "bad-headers", message)
 
 
 def copy_files(files: DataFrame, raw_zone: str, part_bytes: int = PART_BYTES) -> None:

@@ -95,7 +95,8 @@ def _releases(quarantine: DailyTable, table: CuratedTable) -> Journal:
         released = replace(table, path=f"{folder}/released")
         # The files keep their names, so copying them a second time adds nothing.
         objects.copy_folder(table.spark, released.path, table.path, ".parquet")
-        quarantine.replace_days(replace(quarantine, path=f"{folder}/staying").read(), released.days())
+        staying = replace(quarantine, path=f"{folder}/staying")
+        quarantine.replace_days(staying.read(), released.days())
 
     return Journal(table.spark, f"{quarantine.path}/_releases", publish)
 

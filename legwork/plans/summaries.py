@@ -48,7 +48,8 @@ class DailySummary:
         known = dict(self._shares.read().select("run_date", "stamp").distinct().collect())
         changed = {day for day in stamps | known if stamps.get(day) != known.get(day)}
         if changed:
-            stamped = literal_frame(self._curated.spark, stamps.items(), "run_date date, stamp long")
+            columns = "run_date date, stamp bigint"
+            stamped = literal_frame(self._curated.spark, stamps.items(), columns)
             shares = materialize(self._summarize(changed).join(stamped, "run_date"))
             self._add_up(shares, changed, unchanged=known.keys() - changed)
             self._shares.replace_days(shares, changed)

@@ -88,7 +88,9 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     other_lines = objects.read_lines(
         others.withColumn("file", F.concat_ws("/", F.lit(root), "object_key"))
     )
-    empty = listed.where("size_bytes = 0").selectExpr("object_key AS file_path", "'empty' AS status")
+    empty = listed.where("size_bytes = 0").select(
+        F.col("object_key").alias("file_path"), F.lit("empty").alias("status")
+    )
 
     def assessed(lines: DataFrame, path: Column) -> DataFrame:
         files = assess_files(raw.judge_lines(lines))

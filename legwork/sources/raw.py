@@ -181,7 +181,7 @@ def index_lines(text: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame, spelling: Spelling = STRICT) -> DataFrame:
-    """Add each line's ``role``: ``header``, ``bad_header``, ``blank``, ``record``, ``malformed``."""
+    """Add each line's ``role``: header, bad_header, blank, record or malformed."""
     opens_file = F.expr("split = 0 AND line_index = 0") & (layout.part_of("file") == 0)
     header = F.when(strict.is_contract_header("line_text"), "header").otherwise("bad_header")
     role = (
@@ -200,7 +200,7 @@ def is_fault() -> Column:
 
 
 def parse_lines(judged: DataFrame, spelling: Spelling = STRICT) -> DataFrame:
-    """Replace the text of judged lines by ``ingest_date`` and, for records, the contract's columns."""
+    """Replace the text of judged lines by ``ingest_date`` and, for records, their values."""
     record = spelling.parse(F.when(F.col("role") == "record", F.col("line_text")))
     landed = ingest_date_of("file").alias("ingest_date")
     return judged.select("*", landed, F.inline(F.array(record))).drop("line_text")
@@ -224,7 +224,8 @@ def lines_before_split(line_count: ColumnOrName) -> Column:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Turn ``read_lines`` into ``file, line_no, line_text`` of whole files, without sorting any."""
     lines = materialize(lines)
-    splits = lines.groupBy("file", "split").count().withColumn("before", lines_before_split("count"))
+    before = lines_before_split("count")
+    splits = lines.groupBy("file", "split").count().withColumn("before", before)
     return lines.join(splits, ["file", "split"]).select(
         layout.file_of("file").alias("file"),
         F.expr("before + line_index + 1 AS line_no"),

@@ -72,7 +72,7 @@ def add_departures(log: BatchLog, departures: DataFrame, batch_id: int) -> None:
 
 
 def entries_in_reach(log: BatchLog, spans: DataFrame) -> DataFrame:
-    """The logged sessions that new spans could extend: of their aircraft, and around their times."""
+    """The logged sessions that new spans could extend: of their aircraft, around their times."""
     gap = minutes(MAX_GAP_MINUTES)
     reaches = spans.groupBy(F.col("tail_number").alias("aircraft")).agg(
         (F.min("first_dep") - gap).alias("since"), (F.max("last_dep") + gap).alias("until")

@@ -35,7 +35,7 @@ def start_status_upsert(
 
 
 def merge_reports(table: BatchLog, reports: DataFrame, batch_id: int) -> None:
-    """Merge one batch of cleaned reports. A replay replaces its own rows, and so changes nothing."""
+    """Merge one batch of cleaned reports. A replay only replaces that batch's own rows."""
     table.write(_by_leg(reports.withColumn("reports", F.lit(1))), batch_id)
 
 

@@ -138,7 +138,8 @@ def test_object_store_paths_reach_their_bucket_over_one_connection(tmp_path):
 
     connections, stores = [], objects.Stores(connect)
     content = write_csv(tmp_path / "lake/in box/a%20b.csv", leg()).read_bytes()
-    objects._copy_part(stores, "s3a://lake/in box/a%20b.csv", "s3a://lake/raw/a.csv", 0, len(content))
+    paths = "s3a://lake/in box/a%20b.csv", "s3a://lake/raw/a.csv"
+    objects._copy_part(stores, *paths, 0, len(content))
     assert (tmp_path / "lake/raw/a.csv").read_bytes() == content
     assert connections == ["s3://lake/"]
 

@@ -131,7 +131,8 @@ def test_one_late_report_stores_one_row_and_rewrites_nothing(spark, feed, progre
     day = feed.send(*(leg(flight_number=str(number)) for number in range(50)))
     status.start_status_upsert(day, table, progress).awaitTermination()
     before = file_stamps(Path(output))
-    status.start_status_upsert(feed.send(leg(flight_number="7")), table, progress).awaitTermination()
+    late = feed.send(leg(flight_number="7"))
+    status.start_status_upsert(late, table, progress).awaitTermination()
     assert before.items() < file_stamps(Path(output)).items()
     assert values(table.read(), "batch_id") == {0: 50, 1: 1}
     assert values(table.current(), "reports") == {1: 49, 2: 1}
@@ -151,7 +152,7 @@ def test_a_replay_restores_a_day_that_a_crash_lost_in_mid_compaction(
     table = status.status_table(spark, output)
     send(leg())
     send(leg())
-    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException, match="went away"):
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException, match="away"):
         failing.setattr(table, "replace_days", lose_the_day)
         send(leg(flight_number="new"))
     assert table.read().count() == 0

@@ -75,7 +75,7 @@ def test_the_catalog_follows_the_folder_at_each_sync(spark, table, tmp_path):
 
 def test_the_catalog_gains_new_columns_and_keeps_dropped_ones(spark, folder):
     def load(day: int, **columns) -> list[str]:
-        legs = legs_frame(spark, [leg(ingest_date=march(day))]).select("origin", "dest", "ingest_date")
+        legs = legs_frame(spark, [leg(ingest_date=march(day))])
         curated = curate_by_landing(legs.withColumns({k: F.lit(v) for k, v in columns.items()}))
         table = CuratedTable(spark, str(folder), curated.schema)
         table.overwrite_partitions(curated)
@@ -90,7 +90,7 @@ def test_the_catalog_gains_new_columns_and_keeps_dropped_ones(spark, folder):
         load(3, seats="many")
 
 
-def test_a_refresh_reads_only_changed_run_dates_and_takes_back_replaced_rows(spark, table, tmp_path):
+def test_a_refresh_reads_only_changed_dates_and_takes_back_replaced_rows(spark, table, tmp_path):
     class WatchedTable(CuratedTable):
         def read(self, days=None):
             read.append(days)
