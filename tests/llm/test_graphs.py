@@ -37,7 +37,8 @@ def test_a_hot_group_is_split_into_small_tiles_in_which_every_two_members_meet(s
 
 
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
-    rows = literal_frame(spark, [("none", 0), ("two", 2), ("hot", 9001)], "name string, copies long")
+    wanted = {"none": 0, "two": 2, "hot": 9001}
+    rows = literal_frame(spark, wanted.items(), "name string, copies long")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         made = numbered_copies(rows).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.copy for row in made if row.name == "hot") == list(range(9001))

@@ -54,8 +54,9 @@ def test_given_documents_lose_every_verbatim_repeat_and_clean_ones_nothing(spark
 def test_a_passage_is_found_with_its_exact_bounds_from_fifty_words_on(spark):
     long, short = corpus.words(50, 1), corpus.words(49, 2)
     own = [corpus.words(30 + seed, 10 + seed, "de") for seed in range(6)]
-    texts = [joined(own[0], long, own[1], short, own[2]), joined(own[3], short, own[4], long, own[5])]
-    assert repeats(spark, texts) == [(1, 0, 116, 166, 30, 80)]
+    first = joined(own[0], long, own[1], short, own[2])
+    second = joined(own[3], short, own[4], long, own[5])
+    assert repeats(spark, [first, second]) == [(1, 0, 116, 166, 30, 80)]
 
 
 def test_edited_passages_are_found_but_heavily_edited_ones_are_not(spark):
