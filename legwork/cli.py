@@ -14,7 +14,7 @@ from legwork.contract import COLUMNS, NULL_TOKENS
 from legwork.dates import date_range, parse_date
 from legwork.operators.curate import Cleaning
 from legwork.plans import compaction, daily, landing, merges, quarantine
-from legwork.plans.backfill import resume_load
+from legwork.plans.backfill import resume_from_raw
 from legwork.plans.summaries import DailySummary
 from legwork.plans.transform import run_transform
 from legwork.quality.files import scan_folder
@@ -155,8 +155,8 @@ def backfill(
     until: date | None,
 ):
     """Load a span of dates, picking up where an earlier attempt stopped."""
-    legs = _landed_legs(spark, raw_zone, run_date, until)
-    resume_load(legs, CuratedTable(spark, curated_zone), RunLedger(spark, ledger))
+    days = _landed_days(spark, raw_zone, run_date, until)
+    resume_from_raw(raw_zone, days, CuratedTable(spark, curated_zone), RunLedger(spark, ledger))
 
 
 def load_valid(
@@ -170,8 +170,9 @@ def load_valid(
     rules: Sequence[Rule],
 ):
     """Load the rows that keep the rules and quarantine the others."""
-    legs, table = _landed_legs(spark, raw_zone, run_date, until), CuratedTable(spark, curated_zone)
-    quarantine.load_valid_rows(legs, table, quarantine_zone, rules, cleaning)
+    table = CuratedTable(spark, curated_zone)
+    with raw.typed_days(spark, raw_zone, _landed_days(spark, raw_zone, run_date, until)) as legs:
+        quarantine.load_valid_rows(legs, table, quarantine_zone, rules, cleaning)
 
 
 def replay(
@@ -190,14 +191,14 @@ def load_by_flight_date(
     spark: SparkSession, raw_zone: str, output_path: str, run_date: date, until: date | None
 ):
     """Merge landings into a table that is partitioned by flight date."""
-    legs = _landed_legs(spark, raw_zone, run_date, until)
-    merges.load_by_flight_date(legs, merges.flight_date_table(spark, output_path))
+    with raw.typed_days(spark, raw_zone, _landed_days(spark, raw_zone, run_date, until)) as legs:
+        merges.load_by_flight_date(legs, merges.flight_date_table(spark, output_path))
 
 
 def upsert(spark: SparkSession, raw_zone: str, output_path: str, run_date: date):
     """Merge a landing into a table with one row per leg."""
-    legs = _landed_legs(spark, raw_zone, run_date, None)
-    merges.upsert_legs(legs, merges.leg_table(spark, output_path), batch=run_date.isoformat())
+    with raw.typed_days(spark, raw_zone, _landed_days(spark, raw_zone, run_date, None)) as legs:
+        merges.upsert_legs(legs, merges.leg_table(spark, output_path), batch=run_date.isoformat())
 
 
 def deliveries(
@@ -324,11 +325,11 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _landed_legs(spark: SparkSession, raw_zone: str, first: date, last: date | None) -> DataFrame:
+def _landed_days(spark: SparkSession, raw_zone: str, first: date, last: date | None) -> list[date]:
     days = raw.landed_days(spark, raw_zone, date_range(first, last or first))
     if not days:
         raise daily.LoadError(f"nothing has landed from {first} to {last or first}")
-    return raw.read_days(spark, raw_zone, days)
+    return days
 
 
 def _emit(result: DataFrame, output: str | None = None) -> None:

@@ -1,12 +1,18 @@
 """Loads of many landing dates that keep a ledger, so that they can be resumed and reconciled."""
 
 import logging
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, nullcontext
+from datetime import date
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legwork.dates import landing_dates
 from legwork.operators.curate import curate
+from legwork.sources import raw
 from legwork.sources.ledger import RunLedger
 from legwork.sources.tables import CuratedTable
 
@@ -30,11 +36,36 @@ def resume_load(
     failure thus costs at most one step's work. A date that was left half-written is not in the
     ledger, and the next attempt overwrites its partitions.
     """
-    curated = curate(legs, F.col("ingest_date"))
+
+    def legs_of(days: list[date]) -> AbstractContextManager[DataFrame]:
+        return nullcontext(legs.where(F.col("ingest_date").isin(days)))
+
+    _resume(landing_dates(legs), legs_of, table, ledger, days_per_step)
+
+
+def resume_from_raw(
+    raw_zone: str,
+    days: Iterable[date],
+    table: CuratedTable,
+    ledger: RunLedger,
+    days_per_step: int = 7,
+) -> None:
+    """``resume_load`` for landed ``days``. It reads an unfinished date once, and no finished one."""
+    _resume(days, partial(raw.typed_days, table.spark, raw_zone), table, ledger, days_per_step)
+
+
+def _resume(
+    days: Iterable[date],
+    legs_of: Callable[[list[date]], AbstractContextManager[DataFrame]],
+    table: CuratedTable,
+    ledger: RunLedger,
+    days_per_step: int,
+) -> None:
     attempt = ledger.begin_attempt()
-    unfinished = sorted(table.days_of(curated) - ledger.finished_dates())
+    unfinished = sorted(set(days) - ledger.finished_dates())
     log.info("attempt %d has %d dates to load", attempt, len(unfinished))
-    for _, days in groupby(unfinished, key=lambda day: (day.toordinal() - 1) // days_per_step):
-        batch = curated.where(F.col("ingest_date").isin(list(days)))
-        table.overwrite_partitions(batch)
-        ledger.record(batch, attempt)
+    for _, step in groupby(unfinished, key=lambda day: (day.toordinal() - 1) // days_per_step):
+        with legs_of(list(step)) as legs:
+            curated = curate(legs, F.col("ingest_date"))
+            table.overwrite_partitions(curated)
+            ledger.record(curated, attempt)

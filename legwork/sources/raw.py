@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from legwork import contract
 from legwork.functions import ColumnOrName, strict
 from legwork.sources import filesystem, layout
-from legwork.workspace import materialize
+from legwork.workspace import materialize, scratch_tables
 
 CSV_FORMAT = {
     "encoding": "UTF-8",
@@ -122,6 +122,13 @@ def read_days(
     return _strict_records(lines, spelling).select(*contract.COLUMNS, "ingest_date")
 
 
+@contextmanager
+def typed_days(spark: SparkSession, raw_zone: str, days: Iterable[date]) -> Iterator[DataFrame]:
+    """``read_days`` for a job that needs several passes: parsed once, and kept for the block."""
+    with scratch_tables(spark, "typed-legs") as keep:
+        yield keep(read_days(spark, raw_zone, days))
+
+
 def stream_days(
     spark: SparkSession, raw_zone: str, max_batch_bytes: int, spelling: Spelling = STRICT
 ) -> DataFrame:
