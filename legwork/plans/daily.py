@@ -202,5 +202,5 @@ def load_deliveries(
                 DayRun(delivery.ingest_date, status, detail=f"not landed: {delivery.status}")
             )
     runs += load_days(spark, raw_zone, curated_zone, landed, **options)
-    catalog.publish(CuratedTable(spark, curated_zone), table_name)
+    catalog.publish(CuratedTable(spark, curated_zone), table_name, landed)
     return sorted(runs, key=lambda run: run.run_date)

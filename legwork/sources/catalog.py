@@ -1,14 +1,19 @@
 """Publishing a Parquet folder in Spark's catalog, so that SQL can ask for it by name."""
 
 from collections.abc import Collection
+from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from legwork.functions.text import quoted_text
 from legwork.sources import filesystem
 from legwork.sources.tables import DailyTable, Day
 
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def register(table: DailyTable, name: str) -> None:
     """Create ``name`` as an external table over the folder, unless it is that already."""
@@ -34,10 +39,28 @@ def sync(table: DailyTable, name: str) -> None:
         table.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
 
 
-def publish(table: DailyTable, name: str) -> None:
-    """Register and sync. Safe to repeat after every load."""
+def publish(table: DailyTable, name: str, new_days: Collection[date] | None = None) -> None:
+    """Register and sync. Safe to repeat after every load.
+
+    If the table is registered and has only gained partitions on ``new_days``, no others are listed.
+    """
+    is_known = table.spark.catalog.tableExists(name)
     register(table, name)
-    sync(table, name)
+    if is_known and new_days is not None:
+        _add_partitions(table, name, new_days)
+    else:
+        sync(table, name)
+
+
+def _add_partitions(table: DailyTable, name: str, days: Collection[date]) -> None:
+    def clause(values: tuple) -> str:
+        pairs = zip(table.partition_columns, map(quoted_text, map(str, values)), strict=True)
+        return f"PARTITION ({', '.join(map('='.join, pairs))})"
+
+    found = table.files(days).select(*table.partition_columns).distinct().toLocalIterator()
+    while clauses := " ".join(map(clause, islice(found, _PARTITIONS_PER_STATEMENT))):
+        statement = f"ALTER TABLE IDENTIFIER({quoted_text(name)}) ADD IF NOT EXISTS {clauses}"
+        table.spark.sql(statement)
 
 
 def evolve(table: DailyTable, name: str, days: Collection[Day] | None = None) -> list[str]:

@@ -69,6 +69,11 @@ def test_the_catalog_follows_the_folder_at_each_sync(spark, table, tmp_path):
     second = {(1, "007"): 1, (2, "AAA"): 1}
     assert values(spark.table("synced"), "day", "origin") == second
     assert values(catalog.partitions(table, "synced"), "day", "origin") == second
+
+    load(3, "AAA")
+    load(4, "K'/Z")
+    catalog.publish(table, "synced", [march(2), march(4)])
+    assert values(spark.table("synced"), "day", "origin") == second | {(4, "K'/Z"): 1}
     with pytest.raises(ValueError, match="exists, but not at"):
         catalog.register(CuratedTable(spark, str(tmp_path / "elsewhere")), "synced")
 
