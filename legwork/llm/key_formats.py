@@ -34,13 +34,13 @@ class _Element(NamedTuple):
     size: int
 
 
-def private_key_size(data: bytes) -> int | None:
+def private_key_size(data: bytes | memoryview) -> int | None:
     """The length of the private key with which ``data`` begins, in any known format."""
-    return _der_key_size(data) or _openssh_key_size(data)
+    return _der_key_size(memoryview(data)) or _openssh_key_size(memoryview(data))
 
 
-def _der_key_size(data: bytes) -> int | None:
-    key = _der_element(memoryview(data)) if data[:1] == b"\x30" else None
+def _der_key_size(data: memoryview) -> int | None:
+    key = _der_element(data) if data[:1] == b"\x30" else None
     if key is None:
         return None
     fields, layout = key.children, _layout(key.children)
@@ -82,9 +82,9 @@ def _der_element(data: memoryview, depth: int = 0) -> _Element | None:
     return _Element(tag, content, children, start + length)
 
 
-def _openssh_key_size(data: bytes) -> int | None:
+def _openssh_key_size(data: memoryview) -> int | None:
     """After the magic: cipher, key derivation and its options, public keys and the private part."""
-    if not data.startswith(_OPENSSH_MAGIC):
+    if data[: len(_OPENSSH_MAGIC)] != _OPENSSH_MAGIC:
         return None
 
     def skip_strings(position: int, count: int) -> int:

@@ -14,7 +14,9 @@ Beyond those, base64 and hex candidates are decoded, and reported only if they p
 import base64
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +41,7 @@ _ENCODED = re.compile(rf"{_DIGIT}{{32,}}+(?:{_LINE_BREAK}{_DIGIT}{{32,}}+)*+")
 _LAST_LINE = re.compile(rf"{_LINE_BREAK}{_DIGIT}+")
 _LINE = re.compile(rf"(?<!\\){_DIGIT}+")
 _PADDING = re.compile("={0,2}")
-_HEX_BYTES = re.compile(r"(?:[0-9A-Fa-f]{2})*+")
-# Nothing that is parsed here comes near this length, and it keeps a long dump's scan linear.
-_MAX_KEY_LINES = 512
-_MAX_NESTING = 2
+_NOT_HEX = re.compile("[^0-9A-Fa-f]")
 
 # The header of a token is a JSON object, whose base64 form begins in one of these two ways.
 _TOKEN = re.compile(r"(e[wy](?<![\w-]..)[\w-]{8,}+)\.[\w-]*+((?:\.[\w-]++){3}|\.[\w-]++)", re.ASCII)
@@ -73,9 +72,9 @@ def pattern_spans(text: str) -> list[Span]:
     return [Span(kind, *match.span()) for kind, own in zip(BASE_KINDS, matches) for match in own]
 
 
-def confirmed_spans(text: str, nesting: int = 0) -> list[Span]:
+def confirmed_spans(text: str) -> list[Span]:
     """The candidates whose decoded bytes have the structure of a secret."""
-    return [*_signed_tokens(text), *_basic_credentials(text), *_encoded_secrets(text, nesting)]
+    return [*_signed_tokens(text), *_basic_credentials(text), *_encoded_secrets(text)]
 
 
 def _find_by_pattern(texts: Texts) -> list[list[Span]]:
@@ -106,49 +105,55 @@ def _basic_credentials(text: str) -> Iterator[Span]:
             yield Span("basic_auth", *match.span(1))
 
 
-def _encoded_secrets(text: str, nesting: int) -> Iterator[Span]:
+def _encoded_secrets(text: str) -> Iterator[Span]:
     """Try each line of each encoded block as the beginning of a secret."""
     for block in _ENCODED.finditer(text):
         end = (_LAST_LINE.match(text, block.end()) or block).end()
         lines = list(_LINE.finditer(text, block.start(), end))
-        reached = 0
-        for number, line in enumerate(lines):
-            if line.start() < reached:
+        offsets = list(accumulate((len(line[0]) for line in lines), initial=0))
+        decoded, reached = _Decoded("".join(line[0] for line in lines)), 0
+        for line, offset in zip(lines, offsets):
+            if offset < reached:
                 continue
-            rest = lines[number : number + _MAX_KEY_LINES] if number else lines
-            kind, digits = _parse(rest, nesting)
-            reached = _position_after(rest, digits)
+            kind, reached = decoded.parse(offset)
             if kind:
-                yield Span(kind, line.start(), _PADDING.match(text, reached).end())
+                last = bisect_left(offsets, reached) - 1
+                end = _PADDING.match(text, lines[last].start() + reached - offsets[last]).end()
+                yield Span(kind, line.start(), end)
 
 
-def _parse(lines: list[re.Match], nesting: int) -> tuple[str | None, int]:
-    """The kind of secret with which the lines begin, if any, and how many digits were read."""
-    for decode, bits_per_digit in (_from_hex, 4), (_from_base64, 6):
-        # Every known structure begins with a printable byte: DER with "0", the rest with text.
-        if not _PRINTABLE.match(decode(lines[0][0][:4]))[0]:
-            continue
-        data = decode("".join(line[0] for line in lines))
-        if size := private_key_size(data):
-            return "private_key", -(-8 * size // bits_per_digit)
-        plain = _PRINTABLE.match(data)[0].decode()
-        if len(plain) >= _MIN_VALUE_LENGTH and nesting < _MAX_NESTING:
-            inner = pattern_spans(plain) + confirmed_spans(plain, nesting + 1)
-            kind = "encoded" if any(span.kind != "hex" for span in inner) else None
-            return kind, -(-8 * len(plain) // bits_per_digit)
-    return None, 0
+class _Decoded:
+    """Digits read as hex and as base64 in every alignment, so that parsing can begin anywhere."""
+
+    def __init__(self, digits: str):
+        self._digits = digits
+        self._hex = [memoryview(_from_hex(digits[skipped:])) for skipped in range(2)]
+        self._base64 = [memoryview(_from_base64(digits[skipped:])) for skipped in range(4)]
+
+    def parse(self, offset: int) -> tuple[str | None, int]:
+        """The kind of secret that begins at a digit, if any, and up to which digit was read."""
+        kind, size = _recognise(self._hex[offset % 2][offset // 2 :])
+        if size and not _NOT_HEX.search(self._digits, offset, offset + 2 * size):
+            return kind, offset + 2 * size
+        kind, size = _recognise(self._base64[offset % 4][offset // 4 * 3 :])
+        return kind, offset + (4 * size + 2) // 3
 
 
-def _position_after(lines: list[re.Match], digits: int) -> int:
-    for line in lines:
-        digits -= line.end() - line.start()
-        if digits <= 0:
-            return line.end() + digits
-    return lines[-1].end()
+def _recognise(data: memoryview) -> tuple[str | None, int]:
+    """The kind of secret with which ``data`` begins, and its size or that of harmless text."""
+    if size := private_key_size(data):
+        return "private_key", size
+    size = _PRINTABLE.match(data).end()
+    if size < _MIN_VALUE_LENGTH:
+        return None, 0
+    plain = bytes(data[:size]).decode()
+    inner = pattern_spans(plain) + confirmed_spans(plain)
+    return "encoded" if any(span.kind != "hex" for span in inner) else None, size
 
 
 def _from_hex(digits: str) -> bytes:
-    return bytes.fromhex(_HEX_BYTES.match(digits)[0])
+    """Decode pairs of digits. Other characters keep their place by being read as ``f``."""
+    return bytes.fromhex(_NOT_HEX.sub("f", digits[: len(digits) // 2 * 2]))
 
 
 def _from_base64(digits: str) -> bytes:
