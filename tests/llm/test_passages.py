@@ -1,3 +1,4 @@
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 
 from legwork.llm import arrays, passages, queries
 from legwork.llm.compact_windows import PassageSearch, compact_windows
+from legwork.sources.datasets import read_dataset
 from tests.comparison import dataset_folder
 from tests.llm import corpus
 
@@ -51,6 +53,35 @@ def test_given_documents_lose_every_verbatim_repeat_and_clean_ones_nothing(spark
     assert 50 < sum(row.removed_words > 0 for row in rows) < 300
 
 
+def test_nearly_all_similar_passages_of_the_given_documents_are_found(spark):
+    def similar(own: list, other: list) -> bool:
+        shared = len(set(own) & set(other))
+        return len(other) == len(own) and shared >= 0.8 * len({*own, *other})
+
+    earlier, places, expected = [], defaultdict(list), set()
+    for number, row in enumerate(corpus.given_documents("sf0.01")):
+        words = row["text"].encode().lower().split()
+        own = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        shifts = Counter((n, there - at) for at, one in enumerate(own) for n, there in places[one])
+        unmatched = set(range(len(own) - 45))
+        for source, shift in (alignment for alignment, count in shifts.items() if count >= 10):
+            other = earlier[source]
+            unmatched -= {
+                at
+                for at in unmatched
+                if at + shift >= 0 and similar(own[at : at + 46], other[at + shift :][:46])
+            }
+        expected |= {(row["doc_id"], at + 25) for at in set(range(len(own) - 45)) - unmatched}
+        earlier.append(own)
+        for one, at in {one: at for at, one in enumerate(own)}.items():
+            places[one].append((number, at))
+
+    table = read_dataset(spark, dataset_folder("sf0.01"), "documents")
+    found = passages.find_repeats(table).collect()
+    removed = {(row.doc_id, word) for row in found for word in range(row.start, row.end)}
+    assert len(expected & removed) >= 0.99 * len(expected) > 10_000
+
+
 def test_a_passage_is_found_with_its_exact_bounds_from_fifty_words_on(spark):
     long, short = corpus.words(50, 1), corpus.words(49, 2)
     own = [corpus.words(30 + seed, 10 + seed, "de") for seed in range(6)]
