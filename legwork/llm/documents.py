@@ -78,6 +78,27 @@ def with_measures(
     )
 
 
+def lookup_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The ``aggregates`` of each ``key``, fit to be joined to rows in which one key is hot.
+
+    Adaptive execution splits a hot key only if both sides of a join are freshly shuffled. The extra
+    grouping column changes no group, but keeps Spark from reusing the aggregate's own shuffle.
+    """
+    extra = unused_name()
+    return rows.groupBy(key, F.hash(key).alias(extra)).agg(*aggregates).drop(extra)
+
+
+def lowest_draws(rows: DataFrame, count: int, total: int) -> DataFrame:
+    """A sample of at most ``count`` distinct rows, out of ``total``, by their 64-bit hash ``draw``.
+
+    Only about twice as many draws are low enough to be looked at. Without that filter, every task
+    would send its own best ``count``.
+    """
+    highest = min(2 * count * 2**64 // max(total, 1), 2**64 - 1) - 2**63
+    low = rows.where(F.col("draw") <= highest).distinct()
+    return low.orderBy("draw", *rows.columns).limit(count)
+
+
 def numbered_copies(rows: DataFrame) -> DataFrame:
     """Give each row as often as its ``copies`` says, and number them from 0 in ``copy`` instead.
 
