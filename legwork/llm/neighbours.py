@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.llm import components, tiles
+from legwork.llm.documents import lowest_draws
 from legwork.operators.joins import broadcast_if_small
+from legwork.session import literal_frame
 from legwork.workspace import Store, materialize, scratch_tables
 
 _log = logging.getLogger(__name__)
@@ -28,6 +30,9 @@ _COSINES_AT_ONCE = 2**20
 # A round that adds less than this share to the links and to the linked vectors has converged.
 _NEGLIGIBLE_GAIN = 0.001
 
+# The nodes and unit vectors of each cohort.
+_Cohorts = dict[int, tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -106,43 +111,58 @@ def _distinct_points(usable: DataFrame) -> DataFrame:
 def _descend(points: DataFrame, descent: Descent, store: Store) -> tuple[DataFrame, float]:
     """The links ``node, other`` in both directions, and their audited recall."""
     points = points.select("node", "cohort", "embedding")
-    sample = points.orderBy(F.xxhash64("embedding"), "node").limit(descent.audit_size).toArrow()
+    drawn = points.withColumn("draw", F.xxhash64("cohort", "embedding"))
+    sample = _by_cohort(lowest_draws(drawn, descent.audit_size, points.count()).toArrow())
     expected = materialize(_true_degrees(points, sample, descent.threshold))
     cohorts = materialize(points.groupBy("cohort").count())
     counted = points.join(broadcast_if_small(cohorts, cohorts.count()), "cohort")
 
-    graph = points.sparkSession.createDataFrame([], _EDGES).limit(0)
-    trees, progress = range(descent.first_trees), None
+    graph = literal_frame(points.sparkSession, [], _EDGES)
+    meetings, trees, progress = _random_groups(counted, descent), range(descent.first_trees), None
     for _ in range(descent.max_rounds + 1):
-        groups = _leaves(counted, trees, descent).union(_introductions(graph, trees.stop, descent))
+        groups = meetings.union(_leaves(counted, sample, trees, descent))
         graph = store(_improved(graph, points, store(groups), descent))
         links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other")
         before, (recall, *progress) = progress, _audit(links, expected)
         settled = before and np.all(np.array(before) * (1 + _NEGLIGIBLE_GAIN) >= progress)
         if settled and recall >= descent.min_recall:
             break
+        meetings = _introductions(graph, trees.stop, descent)
         trees = range(trees.stop, trees.stop + descent.further_trees)
     if recall < descent.min_recall:
         _log.warning("recall is only %.3f after %d rounds", recall, descent.max_rounds)
     return links, recall
 
 
-def _leaves(points: DataFrame, trees: range, descent: Descent) -> DataFrame:
-    """``group, node``: the vectors on the same sides of as many planes as their cohort needs."""
+def _random_groups(points: DataFrame, descent: Descent) -> DataFrame:
+    """``group, node``: chance meetings, so that a vector alone in its leaves starts with a list."""
+    lot = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / descent.leaf_size))
+    return points.select(F.xxhash64("cohort", lot).alias("group"), "node")
+
+
+def _leaves(points: DataFrame, sample: _Cohorts, trees: range, descent: Descent) -> DataFrame:
+    """``group, node``: the vectors on the same sides of as many planes as their cohort needs.
 
-    def sides(embeddings: pa.Array) -> pa.Array:
+    Embeddings often lie in a narrow cone, which a plane through the origin would miss. So the
+    planes pass near the mean of the cohort's sample, the nearer the larger that sample is.
+    """
+    centres = {cohort: sum(units) / (len(units) + 1) for cohort, (_, units) in sample.items()}
+
+    def sides(embeddings: pa.Array, cohorts: pa.Array) -> pa.Array:
         codes = np.zeros((len(embeddings), len(trees)), np.int64)
         lengths = embeddings.value_lengths().to_numpy()
         for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
+            rows, origin = np.flatnonzero(lengths == length), np.zeros(length)
             units = _unit_vectors(embeddings.take(rows))
+            units -= [centres.get(cohort, origin) for cohort in cohorts.take(rows).to_pylist()]
             for column, tree in enumerate(trees):
                 planes = np.random.default_rng(tree).normal(size=(length, _PLANES))
                 codes[rows, column] = (units @ planes > 0) @ (1 << np.arange(_PLANES))
         offsets = np.arange(len(codes) + 1, dtype=np.int32) * len(trees)
         return pa.ListArray.from_arrays(offsets, codes.ravel())
 
-    coded = F.posexplode(F.arrow_udf(sides, "array<long>")("embedding")).alias("tree", "code")
+    codes = F.arrow_udf(sides, "array<long>")("embedding", "cohort")
+    coded = F.posexplode(codes).alias("tree", "code")
     depth = F.greatest(F.ceil(F.log2(F.col("count") / descent.leaf_size)), F.lit(0))
     leaf = F.xxhash64("cohort", "tree", F.col("code") % F.pow(2, depth).cast("long"))
     return points.select("node", "cohort", "count", coded).select(leaf.alias("group"), "node")
@@ -151,14 +171,20 @@ def _leaves(points: DataFrame, trees: range, descent: Descent) -> DataFrame:
 def _introductions(graph: DataFrame, seed: int, descent: Descent) -> DataFrame:
     """``group, node``: each vector with a sample of its neighbours and those that sampled it.
 
-    Links come first, and all vectors sample in the same random order. The members of a dense
-    cluster thus pick the same few hosts and meet there, instead of meeting at every member.
+    All vectors sample in the same random order, links first. Each also visits the very first among
+    its links' links. The members of a dense cluster thus pick the same few hosts and all meet
+    there, instead of meeting again at every member.
     """
-    order = F.col("cosine") < descent.threshold, F.xxhash64("other", F.lit(seed))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(*order))
+    is_link, draw = F.col("cosine") >= descent.threshold, F.xxhash64("other", F.lit(seed))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(~is_link, draw))
     sampled = graph.withColumn("rank", rank).where(F.col("rank") <= descent.introduced)
     visits = F.stack(F.lit(3), "node", "node", "node", "other", "other", "node")
-    return sampled.select(visits.alias("group", "node")).distinct()
+
+    # Links run both ways, so a vector can pass its own first link on to all the others.
+    first = F.min(F.struct(draw, "other")).over(Window.partitionBy("node"))
+    passed_on = graph.where(is_link).select(F.col("other").alias("node"), first.alias("host"))
+    hosts = passed_on.groupBy("node").agg(F.min("host")["other"].alias("group"))
+    return sampled.select(visits.alias("group", "node")).unionByName(hosts).distinct()
 
 
 def _improved(
@@ -213,9 +239,9 @@ def _compare(
             yield pa.record_batch(list(edges), names=["node", "other", "cosine"])
 
 
-def _true_degrees(points: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
+def _true_degrees(points: DataFrame, sample: _Cohorts, threshold: float) -> DataFrame:
     """``node, expected``: by brute force, the links of each sampled vector that has any."""
-    shared = points.sparkSession.sparkContext.broadcast(_by_cohort(sample))
+    shared = points.sparkSession.sparkContext.broadcast(sample)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,8 +268,7 @@ def _audit(links: DataFrame, expected: DataFrame) -> tuple[float, int, int]:
     return degrees.agg(recall, F.coalesce(F.sum(found), F.lit(0)), F.count("count")).first()
 
 
-def _by_cohort(points: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """The nodes and unit vectors of each cohort."""
+def _by_cohort(points: pa.Table) -> _Cohorts:
     points = points.sort_by("cohort")
     nodes, embeddings = points["node"].to_numpy(), points["embedding"].combine_chunks()
     cohorts, starts = np.unique(points["cohort"].to_numpy(), return_index=True)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.llm import queries
+from legwork.llm import neighbours, queries
 from legwork.llm.neighbours import Descent, find_near_duplicates
 from legwork.session import literal_frame
 from tests.llm import corpus
@@ -64,6 +64,16 @@ def test_introductions_raise_a_poor_recall_and_the_audit_measures_it(spark, plan
     assert "recall is only" in caplog.text
 
 
+def test_vectors_in_a_narrow_cone_still_fall_into_small_leaves(spark):
+    vectors = np.random.default_rng(1).normal(4, 1, (2000, 32))
+    rows = [(node, 0, len(vectors), vector.tolist()) for node, vector in enumerate(vectors)]
+    columns = "node long, cohort long, count long, embedding array<double>"
+    points = literal_frame(spark, rows, columns)
+    sample = neighbours._by_cohort(points.limit(200).toArrow())
+    leaves = neighbours._leaves(points, sample, range(3), Descent()).groupBy("group").count()
+    assert leaves.agg(F.max("count")).first()[0] < 200
+
+
 def test_odd_vectors_link_with_nothing_and_labels_keep_vectors_apart(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
