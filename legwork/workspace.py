@@ -4,7 +4,6 @@ Nothing here lives on a single machine, so a lost executor costs only its runnin
 """
 
 import itertools
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -22,15 +21,10 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share.
-
-    It is the session's checkpoint folder. A session without one uses the folder in the environment
-    variable ``LEGWORK_SCRATCH_DIR``, or else a folder in its warehouse.
-    """
+    """The folder that all executors share: the checkpoint folder, or else one in the warehouse."""
     return (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
-        or os.environ.get("LEGWORK_SCRATCH_DIR")
         or f"{spark.conf.get('spark.sql.warehouse.dir')}/legwork-scratch"
     )
 

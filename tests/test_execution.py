@@ -120,12 +120,9 @@ def test_scratch_folders_lie_in_the_shared_folder_and_survive_only_failures(spar
     assert not filesystem.exists(spark, done)
 
 
-def test_a_session_without_a_shared_folder_uses_its_warehouse_and_no_local_disk(monkeypatch):
+def test_a_session_without_a_shared_folder_uses_its_warehouse_and_no_local_disk():
     settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
     session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=str))
-    monkeypatch.delenv("LEGWORK_SCRATCH_DIR", raising=False)
     assert workspace.shared_root(session) == "hdfs:///warehouse/legwork-scratch"
-    monkeypatch.setenv("LEGWORK_SCRATCH_DIR", "hdfs:///scratch")
-    assert workspace.shared_root(session) == "hdfs:///scratch"
     settings["spark.checkpoint.dir"] = "hdfs:///checkpoints"
     assert workspace.shared_root(session) == "hdfs:///checkpoints"
