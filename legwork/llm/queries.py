@@ -53,14 +53,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     documents = read_dataset(spark, sf_dir, "documents")
     pieces = packing.pack_documents(documents, tokenizer_file(PACKING_TOKENIZER))
-    return with_checksums(pieces).drop("token_ids")
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with ``ids_crc32``, by which a reader can check their tokens."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    place = "doc_tokens", "sequence_id", "offset"
-    return pieces.select("doc_id", "start", "length", checksum, *place, "copy", "token_ids")
+    return packing.with_checksums(pieces).drop("token_ids")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
