@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from legwork.llm import language, mixing, packing, secret_scan, simhash
 from legwork.llm.bpe import tokenizer_file
 from legwork.llm.documents import unused_name
-from legwork.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, with_checksums
+from legwork.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS
 from legwork.sources.datasets import read_dataset
 from legwork.workspace import new_folder, save_table, scratch_tables
 
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, repeats included, and pack it with related ones: one row per piece."""
-    return with_checksums(packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)))
+    return packing.with_checksums(packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
 STAGES = [
