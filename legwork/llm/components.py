@@ -7,20 +7,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legwork.llm.documents import lookup_by
 from legwork.workspace import materialize
 
 LINK_COLUMNS = "node long, other long"
+LINKS_PER_TASK = 250_000
 
 
-def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def label_components(
+    nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Add ``root`` and ``component_id`` to ``nodes``, which have ``node`` and ``first_id``.
 
     ``links`` holds ``node, other`` in either direction. The root is the smallest node reachable and
     the component's id the smallest ``first_id`` reachable, both including the node's own.
     """
-    roots = _stars(links).withColumnRenamed("other", "root")
+    roots = _stars(links, links_per_task).withColumnRenamed("other", "root")
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    names = lookup_by(rooted, "root", F.min("first_id").alias("component_id"))
     return rooted.join(names, "root")
 
 
@@ -39,42 +43,44 @@ def spanning_links(nodes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[members], "other": nodes[labels[members]]})
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def _stars(links: DataFrame, links_per_task: int) -> DataFrame:
     """Rewire the links until each leads from a node straight to the smallest of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014). Each is an
     aggregate and a join, so no task has to gather a hub's neighbours.
     """
-    links = materialize(_contract(links.distinct()))
+    links = _contract(links, links_per_task)
     while not _are_stars(links):
-        links = materialize(_contract(_small_star(_large_star(links))))
+        links = _contract(_small_star(_large_star(links)), links_per_task)
     return links
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Solve each batch of links on its own, which saves rounds. Links then point downwards."""
+def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Solve even shares of the links apart, which saves rounds. Links then point downwards."""
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([column.to_numpy() for column in batch.columns])
+        if share := list(batches):
+            ends = np.concatenate([end.to_numpy() for end in pa.concat_batches(share).columns])
             nodes, positions = np.unique(ends, return_inverse=True)
             labels = np.arange(len(nodes))
             unite(labels, *positions.reshape(2, -1))
             yield spanning_links(nodes, labels)
 
-    return links.select("node", "other").mapInArrow(solve, LINK_COLUMNS).distinct()
+    links = materialize(links.select("node", "other").distinct())
+    shares = links.repartition(links.count() // links_per_task + 1)
+    return materialize(shares.mapInArrow(solve, LINK_COLUMNS).distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that end's own smallest neighbour."""
-    lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
+    lowest = lookup_by(links, "node", F.min("other")).toDF("other", "lowest")
     moved = links.join(lowest, "other", "left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
+    lowest = lookup_by(links, "node", F.min("other").alias("lowest"))
     siblings = links.join(lowest, "node").select("other", "lowest")
     return lowest.union(siblings).toDF("node", "other")
 
