@@ -7,6 +7,7 @@ what they miss: mistyped card numbers, phone numbers without a country code, dis
 import re
 import string
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _OCTET = re.compile(r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])")
 
+# The least that a tagged span must hold to be of its kind: an "at", or enough digits.
+_EVIDENCE = {
+    "email": re.compile(r".(@|\Wat\W).", re.IGNORECASE),
+    "ip": re.compile(r"(\d\D*){4}"),
+    "card": re.compile(r"(\d\D*){12}"),
+    "phone": re.compile(r"(\d\D*){7}"),
+}
+
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the patterns' ``base_spans`` and the tagger's ``added_spans`` to every row.
@@ -32,14 +41,14 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     of its kind. A null or empty text has no spans, equal texts have the same, and columns with the
     new names are replaced.
     """
-    return with_spans(documents, _find_by_pattern, tagger.find)
+    return with_spans(documents, _find_by_pattern, partial(_find_by_tagger, tagger))
 
 
 def redact_personal_data(
     documents: DataFrame, tagger: Tagger, mark: str = "[PERSONAL]"
 ) -> DataFrame:
     """The same rows and columns, with ``mark`` for every finding in ``text``. Null stays null."""
-    return redact_spans(documents, _find_by_pattern, tagger.find, mark)
+    return redact_spans(documents, _find_by_pattern, partial(_find_by_tagger, tagger), mark)
 
 
 def pattern_spans(text: str, check_cards: bool = True) -> list[Span]:
@@ -66,6 +75,17 @@ def _find_by_pattern(texts: Texts) -> list[list[Span]]:
     return list(map(pattern_spans, texts.array.to_pylist()))
 
 
+def _find_by_tagger(tagger: Tagger, texts: Texts) -> list[list[Span]]:
+    """The tagged spans, without the fragments that unfamiliar text can provoke."""
+
+    def has_evidence(text: str, span: Span) -> bool:
+        evidence = _EVIDENCE.get(span.kind)
+        return evidence is None or bool(evidence.search(text, span.start, span.end))
+
+    tagged = zip(texts.array.to_pylist(), tagger.find(texts))
+    return [[span for span in spans if has_evidence(text, span)] for text, spans in tagged]
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Find each domain and extend it to the left. A search from the left would be quadratic."""
     searched = 0

@@ -6,6 +6,7 @@ their surroundings rather than the patterns. Examples labelled by hand can be ad
 """
 
 import re
+import string
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ SAMPLE_SIZE = 6000
 
 _EXCERPT_LENGTH = 90
 
-# Templates. "#" is a digit, "N" a number up to 255, "X" a hex digit, "W" a word, "T" a top domain.
+# Templates. "#" is a digit, "N" a number up to 255, "X" a hex digit, "W" a word, "T" a top domain
+# and "P" a punctuation mark.
 _SPELLINGS = {
     "email": ["W@W.T", "W.W@W.T", "W_W##@W.W.T", "W.##@W#.W.T", "W[at]W[dot]T", "W.W(at)W.T"],
     "ip": ["N.N.N.N", "N.N.#.N", "##.#.#.N", "N[.]N[.]N[.]N"],
@@ -47,6 +49,7 @@ _LOOK_ALIKES = [
     *("@W", "W.T", "www.W.T", "https://W.T/W", "W_W", "W-W", "W##", "(W)", "[W]", "W(W)"),
     *("X" * 12, "X" * 32, '"' + "X" * 40 + '"', "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX"),
     *("W's", "W;", "W?", "W: W", "<W>", "{W}", "W = W", "W + W", "W/W", "~W^", "`W\\", "“W” —"),
+    *("WP", "PW", "WPW", "WPWP", "PWPWP", "WPWPWPP", "W.W(W)", "W_W.W", "__W__", "W[W]", "P #"),
 ]
 _TOP_DOMAINS = ["com", "org", "net", "de", "fr", "es", "co.uk"]
 _SURROUNDINGS = [("", "")] * 8 + [("", end) for end in ".,.,;!"] + ["()", "<>", '""']
@@ -103,7 +106,7 @@ def _with_invented_values(prose: list[str], words: list[str], random: Random) ->
             before, after = random.choice(_SURROUNDINGS)
             spans.append(Span(kind, len(text + before), len(text + before + value)))
             text += f"{before}{value}{after} "
-        elif chance < 0.3:
+        elif chance < 0.4:
             text += _fill(random.choice(_LOOK_ALIKES), words, random) + " "
     return text + random.choice(words), spans
 
@@ -115,5 +118,6 @@ def _fill(template: str, words: list[str], random: Random) -> str:
         "X": "0123456789abcdef",
         "W": words,
         "T": _TOP_DOMAINS,
+        "P": string.punctuation.replace("@", "") + "()[]._" * 3,
     }
     return "".join(str(random.choice(choices.get(symbol, symbol))) for symbol in template)

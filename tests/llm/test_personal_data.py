@@ -94,6 +94,15 @@ def test_unseen_documents_lose_their_personal_data_and_clean_ones_are_left_alone
     assert hits >= 0.95 * sum(map(len, truth)) > 30
 
 
+def test_code_and_everyday_numbers_are_not_personal_data(spark, trained):
+    texts = [
+        "for item in target_list: self.__setitem__(item.key, pattern.search(data)[0] + 1)",
+        "On 2024-03-01 at 10:45 we paid $120.50 (17%) for version 3.11.2 of www.example.org.",
+    ]
+    found = personal_data.find_personal_data(corpus.documents(spark, texts), trained)
+    assert [row.added_spans for row in found.collect()] == [[], []]
+
+
 def test_a_span_is_whole_wherever_it_lies_among_the_windows(trained):
     value, filler = "4111 1111 1111 1112", corpus.prose(200, 1)
     starts = [0, *range(300, 400), 1000]
