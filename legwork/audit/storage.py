@@ -1,4 +1,4 @@
-"""Reports on a storage listing: ``object_key, size_bytes, modified_at`` for every stored file.
+"""Reports on a storage listing: ``object_key`` and ``size_bytes`` for every stored file.
 
 The listing may be an object store's inventory or come from ``objects.list_objects``. An object's
 date is the one in its key. Keys of other layouts, or with impossible dates, are ignored.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from legwork.audit.table import TARGET_FILE_BYTES, with_too_many_files
 from legwork.functions import present
-from legwork.sources.layout import whole_files
+from legwork.sources.layout import part_at
 from legwork.sources.raw import is_csv
 from legwork.workspace import materialize
 
@@ -56,13 +56,13 @@ def _bytes_if(condition: Column) -> Column:
 def landing_census(listing: DataFrame, zones: Zones = DEFAULT_ZONES) -> DataFrame:
     """For every date from the first landing to the last, gaps included: what has landed."""
     has_records = is_csv("object_key") & (F.col("size_bytes") > 0)
-    files = whole_files(listing.where(F.col("object_key").startswith(zones.raw_prefix)))
+    opens_file = part_at("object_key") == 0
     landed = materialize(
-        locate_objects(files, zones)
+        locate_objects(listing.where(F.col("object_key").startswith(zones.raw_prefix)), zones)
         .groupBy(F.col("object_date").alias("ingest_date"))
         .agg(
-            F.count("*").alias("object_count"),
-            F.count_if(has_records).alias("csv_files"),
+            F.count_if(opens_file).alias("object_count"),
+            F.count_if(opens_file & has_records).alias("csv_files"),
             _bytes_if(has_records).alias("csv_bytes"),
         )
     )

@@ -36,7 +36,7 @@ MAX_FIRST_LINE_BYTES = 2**16
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK_BYTES = 8 * 2**20
 _ENTRIES_PER_BATCH = 10_000
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _ENTRY_COLUMNS = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 _ENTRY_SCHEMA = pa.schema(
     {

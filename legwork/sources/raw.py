@@ -149,7 +149,8 @@ def reporting_malformed_input() -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        if refusal := re.search(f"{_REFUSAL}(.*?)( SQLSTATE.*)?$", str(error), re.MULTILINE):
+        # Other errors may quote the plan, and with it the refusal's unfilled template.
+        if refusal := re.search(f"(?m){_REFUSAL}(?!%s)(.*?)( SQLSTATE.*)?$", str(error)):
             raise MalformedInput(refusal[1]) from error
         raise
 
