@@ -29,7 +29,7 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The UTF-8 bytes with which white space outside ASCII can begin.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _LETTERS = byte_classes(lambda byte: chr(byte) in string.ascii_letters)
-_PROBE = "It's  a PROBE,\n\n(of 1234.5 Été-wörds)...\nx\t中文 é  end-to-end!  "
+_PROBE = "It's  a PROBE,\n\n(of 1234.5 Été-wörds)...\nx\t中文 e\u0301\u00a0 end-to-end!  "
 
 
 def tokenizer_file(name: str) -> str:

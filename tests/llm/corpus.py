@@ -59,7 +59,7 @@ def odd_rows() -> list[tuple]:
         (8, prose(80, 7), None, "news"),
         (None, prose(80, 9, "es"), "es", None),
         (None, None, None, None),
-        (-9, "É́t é 中文 🙂 \x00 İ x <|endoftext|> ΟΔΟΣ", "en", "Ünï"),
+        (-9, "É\u0301t\u00a0é 中文 🙂 \x00 İ\u2028x <|endoftext|> ΟΔΟΣ", "en", "Ünï"),
     ]
 
 

@@ -44,7 +44,7 @@ def test_the_whole_text_decides_whatever_its_case_and_symbols(spark, model):
 
 
 def test_a_text_without_a_letter_is_undetermined(spark, model):
-    texts = [None, "", "12 + 34 = 46!", "🙂 ́ Ⅳ ²"]
+    texts = [None, "", "12 + 34 = 46!", "🙂 \u0301 Ⅳ ²"]
     assert predictions(spark, model, texts) == [("und", 0.0)] * 4
 
 

@@ -30,7 +30,7 @@ def weights(spark, **by_source):
 
 def test_targets_match_brute_force_and_are_met_to_half_a_document(spark, tmp_path):
     given = [(100 + r["doc_id"], r["text"], "en", r["source"]) for r in corpus.given_documents()]
-    given += [(50, "", "en", "blank"), (51, "a b", "en", "￿"), (52, "a b c", "en", "🙂")]
+    given += [(50, "", "en", "blank"), (51, "a b", "en", "\uffff"), (52, "a b c", "en", "🙂")]
     table = corpus.odd_documents(spark).unionByName(corpus.documents(spark, given), True)
     sizes = Counter()
     for _, text, _, source in corpus.odd_rows() + given:

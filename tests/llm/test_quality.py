@@ -27,7 +27,7 @@ def plain_measures(text: str | None) -> tuple:
 def test_base_measures_match_brute_force(spark):
     eight = corpus.prose(8, 1)
     texts = [row["text"] for row in corpus.given_documents()]
-    texts += ["a\na\n \n \na\r\nA\n \n ", "x " * 8, "x " * 9, f"{eight} {eight.upper()}"]
+    texts += ["a\na\n \n \na\r\nA\n\u00a0\n\u00a0", "x " * 8, "x " * 9, f"{eight} {eight.upper()}"]
     texts += [f"{corpus.prose(15, 2)} {corpus.prose(n, 3)} {corpus.prose(15, 2)}" for n in (69, 70)]
     table = corpus.odd_documents(spark).unionByName(corpus.documents(spark, texts), True)
     rows = quality.assess_quality(table, quality.fit_log_ratios(table, table)).collect()

@@ -13,8 +13,8 @@ from legwork.llm.token_counts import count_tokens
 from tests.llm import corpus
 
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\u0085", "\x1c", "\x00"),
-    *("a", "aaa", "The", "ÉTÉ", "é", "́", "İ", "ΟΔΟΣ", "ß", "中", "🙂", "̸"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2028", "\u3000", "\u0085", "\x1c", "\x00"),
+    *("a", "aaa", "The", "ÉTÉ", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "ß", "中", "🙂", "\u0338"),
     *("'s", "'LL", "'", ".", "...", "!", "-", "<", "|", ">", "=", "12", "²"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
