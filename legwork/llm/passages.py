@@ -116,7 +116,9 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     In each batch only a signature's first window, which counts its ``peers``, has to meet those of
     the other batches. The rest are known to be shared and are spread out by document.
     """
-    windows = texts.mapInArrow(partial(_windows_of, search=search), _WINDOWS)
+    # A task that is run again must form the same batches, whatever order its rows arrive in.
+    ordered = texts.sortWithinPartitions("key.hash", "key.doc_id")
+    windows = ordered.mapInArrow(partial(_windows_of, search=search), _WINDOWS)
     follows = F.col("peers") == 0
     meeting = Window.partitionBy("signature", F.when(follows, F.hash("doc_id", "hash")))
     return (
