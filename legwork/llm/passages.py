@@ -29,7 +29,14 @@ from legwork.llm.compact_windows import (
     join_intervals,
     verify,
 )
-from legwork.llm.documents import document_key, spread, unused_name, whole_text, words_of
+from legwork.llm.documents import (
+    document_key,
+    lookup_by,
+    spread,
+    unused_name,
+    whole_text,
+    words_of,
+)
 from legwork.llm.texts import Texts, in_batches
 from legwork.workspace import materialize, scratch_tables
 
@@ -76,13 +83,13 @@ def remove_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()
     )
     key, marks, result = unused_name(), unused_name(), unused_name()
     # With one range for each start, even a much-copied document has no more ranges than words.
-    ranges = (
+    longest = (
         repeats.select(F.inline(roles))
-        .groupBy("key", "start", "cut", "doc_id")
+        .groupBy(F.col("key").alias(key), "start", "cut", "doc_id")
         .agg(F.max("end").alias("end"))
-        .groupBy(F.col("key").alias(key))
-        .agg(F.collect_list(F.struct("start", "end", "cut", "doc_id")).alias(marks))
     )
+    mark = F.struct("start", "end", "cut", "doc_id")
+    ranges = lookup_by(longest, key, F.collect_list(mark).alias(marks))
     cut = F.arrow_udf(_cut_texts, _CUT).asNondeterministic()
     sources = F.array_sort(F.array_distinct(F.array_compact(F.col(marks)["doc_id"])))
     columns = {
@@ -153,7 +160,7 @@ def _windows_of(
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """For each document, the stretches to verify and the starts that might be hidden repeats."""
     place = F.struct("key", "first", "stop")
-    earliest = windows.groupBy("signature").agg(F.min(place).alias("earliest"))
+    earliest = lookup_by(windows, "signature", F.min(place).alias("earliest"))
     source = (F.col("earliest")[name].alias(f"source_{name}") for name in ("key", "first", "stop"))
     matches = (
         windows.join(earliest, "signature")
@@ -243,9 +250,8 @@ def _hidden_repeats(verified: DataFrame, search: PassageSearch) -> DataFrame:
     )
     place = F.struct(F.col("key").alias("source"), F.col("start").alias("source_start"))
     earliest = (
-        passages.groupBy("digest")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+        lookup_by(passages, "digest", F.min(place).alias("earliest"), F.count("*").alias("seen"))
+        .where("seen > 1")
         .select("digest", "earliest.*")
     )
     shift = F.col("source_start") - F.col("start")
