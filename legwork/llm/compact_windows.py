@@ -119,24 +119,30 @@ def verify(
     outermost shared shingles so that no innocent words at the edges count as repeated.
     """
     width = search.width
-    kinds, numbered = np.unique(np.concatenate((own, source)), return_inverse=True)
-    own_kinds, source_kinds = np.split(numbered.astype(np.int32), [len(own)])
-    counts = np.bincount(source_kinds, minlength=len(kinds))[own_kinds]
-    places = np.full(len(kinds), len(source))
-    np.minimum.at(places, source_kinds, np.arange(len(source)))
-    places = places[own_kinds]
-
-    verbatim = np.isin(arrays.window_hashes(own, width), arrays.window_hashes(source, width))
+    if np.array_equal(own, source):
+        words = len(own) + search.shingle_words - 1
+        return [Repeat(0, words, 0, words)], np.ones(len(own) - width + 1, bool)
+
+    known, digests = np.sort(arrays.window_hashes(source, width)), arrays.window_hashes(own, width)
+    verbatim = known.take(known.searchsorted(digests), mode="clip") == digests
+    counts, places = _occurrences(own, source)
+
     matching = verbatim.copy()
     # Any other passage is aligned by its next shingle that the source has, if possible only once.
     anchors = np.flatnonzero(counts == 1 if (counts == 1).any() else counts)
     others = np.flatnonzero(~verbatim) if len(anchors) else anchors
+    own_repeats, source_repeats = _has_repeat(own, width), _has_repeat(source, width)
     for first in range(0, len(others), _PASSAGES_AT_ONCE):
         starts = others[first : first + _PASSAGES_AT_ONCE]
-        anchor = anchors.take(np.searchsorted(anchors, starts), mode="clip")
-        aligned = np.clip(places[anchor] - anchor + starts, 0, len(source) - width)
-        passages = sliding_window_view(own_kinds, width)[starts]
-        similarity = _jaccard(passages, sliding_window_view(source_kinds, width)[aligned])
+        anchor = anchors.take(anchors.searchsorted(starts), mode="clip")
+        aligned = (places[anchor] - anchor + starts).clip(0, len(source) - width)
+        distances = places[starts[:, None] + np.arange(width)] - aligned[:, None]
+        common = ((distances >= 0) & (distances < width)).sum(axis=1)
+        similarity = common / (2 * width - common)
+        # Counting is exact unless a shingle occurs twice. Only then are the sets sorted out.
+        if (hard := own_repeats[starts] | source_repeats[aligned]).any():
+            passages = sliding_window_view(own, width)[starts[hard]]
+            similarity[hard] = _jaccard(passages, sliding_window_view(source, width)[aligned[hard]])
         matching[starts] = similarity >= search.min_similarity
 
     starts, repeats = np.flatnonzero(matching), []
@@ -168,6 +174,20 @@ def _wide_nodes(
     return np.concatenate(nodes, axis=1)
 
 
+def _occurrences(wanted: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each wanted shingle is among the ``shingles``, and its first place there or -1."""
+    order = shingles.argsort(kind="stable")
+    first, end = (shingles[order].searchsorted(wanted, side) for side in ("left", "right"))
+    return end - first, np.where(end > first, order.take(first, mode="clip"), -1)
+
+
+def _has_repeat(shingles: np.ndarray, width: int) -> np.ndarray:
+    """Which passages hold a shingle that occurs more than once in the sequence."""
+    ordered = np.sort(shingles)
+    so_far = arrays.offsets_of(np.isin(shingles, ordered[1:][ordered[1:] == ordered[:-1]]))
+    return so_far[width:] > so_far[:-width]
+
+
 def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The similarity of the sets in each pair of rows."""
 

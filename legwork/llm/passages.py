@@ -10,12 +10,12 @@
    words, so no verbatim repeat is ever missed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,7 +35,7 @@ from legwork.llm.documents import (
     spread,
     unused_name,
     whole_text,
-    words_of,
+    with_measures,
 )
 from legwork.llm.texts import Texts, in_batches
 from legwork.workspace import materialize, scratch_tables
@@ -46,6 +46,7 @@ _WINDOWS = "signature long, doc_id long, hash long, first int, stop int, peers i
 _CANDIDATES = f"key {_KEY}, candidates array<{_REPEAT}>, doubtful array<array<int>>"
 _VERIFIED = f"key {_KEY}, repeats array<{_REPEAT}>, starts array<int>, digests array<long>"
 _CUT = "text string, removed_words long, repeated_words long"
+_WORD_HASH = np.dtype("<u4")
 
 
 def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -112,7 +113,8 @@ def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
     with scratch_tables(documents.sparkSession, "passages") as store:
         windows = store(_shared_windows(texts, search))
         candidates = store(_candidates(windows, search))
-        verified = store(_verified(candidates, texts, search))
+        words = store(_hashed_words(texts, candidates))
+        verified = store(_verified(candidates, words, search))
         repeats = verified.select("key", F.inline("repeats"))
         return materialize(repeats.unionByName(_hidden_repeats(verified, search)))
 
@@ -197,39 +199,49 @@ def _join_matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict
             yield {"key": key, "candidates": candidates, "doubtful": doubtful}
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each document's repeats, and a digest of each doubtful passage that is not a known copy."""
-    wanted = candidates.select("key", F.inline("candidates"))
-    involved = candidates.select("key").union(wanted.select("source")).distinct()
-    texts = materialize(texts.join(involved, "key", "left_semi").distinct())
+def _hashed_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The documents to verify, with four bytes for each word, so that a stretch is a substring."""
+    named = F.explode(F.array_append("candidates.source", F.col("key"))).alias("key")
+    involved = candidates.select(named).distinct()
+
+    def measure(some: Texts) -> dict:
+        words = some.tokens()
+        hashes = some.hashes(words, fold_case=True).astype(_WORD_HASH)
+        return {"words": [part.tobytes() for part in np.split(hashes, words.offsets[1:-1])]}
+
+    wanted = texts.dropDuplicates(["key"]).join(involved, "key", "left_semi")
+    return with_measures(wanted, measure, "words binary").drop("text")
+
 
-    length = F.col("source_end") - F.col("source_start")
-    words = F.slice(words_of(F.col("text")), F.col("source_start") + 1, length)
-    quote = F.struct("source", *Repeat._fields, F.array_join(words, " ").alias("quote"))
+def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each document's repeats, and a digest of each doubtful passage that is not a known copy."""
+    start, end = (F.col(name) * _WORD_HASH.itemsize for name in ("source_start", "source_end"))
+    stretch = F.substring("words", start + 1, end - start).alias("words")
     quotes = (
-        wanted.join(texts.withColumnRenamed("key", "source"), "source")
+        candidates.select("key", F.inline("candidates"))
+        .join(words.withColumnRenamed("key", "source"), "source")
         .groupBy("key")
-        .agg(F.collect_list(quote).alias("quotes"))
+        .agg(F.collect_list(F.struct("source", *Repeat._fields, stretch)).alias("quotes"))
     )
     # Spark guesses the size of the quotes from that of the candidates, and might broadcast them.
     cases = candidates.select("key", "doubtful").join(quotes.hint("merge"), "key", "left")
-    return _map_rows(cases.join(texts, "key"), partial(_verify_cases, search=search), _VERIFIED)
+    return _map_rows(cases.join(words, "key"), partial(_verify_cases, search=search), _VERIFIED)
 
 
 def _verify_cases(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
-    for row in range(len(batch)):
-        (case,) = batch.slice(row, 1).to_pylist()
-        quotes = case["quotes"] or []
-        texts = Texts(pa.array([case["text"], *(quote["quote"] for quote in quotes)]))
-        shingles, offsets = search.shingles(texts)
-        own, *sources = np.split(shingles, offsets[1:-1])
+    def shingles(words: bytes) -> np.ndarray:
+        hashes = np.frombuffer(words, _WORD_HASH).astype(np.uint64)
+        return arrays.window_hashes(hashes, search.shingle_words)
+
+    for case in batch.to_pylist():
+        own = shingles(case["words"])
         doubtful, repeats = np.zeros(len(own), bool), []
         for first, stop in case["doubtful"]:
             doubtful[first:stop] = True
-        for quote, source in zip(quotes, sources):
+        for quote in case["quotes"] or ():
             here, there = quote["start"], quote["source_start"]
             stretch = own[here : quote["end"] - search.shingle_words + 1]
-            found, verbatim = verify(stretch, source, search)
+            found, verbatim = verify(stretch, shingles(quote["words"]), search)
             doubtful[here + np.flatnonzero(verbatim)] = False
             shift = here, here, there, there
             repeats += [(quote["source"], *np.add(repeat, shift).tolist()) for repeat in found]
@@ -264,19 +276,17 @@ def _hidden_repeats(verified: DataFrame, search: PassageSearch) -> DataFrame:
         .groupBy("key", "source", "shift", "run")
         .agg(
             F.min("start").alias("start"),
-            _end_of_last("start", search).alias("end"),
+            (F.max("start") + search.min_words).alias("end"),
             F.min("source_start").alias("source_start"),
-            _end_of_last("source_start", search).alias("source_end"),
+            (F.max("source_start") + search.min_words).alias("source_end"),
         )
         .drop("shift", "run")
     )
 
 
-def _end_of_last(start: str, search: PassageSearch) -> Column:
-    return F.max(start) + search.min_words
-
-
-def _map_rows(rows: DataFrame, function, columns: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]], columns: str
+) -> DataFrame:
     """Apply a function that turns a batch into rows given as dictionaries."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
