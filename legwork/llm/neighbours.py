@@ -73,8 +73,7 @@ def find_near_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> Da
     with scratch_tables(vectors.sparkSession, "neighbours") as store:
         points = store(_distinct_points(usable))
         links, recall = _descend(points, descent, store)
-        copies = points.select(F.col("node").alias("other"), "copies")
-        degrees = links.join(copies, "other").groupBy("node").agg(F.sum("copies").alias("linked"))
+        degrees = _linked_rows(links, points)
         labelled = components.label_components(
             points.select("node", "first_id"), links.where("node > other")
         )
@@ -108,6 +107,14 @@ def _distinct_points(usable: DataFrame) -> DataFrame:
     )
 
 
+def _linked_rows(links: DataFrame, points: DataFrame) -> DataFrame:
+    """``node, linked``: one for each link, and one for each further copy at its other end."""
+    copied = points.where("copies > 1").selectExpr("node AS other", "copies - 1 AS rows")
+    further = links.join(copied, "other").select("node", "rows")
+    counted = further.union(links.select("node", F.lit(1)))
+    return counted.groupBy("node").agg(F.sum("rows").alias("linked"))
+
+
 def _descend(points: DataFrame, descent: Descent, store: Store) -> tuple[DataFrame, float]:
     """The links ``node, other`` in both directions, and their audited recall."""
     points = points.select("node", "cohort", "embedding")
