@@ -56,7 +56,7 @@ def _stars(links: DataFrame, links_per_task: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Solve even shares of the links apart, which saves rounds. Links then point downwards."""
+    """Solve even shares of the links apart, which saves passes. Links then point downwards."""
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):

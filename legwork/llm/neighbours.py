@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a list of its nearest known neighbours. Random projections give the first lists.
-In each round, a vector introduces its neighbours and those that list it to each other, and all keep
+In each pass, a vector introduces its neighbours and those that list it to each other, and all keep
 the best they have met. A list that is filled with links is doubled, so no link is pushed out. The
-rounds end when they stop finding links and an audit against brute force confirms the recall.
+passes end when they stop finding links and an audit against brute force confirms the recall.
 """
 
 import logging
@@ -27,7 +27,7 @@ _log = logging.getLogger(__name__)
 _EDGES = "node long, other long, cosine double"
 _PLANES = 48
 _COSINES_AT_ONCE = 2**20
-# A round that adds less than this share to the links and to the linked vectors has converged.
+# A pass that adds less than this share to the links and to the linked vectors has converged.
 _NEGLIGIBLE_GAIN = 0.001
 
 # The nodes and unit vectors of each cohort.
@@ -38,9 +38,9 @@ _Cohorts = dict[int, tuple[np.ndarray, np.ndarray]]
 class Descent:
     """The settings of the search.
 
-    ``neighbours`` is the first length of a list, of which ``introduced`` take part in a round. The
+    ``neighbours`` is the first length of a list, of which ``introduced`` take part in a pass. The
     first lists come from ``first_trees`` random partitions into leaves of about ``leaf_size``, and
-    each round adds ``further_trees``. The audit compares ``audit_size`` vectors with all others.
+    each pass adds ``further_trees``. The audit compares ``audit_size`` vectors with all others.
     """
 
     threshold: float = 0.98
@@ -52,7 +52,7 @@ class Descent:
     tile_rows: int = 1024
     audit_size: int = 2000
     min_recall: float = 0.99
-    max_rounds: int = 20
+    max_passes: int = 20
 
 
 def find_near_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -61,7 +61,7 @@ def find_near_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> Da
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked to it directly),
     ``component_id`` (the smallest id reachable), ``kept`` (whether that is its own) and the
     ``audited_recall``. Cosines are exact in double precision, so no link is false. If the recall is
-    still too low after the last round, a warning is logged.
+    still too low after the last pass, a warning is logged.
 
     Only vectors of equal label and length are compared. One whose label is null, or which is null,
     empty or zero or has a null or non-finite component, links with nothing. Equal vectors are
@@ -125,19 +125,20 @@ def _descend(points: DataFrame, descent: Descent, store: Store) -> tuple[DataFra
     counted = points.join(broadcast_if_small(cohorts, cohorts.count()), "cohort")
 
     graph = literal_frame(points.sparkSession, [], _EDGES)
-    meetings, trees, progress = _random_groups(counted, descent), range(descent.first_trees), None
-    for _ in range(descent.max_rounds + 1):
+    meetings, trees = _random_groups(counted, descent), range(descent.first_trees)
+    before = None
+    for _ in range(descent.max_passes + 1):
         groups = meetings.union(_leaves(counted, sample, trees, descent))
         graph = store(_improved(graph, points, store(groups), descent))
         links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other")
-        before, (recall, *progress) = progress, _audit(links, expected)
-        settled = before and np.all(np.array(before) * (1 + _NEGLIGIBLE_GAIN) >= progress)
+        recall, found = _audit(links, expected)
+        settled = before is not None and all(found <= before * (1 + _NEGLIGIBLE_GAIN))
         if settled and recall >= descent.min_recall:
             break
-        meetings = _introductions(graph, trees.stop, descent)
+        before, meetings = found, _introductions(graph, trees.stop, descent)
         trees = range(trees.stop, trees.stop + descent.further_trees)
     if recall < descent.min_recall:
-        _log.warning("recall is only %.3f after %d rounds", recall, descent.max_rounds)
+        _log.warning("recall is only %.3f after %d passes", recall, descent.max_passes)
     return links, recall
 
 
@@ -267,12 +268,16 @@ def _true_degrees(points: DataFrame, sample: _Cohorts, threshold: float) -> Data
     return counts.groupBy("node").agg(F.sum("found").alias("expected"))
 
 
-def _audit(links: DataFrame, expected: DataFrame) -> tuple[float, int, int]:
+def _audit(links: DataFrame, expected: DataFrame) -> tuple[float, np.ndarray]:
     """The mean recall of the audited vectors, and the numbers of links and of linked vectors."""
     degrees = links.groupBy("node").count().join(expected, "node", "full")
     found = F.coalesce("count", F.lit(0))
-    recall = F.coalesce(F.avg(found / F.col("expected")), F.lit(1.0))
-    return degrees.agg(recall, F.coalesce(F.sum(found), F.lit(0)), F.count("count")).first()
+    recall, *counts = degrees.agg(
+        F.coalesce(F.avg(found / F.col("expected")), F.lit(1.0)),
+        F.zeroifnull(F.sum(found)),
+        F.count("count"),
+    ).first()
+    return recall, np.array(counts)
 
 
 def _by_cohort(points: pa.Table) -> _Cohorts:

@@ -18,7 +18,7 @@ def test_components_of_a_chain_a_hub_and_loose_links_match_brute_force(spark):
     links |= {(random.randrange(200, 300), random.randrange(200, 300)) for _ in range(60)}
     ids = [None if node % 7 == 0 else 1000 - node for node in range(310)]
     nodes = literal_frame(spark, enumerate(ids), "node long, first_id long")
-    # With tiny shares no task sees a whole component, so the rounds have to do the work.
+    # With tiny shares no task sees a whole component, so the passes have to do the work.
     labelled = label_components(nodes, literal_frame(spark, links, LINK_COLUMNS), links_per_task=30)
     expected = smallest_reachable(ids, lambda a, b: (a, b) in links or (b, a) in links)
     assert [row.component_id for row in labelled.orderBy("node").collect()] == expected

@@ -51,10 +51,10 @@ def test_introductions_raise_a_poor_recall_and_the_audit_measures_it(spark, plan
     rows, linked = planted
     degrees = linked.sum(axis=1)
     missed_in_cluster = []
-    for rounds in (0, 3):
+    for passes in (0, 3):
         with caplog.at_level(logging.WARNING):
             found = search(
-                spark, rows, first_trees=2, further_trees=0, leaf_size=8, max_rounds=rounds
+                spark, rows, first_trees=2, further_trees=0, leaf_size=8, max_passes=passes
             )
         shares = [row.n_links / degree for row, degree in zip(found, degrees) if degree]
         assert max(shares) <= 1 and found[0].audited_recall == pytest.approx(np.mean(shares), 0.05)
