@@ -158,8 +158,9 @@ def _sync(files: DataFrame, raw_zone: str, dry_run: bool, part_bytes: int) -> Da
     stored = objects.list_objects(files.sparkSession, raw_zone, map(raw.day_name, accepted))
     with session_settings(files.sparkSession, MEASURED_BROADCASTS_ONLY):
         plan = materialize(plan_landing(files, stored))
-    if not dry_run:
-        copy_files(plan.where("action IN ('upload', 'replace')"), raw_zone, part_bytes)
+    changed = plan.where("action IN ('upload', 'replace')")
+    if not dry_run and not changed.isEmpty():
+        copy_files(changed, raw_zone, part_bytes)
     for delivery in sorted(deliveries):
         level = logging.INFO if delivery.status == "landed" else logging.WARNING
         log.log(level, "delivery for %s: %s (%d CSV files, %d bad)", *delivery)
