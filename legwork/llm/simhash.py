@@ -27,6 +27,7 @@ MAX_DISTANCE = 4
 TILE_ROWS = 2048
 
 _BITS = 64
+_CROWDED_ROWS = 256
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 
@@ -83,14 +84,18 @@ def link_fingerprints(
     """Links ``node, other`` that connect the distinct fingerprints in ``node`` as near pairs do.
 
     The join on equal variants is merged inside the tasks, so the pairs of a crowded variant are
-    never written out: only links that span them are. Such a variant is spread over many tiles.
+    never written out: only links that span them are. Such a variant is first subdivided, and what
+    is still too large after that is spread over many tiles. Neither step loses a pair.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")
     variants = _deletion_variants(F.col("node"), max_distance)
     index = nodes.select(F.explode(variants).alias("group"), "node")
+    crowded = tiles.large_groups(index, min(_CROWDED_ROWS, tile_rows))
+    subdivided = _subdivided(index.join(crowded, "group", "left_semi"), max_distance)
+    members = tiles.into_tiles(subdivided, tile_rows).union(index.join(crowded, "group", "anti"))
     verify = partial(_verified_links, max_distance=max_distance)
-    return tiles.map_tiles(tiles.into_tiles(index, tile_rows), verify, LINK_COLUMNS)
+    return tiles.map_tiles(members, verify, LINK_COLUMNS)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -132,6 +137,19 @@ def _deletion_variants(fingerprint: Column, max_distance: int) -> Column:
     return F.array(*variants)
 
 
+def _subdivided(index: DataFrame, max_distance: int) -> DataFrame:
+    """Split groups by each of ``max_distance + 1`` sets of bits, one of which a near pair shares.
+
+    A variant has only about twenty bits, so among billions of fingerprints all of them are crowded.
+    This divides each by some hundreds, and keeps the comparisons in proportion to the corpus.
+    """
+    sets = max_distance + 1
+    # The sign bit is in no set, so that each mask is a positive long. That only adds candidates.
+    masks = [sum(1 << bit for bit in range(first, _BITS - 1, sets)) for first in range(sets)]
+    keys = (F.xxhash64("group", F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
+    return index.select(F.explode(F.array(*keys)).alias("group"), "node")
+
+
 def _verified_links(
     members: pa.RecordBatch, offsets: np.ndarray, max_distance: int
 ) -> Iterator[pa.RecordBatch]:

@@ -18,14 +18,19 @@ from legwork.workspace import materialize
 TileFunction = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
 
+def large_groups(members: DataFrame, rows: int) -> DataFrame:
+    """``group, count`` of the groups with more than ``rows`` members, ready to be joined."""
+    large = materialize(members.groupBy("group").count().where(F.col("count") > rows))
+    return broadcast_if_small(large, large.count())
+
+
 def into_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Turn ``group, node`` into ``tile, node``, with at most about ``tile_rows`` in a tile."""
-    large = materialize(members.groupBy("group").count().where(F.col("count") > tile_rows))
     blocks = F.coalesce(F.ceil(2 * F.col("count") / tile_rows), F.lit(1))
     own, partner = F.pmod(F.xxhash64("node"), blocks), F.col("partner")
     tile = F.xxhash64("group", F.least(own, partner), F.greatest(own, partner))
     return (
-        members.join(broadcast_if_small(large, large.count()), "group", "left")
+        members.join(large_groups(members, tile_rows), "group", "left")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .where((blocks == 1) | (own != partner))
         .select(F.when(blocks == 1, F.col("group")).otherwise(tile).alias("tile"), "node")
