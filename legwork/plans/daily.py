@@ -23,7 +23,7 @@ from legwork.plans import landing, transform
 from legwork.quality import gate
 from legwork.quality.files import assess_files
 from legwork.quality.rules import RULES, Rule
-from legwork.session import COMPILABLE_CODE, session_settings
+from legwork.session import COMPILABLE_CODE, observing_session, session_settings
 from legwork.sources import catalog, raw
 from legwork.sources.tables import CuratedTable
 from legwork.workspace import scratch_tables
@@ -103,7 +103,8 @@ def load_days(
     rehearsals = {}
     if len(landed) == 1 and not validate:
         (run,) = running().values()
-        rehearsals = _store_checking(raw.read_days(spark, raw_zone, landed, spelling), run, store)
+        legs = raw.read_days(observing_session(spark), raw_zone, landed, spelling)
+        rehearsals = _store_checking(legs, run, store)
     elif landed:
         with scratch_tables(spark, "typed-lines") as keep, session_settings(spark, COMPILABLE_CODE):
             text = raw.read_lines(spark, *(raw.day_folder(raw_zone, day) for day in landed))
@@ -137,9 +138,8 @@ def _store_checking(legs: DataFrame, run: DayRun, store: Callable[[DataFrame], d
     counted, rehearsals = Observation(), {}
     try:
         with raw.reporting_malformed_input():
-            if not legs.isEmpty():
-                rehearsals = store(legs.observe(counted, F.count("*").alias("rows")))
-                run.raw_rows = counted.get["rows"]
+            rehearsals = store(legs.observe(counted, F.count("*").alias("rows")))
+        run.raw_rows = counted.get["rows"]
     except raw.MalformedInput as refusal:
         run.end(Status.FAILED, str(refusal))
     return rehearsals

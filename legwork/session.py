@@ -65,6 +65,16 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> S
     return derived
 
 
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A derived session in which to use an ``Observation``.
+
+    A session that has had one can no longer be serialised, which breaks the models fitted in it.
+    And adaptive execution would drop the observation from a plan that turns out to be empty.
+    """
+    rule = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    return derived_session(spark, {"spark.sql.adaptive.optimizer.excludedRules": rule})
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -6,9 +6,11 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from legwork.audit.table import missing_output
 from legwork.contract import COLUMNS, HEADER
+from legwork.models.risk import RiskModel
 from legwork.operators.curate import Cleaning
 from legwork.plans import daily
 from legwork.plans.transform import Rehearsal, run_transform
@@ -56,6 +58,7 @@ def test_every_file_in_the_folder_is_read_or_reported(spark, table, tmp_path, ca
     plain = [write_csv(folder / name, leg()) for name in ("a.csv", "deep/c.CSV", "d.txt")]
     (folder / "b.csv.gz").write_bytes(gzip.compress(plain[0].read_bytes()))
     caplog.clear()
+    caplog.set_level(logging.WARNING, "legwork")
     run_transform(spark, str(folder), table.path, "2026-03-03")
     assert table.read().count() == 4
     assert set(caplog.messages) == {f"skipped file:{folder}/{name} for its name" for name in hidden}
@@ -190,6 +193,12 @@ def test_a_date_ends_the_same_way_when_it_is_loaded_alone(spark, week, table):
     assert [run.status for (run,) in runs] == expected
 
 
+def test_models_can_still_be_fitted_in_a_session_that_has_loaded_a_date(spark, week, table):
+    daily.load_days(spark, week, table.path, [date(2026, 3, 1)])
+    model = RiskModel.fit(table.read(), F.col("origin") == "AAA")
+    assert len(values(model.score(table.read(), "chance"))) == 2
+
+
 def test_deliveries_reach_sql_and_a_second_run_changes_nothing(spark, week, table, tmp_path):
     for _ in range(2):
         runs = daily.load_deliveries(spark, week, str(tmp_path / "raw"), table.path, "delivered")
