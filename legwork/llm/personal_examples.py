@@ -12,7 +12,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.documents import whole_text
+from legwork.llm.documents import lowest_draws, whole_text
 from legwork.llm.personal_data import pattern_spans
 from legwork.llm.spans import Span
 from legwork.llm.tagger import Example
@@ -69,14 +69,12 @@ def sample_examples(
     clue = F.regexp_instr(text, F.lit("[0-9@]"))
     anywhere = F.pmod(draw, F.greatest(F.length(text) - _EXCERPT_LENGTH, F.lit(1))) + 1
     start = F.when(clue > 0, F.greatest(clue - 30, F.lit(1))).otherwise(anywhere).cast("int")
-    sample = (
+    excerpts = (
         documents.select(whole_text().alias("text"))
         .where(text != "")
         .select(draw.alias("draw"), F.substring(text, start, _EXCERPT_LENGTH).alias("excerpt"))
-        .distinct()
-        .orderBy("draw", "excerpt")
-        .limit(sample_size)
     )
+    sample = lowest_draws(excerpts, sample_size, documents.count())
     return label_excerpts([row.excerpt for row in sample.collect()], sample_size, seed)
 
 
