@@ -74,8 +74,10 @@ def sample_examples(
         .where(text != "")
         .select(draw.alias("draw"), F.substring(text, start, _EXCERPT_LENGTH).alias("excerpt"))
     )
-    sample = lowest_draws(excerpts, sample_size, documents.count())
-    return label_excerpts([row.excerpt for row in sample.collect()], sample_size, seed)
+    sample = lowest_draws(excerpts, sample_size, documents.count()).collect()
+    # A few texts that fill a whole corpus may all have drawn too high. Then every one is looked at.
+    sample = sample or lowest_draws(excerpts, sample_size, sample_size).collect()
+    return label_excerpts([row.excerpt for row in sample], sample_size, seed)
 
 
 def label_excerpts(excerpts: list[str], count: int, seed: int = 0) -> list[Example]:

@@ -77,6 +77,10 @@ def test_decoding_finds_the_best_of_all_paths():
         assert tuple(path) == max(totals, key=totals.get)
 
 
+def test_a_corpus_of_copies_still_gives_examples(spark):
+    assert len(sample_examples(corpus.documents(spark, ["one text"] * 5000), sample_size=2)) == 2
+
+
 def test_held_out_spans_are_found_exactly(trained):
     examples = label_excerpts([corpus.prose(15, seed, "de") for seed in range(400)], 400, seed=9)
     found = trained.find(corpus.batch(*(text for text, _ in examples)))
