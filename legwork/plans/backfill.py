@@ -50,7 +50,7 @@ def resume_from_raw(
     ledger: RunLedger,
     days_per_step: int = 7,
 ) -> None:
-    """``resume_load`` for landed ``days``. It reads an unfinished date once, and no finished one."""
+    """``resume_load`` for landed ``days``. It reads each unfinished date once, and no other."""
     _resume(days, partial(raw.typed_days, table.spark, raw_zone), table, ledger, days_per_step)
 
 
