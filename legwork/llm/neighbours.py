@@ -4,6 +4,9 @@ Every vector keeps a list of its nearest known neighbours. Random projections gi
 In each pass, a vector introduces its neighbours and those that list it to each other, and all keep
 the best they have met. A list that is filled with links is doubled, so no link is pushed out. The
 passes end when they stop finding links and an audit against brute force confirms the recall.
+
+A vector that meets too many links to list is crowded. From then on it records only which other
+crowded vectors it is connected to, and ``crowds`` counts its links exactly at the end.
 """
 
 import logging
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.llm import components, tiles
+from legwork.llm.crowds import count_links, unit_vectors
 from legwork.llm.documents import lowest_draws
 from legwork.operators.joins import broadcast_if_small
 from legwork.session import literal_frame
@@ -25,6 +29,8 @@ from legwork.workspace import Store, materialize, scratch_tables
 _log = logging.getLogger(__name__)
 
 _EDGES = "node long, other long, cosine double"
+# In place of a cosine: the node is crowded, and some chain of links leads from it to the other.
+_CONNECTED = float("inf")
 _PLANES = 48
 _COSINES_AT_ONCE = 2**20
 # A pass that adds less than this share to the links and to the linked vectors has converged.
@@ -40,7 +46,8 @@ class Descent:
 
     ``neighbours`` is the first length of a list, of which ``introduced`` take part in a pass. The
     first lists come from ``first_trees`` random partitions into leaves of about ``leaf_size``, and
-    each pass adds ``further_trees``. The audit compares ``audit_size`` vectors with all others.
+    each pass adds ``further_trees``. A vector with ``crowd_links`` links in one tile has its links
+    counted instead of listed. The audit compares ``audit_size`` vectors with all others.
     """
 
     threshold: float = 0.98
@@ -50,6 +57,7 @@ class Descent:
     further_trees: int = 2
     leaf_size: int = 32
     tile_rows: int = 1024
+    crowd_links: int = 128
     audit_size: int = 2000
     min_recall: float = 0.99
     max_passes: int = 20
@@ -72,16 +80,10 @@ def find_near_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> Da
     usable = rows.where(_is_usable())
     with scratch_tables(vectors.sparkSession, "neighbours") as store:
         points = store(_distinct_points(usable))
-        links, recall = _descend(points, descent, store)
-        degrees = _linked_rows(links, points)
-        labelled = components.label_components(
-            points.select("node", "first_id"), links.where("node > other")
-        )
-        n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+        grouped, recall = _descend(points, descent, store)
+        n_links = (F.col("copies") - 1 + F.col("linked")).alias("n_links")
         solved = materialize(
-            points.join(labelled.join(degrees, "node", "left"), "node").select(
-                "label", "embedding", n_links.alias("n_links"), "component_id"
-            )
+            points.join(grouped, "node").select("label", "embedding", n_links, "component_id")
         )
 
     compared = usable.join(solved, ["label", "embedding"]).drop("label", "embedding")
@@ -107,39 +109,73 @@ def _distinct_points(usable: DataFrame) -> DataFrame:
     )
 
 
-def _linked_rows(links: DataFrame, points: DataFrame) -> DataFrame:
-    """``node, linked``: one for each link, and one for each further copy at its other end."""
-    copied = points.where("copies > 1").selectExpr("node AS other", "copies - 1 AS rows")
-    further = links.join(copied, "other").select("node", "rows")
-    counted = further.union(links.select("node", F.lit(1)))
-    return counted.groupBy("node").agg(F.sum("rows").alias("linked"))
-
-
 def _descend(points: DataFrame, descent: Descent, store: Store) -> tuple[DataFrame, float]:
-    """The links ``node, other`` in both directions, and their audited recall."""
-    points = points.select("node", "cohort", "embedding")
-    drawn = points.withColumn("draw", F.xxhash64("cohort", "embedding"))
-    sample = _by_cohort(lowest_draws(drawn, descent.audit_size, points.count()).toArrow())
-    expected = materialize(_true_degrees(points, sample, descent.threshold))
-    cohorts = materialize(points.groupBy("cohort").count())
-    counted = points.join(broadcast_if_small(cohorts, cohorts.count()), "cohort")
+    """The result of ``_grouped`` for the last graph, and its audited recall."""
+    vectors = points.select("node", "cohort", "embedding")
+    drawn = vectors.withColumn("draw", F.xxhash64("cohort", "embedding"))
+    sample = _by_cohort(lowest_draws(drawn, descent.audit_size, vectors.count()).toArrow())
+    expected = materialize(_true_degrees(vectors, sample, descent.threshold))
+    cohorts = materialize(vectors.groupBy("cohort").count())
+    counted = vectors.join(broadcast_if_small(cohorts, cohorts.count()), "cohort")
 
     graph = literal_frame(points.sparkSession, [], _EDGES)
     meetings, trees = _random_groups(counted, descent), range(descent.first_trees)
     before = None
-    for _ in range(descent.max_passes + 1):
+    for passes_left in range(descent.max_passes, -1, -1):
         groups = meetings.union(_leaves(counted, sample, trees, descent))
-        graph = store(_improved(graph, points, store(groups), descent))
-        links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other")
-        recall, found = _audit(links, expected)
+        graph = store(_improved(graph, vectors, store(groups), descent))
+        found = _progress(graph, descent.threshold)
         settled = before is not None and all(found <= before * (1 + _NEGLIGIBLE_GAIN))
-        if settled and recall >= descent.min_recall:
-            break
-        before, meetings = found, _introductions(graph, trees.stop, descent)
+        if settled or not passes_left:
+            grouped = _grouped(graph, points, descent, store)
+            if (recall := _audit(grouped, expected)) >= descent.min_recall:
+                return grouped, recall
+        before, meetings = found, _introductions(_lists(graph), trees.stop, descent)
         trees = range(trees.stop, trees.stop + descent.further_trees)
-    if recall < descent.min_recall:
-        _log.warning("recall is only %.3f after %d passes", recall, descent.max_passes)
-    return links, recall
+    _log.warning("recall is only %.3f after %d passes", recall, descent.max_passes)
+    return grouped, recall
+
+
+def _lists(graph: DataFrame) -> DataFrame:
+    """The edges of the vectors that are not crowded."""
+    best = F.max("cosine").over(Window.partitionBy("node"))
+    return graph.withColumn("best", best).where(F.col("best") < _CONNECTED).drop("best")
+
+
+def _progress(graph: DataFrame, threshold: float) -> np.ndarray:
+    """The numbers of listed links and of linked vectors."""
+    listed = F.when(F.max("cosine") < _CONNECTED, F.count("*")).alias("listed")
+    linked = graph.where(F.col("cosine") >= threshold).groupBy("node").agg(listed)
+    return np.array(linked.agg(F.zeroifnull(F.sum("listed")), F.count("*")).first())
+
+
+def _grouped(graph: DataFrame, points: DataFrame, descent: Descent, store: Store) -> DataFrame:
+    """Each ``node`` with its ``component_id``, its ``links`` and the rows ``linked`` by them."""
+    links = graph.where(F.col("cosine") >= descent.threshold)
+    ends = links.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other")
+    labelled = components.label_components(
+        points.select("node", "first_id", "copies"), ends.where("node > other")
+    )
+    marks = links.groupBy("node").agg((F.max("cosine") == _CONNECTED).alias("crowded"))
+    nodes = store(labelled.join(marks, "node", "left").fillna(False, "crowded"))
+
+    members = nodes.join(points.select("node", "embedding"), "node")
+    counts = _count_listed(links, nodes).union(
+        count_links(members, descent.threshold, descent.tile_rows)
+    )
+    totals = counts.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("links", "linked")))
+    counted = nodes.select("node", "component_id").join(totals, "node", "left")
+    return store(counted.fillna(0, ["links", "linked"]))
+
+
+def _count_listed(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Like ``count_links``, for the links that have no crowded end."""
+    plain = nodes.where("NOT crowded")
+    return (
+        links.join(plain, "node", "left_semi")
+        .join(plain.selectExpr("node AS other", "copies"), "other")
+        .selectExpr("node", "1 AS links", "copies AS linked")
+    )
 
 
 def _random_groups(points: DataFrame, descent: Descent) -> DataFrame:
@@ -161,7 +197,7 @@ def _leaves(points: DataFrame, sample: _Cohorts, trees: range, descent: Descent)
         lengths = embeddings.value_lengths().to_numpy()
         for length in np.unique(lengths):
             rows, origin = np.flatnonzero(lengths == length), np.zeros(length)
-            units = _unit_vectors(embeddings.take(rows))
+            units = unit_vectors(embeddings.take(rows))
             units -= [centres.get(cohort, origin) for cohort in cohorts.take(rows).to_pylist()]
             for column, tree in enumerate(trees):
                 planes = np.random.default_rng(tree).normal(size=(length, _PLANES))
@@ -201,7 +237,8 @@ def _improved(
     """Compare the members of each group, and merge what they find into their lists."""
     worst = F.least(F.min("cosine"), F.lit(descent.threshold))
     is_full = F.count("*") >= descent.neighbours
-    floors = graph.groupBy("node").agg(F.when(is_full, worst).alias("floor"))
+    floor = F.when(F.max("cosine") == _CONNECTED, _CONNECTED).when(is_full, worst)
+    floors = graph.groupBy("node").agg(floor.alias("floor"))
     members = tiles.into_tiles(groups, descent.tile_rows).join(
         points.join(floors, "node", "left").fillna(-1.0, "floor"), "node"
     )
@@ -224,7 +261,10 @@ def _improved(
 def _compare(
     members: pa.RecordBatch, offsets: np.ndarray, descent: Descent
 ) -> Iterator[pa.RecordBatch]:
-    """Propose to each member of a tile its links there, and its best others that beat its floor."""
+    """Propose to each member of a tile its links there, and its best others that beat its floor.
+
+    A crowded member gets a single edge instead, however many links it has.
+    """
     nodes, cohorts, floors = (members[name].to_numpy() for name in ("node", "cohort", "floor"))
     starts, sizes = offsets[:-1], np.diff(offsets)
     lengths = members["embedding"].value_lengths().to_numpy()[starts]
@@ -234,7 +274,7 @@ def _compare(
         step = max(_COSINES_AT_ONCE // size**2, 1)
         for first in range(0, len(alike), step):
             rows = alike[first : first + step, None] + np.arange(size)
-            units = _unit_vectors(members["embedding"].take(rows.ravel())).reshape(-1, size, length)
+            units = unit_vectors(members["embedding"].take(rows.ravel())).reshape(-1, size, length)
             cosines = units @ units.mT
             # Rounding must not make a pair a link in one direction only.
             cosines = np.minimum(cosines, cosines.mT)
@@ -242,9 +282,24 @@ def _compare(
             cosines[strangers | np.eye(size, dtype=bool)] = -np.inf
             last = max(size - descent.neighbours, 0)
             bar = np.minimum(np.partition(cosines, last)[:, :, last], descent.threshold)
-            tile, own, other = np.nonzero(cosines >= np.maximum(bar, floors[rows])[:, :, None])
+            linked = cosines >= descent.threshold
+            bar[linked.sum(axis=2) >= descent.crowd_links] = _CONNECTED
+            bar = np.maximum(bar, floors[rows])
+            tile, own, other = np.nonzero(cosines >= bar[:, :, None])
             edges = nodes[rows[tile, own]], nodes[rows[tile, other]], cosines[tile, own, other]
             yield pa.record_batch(list(edges), names=["node", "other", "cosine"])
+            if (crowded := bar == _CONNECTED).any():
+                yield _connections(nodes[rows], crowded, linked)
+
+
+def _connections(nodes: np.ndarray, crowded: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+    """An edge from each crowded member of some tiles to the smallest that their links reach."""
+    distinct = np.unique(nodes[crowded])
+    positions, labels = np.searchsorted(distinct, nodes), np.arange(len(distinct))
+    tile, own, other = np.nonzero(np.triu(linked & crowded[:, :, None] & crowded[:, None, :]))
+    components.unite(labels, positions[tile, own], positions[tile, other])
+    marks = np.full(len(distinct), _CONNECTED)
+    return pa.record_batch({"node": distinct, "other": distinct[labels], "cosine": marks})
 
 
 def _true_degrees(points: DataFrame, sample: _Cohorts, threshold: float) -> DataFrame:
@@ -268,16 +323,10 @@ def _true_degrees(points: DataFrame, sample: _Cohorts, threshold: float) -> Data
     return counts.groupBy("node").agg(F.sum("found").alias("expected"))
 
 
-def _audit(links: DataFrame, expected: DataFrame) -> tuple[float, np.ndarray]:
-    """The mean recall of the audited vectors, and the numbers of links and of linked vectors."""
-    degrees = links.groupBy("node").count().join(expected, "node", "full")
-    found = F.coalesce("count", F.lit(0))
-    recall, *counts = degrees.agg(
-        F.coalesce(F.avg(found / F.col("expected")), F.lit(1.0)),
-        F.zeroifnull(F.sum(found)),
-        F.count("count"),
-    ).first()
-    return recall, np.array(counts)
+def _audit(grouped: DataFrame, expected: DataFrame) -> float:
+    """The mean recall of the audited vectors, or 1 if none of them has a link."""
+    recall = F.avg(F.col("links") / F.col("expected"))
+    return grouped.join(expected, "node").agg(F.coalesce(recall, F.lit(1.0))).first()[0]
 
 
 def _by_cohort(points: pa.Table) -> _Cohorts:
@@ -285,13 +334,6 @@ def _by_cohort(points: pa.Table) -> _Cohorts:
     nodes, embeddings = points["node"].to_numpy(), points["embedding"].combine_chunks()
     cohorts, starts = np.unique(points["cohort"].to_numpy(), return_index=True)
     return {
-        cohort: (nodes[start:end], _unit_vectors(embeddings[start:end]))
+        cohort: (nodes[start:end], unit_vectors(embeddings[start:end]))
         for cohort, start, end in zip(cohorts.tolist(), starts, [*starts[1:], len(points)])
     }
-
-
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    """Equally long vectors as rows of length 1. Scaling first keeps their squares in range."""
-    rows = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -1,6 +1,7 @@
 import logging
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,9 +38,10 @@ def search(spark, rows: list, **settings) -> list:
     return find_near_duplicates(table, Descent(**settings)).orderBy("vec_id").collect()
 
 
-def test_links_and_components_match_brute_force(spark, planted):
+@pytest.mark.parametrize("crowd_links", [128, 16], ids=["listed", "counted"])
+def test_links_and_components_match_brute_force(spark, planted, crowd_links):
     rows, linked = planted
-    found = search(spark, rows, tile_rows=100)
+    found = search(spark, rows, tile_rows=100, crowd_links=crowd_links)
     groups = corpus.smallest_reachable(range(len(rows)), lambda a, b: linked[a, b])
     assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
     assert [row.component_id for row in found] == groups
@@ -47,6 +49,24 @@ def test_links_and_components_match_brute_force(spark, planted):
     assert found[0].audited_recall == 1 and linked.sum(axis=1).max() > 100
 
 
+def test_two_crowds_stay_connected_by_one_link_without_listing_their_pairs():
+    # Only the first vectors of the two crowds are near each other.
+    crowd = np.linspace(0, 0.01, 299)
+    angles = np.concatenate(([0.01], -crowd, [0.205], 0.22 + crowd))
+    members = pa.record_batch(
+        {
+            "node": np.arange(600),
+            "cohort": np.zeros(600, np.int64),
+            "floor": np.full(600, -1.0),
+            "embedding": np.column_stack((np.cos(angles), np.sin(angles))).tolist(),
+        }
+    )
+    assert (np.cos(angles[:300, None] - angles[300:]) >= 0.98).sum() == 1
+    edges = pa.Table.from_batches(neighbours._compare(members, np.array([0, 600]), Descent()))
+    assert edges["node"].to_pylist() == list(range(600))
+    assert edges["other"].to_pylist() == [0] * 600
+
+
 def test_introductions_raise_a_poor_recall_and_the_audit_measures_it(spark, planted, caplog):
     rows, linked = planted
     degrees = linked.sum(axis=1)
