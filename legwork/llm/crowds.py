@@ -9,20 +9,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.documents import lookup_by
+from legwork.operators.joins import broadcast_if_small
+from legwork.workspace import materialize
 
 
-def count_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def count_links(
+    members: DataFrame, points: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
     """Partial counts of all links within a component that have a crowded vector at either end.
 
-    ``members`` holds ``node, embedding, copies, crowded`` and the component's ``root``. The result
-    has ``node, links, linked``, to be summed by node: the distinct vectors whose cosine with it
-    reaches the threshold, and their copies. No task sees more than two blocks at once.
+    ``members`` holds ``node, crowded`` and the component's ``root``, and ``points`` holds ``node,
+    embedding, copies``. The result has ``node, links, linked``, to be summed by node: the distinct
+    vectors whose cosine with it reaches the threshold, and their copies. No task holds more than
+    two blocks at once.
     """
 
     def count(tile: pa.Table) -> pa.Table:
         blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
-        first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
+        _, first, second = tile["tile"][0].as_py().values()
         left, right = blocks == first, blocks == second
         units = unit_vectors(tile["embedding"].combine_chunks())
         near = units[left] @ units[right].T >= threshold
@@ -34,8 +38,9 @@ def count_links(members: DataFrame, threshold: float, block_rows: int) -> DataFr
         sums[right] += near.T @ weights[left]
         return pa.table({"node": tile["node"], "links": sums[:, 0], "linked": sums[:, 1]})
 
-    tiled = _into_tiles(members, block_rows).groupBy("root", "first", "second")
-    return tiled.applyInArrow(count, "node long, links long, linked long")
+    vectors = points.select("node", "embedding", "copies")
+    tiled = _into_tiles(members, block_rows).join(vectors, "node")
+    return tiled.groupBy("tile").applyInArrow(count, "node long, links long, linked long")
 
 
 def unit_vectors(embeddings: pa.Array) -> np.ndarray:
@@ -48,25 +53,20 @@ def unit_vectors(embeddings: pa.Array) -> np.ndarray:
 def _into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Pair each block of a component's crowded vectors with each of its blocks, once."""
     crowded = F.col("crowded")
-    sizes = lookup_by(
-        members,
-        "root",
+    sizes = members.groupBy("root").agg(
         F.ceil(F.count_if(crowded) / block_rows).alias("inner"),
         F.ceil(F.count_if(~crowded) / block_rows).alias("outer"),
     )
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    sizes = materialize(sizes.where(inner > 0))
+
     block = F.when(crowded, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(crowded, inner + outer).otherwise(inner) - 1)
+    pair = F.least(block, "partner").alias("first"), F.greatest(block, "partner").alias("second")
+    # With the root as a key of its own, Spark would leave all tiles of a component in one task.
+    tile = F.struct("root", *pair).alias("tile")
     return (
-        members.join(sizes.where(inner > 0), "root")
+        members.join(broadcast_if_small(sizes, sizes.count()), "root")
         .withColumn("partner", F.explode(partners))
-        .select(
-            "root",
-            F.least(block, "partner").alias("first"),
-            F.greatest(block, "partner").alias("second"),
-            block.alias("block"),
-            "node",
-            "embedding",
-            "copies",
-        )
+        .select(tile, block.alias("block"), "node")
     )

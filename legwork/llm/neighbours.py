@@ -159,9 +159,8 @@ def _grouped(graph: DataFrame, points: DataFrame, descent: Descent, store: Store
     marks = links.groupBy("node").agg((F.max("cosine") == _CONNECTED).alias("crowded"))
     nodes = store(labelled.join(marks, "node", "left").fillna(False, "crowded"))
 
-    members = nodes.join(points.select("node", "embedding"), "node")
     counts = _count_listed(links, nodes).union(
-        count_links(members, descent.threshold, descent.tile_rows)
+        count_links(nodes, points, descent.threshold, descent.tile_rows)
     )
     totals = counts.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("links", "linked")))
     counted = nodes.select("node", "component_id").join(totals, "node", "left")
