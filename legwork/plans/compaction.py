@@ -2,19 +2,25 @@
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from legwork.audit.table import TARGET_FILE_BYTES, file_counts, with_too_many_files
 from legwork.operators.joins import broadcast_if_small
 from legwork.session import literal_frame
 from legwork.sources.tables import DailyTable, Day
-from legwork.workspace import materialize, scratch_folder
+from legwork.sources.writing import PARQUET_OPTIONS
+from legwork.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Working columns, named so as not to clash with those that a feed may add.
+_PARTITION, _WANTED, _FIRST_FILE = "_partition", "_wanted_files", "_first_file"
+
 
 class CompactionError(Exception):
     """The copied rows did not match the table, which was therefore left as it was."""
@@ -27,9 +33,13 @@ def compact(
 ) -> int:
     """Rewrite those partitions of ``days``, or of all, that have too many files; return how many.
 
-    The rows are first copied to the shared folder and counted there. The old files are given up
-    only if every partition's count matches, and the copy is kept should the rewrite then fail.
+    The rows are first copied to the table's journal and counted there. The old files are given up
+    only if every partition's count matches. Should the rewrite then fail, the next writer finishes
+    it. Columns that the files have beyond the table's schema are kept.
     """
+    if table.fed_by_stream():
+        raise ValueError(f"{table.path} belongs to a stream, which would not see a compaction")
+    table.journal().finish_interrupted()
     partition = F.struct(*table.partition_columns).alias("partition")
     fragmented = materialize(with_too_many_files(file_counts(table, days), target_file_bytes))
     per_day = fragmented.groupBy(table.day()).agg(F.count("*"), F.sum("wanted")).collect()
@@ -41,23 +51,40 @@ def compact(
     in_day = Window.partitionBy("stored_under").orderBy(*table.partition_columns)
     first_file = F.col("day_start") + F.sum("wanted").over(in_day) - F.col("wanted")
     numbered = fragmented.join(day_starts, table.day().eqNullSafe(F.col("stored_under"))).select(
-        partition, "wanted", first_file.alias("first_file")
+        partition, "wanted", first_file
     )
-    targets = broadcast_if_small(numbered, sum(partitions))
-    rows = table.read(days).select("*", partition).join(targets, "partition")
+    targets = broadcast_if_small(numbered.toDF(_PARTITION, _WANTED, _FIRST_FILE), sum(partitions))
+    table = _with_stored_columns(table, days)
+
+    def targeted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, partition).join(targets, _PARTITION)
 
-    with scratch_folder(table.spark, "compaction") as folder:
+    def read_copy(folder: str) -> DataFrame:
+        return table.spark.read.schema(table.schema).parquet(f"{folder}/rows")
+
+    def save(folder: str) -> None:
         log.info("compacting %d partitions by way of %s", sum(partitions), folder)
-        rows.write.parquet(folder)
-        copy = table.spark.read.schema(rows.schema).parquet(folder)
-        _require_equal_counts(rows, copy)
+        rows = targeted(table.read(days)).select(*table.schema.names)
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/rows")
+        _require_equal_counts(rows.select(partition), read_copy(folder).select(partition))
+
+    def publish(folder: str) -> None:
         # A row's place in the copy spreads even identical rows, and is the same if a task reruns.
-        slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("wanted"))
-        arranged = copy.repartitionById(sum(wanted_files), (F.col("first_file") + slot).cast("int"))
-        table.overwrite_partitions(arranged, rebalance=False)
+        slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col(_WANTED))
+        file = (F.col(_FIRST_FILE) + slot).cast("int")
+        arranged = targeted(read_copy(folder)).repartitionById(sum(wanted_files), file)
+        table.swap_partitions(arranged, rebalance=False)
+
+    replace(table.journal(), publish=publish).commit(save)
     return sum(partitions)
 
 
+def _with_stored_columns(table: DailyTable, days: Collection[Day]) -> DailyTable:
+    known = {name.lower() for name in table.schema.names}
+    further = (field for field in table.stored_columns(days) if field.name.lower() not in known)
+    return replace(table, schema=StructType([*table.schema, *further]))
+
+
 def _require_equal_counts(original: DataFrame, copy: DataFrame) -> None:
     signed = original.select("partition", F.lit(1).alias("sign")).union(
         copy.select("partition", F.lit(-1))

@@ -9,7 +9,6 @@ from legwork.dates import landing_dates
 from legwork.operators.curate import clean, curate
 from legwork.operators.joins import broadcast_if_small
 from legwork.operators.versions import merge_versions
-from legwork.sources.rewrites import read_for_merge, rewrite_partitions
 from legwork.sources.tables import CuratedTable, DailyTable
 from legwork.workspace import materialize
 
@@ -28,7 +27,7 @@ def load_by_flight_date(landings: DataFrame, table: CuratedTable) -> None:
     interrupted run, the partitions that the batch reaches are rewritten without them instead.
     """
     batch = curate(landings, F.col("flight_date")).select(*table.schema.names)
-    stored = read_for_merge(table, batch)
+    stored = table.read_for_merge(batch)
     same_landing = F.col("ingest_date").isin(landing_dates(landings))
     if stored.where(same_landing).isEmpty():
         table.append(batch)
@@ -40,7 +39,7 @@ def load_by_flight_date(landings: DataFrame, table: CuratedTable) -> None:
         .select("*", partition)
         .join(broadcast_if_small(reached, reached.count()), "partition", "left_semi")
     )
-    rewrite_partitions(table, others.drop("partition").unionByName(batch))
+    table.rewrite_partitions(others.drop("partition").unionByName(batch))
 
 
 def leg_table(spark: SparkSession, path: str) -> DailyTable:
@@ -58,4 +57,4 @@ def upsert_legs(legs: DataFrame, table: DailyTable, batch: str) -> None:
     Stale versions are ignored, so merging a batch again changes nothing.
     """
     incoming = clean(legs)
-    rewrite_partitions(table, merge_versions(read_for_merge(table, incoming), incoming, batch))
+    table.rewrite_partitions(merge_versions(table.read_for_merge(incoming), incoming, batch))

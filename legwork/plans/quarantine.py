@@ -92,6 +92,7 @@ def repaired(legs: DataFrame) -> DataFrame:
 
 def _releases(quarantine: DailyTable, table: CuratedTable) -> Journal:
     def publish(folder: str) -> None:
+        table.journal().finish_interrupted()
         released = replace(table, path=f"{folder}/released")
         # The files keep their names, so copying them a second time adds nothing.
         objects.copy_folder(table.spark, released.path, table.path, ".parquet")

@@ -72,12 +72,7 @@ def evolve(table: DailyTable, name: str, days: Collection[Day] | None = None) ->
     """
     spark = table.spark
     publish(table, name)
-    present = table.days() if days is None else table.days().intersection(days)
-    if not present:
-        return []
-    with filesystem.single_listing_job(spark):
-        reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        stored = reader.parquet(*map(table.folder, present)).schema
+    stored = table.stored_columns(days)
     known = {field.name.lower(): field.dataType for field in spark.table(name).schema}
     for field in stored:
         if known.get(field.name.lower(), field.dataType) != field.dataType:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.session import session_settings
 from legwork.sources import filesystem
-from legwork.sources.tables import DailyTable
 from legwork.sources.writing import PARQUET_OPTIONS, sized_write_settings
 
 log = logging.getLogger(__name__)
@@ -41,11 +40,18 @@ class Journal:
                 log.warning("finished an interrupted change; %s is no longer needed", folder)
 
     def commit(self, save: Callable[[str], None]) -> None:
-        """Let ``save`` fill a new folder, publish it, and remove it."""
+        """Let ``save`` fill a new folder and publish it. It stays only if publishing fails."""
         folder = f"{self.path}/{uuid.uuid4().hex}"
-        save(folder)
+        try:
+            save(folder)
+        except Exception:
+            self._discard(folder)
+            raise
         filesystem.make_folder(self.spark, f"{folder}/_SAVED")
         self.publish(folder)
+        self._discard(folder)
+
+    def _discard(self, folder: str) -> None:
         # The marker goes first, so that a half-removed copy is never taken for a whole one.
         for own_path in (f"{folder}/_SAVED", folder):
             store, location = filesystem.resolve(self.spark, own_path)
@@ -60,24 +66,3 @@ class Journal:
                     rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/{name}")
 
         self.commit(save)
-
-
-def read_for_merge(table: DailyTable, changes: DataFrame) -> DataFrame:
-    """The stored rows of the days that ``changes`` belong to, after any repair that is due."""
-    _merges(table).finish_interrupted()
-    return table.read_beside(changes)
-
-
-def rewrite_partitions(table: DailyTable, merged: DataFrame) -> None:
-    """Replace the partitions that ``merged`` has, by way of a saved copy."""
-    if table.days():
-        _merges(table).commit_tables(rows=merged)
-    else:
-        table.overwrite_partitions(merged)
-
-
-def _merges(table: DailyTable) -> Journal:
-    def publish(folder: str) -> None:
-        table.overwrite_partitions(table.spark.read.schema(table.schema).parquet(f"{folder}/rows"))
-
-    return Journal(table.spark, f"{table.path}/_rewrites", publish)

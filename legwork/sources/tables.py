@@ -1,12 +1,13 @@
 """Parquet tables that are partitioned by day, the curated table among them.
 
 A table has one writer at a time. Old files are given up only through Spark's overwrite modes.
+Every write first finishes any rewrite that was cut short, which could otherwise undo it later.
 """
 
 import re
 from collections.abc import Collection
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from legwork import contract
 from legwork.session import literal_frame, session_settings
 from legwork.sources import filesystem
+from legwork.sources.rewrites import Journal
 from legwork.sources.writing import PARQUET_OPTIONS, sized_write_settings
 from legwork.workspace import scratch_folder
 
@@ -89,16 +91,27 @@ class DailyTable:
             return literal_frame(self.spark, [], self.schema)
         return rows.select(*self.schema.names)
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` belong to: all that a merge has to see."""
-        return self.read(self.days_of(rows) if self.days() else ())
+    def read_for_merge(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``changes`` belong to, after any repair that is due."""
+        self.journal().finish_interrupted()
+        return self.read(self.days_of(changes) if self.days() else ())
+
+    def stored_columns(self, days: Collection[Day] | None = None) -> StructType:
+        """The columns in the footers of the files of ``days``, or of all, known or not."""
+        present = self.days() if days is None else self.days().intersection(days)
+        if not present:
+            return StructType()
+        with filesystem.single_listing_job(self.spark):
+            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            return reader.parquet(*map(self.folder, present)).schema
 
     def files(self, days: Collection[Day] | None = None) -> DataFrame:
         """One row per stored file: its partition, ``file`` URI and ``size_bytes``."""
         partition = [self.schema[name] for name in self.partition_columns]
         listing = StructType([*StructType.fromDDL(filesystem.BINARY_FILE_COLUMNS), *partition])
         files = self._load(self.spark.read.format("binaryFile").schema(listing), days)
-        if files is None:
+        # Without any file, Spark finds no partition columns and would refuse the schema.
+        if files is None or not len(files._jdf.inputFiles()):
             columns = StructType(partition).add("file", "string").add("size_bytes", "long")
             return literal_frame(self.spark, [], columns)
         return files.select(
@@ -127,12 +140,34 @@ class DailyTable:
         Rebalancing gives a small partition one file and splits a hot one over many tasks; turn it
         off for rows that are already arranged into files.
         """
+        self.journal().finish_interrupted()
+        self.swap_partitions(rows, rebalance=rebalance)
+
+    def rewrite_partitions(self, merged: DataFrame) -> None:
+        """``overwrite_partitions`` by way of a saved copy, for rows built from the stored ones."""
+        if self.days():
+            self.journal().commit_tables(rows=merged.select(*self.schema.names))
+        else:
+            self.overwrite_partitions(merged)
+
+    def journal(self) -> Journal:
+        """The table's rewrites. Each saves whole partitions as ``rows``, with all their columns."""
+
+        def publish(folder: str) -> None:
+            saved = self.spark.read.parquet(f"{folder}/rows")
+            replace(self, schema=saved.schema).swap_partitions(saved)
+
+        return Journal(self.spark, f"{self.path}/_rewrites", publish)
+
+    def swap_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """The overwrite alone, with which a change in the ``journal`` is published."""
         self._write(
             rows, self.path, self.partition_columns, rebalance=rebalance, **_REPLACE_PARTITIONS
         )
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files beside the stored ones."""
+        self.journal().finish_interrupted()
         self._write(rows, self.path, self.partition_columns, mode="append")
 
     def replace_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
@@ -141,6 +176,7 @@ class DailyTable:
         Spark clears a day before it writes it again. The rows are therefore saved first, so that
         an input that cannot be read fails while the table is still untouched.
         """
+        self.journal().finish_interrupted()
         stored = self.days()
         if not stored:
             self.overwrite_partitions(rows)

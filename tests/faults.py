@@ -8,7 +8,7 @@ from legwork.sources.tables import DailyTable
 class TornTable(DailyTable):
     """Dies in an overwrite, after the old files are gone and before the new ones are in."""
 
-    def overwrite_partitions(self, rows, **options):
+    def swap_partitions(self, rows, **options):
         for day in self.days_of(rows):
             for file in Path(self.folder(day)).glob("*.parquet"):
                 file.unlink()

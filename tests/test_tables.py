@@ -12,7 +12,7 @@ from legwork.plans.summaries import DailySummary
 from legwork.session import session_settings
 from legwork.sources import catalog
 from legwork.sources.ledger import RunLedger
-from legwork.sources.tables import CuratedTable
+from legwork.sources.tables import CuratedTable, DailyTable
 from tests.faults import TornTable
 from tests.rows import csv_line, file_stamps, leg, legs_frame, values, write_csv
 
@@ -199,6 +199,23 @@ def test_the_next_upsert_finishes_one_that_died_in_mid_overwrite(spark, folder):
     assert len(list((folder / "_rewrites").iterdir())) == 1
 
 
+@pytest.mark.parametrize(
+    ("write", "kept"), [("append", "1234"), ("overwrite_partitions", "34"), ("replace_days", "34")]
+)
+def test_an_interrupted_upsert_does_not_undo_a_later_write(spark, folder, tmp_path, write, kept):
+    def upsert(number: str, into) -> None:
+        merges.upsert_legs(legs_frame(spark, [leg(flight_number=number)]), into, number)
+
+    table, other = (merges.leg_table(spark, str(path)) for path in (folder, tmp_path / "other"))
+    upsert("1", table)
+    with pytest.raises(OSError, match="went away"):
+        upsert("2", TornTable(spark, table.path, table.schema, table.date_column))
+    upsert("3", other)
+    getattr(table, write)(other.read())
+    upsert("4", table)
+    assert values(table.read(), "flight_number") == dict.fromkeys(kept, 1)
+
+
 def test_a_corrected_row_leaves_the_quarantine(spark, table, tmp_path):
     def load(*legs):
         set_aside = quarantine.load_valid_rows(
@@ -273,6 +290,35 @@ def test_compaction_makes_exactly_the_wanted_number_of_even_files(spark, table):
     assert len(rows_per_file) == 20 and max(rows_per_file.values()) < 1.25 * 300
 
 
+def test_compaction_keeps_a_column_that_only_some_files_have(spark, fragmented):
+    noted = curate_by_landing(legs_frame(spark, [leg()]).withColumn("remarks", F.lit("de-iced")))
+    wider = CuratedTable(spark, fragmented.path, noted.schema)
+    wider.append(noted)
+    assert compaction.compact(fragmented) == 1
+    assert values(wider.read(), "remarks") == {None: 204, "de-iced": 1}
+
+
+def test_the_next_writer_finishes_a_compaction_that_died_in_mid_overwrite(spark, folder):
+    legs = legs_frame(spark, [leg()])
+    noted = legs.withColumn("remarks", F.lit("de-iced"))
+    table, wider = (
+        DailyTable(spark, str(folder), rows.schema, "ingest_date") for rows in (legs, noted)
+    )
+    table.append(legs)
+    wider.append(noted)
+    with pytest.raises(OSError, match="went away"):
+        compaction.compact(TornTable(spark, table.path, table.schema, table.date_column))
+    assert table.read().count() == 0
+    assert compaction.compact(table) == 0
+    assert values(wider.read(), "remarks") == {None: 1, "de-iced": 1}
+
+
+def test_a_table_whose_days_were_emptied_has_nothing_to_compact(fragmented):
+    fragmented.replace_days(fragmented.read(()), [march(3)])
+    assert fragmented.days() == {march(3)} and fragmented.files().collect() == []
+    assert compaction.compact(fragmented) == 0
+
+
 def test_compaction_keeps_the_old_files_if_the_copy_is_short(fragmented, folder, monkeypatch):
     check = compaction._require_equal_counts
     monkeypatch.setattr(
