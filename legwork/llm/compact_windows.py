@@ -112,8 +112,8 @@ def join_intervals(matches: np.ndarray, search: PassageSearch) -> Iterator[Repea
 
 def verify(
     own: np.ndarray, source: np.ndarray, search: PassageSearch
-) -> tuple[list[Repeat], np.ndarray]:
-    """The repeats of ``source`` in ``own``, and which passages of ``own`` are verbatim copies.
+) -> tuple[list[Repeat], np.ndarray, np.ndarray]:
+    """The repeats of ``source`` in ``own``, which passages form them, and which are verbatim.
 
     Both are sequences of shingles. Overlapping passages that match are united, and trimmed to their
     outermost shared shingles so that no innocent words at the edges count as repeated.
@@ -121,7 +121,8 @@ def verify(
     width = search.width
     if np.array_equal(own, source):
         words = len(own) + search.shingle_words - 1
-        return [Repeat(0, words, 0, words)], np.ones(len(own) - width + 1, bool)
+        every = np.ones(len(own) - width + 1, bool)
+        return [Repeat(0, words, 0, words)], every, every
 
     known, digests = np.sort(arrays.window_hashes(source, width)), arrays.window_hashes(own, width)
     verbatim = known.take(known.searchsorted(digests), mode="clip") == digests
@@ -152,7 +153,9 @@ def verify(
             there, tail = places[shared], search.shingle_words
             bounds = shared[0], shared[-1] + tail, there.min(), there.max() + tail
             repeats.append(Repeat(*map(int, bounds)))
-    return repeats, verbatim
+        else:
+            matching[start:end] = False
+    return repeats, matching, verbatim
 
 
 def _wide_nodes(

@@ -8,6 +8,8 @@
 4. A signature's earliest window may share only a fragment with the later ones and so hide their
    common source. Passages that could be hidden in this way are compared by a hash of all their
    words, so no verbatim repeat is ever missed.
+5. Those that still have no source meet the other earlier passages that could be similar, with
+   verbatim copies left out, until one matches or none is left. So no near copy is hidden either.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -37,16 +39,30 @@ from legwork.llm.documents import (
     whole_text,
     with_measures,
 )
+from legwork.llm.near_passages import choose_probes, compare_all, covered, set_sizes
 from legwork.llm.texts import Texts, in_batches
-from legwork.workspace import materialize, scratch_tables
+from legwork.workspace import Store, materialize, scratch_tables
 
 _KEY = "struct<doc_id: long, hash: long>"
 _REPEAT = f"struct<source: {_KEY}, start: int, end: int, source_start: int, source_end: int>"
 _WINDOWS = "signature long, doc_id long, hash long, first int, stop int, peers int"
-_CANDIDATES = f"key {_KEY}, candidates array<{_REPEAT}>, doubtful array<array<int>>"
-_VERIFIED = f"key {_KEY}, repeats array<{_REPEAT}>, starts array<int>, digests array<long>"
+_RANGES = "array<array<int>>"
+_CANDIDATES = f"key {_KEY}, candidates array<{_REPEAT}>, doubtful {_RANGES}, held {_RANGES}"
+_VERIFIED = (
+    f"key {_KEY}, repeats array<{_REPEAT}>, starts array<int>, digests array<long>, "
+    f"held {_RANGES}, unmatched {_RANGES}"
+)
+_POSTINGS = f"key {_KEY}, shingle long, at int, size int, wanted boolean"
+_PROBE = "struct<shingle: long, repetitive: boolean, holders: long, at: int, first: int, stop: int>"
+_PENDING = (
+    f"key {_KEY}, repeats array<{_REPEAT}>, probes array<{_PROBE}>, words binary, "
+    f"unmatched {_RANGES}, cut {_RANGES}"
+)
 _CUT = "text string, removed_words long, repeated_words long"
 _WORD_HASH = np.dtype("<u4")
+_DOCUMENTS_AT_ONCE = 256
+# A shingle's holders are met in lots, which grow by this factor from the first size to the largest.
+_FIRST_LOT, _LOT_GROWTH, _LARGEST_LOT = 4, 16, 4096
 
 
 def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -115,8 +131,11 @@ def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
         candidates = store(_candidates(windows, search))
         words = store(_hashed_words(texts, candidates))
         verified = store(_verified(candidates, words, search))
-        repeats = verified.select("key", F.inline("repeats"))
-        return materialize(repeats.unionByName(_hidden_repeats(verified, search)))
+        hidden = store(_hidden_repeats(verified, search))
+        repeats = verified.select("key", F.inline("repeats")).unionByName(hidden)
+        for found in _near_repeats(_unsettled(verified, hidden, words), search, store):
+            repeats = repeats.unionByName(found)
+        return materialize(repeats)
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -160,23 +179,25 @@ def _windows_of(
 
 
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each document, the stretches to verify and the starts that might be hidden repeats."""
+    """For each document, the stretches to verify and two sets of starts.
+
+    ``doubtful`` passages might be hidden repeats, and ``held`` ones might be their sources.
+    """
     place = F.struct("key", "first", "stop")
     earliest = lookup_by(windows, "signature", F.min(place).alias("earliest"))
     source = (F.col("earliest")[name].alias(f"source_{name}") for name in ("key", "first", "stop"))
     matches = (
         windows.join(earliest, "signature")
-        .where(place != F.col("earliest"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct(*source, "first", "stop"))).alias("matches"))
-        .where(F.size("matches") >= min(search.min_matches, _hiding_depth(search)))
+        .where(F.size("matches") >= _hiding_depth(search))
     )
     return _map_rows(matches, partial(_join_matches, search=search), _CANDIDATES)
 
 
 def _hiding_depth(search: PassageSearch) -> int:
-    """With so many of its signatures seen earlier, too few of them lead later copies to a text."""
-    return search.hashes - search.min_matches + 1
+    """With so many of its signatures seen earlier, a passage may have or be a hidden source."""
+    return min(search.min_matches, search.hashes - search.min_matches + 1)
 
 
 def _join_matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
@@ -185,6 +206,9 @@ def _join_matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict
     ids, hashes = (column.fill_null(-(2**63)).to_numpy() for column in sources.flatten())
     changes = np.append(False, (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1]))
     offsets = arrays.offsets_of(batch["matches"].value_lengths().to_numpy())
+    owners = batch["key"].take(arrays.row_numbers(offsets))
+    own_ids, own_hashes = (column.fill_null(-(2**63)).to_numpy() for column in owners.flatten())
+    follows = (ids != own_ids) | (hashes != own_hashes) | (bounds[0] != bounds[2])
 
     for key, start, end in zip(batch["key"].to_pylist(), offsets[:-1], offsets[1:]):
         edges = [start, *(start + 1 + np.flatnonzero(changes[start + 1 : end])), end]
@@ -194,9 +218,11 @@ def _join_matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict
             if high - low >= search.min_matches and (source := sources[low].as_py()) != key
             for repeat in join_intervals(bounds[:, low:high], search)
         ]
-        doubtful = crowded_ranges(*bounds[:2, start:end], _hiding_depth(search))
-        if candidates or doubtful:
-            yield {"key": key, "candidates": candidates, "doubtful": doubtful}
+        own = bounds[:2, start:end]
+        doubtful = crowded_ranges(*own[:, follows[start:end]], _hiding_depth(search))
+        held = crowded_ranges(*own, search.min_matches)
+        if held or doubtful:
+            yield {"key": key, "candidates": candidates, "doubtful": doubtful, "held": held}
 
 
 def _hashed_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -215,43 +241,46 @@ def _hashed_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """Each document's repeats, and a digest of each doubtful passage that is not a known copy."""
+    quotes = _quotes(candidates.select("key", F.inline("candidates")), words)
+    cases = candidates.drop("candidates").join(quotes, "key", "left")
+    return _map_rows(cases.join(words, "key"), partial(_verify_cases, search=search), _VERIFIED)
+
+
+def _quotes(stretches: DataFrame, words: DataFrame) -> DataFrame:
+    """The stretches of each document, together with the words of their sources."""
     start, end = (F.col(name) * _WORD_HASH.itemsize for name in ("source_start", "source_end"))
     stretch = F.substring("words", start + 1, end - start).alias("words")
     quotes = (
-        candidates.select("key", F.inline("candidates"))
-        .join(words.withColumnRenamed("key", "source"), "source")
+        stretches.join(words.withColumnRenamed("key", "source"), "source")
         .groupBy("key")
         .agg(F.collect_list(F.struct("source", *Repeat._fields, stretch)).alias("quotes"))
     )
     # Spark guesses the size of the quotes from that of the candidates, and might broadcast them.
-    cases = candidates.select("key", "doubtful").join(quotes.hint("merge"), "key", "left")
-    return _map_rows(cases.join(words, "key"), partial(_verify_cases, search=search), _VERIFIED)
+    return quotes.hint("merge")
 
 
 def _verify_cases(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
-    def shingles(words: bytes) -> np.ndarray:
-        hashes = np.frombuffer(words, _WORD_HASH).astype(np.uint64)
-        return arrays.window_hashes(hashes, search.shingle_words)
-
     for case in batch.to_pylist():
-        own = shingles(case["words"])
-        doubtful, repeats = np.zeros(len(own), bool), []
-        for first, stop in case["doubtful"]:
-            doubtful[first:stop] = True
+        own = _shingles(case["words"], search)
+        doubtful, repeats = _as_mask(case["doubtful"], len(own)), []
+        matched, copied = np.zeros((2, len(own)), bool)
         for quote in case["quotes"] or ():
             here, there = quote["start"], quote["source_start"]
             stretch = own[here : quote["end"] - search.shingle_words + 1]
-            found, verbatim = verify(stretch, shingles(quote["words"]), search)
-            doubtful[here + np.flatnonzero(verbatim)] = False
+            found, matching, verbatim = verify(stretch, _shingles(quote["words"], search), search)
+            matched[here : here + len(matching)] |= matching
+            copied[here : here + len(verbatim)] |= verbatim
             shift = here, here, there, there
             repeats += [(quote["source"], *np.add(repeat, shift).tolist()) for repeat in found]
-        starts = np.flatnonzero(doubtful)
+        starts = np.flatnonzero(doubtful & ~copied)
         digests = arrays.window_hashes(own, search.width)[starts] if len(starts) else own[:0]
         yield {
             "key": case["key"],
             "repeats": repeats,
             "starts": starts.astype(np.int32),
             "digests": digests.view(np.int64),
+            "held": _as_ranges(_as_mask(case["held"], len(own)) & ~copied),
+            "unmatched": _as_ranges(doubtful & ~matched),
         }
 
 
@@ -284,6 +313,176 @@ def _hidden_repeats(verified: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _unsettled(verified: DataFrame, hidden: DataFrame, words: DataFrame) -> DataFrame:
+    """The documents with held passages, with the words ``cut`` and ``copied`` so far."""
+    copied = hidden.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("copied"))
+    cut = F.transform("repeats", lambda repeat: F.array(repeat["start"], repeat["end"]))
+    return (
+        verified.where(F.size("held") > 0)
+        .select("key", "held", "unmatched", cut.alias("cut"))
+        .join(copied, "key", "left")
+        .join(words, "key")
+    )
+
+
+def _near_repeats(cases: DataFrame, search: PassageSearch, store: Store) -> Iterator[DataFrame]:
+    """The repeats among the unmatched passages, in one table for each lot of holders.
+
+    A passage needs only one source, so most members of a large family leave after the first lot.
+    The others go on until they have met every holder.
+    """
+    postings = store(cases.mapInArrow(partial(_postings_of, search=search), _POSTINGS))
+    postings = postings.withColumn("repetitive", F.col("size") < search.width)
+    census = postings.groupBy("shingle").agg(
+        F.count_if(~F.col("repetitive")).alias("plain_holders"),
+        F.count_if("repetitive").alias("repetitive_holders"),
+        F.min("size").alias("min_size"),
+        F.min("key").alias("earliest"),
+        F.max(F.when(F.col("wanted"), F.col("key"))).alias("latest"),
+    )
+    census = store(census.where("latest > earliest").drop("latest"))
+    shared = store(postings.join(census, "shingle"))
+
+    seen = F.array("at", "plain_holders", "repetitive_holders", "min_size")
+    known = shared.where("wanted AND key > earliest").groupBy("key")
+    known = known.agg(F.flatten(F.collect_list(seen)).alias("seen")).hint("merge")
+    pending = store(_map_rows(cases.join(known, "key"), partial(_plan, search=search), _PENDING))
+
+    holders = F.when(F.col("repetitive"), F.col("repetitive_holders"))
+    turn = F.pmod(F.xxhash64("key"), 2**32) / 2**32 * holders.otherwise(F.col("plain_holders"))
+    met, lot = 0, _FIRST_LOT
+    while not (pending := pending.where(F.size("probes") > 0)).isEmpty():
+        tiles = _tiles(pending, shared.where((turn >= met) & (turn < met + lot)), search)
+        quoted = pending.join(_quotes(tiles, cases.select("key", "words")), "key", "left")
+        met, lot = met + lot, min(lot * _LOT_GROWTH, _LARGEST_LOT)
+        pending = store(_map_rows(quoted, partial(_meet, met=met, search=search), _PENDING))
+        yield pending.select("key", F.inline("repeats"))
+
+
+def _postings_of(
+    batches: Iterable[pa.RecordBatch], search: PassageSearch
+) -> Iterator[pa.RecordBatch]:
+    """The shingles of the distinct held passages, and the ``wanted`` ones of the unmatched.
+
+    ``size`` is the least number of distinct shingles in a held passage that has the shingle.
+    """
+    width = search.width
+    step = _DOCUMENTS_AT_ONCE
+    for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
+        parts = []
+        for row, case in enumerate(batch.to_pylist()):
+            own = _shingles(case["words"], search)
+            held, unmatched = _open_starts(case, len(own), search)
+            sizes, smallest = set_sizes(own, width), np.full(len(own), width, np.int32)
+            held = held[np.unique(arrays.window_hashes(own, width)[held], return_index=True)[1]]
+            for size in np.unique(sizes[held][sizes[held] < width])[::-1]:
+                smallest[covered(held[sizes[held] == size], width, len(own))] = size
+            wanted = covered(unmatched, width, len(own))
+            at = np.flatnonzero(wanted | covered(held, width, len(own))).astype(np.int32)
+            parts.append((np.full(len(at), row), own[at], at, smallest[at], wanted[at]))
+        rows, shingles, *rest = map(np.concatenate, zip(*parts))
+        yield pa.record_batch(
+            [batch["key"].take(rows), shingles.view(np.int64), *rest],
+            names=["key", "shingle", "at", "size", "wanted"],
+        )
+
+
+def _open_starts(case: dict, size: int, search: PassageSearch) -> list[np.ndarray]:
+    """The starts of the held and of the unmatched passages, without those of verbatim copies."""
+    copies = [(start, end - search.min_words + 1) for start, end in case["copied"] or ()]
+    new = ~_as_mask(copies, size)
+    return [np.flatnonzero(_as_mask(case[name], size) & new) for name in ("held", "unmatched")]
+
+
+def _plan(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
+    """Each document that may still have a source, with the shingles by which to look for it."""
+    for case, seen in zip(batch.drop_columns("seen").to_pylist(), batch["seen"]):
+        own, seen = _shingles(case["words"], search), seen.values.to_numpy().reshape(-1, 4).T
+        plain, repetitive, min_sizes = census = np.zeros((3, len(own)), np.int64)
+        census[:, seen[0]] = seen[1:]
+        _, starts = _open_starts(case, len(own), search)
+        cut = case["cut"] + (case["copied"] or [])
+        chosen = choose_probes(
+            own, starts, plain + repetitive, min_sizes, _as_mask(cut, len(own)), search
+        )
+        probes = [
+            (int(own[at].view(np.int64)), is_repetitive, *map(int, (holders[at], at, first, stop)))
+            for at, first, stop, max_size in chosen
+            for is_repetitive, holders in ((False, plain), (True, repetitive))
+            if holders[at] and (is_repetitive or max_size == search.width)
+        ]
+        if probes:
+            unmatched = _as_ranges(covered(starts, 1, len(own)))
+            yield case | {"repeats": [], "probes": probes, "unmatched": unmatched, "cut": cut}
+
+
+def _tiles(pending: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches around each probe and its earlier holders, a few passages long at most."""
+    sources = holders.selectExpr("shingle", "repetitive", "key AS source", "at AS source_at")
+    blocks = (F.floor(F.col(name) / search.width) for name in ("at", "source_at"))
+    reach = 2 * search.min_words
+    return (
+        pending.select("key", F.inline("probes"))
+        .join(sources, ["shingle", "repetitive"])
+        .where("source < key")
+        .groupBy("key", "source", *blocks)
+        .agg(
+            F.greatest(F.min("at") - reach, F.lit(0)).alias("start"),
+            (F.max("at") + reach).alias("end"),
+            F.greatest(F.min("source_at") - reach, F.lit(0)).alias("source_start"),
+            (F.max("source_at") + reach).alias("source_end"),
+        )
+    )
+
+
+def _meet(batch: pa.RecordBatch, met: int, search: PassageSearch) -> Iterator[dict]:
+    """Compare the tiles, earliest source first, and keep the probes that have more to find."""
+
+    def age(quote: dict) -> tuple:
+        doc_id, text_hash = quote["source"].values()
+        return doc_id is not None, doc_id, text_hash, *(quote[name] for name in Repeat._fields)
+
+    for row in range(len(batch)):
+        (case,) = batch.slice(row, 1).to_pylist()
+        own, repeats = _shingles(case["words"], search), []
+        unmatched = _as_mask(case["unmatched"], len(own))
+        cut = _as_mask(case["cut"], len(own) + search.shingle_words - 1)
+        for quote in sorted(case.pop("quotes") or (), key=age):
+            here, there = quote["start"], quote["source_start"]
+            if not unmatched[here : quote["end"] - search.min_words + 1].any():
+                continue
+            stretch = own[here : quote["end"] - search.shingle_words + 1]
+            for found, starts in compare_all(stretch, _shingles(quote["words"], search), search):
+                repeat = Repeat(*np.add(found, (here, here, there, there)).tolist())
+                unmatched[here + starts] = False
+                if not cut[repeat.start : repeat.end].all():
+                    cut[repeat.start : repeat.end] = True
+                    repeats.append((quote["source"], *repeat))
+        probes = [
+            probe
+            for probe in case["probes"]
+            if probe["holders"] > met and unmatched[probe["first"] : probe["stop"]].any()
+        ]
+        masks = {"unmatched": _as_ranges(unmatched), "cut": _as_ranges(cut)}
+        yield case | masks | {"repeats": repeats, "probes": probes}
+
+
+def _shingles(words: bytes, search: PassageSearch) -> np.ndarray:
+    hashes = np.frombuffer(words, _WORD_HASH).astype(np.uint64)
+    return arrays.window_hashes(hashes, search.shingle_words)
+
+
+def _as_mask(ranges: Iterable[tuple[int, int]], size: int) -> np.ndarray:
+    mask = np.zeros(size, bool)
+    for first, stop in ranges:
+        mask[first:stop] = True
+    return mask
+
+
+def _as_ranges(mask: np.ndarray) -> list[list[int]]:
+    return np.transpose(arrays.runs(mask)).tolist()
+
+
 def _map_rows(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]], columns: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from legwork.llm import arrays, passages, queries
+from legwork.llm import arrays, near_passages, passages, queries
 from legwork.llm.compact_windows import PassageSearch, compact_windows
 from legwork.sources.datasets import read_dataset
 from tests.comparison import dataset_folder
@@ -113,6 +113,44 @@ def test_fragments_in_earlier_documents_do_not_hide_a_repeat(spark):
     assert {repeat[:4] for repeat in repeats(spark, texts)} == {(31, 30, 60, 120)}
 
 
+def repeated_words(spark, parts: list[list[str]]) -> set[tuple]:
+    """Document, source and place of each repeated word, with sixty new words around each part."""
+    texts = [
+        joined(corpus.words(60, 1000 + n, "de"), part, corpus.words(60, 5000 + n, "de"))
+        for n, part in enumerate(parts)
+    ]
+    return {(*repeat[:2], word) for repeat in repeats(spark, texts) for word in range(*repeat[2:4])}
+
+
+def edited(passage: list[str], *places: int) -> list[str]:
+    """A near copy, with changes that are made up for the test."""
+    return ["edited" if place in places else word for place, word in enumerate(passage)]
+
+
+def test_fragments_and_older_versions_do_not_hide_an_edited_copy(spark):
+    quoted, revised, clipped = (corpus.words(60, seed) for seed in (1, 2, 3))
+    parts = [*[quoted[:35], quoted[25:]] * 15, quoted, edited(quoted, 30)]
+    parts += [edited(revised, 15, 45), revised, edited(revised, 30)]
+    parts += [edited(clipped, 30)[:48], edited(clipped, 30)[12:], clipped, edited(clipped, 30)]
+    expected = {(copy, copy - 1, word) for copy in (31, 34, 38) for word in range(60, 120)}
+    assert repeated_words(spark, parts) == expected
+
+
+def test_a_source_is_found_among_hundreds_of_holders_of_each_of_its_shingles(spark):
+    originals = [corpus.words(60, seed) for seed in range(4)]
+    parts = [part for passage in originals for part in (passage[:35], passage[25:])] * 150
+    parts += [*originals, *(edited(passage, 30) for passage in originals)]
+    expected = {(1204 + n, 1200 + n, word) for n in range(4) for word in range(60, 120)}
+    assert repeated_words(spark, parts) == expected
+
+
+def test_similarities_at_all_alignments_are_those_of_the_sets():
+    own, source = np.split(np.random.default_rng(0).integers(12, size=70), [30])
+    left, right = ([set(one[at : at + 8]) for at in range(len(one) - 7)] for one in (own, source))
+    expected = [[len(a & b) / len(a | b) for b in right] for a in left]
+    assert near_passages.similarities(own, source, 8).tolist() == expected
+
+
 def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     passage = corpus.words(70, 1)
     texts = [f"head{number}\n{joined(passage)}\ntail{number}" for number in range(1500)]
