@@ -37,10 +37,15 @@ _LONG_HEX = re.compile(r"[0-9a-f]{16,}")
 # Both base64 alphabets, which include hex. Lines may be parted by white space or escaped newlines.
 _DIGIT = r"[A-Za-z0-9+/_-]"
 _LINE_BREAK = r"(?:\s|\\[nr])++"
-_ENCODED = re.compile(rf"{_DIGIT}{{32,}}+(?:{_LINE_BREAK}{_DIGIT}{{32,}}+)*+")
+# The shortest secret, an unpadded authorization header, has 17 bytes. Base findings have 18.
+_MIN_DIGITS = 23
+_RUN = rf"{_DIGIT}{{{_MIN_DIGITS},}}+"
+_ENCODED = re.compile(rf"{_RUN}(?:{_LINE_BREAK}{_RUN})*+")
 _LAST_LINE = re.compile(rf"{_LINE_BREAK}{_DIGIT}+")
 _LINE = re.compile(rf"(?<!\\){_DIGIT}+")
+_BEGINNING = re.compile(r"^|(?<=-)(?=[^-])")
 _PADDING = re.compile("={0,2}")
+_HEX_RUN = re.compile("[0-9A-Fa-f]+")
 _NOT_HEX = re.compile("[^0-9A-Fa-f]")
 
 # The header of a token is a JSON object, whose base64 form begins in one of these two ways.
@@ -106,35 +111,46 @@ def _basic_credentials(text: str) -> Iterator[Span]:
 
 
 def _encoded_secrets(text: str) -> Iterator[Span]:
-    """Try each line of each encoded block as the beginning of a secret."""
+    """Look for a secret at each line of each encoded block, and after each run of dashes in it."""
     for block in _ENCODED.finditer(text):
         end = (_LAST_LINE.match(text, block.end()) or block).end()
         lines = list(_LINE.finditer(text, block.start(), end))
         offsets = list(accumulate((len(line[0]) for line in lines), initial=0))
         decoded, reached = _Decoded("".join(line[0] for line in lines)), 0
-        for line, offset in zip(lines, offsets):
+        beginnings = (
+            (line.start() + found.start(), offset + found.start())
+            for line, offset in zip(lines, offsets)
+            for found in _BEGINNING.finditer(line[0])
+        )
+        for start, offset in beginnings:
             if offset < reached:
                 continue
             kind, reached = decoded.parse(offset)
             if kind:
                 last = bisect_left(offsets, reached) - 1
                 end = _PADDING.match(text, lines[last].start() + reached - offsets[last]).end()
-                yield Span(kind, line.start(), end)
+                yield Span(kind, start, end)
+            else:
+                # Harmless text may have run on into the first bytes of a secret.
+                reached -= _MIN_DIGITS
 
 
 class _Decoded:
     """Digits read as hex and as base64 in every alignment, so that parsing can begin anywhere."""
 
     def __init__(self, digits: str):
+        self._hex_ends = [run.end() for run in _HEX_RUN.finditer(digits)]
         self._digits = digits
         self._hex = [memoryview(_from_hex(digits[skipped:])) for skipped in range(2)]
         self._base64 = [memoryview(_from_base64(digits[skipped:])) for skipped in range(4)]
 
     def parse(self, offset: int) -> tuple[str | None, int]:
         """The kind of secret that begins at a digit, if any, and up to which digit was read."""
-        kind, size = _recognise(self._hex[offset % 2][offset // 2 :])
-        if size and not _NOT_HEX.search(self._digits, offset, offset + 2 * size):
-            return kind, offset + 2 * size
+        if not _NOT_HEX.match(self._digits, offset):
+            pairs = (self._hex_ends[bisect_left(self._hex_ends, offset)] - offset) // 2
+            kind, size = _recognise(self._hex[offset % 2][offset // 2 :][:pairs])
+            if size:
+                return kind, offset + 2 * size
         kind, size = _recognise(self._base64[offset % 4][offset // 4 * 3 :])
         return kind, offset + (4 * size + 2) // 3
 
