@@ -47,7 +47,8 @@ class Descent:
     ``neighbours`` is the first length of a list, of which ``introduced`` take part in a pass. The
     first lists come from ``first_trees`` random partitions into leaves of about ``leaf_size``, and
     each pass adds ``further_trees``. A vector with ``crowd_links`` links in one tile has its links
-    counted instead of listed. The audit compares ``audit_size`` vectors with all others.
+    counted instead of listed. The audit compares ``audit_size`` such crowded vectors, and as many
+    of the rest, with all others.
     """
 
     threshold: float = 0.98
@@ -69,7 +70,8 @@ def find_near_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> Da
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked to it directly),
     ``component_id`` (the smallest id reachable), ``kept`` (whether that is its own) and the
     ``audited_recall``. Cosines are exact in double precision, so no link is false. If the recall is
-    still too low after the last pass, a warning is logged.
+    still too low after the last pass, a warning is logged. It is that of the crowded vectors or of
+    the rest, whichever is lower, and null if no audited vector has a link.
 
     Only vectors of equal label and length are compared. One whose label is null, or which is null,
     empty or zero or has a null or non-finite component, links with nothing. Equal vectors are
@@ -89,7 +91,8 @@ def find_near_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> Da
     compared = usable.join(solved, ["label", "embedding"]).drop("label", "embedding")
     alone = rows.where(~_is_usable()).select("vec_id", F.lit(0).cast("long"), "vec_id")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-    return compared.union(alone).withColumns({"kept": kept, "audited_recall": F.lit(recall)})
+    audited = F.lit(recall).cast("double")
+    return compared.union(alone).withColumns({"kept": kept, "audited_recall": audited})
 
 
 def _is_usable() -> Column:
@@ -109,12 +112,11 @@ def _distinct_points(usable: DataFrame) -> DataFrame:
     )
 
 
-def _descend(points: DataFrame, descent: Descent, store: Store) -> tuple[DataFrame, float]:
+def _descend(points: DataFrame, descent: Descent, store: Store) -> tuple[DataFrame, float | None]:
     """The result of ``_grouped`` for the last graph, and its audited recall."""
     vectors = points.select("node", "cohort", "embedding")
     drawn = vectors.withColumn("draw", F.xxhash64("cohort", "embedding"))
     sample = _by_cohort(lowest_draws(drawn, descent.audit_size, vectors.count()).toArrow())
-    expected = materialize(_true_degrees(vectors, sample, descent.threshold))
     cohorts = materialize(vectors.groupBy("cohort").count())
     counted = vectors.join(broadcast_if_small(cohorts, cohorts.count()), "cohort")
 
@@ -128,7 +130,8 @@ def _descend(points: DataFrame, descent: Descent, store: Store) -> tuple[DataFra
         settled = before is not None and all(found <= before * (1 + _NEGLIGIBLE_GAIN))
         if settled or not passes_left:
             grouped = _grouped(graph, points, descent, store)
-            if (recall := _audit(grouped, expected)) >= descent.min_recall:
+            recall = _audit(grouped, drawn, descent)
+            if recall is None or recall >= descent.min_recall:
                 return grouped, recall
         before, meetings = found, _introductions(_lists(graph), trees.stop, descent)
         trees = range(trees.stop, trees.stop + descent.further_trees)
@@ -150,7 +153,7 @@ def _progress(graph: DataFrame, threshold: float) -> np.ndarray:
 
 
 def _grouped(graph: DataFrame, points: DataFrame, descent: Descent, store: Store) -> DataFrame:
-    """Each ``node`` with its ``component_id``, its ``links`` and the rows ``linked`` by them."""
+    """``node, component_id, crowded``, with the node's ``links`` and the rows ``linked`` so."""
     links = graph.where(F.col("cosine") >= descent.threshold)
     ends = links.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other")
     labelled = components.label_components(
@@ -163,7 +166,7 @@ def _grouped(graph: DataFrame, points: DataFrame, descent: Descent, store: Store
         count_links(nodes, points, descent.threshold, descent.tile_rows)
     )
     totals = counts.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("links", "linked")))
-    counted = nodes.select("node", "component_id").join(totals, "node", "left")
+    counted = nodes.select("node", "component_id", "crowded").join(totals, "node", "left")
     return store(counted.fillna(0, ["links", "linked"]))
 
 
@@ -322,10 +325,22 @@ def _true_degrees(points: DataFrame, sample: _Cohorts, threshold: float) -> Data
     return counts.groupBy("node").agg(F.sum("found").alias("expected"))
 
 
-def _audit(grouped: DataFrame, expected: DataFrame) -> float:
-    """The mean recall of the audited vectors, or 1 if none of them has a link."""
-    recall = F.avg(F.col("links") / F.col("expected"))
-    return grouped.join(expected, "node").agg(F.coalesce(recall, F.lit(1.0))).first()[0]
+def _audit(grouped: DataFrame, drawn: DataFrame, descent: Descent) -> float | None:
+    """The lower mean recall of crowded and of other vectors, if any audited vector has a link.
+
+    Each kind has its own sample, so that a crowd's exact counts cannot hide missed pairs.
+    """
+    sizes = dict(grouped.groupBy("crowded").count().collect())
+    draws = drawn.select("node", "draw").join(grouped.select("node", "crowded"), "node")
+    crowded, others = (
+        lowest_draws(draws.where(F.col("crowded") == kind), descent.audit_size, sizes.get(kind, 0))
+        for kind in (True, False)
+    )
+    chosen = drawn.join(F.broadcast(crowded.union(others)), "node", "left_semi")
+    expected = _true_degrees(drawn, _by_cohort(chosen.toArrow()), descent.threshold)
+    recall = F.avg(F.col("links") / F.col("expected")).alias("recall")
+    recalls = grouped.join(expected, "node").groupBy("crowded").agg(recall)
+    return recalls.agg(F.min("recall")).first()[0]
 
 
 def _by_cohort(points: pa.Table) -> _Cohorts:

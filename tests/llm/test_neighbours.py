@@ -84,6 +84,22 @@ def test_introductions_raise_a_poor_recall_and_the_audit_measures_it(spark, plan
     assert "recall is only" in caplog.text
 
 
+def test_the_recall_is_null_when_no_audited_vector_has_a_link(spark, planted):
+    found = search(spark, planted[0][:50], max_passes=0)
+    assert {(row.n_links, row.audited_recall) for row in found} == {(0, None)}
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    # A crowd with all its links, a pair that was found and a pair that was missed.
+    kinds = [(0, True, 499)] * 500 + [(1, False, 1)] * 2 + [(2, False, 0)] * 2
+    rows = [(node, 0, np.eye(3)[axis].tolist(), *rest) for node, (axis, *rest) in enumerate(kinds)]
+    columns = "node long, cohort long, embedding array<double>, crowded boolean, links long"
+    table = literal_frame(spark, rows, columns)
+    drawn = table.select("node", "cohort", "embedding", F.xxhash64("node").alias("draw"))
+    grouped = table.select("node", "crowded", "links")
+    assert neighbours._audit(grouped, drawn, Descent(audit_size=10)) == 0.5
+
+
 def test_vectors_in_a_narrow_cone_still_fall_into_small_leaves(spark):
     vectors = np.random.default_rng(1).normal(4, 1, (2000, 32))
     rows = [(node, 0, len(vectors), vector.tolist()) for node, vector in enumerate(vectors)]
