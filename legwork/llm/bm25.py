@@ -12,6 +12,8 @@ TERM_BITS = 20
 
 # The usual BM25 settings for the saturation of term counts and the weight of document length.
 _K1, _B = 1.2, 0.75
+# A term in more than this share of a shard's documents is quicker to add up as a full row.
+_COMMON_SHARE = 1 / 16
 _TERMS = byte_classes(lambda byte: byte in ALPHANUMERIC)
 
 
@@ -62,13 +64,22 @@ class Bm25Index:
         self._posting_offsets = arrays.offsets_of(np.bincount(terms))
         self._posting_rows, self._posting_weights = rows[by_term], self._weights[by_term]
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query made of the seed's weightiest terms."""
+        documents = len(offsets) - 1
+        common = np.diff(self._posting_offsets) > documents * _COMMON_SHARE
+        self._common_rows = np.where(common, common.cumsum() - 1, -1)
+        self._common_weights = np.zeros((common.sum(), documents), np.float32)
+        held = common[terms]
+        self._common_weights[self._common_rows[terms[held]], rows[held]] = self._weights[held]
+
+    def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
+        """Every document's score for all the seed's terms, or its ``query_terms`` weightiest."""
         own = slice(self._offsets[seed], self._offsets[seed + 1])
         terms = self._terms[own]
-        if len(terms) > query_terms:
+        if query_terms is not None and len(terms) > query_terms:
             terms = terms[np.argpartition(self._weights[own], -query_terms)[-query_terms:]]
-        starts = self._posting_offsets[terms]
-        postings = arrays.ranges(starts, self._posting_offsets[terms + 1] - starts)
-        documents = len(self._offsets) - 1
-        return np.bincount(self._posting_rows[postings], self._posting_weights[postings], documents)
+        rows = self._common_rows[terms]
+        common, rare = self._common_weights[rows[rows >= 0]].sum(axis=0), terms[rows < 0]
+        starts = self._posting_offsets[rare]
+        postings = arrays.ranges(starts, self._posting_offsets[rare + 1] - starts)
+        weights = self._posting_weights[postings]
+        return common + np.bincount(self._posting_rows[postings], weights, len(common))

@@ -21,7 +21,6 @@ from legwork.llm.texts import Texts, in_batches
 
 SEQUENCE_TOKENS = 1024
 SHARD_BYTES = 8 * 2**20
-QUERY_TERMS = 32
 
 _TOPICS = 2**16
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
@@ -47,7 +46,7 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = 0,
     shard_bytes: int = SHARD_BYTES,
-    query_terms: int = QUERY_TERMS,
+    query_terms: int | None = None,
 ) -> DataFrame:
     """Cut the tokens of every row, followed by ``end_id``, into pieces of sequences.
 
@@ -55,6 +54,7 @@ def pack_documents(
     at ``offset`` in the sequence ``sequence_id``. ``token_ids`` holds them as little-endian 32-bit
     integers. A long document first fills whole sequences alone. A neighbour that does not fit is
     cut, and its rest seeds the next sequence, so only a shard's last sequence can be short.
+    Neighbours are ranked by all of the seed's terms, unless ``query_terms`` asks for fewer.
 
     A null or empty text is the end id alone. Rows that agree in id and text are each packed, and
     numbered from 0 in ``copy``. A null id stays null, equal scores go to the smaller id, other
@@ -172,7 +172,7 @@ def _fill_sequences(
     families: np.ndarray,
     index: bm25.Bm25Index,
     capacity: int,
-    query_terms: int,
+    query_terms: int | None,
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """Yield a shard's pieces: document, start in it, length, sequence and offset in that.
 

@@ -111,6 +111,22 @@ def test_scores_follow_the_bm25_formula():
     assert bm25.inverse_frequencies(np.array([2]), 10) == pytest.approx([math.log(1 + 8.5 / 2.5)])
 
 
+def test_a_neighbour_is_found_by_the_lightest_term_of_a_long_seed(spark, path):
+    heavy = " ".join(f"term{number}" for number in range(40))
+    texts = [f"{heavy} {heavy} light", heavy, "unrelated", "light"]
+    pieces = packing.pack_documents(corpus.documents(spark, texts), path).orderBy("offset")
+    assert [piece.doc_id for piece in pieces.collect()] == [0, 1, 3, 2]
+
+
+def test_common_and_rare_terms_all_count_towards_a_score():
+    texts = [corpus.words(200, seed) for seed in range(100)]
+    counts = bm25.count_terms(*bm25.term_hashes(corpus.batch(*map(" ".join, texts))))
+    asked = np.isin(counts.terms, counts.terms[: counts.offsets[1]])
+    weights = asked * counts.counts * 2.2 / (counts.counts + 1.2)
+    index = bm25.Bm25Index(pa.array(map(" ".join, texts)), np.ones(2**bm25.TERM_BITS), 200)
+    assert index.scores(0)[1:] == pytest.approx(np.add.reduceat(weights, counts.offsets[1:-1]))
+
+
 def test_rare_and_much_repeated_rows_share_one_scan(spark):
     assert corpus.file_scans(queries.packed_pieces(spark, dataset_folder("sf0.001"))) == 1
 
