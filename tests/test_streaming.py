@@ -76,6 +76,34 @@ def test_files_land_once_and_are_assessed_alone(spark, tmp_path, progress, outpu
     assert values(totals) == {(date(2026, 3, 3), 4, 2, 5): 1}
 
 
+def test_a_landing_stream_tracks_manifests_and_not_every_file(spark, tmp_path, progress, output):
+    inbox, zone, verdicts = tmp_path / "inbox", tmp_path / "raw", ingest.verdict_log(spark, output)
+    count = 12 * spark.sparkContext.defaultParallelism
+    files = [write_csv(inbox / f"ingest_date=2026-03-03/{n}.csv", leg()) for n in range(count)]
+    most = files[0].stat().st_size * count * 9 // 10
+    ingest.start_landing(str(inbox), str(zone), verdicts, progress, None, most).awaitTermination()
+    logs = list(Path(progress, "sources/0").glob("[0-9]*"))
+    assert len(logs) > 1
+    assert sum(log.read_text().count('"path"') for log in logs) <= count // 4
+    assert values(verdicts.read(), "source") == {f"file:{file}": 1 for file in files}
+    assert len(file_stamps(zone)) == count
+
+
+def test_a_running_landing_stream_finds_later_files(spark, tmp_path, progress, output):
+    inbox, zone, verdicts = tmp_path / "inbox", tmp_path / "raw", ingest.verdict_log(spark, output)
+    unfinished = write_csv(inbox / "ingest_date=2026-03-03/legs.part", leg())
+    landed = zone / "ingest_date=2026-03-03/legs.csv"
+    query = ingest.start_landing(str(inbox), str(zone), verdicts, progress, every="1 second")
+    try:
+        unfinished.rename(unfinished.with_suffix(".csv"))
+        for _ in range(180):
+            if landed.exists() or query.awaitTermination(1):
+                break
+    finally:
+        query.stop()
+    assert landed.exists()
+
+
 def test_landed_files_are_curated_once(spark, tmp_path, progress, output):
     zone, table = tmp_path / "raw", CuratedTable(spark, output)
     write_csv(zone / "ingest_date=2026-03-04/legs.csv", leg(), leg())
