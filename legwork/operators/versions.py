@@ -2,6 +2,7 @@
 
 All operators take cleaned legs and start with an aggregate rather than a window or a join: each
 task reduces its copies of a key to one before the shuffle, and null key parts group like any value.
+A merge does so only for much-repeated keys, since its one shuffle also arranges the rows by date.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,12 @@ from legwork.contract import COLUMNS, LEG_KEY
 from legwork.dates import landing_dates
 from legwork.functions import ColumnOrName
 from legwork.functions.text import names_where
+from legwork.sources.writing import sorting_tasks
 
 DETAIL_COLUMNS = tuple(name for name in COLUMNS if name not in (*LEG_KEY, "ingest_ts"))
 
+MAX_COPIES_IN_TASK = 100_000
+
 
 def group_by_leg(legs: DataFrame, *more_keys: str) -> GroupedData:
     """Group by the leg key, for aggregates over structs, which Spark computes by sorting.
@@ -34,15 +38,36 @@ def _unpacked(version: str) -> list[str]:
     return [name if name in LEG_KEY else f"{version}.{name}" for name in COLUMNS]
 
 
-def _latest_of_each_side(
-    old: DataFrame, new: DataFrame, version: Column, *more_keys: str
-) -> DataFrame:
-    """Per leg, the latest ``old`` and ``new`` version; null where a side lacks the leg."""
+def _both_sides(old: DataFrame, new: DataFrame, version: Column, *more_keys: str) -> DataFrame:
     keys = (*LEG_KEY, *more_keys)
-    sides = old.select(*keys, version.alias("old")).unionByName(
+    return old.select(*keys, version.alias("old")).unionByName(
         new.select(*keys, version.alias("new")), allowMissingColumns=True
     )
-    return group_by_leg(sides, *more_keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+
+
+def _latest_of_each_side(legs: GroupedData) -> DataFrame:
+    """Per leg, the latest ``old`` and ``new`` version; null where a side lacks the leg."""
+    return legs.agg(F.max("old").alias("old"), F.max("new").alias("new"))
+
+
+def _group_in_date_order(legs: DataFrame) -> GroupedData:
+    """Group by the leg key, with a few whole flight dates or a part of a large one in each task."""
+    order = "flight_date", "key_hash"
+    return (
+        legs.withColumn("key_hash", F.xxhash64(*LEG_KEY))
+        .repartitionByRange(sorting_tasks(legs), *order)
+        .groupBy(*order, *(name for name in LEG_KEY if name not in order))
+    )
+
+
+def _reduce_crowded_keys(legs: DataFrame) -> DataFrame:
+    """Keep only the latest version of each key that has too many for one task."""
+    key_hash, legs = F.xxhash64(*LEG_KEY), legs.select(*COLUMNS)
+    counts = legs.groupBy(key_hash).count().where(F.col("count") > MAX_COPIES_IN_TASK)
+    if not (crowded := [row[0] for row in counts.collect()]):
+        return legs
+    latest = latest_versions(legs.where(key_hash.isin(crowded))).drop("versions")
+    return legs.where(~key_hash.isin(crowded)).unionByName(latest)
 
 
 def latest_versions(legs: DataFrame) -> DataFrame:
@@ -59,10 +84,13 @@ def merge_versions(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFr
 
     An incoming version replaces the stored one whole, and only if it was loaded strictly later.
     Like the stored rows, each result names the ``batch`` that last wrote it and its ``action``,
-    ``inserted`` or ``updated``.
+    ``inserted`` or ``updated``. The rows come in order of flight date, so writing them by date
+    takes no further shuffle.
     """
-    incoming = incoming.withColumns({"batch": F.lit(batch), "action": F.lit("inserted")})
-    sides = _latest_of_each_side(stored, incoming, _version("batch", "action"))
+    labels = {"batch": F.lit(batch), "action": F.lit("inserted")}
+    incoming = _reduce_crowded_keys(incoming).withColumns(labels)
+    versions = _both_sides(stored, incoming, _version("batch", "action"))
+    sides = _latest_of_each_side(_group_in_date_order(versions))
     # Inside a struct, null compares below every time instead of making the comparison null.
     updated = F.isnotnull("old") & (F.struct("new.ingest_ts") > F.struct("old.ingest_ts"))
     winner = F.when(updated, F.col("new")).otherwise(F.coalesce("old", "new"))
@@ -76,7 +104,8 @@ def merge_versions(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFr
 def delivery_changes(first: DataFrame, resent: DataFrame) -> DataFrame:
     """The legs that a second delivery of some landing dates adds, removes or changes."""
     replaced = first.where(F.col("ingest_date").isin(landing_dates(resent)))
-    sides = _latest_of_each_side(replaced, resent, _version(), "ingest_date")
+    versions = _both_sides(replaced, resent, _version(), "ingest_date")
+    sides = _latest_of_each_side(group_by_leg(versions, "ingest_date"))
     differs = {name: f"old.{name} IS DISTINCT FROM new.{name}" for name in DETAIL_COLUMNS}
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     columns = names_where({name: F.expr(condition) for name, condition in differs.items()})

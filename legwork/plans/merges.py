@@ -57,4 +57,5 @@ def upsert_legs(legs: DataFrame, table: DailyTable, batch: str) -> None:
     Stale versions are ignored, so merging a batch again changes nothing.
     """
     incoming = clean(legs)
-    table.rewrite_partitions(merge_versions(table.read_for_merge(incoming), incoming, batch))
+    merged = merge_versions(table.read_for_merge(incoming), incoming, batch)
+    table.rewrite_partitions(merged, rebalance=False)
