@@ -5,7 +5,8 @@ A ragged array is a flat array of values with ``offsets``: row ``i`` holds the v
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+
+_WINDOW_WEIGHTS: dict[int, np.ndarray] = {}
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -34,7 +35,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the runs of true values."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    padded = np.concatenate(([False], mask, [False]))
+    edges = np.flatnonzero(padded[1:] != padded[:-1])
     return edges[::2], edges[1::2]
 
 
@@ -71,7 +73,9 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes that depends on their order."""
     if len(hashes) < width:
         return hashes[:0]
-    return mix(sliding_window_view(hashes, width) @ odd_multipliers(width, seed=width))
+    if width not in _WINDOW_WEIGHTS:
+        _WINDOW_WEIGHTS[width] = odd_multipliers(width, seed=width)
+    return mix(np.correlate(hashes, _WINDOW_WEIGHTS[width]))
 
 
 def ngram_hashes(

@@ -187,7 +187,10 @@ def _occurrences(wanted: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray,
 def _has_repeat(shingles: np.ndarray, width: int) -> np.ndarray:
     """Which passages hold a shingle that occurs more than once in the sequence."""
     ordered = np.sort(shingles)
-    so_far = arrays.offsets_of(np.isin(shingles, ordered[1:][ordered[1:] == ordered[:-1]]))
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(again):
+        return np.zeros(len(shingles) - width + 1, bool)
+    so_far = arrays.offsets_of(again.take(again.searchsorted(shingles), mode="clip") == shingles)
     return so_far[width:] > so_far[:-width]
 
 

@@ -15,6 +15,8 @@ from legwork.llm.compact_windows import PassageSearch, Repeat
 
 _PASSAGES_AT_ONCE = 8192
 _ROUNDING = 1e-9
+# So few holders are simply met, without looking for a way round them.
+_FEW_HOLDERS = 64
 
 
 class Probe(NamedTuple):
@@ -39,6 +41,22 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return arrays.coverage(starts, starts + width, size) > 0
 
 
+def contexts(shingles: np.ndarray, shared: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """A digest of the passages around each shingle, as far as other texts can tell them apart.
+
+    A shingle that is not at one of the ``shared`` places only adds to a passage's size, so all that
+    counts of it is where it last occurred. Places with equal digests are equally similar to any
+    passage. The margin covers the neighbours that can lengthen a trimmed repeat.
+    """
+    reach = round(search.width * (2 - search.min_similarity))
+    previous = _previous_places(shingles)
+    distances = np.where(previous < 0, search.width, np.arange(len(shingles)) - previous)
+    outline = np.zeros(len(shingles) + 2 * reach, np.uint64)
+    outline[reach : reach + len(shingles)] = np.minimum(distances, search.width)
+    outline[reach + shared] = shingles[shared]
+    return arrays.window_hashes(outline, 2 * reach + 1)
+
+
 def choose_probes(
     own: np.ndarray,
     starts: np.ndarray,
@@ -53,7 +71,13 @@ def choose_probes(
     set size of a passage that has it. ``cut`` marks the words that are known to be repeats.
     """
     width, threshold = search.width, search.min_similarity - _ROUNDING
-    counts_from, _ = _counting_starts(own, width)
+    counts_from, counts_until = _counting_starts(own, width)
+    starts = starts[_could_match(counts_from, counts_until, holders > 0, search)[starts]]
+    if not len(starts):
+        return
+    stretches = np.zeros(len(own), np.int32)
+    for number, (low, high) in enumerate(zip(*arrays.runs(cut)), 1):
+        stretches[low : high - search.shingle_words + 1] = number
     first, stop = np.full(len(own), len(own)), np.zeros(len(own), np.int64)
     max_sizes, hopeful = np.zeros(len(own), np.int64), np.zeros(len(own), bool)
     for done in range(0, len(starts), _PASSAGES_AT_ONCE):
@@ -66,6 +90,18 @@ def choose_probes(
         left = sizes - np.arange(width)
         largest = (left / max(threshold, _ROUNDING) + left - sizes).astype(np.int64)
         needed = (left >= threshold * sizes) & (holders[places] > 0) & (min_sizes[places] <= largest)
+
+        # A source that shares nothing beyond one stretch of cut words can cut no more. That spares
+        # the edges of a frequent passage from meeting all other documents that have it.
+        costs = holders[places] * needed
+        busiest = stretches[np.take_along_axis(places, costs.argmax(axis=1, keepdims=True), 1)]
+        limit = (largest * needed).max(axis=1, keepdims=True)
+        beyond = (stretches[places] != busiest) & (holders[places] > 0)
+        beyond &= min_sizes[places] <= limit
+        cheaper = (holders[places] * beyond).sum(axis=1) < costs.sum(axis=1)
+        spared = cheaper & (busiest[:, 0] > 0) & (costs.max(axis=1) > _FEW_HOLDERS)
+        needed[spared], largest[spared] = beyond[spared], limit[spared]
+
         passages = some[needed.nonzero()[0], 0]
         np.minimum.at(first, places[needed], passages)
         np.maximum.at(stop, places[needed], passages + 1)
@@ -87,8 +123,8 @@ def choose_probes(
 
 def similarities(own: np.ndarray, source: np.ndarray, width: int) -> np.ndarray:
     """The Jaccard similarity of every passage of ``own`` with every passage of ``source``."""
-    here, there = np.nonzero(own[:, None] == source)
-    rows, columns = _counting_starts(own, width), _counting_starts(source, width)
+    (ours, *rows), (theirs, *columns) = _spans(own, width), _spans(source, width)
+    here, there = np.nonzero(ours[:, None] == theirs)
     # A pair of equal shingles counts for a rectangle of passage pairs, marked by its corners.
     corners = np.zeros((len(own) - width + 2, len(source) - width + 2), np.int64)
     for row, column in np.ndindex(2, 2):
@@ -106,22 +142,58 @@ def compare_all(
     Passages are united and trimmed as in ``verify``.
     """
     width, tail = search.width, search.shingle_words
-    similarity = similarities(own, source, width)
-    matching = np.flatnonzero(similarity.max(axis=1) >= search.min_similarity)
+    rows = _hopeful_starts(own, source, search)
+    if not len(rows) or not len(columns := _hopeful_starts(source, own, search)):
+        return
+    top, side = rows[0], columns[0]
+    hopeful = own[top : rows[-1] + width], source[side : columns[-1] + width]
+    similarity = similarities(*hopeful, width)
+    matching = top + np.flatnonzero(similarity.max(axis=1) >= search.min_similarity)
     for low, high in zip(*arrays.runs(covered(matching, width, len(own)))):
         starts = matching[(matching >= low) & (matching < high)]
-        partners = covered(similarity[starts].argmax(axis=1), width, len(source))
+        partners = covered(side + similarity[starts - top].argmax(axis=1), width, len(source))
         here, there = np.nonzero((own[low:high, None] == source) & partners)
         if len(here) and here[-1] - here[0] + 1 >= width:
             bounds = low + here[0], low + here[-1] + tail, there.min(), there.max() + tail
             yield Repeat(*map(int, bounds)), starts
 
 
-def _counting_starts(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each shingle, the range of passages in which it is the first of its kind."""
-    places, order = np.arange(len(shingles)), shingles.argsort(kind="stable")
+def _hopeful_starts(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The passages of ``own`` that have enough of their shingles anywhere in ``other``."""
+    (shingles, first, stop), other = _spans(own, search.width), np.sort(other)
+    shared = other.take(other.searchsorted(shingles), mode="clip") == shingles
+    return np.flatnonzero(_could_match(first, stop, shared, search))
+
+
+def _could_match(
+    first: np.ndarray, stop: np.ndarray, shared: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Which passages have enough ``shared`` shingles, if each counts from ``first`` to ``stop``."""
+    count = stop.max()
+    least = (search.min_similarity - _ROUNDING) * arrays.coverage(first, stop, count)
+    return arrays.coverage(first[shared], stop[shared], count) >= least
+
+
+def _spans(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each shingle once for every unbroken range of passages that have it, and those ranges."""
+    order = shingles.argsort(kind="stable")
+    ordered, breaks = shingles[order], np.ones(len(order) + 1, bool)
+    breaks[1:-1] = (ordered[1:] != ordered[:-1]) | (order[1:] - order[:-1] > width)
+    first = np.maximum(order[breaks[:-1]] - width + 1, 0)
+    return ordered[breaks[:-1]], first, np.minimum(order[breaks[1:]], len(order) - width) + 1
+
+
+def _previous_places(shingles: np.ndarray) -> np.ndarray:
+    """Where each shingle last occurred before, or -1."""
+    order = shingles.argsort(kind="stable")
     again = shingles[order[1:]] == shingles[order[:-1]]
     previous = np.full(len(shingles), -1)
     previous[order[1:][again]] = order[:-1][again]
+    return previous
+
+
+def _counting_starts(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle, the range of passages in which it is the first of its kind."""
+    places = np.arange(len(shingles))
     stop = np.minimum(places, len(shingles) - width) + 1
-    return np.minimum(np.maximum(previous, places - width) + 1, stop), stop
+    return np.minimum(np.maximum(_previous_places(shingles), places - width) + 1, stop), stop

@@ -10,13 +10,18 @@
    words, so no verbatim repeat is ever missed.
 5. Those that still have no source meet the other earlier passages that could be similar, with
    verbatim copies left out, until one matches or none is left. So no near copy is hidden either.
+   Of the passages that differ only in words that nobody looks for, the earliest stands for all.
 """
 
+import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +31,7 @@ from legwork.llm import arrays
 from legwork.llm.compact_windows import (
     PassageSearch,
     Repeat,
+    Windows,
     compact_windows,
     crowded_ranges,
     join_intervals,
@@ -39,28 +45,58 @@ from legwork.llm.documents import (
     whole_text,
     with_measures,
 )
-from legwork.llm.near_passages import choose_probes, compare_all, covered, set_sizes
+from legwork.llm.near_passages import choose_probes, compare_all, contexts, covered, set_sizes
+from legwork.llm.parcels import Inquiry, group_offsets, inquire, portions, records
 from legwork.llm.texts import Texts, in_batches
 from legwork.workspace import Store, materialize, scratch_tables
 
 _KEY = "struct<doc_id: long, hash: long>"
 _REPEAT = f"struct<source: {_KEY}, start: int, end: int, source_start: int, source_end: int>"
-_WINDOWS = "signature long, doc_id long, hash long, first int, stop int, peers int"
 _RANGES = "array<array<int>>"
 _CANDIDATES = f"key {_KEY}, candidates array<{_REPEAT}>, doubtful {_RANGES}, held {_RANGES}"
 _VERIFIED = (
     f"key {_KEY}, repeats array<{_REPEAT}>, starts array<int>, digests array<long>, "
     f"held {_RANGES}, unmatched {_RANGES}"
 )
-_POSTINGS = f"key {_KEY}, shingle long, at int, size int, wanted boolean"
+_HIDDEN = f"key {_KEY}, source {_KEY}, start int, end int, source_start int, source_end int"
 _PROBE = "struct<shingle: long, repetitive: boolean, holders: long, at: int, first: int, stop: int>"
 _PENDING = (
     f"key {_KEY}, repeats array<{_REPEAT}>, probes array<{_PROBE}>, words binary, "
     f"unmatched {_RANGES}, cut {_RANGES}"
 )
+_POSTINGS = {
+    "shingle": "long",
+    "repetitive": "boolean",
+    "holders": "long",
+    "context": "long",
+    "at": "int",
+}
+_PLANNED = ", ".join([_PENDING, *(f"{name} array<{kind}>" for name, kind in _POSTINGS.items())])
 _CUT = "text string, removed_words long, repeated_words long"
 _WORD_HASH = np.dtype("<u4")
-_DOCUMENTS_AT_ONCE = 256
+# A key as bytes that sort as the key does.
+_KEY_FORMAT = ">?QQ"
+_PACKED = np.dtype(f"S{struct.calcsize(_KEY_FORMAT)}")
+_WINDOW = np.dtype(
+    [("topic", "i8"), ("key", _PACKED), ("first", "i4"), ("stop", "i4"), ("shared", "?")]
+)
+_MATCH = np.dtype(
+    [*_WINDOW.descr[:-1], ("source", _PACKED), ("source_first", "i4"), ("source_stop", "i4")]
+)
+_HOLDING = np.dtype(
+    [("topic", "i8"), ("key", _PACKED), ("wanted", "?"), ("min_size", "i4"), ("holders", "i4", 2)]
+)
+_CENSUS = np.dtype(
+    [
+        ("topic", "i8"),
+        ("earliest", _PACKED),
+        ("latest", _PACKED),
+        ("min_size", "i4"),
+        ("holders", "i8", 2),
+    ]
+)
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_WORDS_AT_ONCE = 2**18
 # A shingle's holders are met in lots, which grow by this factor from the first size to the largest.
 _FIRST_LOT, _LOT_GROWTH, _LARGEST_LOT = 4, 16, 4096
 
@@ -127,72 +163,63 @@ def remove_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()
 def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
     texts = spread(documents.select(document_key().alias("key"), whole_text().alias("text")))
     with scratch_tables(documents.sparkSession, "passages") as store:
-        windows = store(_shared_windows(texts, search))
-        candidates = store(_candidates(windows, search))
+        candidates = store(_candidates(texts, search))
         words = store(_hashed_words(texts, candidates))
         verified = store(_verified(candidates, words, search))
         hidden = store(_hidden_repeats(verified, search))
         repeats = verified.select("key", F.inline("repeats")).unionByName(hidden)
-        for found in _near_repeats(_unsettled(verified, hidden, words), search, store):
+        for found in _near_repeats(store(_unsettled(verified, hidden, words)), search, store):
             repeats = repeats.unionByName(found)
         return materialize(repeats)
 
 
-def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose signature occurs more than once.
+def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each document, the stretches to verify and two sets of starts.
 
-    In each batch only a signature's first window, which counts its ``peers``, has to meet those of
-    the other batches. The rest are known to be shared and are spread out by document.
+    ``doubtful`` passages might be hidden repeats, and ``held`` ones might be their sources.
     """
     # A task that is run again must form the same batches, whatever order its rows arrive in.
     ordered = texts.sortWithinPartitions("key.hash", "key.doc_id")
-    windows = ordered.mapInArrow(partial(_windows_of, search=search), _WINDOWS)
-    follows = F.col("peers") == 0
-    meeting = Window.partitionBy("signature", F.when(follows, F.hash("doc_id", "hash")))
-    return (
-        windows.withColumn("shared", follows | (F.sum("peers").over(meeting) > 1))
-        .where("shared")
-        .select("signature", F.struct("doc_id", "hash").alias("key"), "first", "stop")
-    )
+    ask, conclude = partial(_windows_of, search=search), partial(_join_matches, search=search)
+    found = inquire(ordered, ask, _earliest_windows, conclude, (_WINDOW, _MATCH), _CANDIDATES)
+    return found.dropDuplicates(["key"])
 
 
-def _windows_of(
-    batches: Iterable[pa.RecordBatch], search: PassageSearch
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = {tuple(key.values()): row for row, key in enumerate(batch["key"].to_pylist())}
-        batch = batch.take(list(distinct.values()))
-        parts, done = [], 0
-        for texts in in_batches(batch["text"]):
+def _windows_of(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Inquiry]:
+    keys, distinct = np.unique(_packed(batch["key"]), return_index=True)
+    done = 0
+    for portion in in_batches(batch["text"].take(distinct), _TEXT_BYTES_AT_ONCE):
+        parts, base = [], done
+        for texts in in_batches(portion.array):
             windows = compact_windows(*search.shingles(texts), search)
-            parts.append(windows._replace(text=windows.text + done))
+            parts.append(windows._replace(text=windows.text + (done - base)))
             done += len(texts)
-        rows, signatures, first, stop = map(np.concatenate, zip(*parts))
-        _, leaders, counts = np.unique(signatures, return_index=True, return_counts=True)
-        peers = np.zeros(len(signatures), np.int32)
-        peers[leaders] = counts
-        keys = batch["key"].take(rows).flatten()
-        yield pa.record_batch(
-            [signatures, *keys, first.astype(np.int32), stop.astype(np.int32), peers],
-            names=["signature", "doc_id", "hash", "first", "stop", "peers"],
-        )
-
-
-def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each document, the stretches to verify and two sets of starts.
-
-    ``doubtful`` passages might be hidden repeats, and ``held`` ones might be their sources.
-    """
-    place = F.struct("key", "first", "stop")
-    earliest = lookup_by(windows, "signature", F.min(place).alias("earliest"))
-    source = (F.col("earliest")[name].alias(f"source_{name}") for name in ("key", "first", "stop"))
-    matches = (
-        windows.join(earliest, "signature")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct(*source, "first", "stop"))).alias("matches"))
-        .where(F.size("matches") >= _hiding_depth(search))
-    )
-    return _map_rows(matches, partial(_join_matches, search=search), _CANDIDATES)
+        yield _ask_for_earliest(keys[base:done], Windows(*map(np.concatenate, zip(*parts))))
+
+
+def _ask_for_earliest(keys: np.ndarray, found: Windows) -> Inquiry:
+    """Only a signature's first window in the texts with these sorted ``keys`` has to ask."""
+    rows, signatures, first, stop = found
+    order = signatures.argsort()
+    offsets = group_offsets(signatures[order])
+    counts, ages = np.diff(offsets), (rows.astype(np.int64) << 32 | first)[order]
+    leads = ages == np.repeat(np.minimum.reduceat(ages, offsets[:-1]), counts)
+    windows = records(_WINDOW, signatures, keys.take(rows), first, stop, False)
+    leaders = windows.take(order[leads])
+    leaders["shared"] = np.repeat(counts > 1, counts)[leads]
+    return Inquiry(keys, leaders, windows.take(order[~leads]).tobytes())
+
+
+def _earliest_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Match the windows whose signature occurs more than once with the earliest that has it."""
+    counts = np.diff(group_offsets(windows["topic"]))
+    shared = np.flatnonzero(np.repeat(counts > 1, counts) | windows["shared"])
+    shared = shared[np.lexsort((windows["key"][shared], windows["topic"][shared]))]
+    windows = windows.take(shared)
+    offsets = group_offsets(windows["topic"])
+    earliest = windows.take(np.repeat(offsets[:-1], np.diff(offsets)))
+    places = (side[name] for side in (windows, earliest) for name in ("key", "first", "stop"))
+    return shared, records(_MATCH, windows["topic"], *places)
 
 
 def _hiding_depth(search: PassageSearch) -> int:
@@ -200,29 +227,44 @@ def _hiding_depth(search: PassageSearch) -> int:
     return min(search.min_matches, search.hashes - search.min_matches + 1)
 
 
-def _join_matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
-    sources, source_first, source_stop, first, stop = batch["matches"].flatten().flatten()
-    bounds = np.stack([column.to_numpy() for column in (first, stop, source_first, source_stop)])
-    ids, hashes = (column.fill_null(-(2**63)).to_numpy() for column in sources.flatten())
-    changes = np.append(False, (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1]))
-    offsets = arrays.offsets_of(batch["matches"].value_lengths().to_numpy())
-    owners = batch["key"].take(arrays.row_numbers(offsets))
-    own_ids, own_hashes = (column.fill_null(-(2**63)).to_numpy() for column in owners.flatten())
-    follows = (ids != own_ids) | (hashes != own_hashes) | (bounds[0] != bounds[2])
-
-    for key, start, end in zip(batch["key"].to_pylist(), offsets[:-1], offsets[1:]):
-        edges = [start, *(start + 1 + np.flatnonzero(changes[start + 1 : end])), end]
-        candidates = [
-            (source, *repeat)
-            for low, high in zip(edges, edges[1:])
-            if high - low >= search.min_matches and (source := sources[low].as_py()) != key
-            for repeat in join_intervals(bounds[:, low:high], search)
-        ]
-        own = bounds[:2, start:end]
-        doubtful = crowded_ranges(*own[:, follows[start:end]], _hiding_depth(search))
-        held = crowded_ranges(*own, search.min_matches)
-        if held or doubtful:
-            yield {"key": key, "candidates": candidates, "doubtful": doubtful, "held": held}
+def _all_matches(kept: bytes, leaders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Some keys, the numbers of each window's own key and its source's, and the bounds of both."""
+    followers = np.frombuffer(kept, _WINDOW)
+    signatures, owners, first, stop = (
+        np.append(leaders[name], followers[name]) for name in ("topic", "key", "first", "stop")
+    )
+    matches = leaders.take(leaders["topic"].searchsorted(signatures))
+    bounds = np.stack((first, stop, matches["source_first"], matches["source_stop"]))
+    keys, numbers = np.unique(np.append(owners, matches["source"]), return_inverse=True)
+    return keys, *numbers.reshape(2, -1), bounds
+
+
+def _join_matches(kept: bytes, leaders: np.ndarray, search: PassageSearch) -> Iterator[dict]:
+    keys, own, source, bounds = _all_matches(kept, leaders)
+    follows = (own != source) | (bounds[0] != bounds[2])
+    doubtful = _crowded_by(own[follows], bounds[:2, follows], _hiding_depth(search))
+    held = _crowded_by(own, bounds[:2], search.min_matches)
+
+    foreign = np.flatnonzero(own != source)
+    foreign = foreign[np.lexsort((source[foreign], own[foreign]))]
+    offsets = group_offsets(own[foreign] * len(keys) + source[foreign])
+    candidates = defaultdict(list)
+    for pair in _crowded_by(arrays.row_numbers(offsets), bounds[:2, foreign], search.min_matches):
+        members = foreign[offsets[pair] : offsets[pair + 1]]
+        key = _unpacked(keys[source[members[0]]])
+        found = join_intervals(bounds[:, members], search)
+        candidates[own[members[0]]] += [(key, *repeat) for repeat in found]
+    for number in sorted({*held, *doubtful}):
+        ranges = {"doubtful": doubtful[number], "held": held[number]}
+        yield {"key": _unpacked(keys[number]), "candidates": candidates[number], **ranges}
+
+
+def _crowded_by(groups: np.ndarray, bounds: np.ndarray, depth: int) -> dict[int, list]:
+    """The ``crowded_ranges`` of each group of windows that has any."""
+    found = defaultdict(list)
+    for first, stop in crowded_ranges(*(groups.astype(np.int64) << 32 | bounds), depth):
+        found[first >> 32].append((first % 2**32, stop % 2**32))
+    return found
 
 
 def _hashed_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -235,7 +277,7 @@ def _hashed_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         hashes = some.hashes(words, fold_case=True).astype(_WORD_HASH)
         return {"words": [part.tobytes() for part in np.split(hashes, words.offsets[1:-1])]}
 
-    wanted = texts.dropDuplicates(["key"]).join(involved, "key", "left_semi")
+    wanted = texts.join(involved, "key", "left_semi").dropDuplicates(["key"])
     return with_measures(wanted, measure, "words binary").drop("text")
 
 
@@ -286,31 +328,31 @@ def _verify_cases(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict
 
 def _hidden_repeats(verified: DataFrame, search: PassageSearch) -> DataFrame:
     """Match the doubtful passages by digest, and unite those that follow each other."""
-    passages = verified.select(
-        "key", F.inline(F.arrays_zip("starts", "digests")).alias("start", "digest")
-    )
-    place = F.struct(F.col("key").alias("source"), F.col("start").alias("source_start"))
-    earliest = (
-        lookup_by(passages, "digest", F.min(place).alias("earliest"), F.count("*").alias("seen"))
-        .where("seen > 1")
-        .select("digest", "earliest.*")
-    )
-    shift = F.col("source_start") - F.col("start")
-    rank = F.row_number().over(Window.partitionBy("key", "source", "shift").orderBy("start"))
-    return (
-        passages.join(earliest, "digest")
-        .where(F.col("key") != F.col("source"))
-        .withColumn("shift", shift)
-        .withColumn("run", F.col("start") - rank)
-        .groupBy("key", "source", "shift", "run")
-        .agg(
-            F.min("start").alias("start"),
-            (F.max("start") + search.min_words).alias("end"),
-            F.min("source_start").alias("source_start"),
-            (F.max("source_start") + search.min_words).alias("source_end"),
-        )
-        .drop("shift", "run")
-    )
+    passages = verified.where(F.size("starts") > 0).select("key", "starts", "digests")
+    unite = partial(_unite_copies, search=search)
+    return inquire(passages, _digests_of, _earliest_windows, unite, (_WINDOW, _MATCH), _HIDDEN)
+
+
+def _digests_of(batch: pa.RecordBatch) -> Iterator[Inquiry]:
+    for low, high in portions(batch["starts"].value_lengths().to_numpy(), _WORDS_AT_ONCE):
+        keys, order = np.unique(_packed(batch["key"][low:high]), return_index=True)
+        some = batch.take(low + order)
+        rows = np.repeat(np.arange(len(keys)), some["starts"].value_lengths().to_numpy())
+        starts, digests = (some[name].flatten().to_numpy() for name in ("starts", "digests"))
+        yield _ask_for_earliest(keys, Windows(rows, digests, starts, starts + 1))
+
+
+def _unite_copies(kept: bytes, leaders: np.ndarray, search: PassageSearch) -> Iterator[dict]:
+    keys, own, source, (start, _, source_start, _) = _all_matches(kept, leaders)
+    copies = np.stack((start, source_start - start, source, own))[:, own != source]
+    start, shift, source, own = copies = copies[:, np.lexsort(copies)]
+    breaks = np.ones(len(start) + 1, bool)
+    breaks[1:-1] = (np.diff(start) != 1) | np.diff(copies[1:]).any(axis=0)
+    for low, high in pairwise(np.flatnonzero(breaks)):
+        here = np.array([start[low], start[high - 1] + search.min_words])
+        repeat = Repeat(*here.tolist(), *(here + shift[low]).tolist())
+        key, source_key = _unpacked(keys[own[low]]), _unpacked(keys[source[low]])
+        yield {"key": key, "source": source_key, **repeat._asdict()}
 
 
 def _unsettled(verified: DataFrame, hidden: DataFrame, words: DataFrame) -> DataFrame:
@@ -331,60 +373,93 @@ def _near_repeats(cases: DataFrame, search: PassageSearch, store: Store) -> Iter
     A passage needs only one source, so most members of a large family leave after the first lot.
     The others go on until they have met every holder.
     """
-    postings = store(cases.mapInArrow(partial(_postings_of, search=search), _POSTINGS))
-    postings = postings.withColumn("repetitive", F.col("size") < search.width)
-    census = postings.groupBy("shingle").agg(
-        F.count_if(~F.col("repetitive")).alias("plain_holders"),
-        F.count_if("repetitive").alias("repetitive_holders"),
-        F.min("size").alias("min_size"),
-        F.min("key").alias("earliest"),
-        F.max(F.when(F.col("wanted"), F.col("key"))).alias("latest"),
-    )
-    census = store(census.where("latest > earliest").drop("latest"))
-    shared = store(postings.join(census, "shingle"))
-
-    seen = F.array("at", "plain_holders", "repetitive_holders", "min_size")
-    known = shared.where("wanted AND key > earliest").groupBy("key")
-    known = known.agg(F.flatten(F.collect_list(seen)).alias("seen")).hint("merge")
-    pending = store(_map_rows(cases.join(known, "key"), partial(_plan, search=search), _PENDING))
-
-    holders = F.when(F.col("repetitive"), F.col("repetitive_holders"))
-    turn = F.pmod(F.xxhash64("key"), 2**32) / 2**32 * holders.otherwise(F.col("plain_holders"))
+    ask, conclude = partial(_holdings_of, search=search), partial(_plan, search=search)
+    planned = store(inquire(cases, ask, _census, conclude, (_HOLDING, _CENSUS), _PLANNED))
+    pending = planned.drop(*_POSTINGS).where(F.size("probes") > 0)
+    if pending.isEmpty():
+        return
+    holders = store(_distinct_holders(planned, search))
+    named = holders.select(F.col("source").alias("key")).distinct()
+    words = store(cases.select("key", "words").join(named, "key", "left_semi"))
+    most = holders.groupBy("shingle", "repetitive").count().agg(F.max("count")).first()[0] or 0
+
+    turns = max(most, _LARGEST_LOT)
+    turn = F.pmod(F.xxhash64("source"), 2**32) / 2**32 * F.least("holders", F.lit(turns))
     met, lot = 0, _FIRST_LOT
-    while not (pending := pending.where(F.size("probes") > 0)).isEmpty():
-        tiles = _tiles(pending, shared.where((turn >= met) & (turn < met + lot)), search)
-        quoted = pending.join(_quotes(tiles, cases.select("key", "words")), "key", "left")
+    while met < turns and not (pending := pending.where(F.size("probes") > 0)).isEmpty():
+        tiles = _tiles(pending, holders.where((turn >= met) & (turn < met + lot)), search)
+        quoted = pending.join(_quotes(tiles, words), "key", "left")
         met, lot = met + lot, min(lot * _LOT_GROWTH, _LARGEST_LOT)
         pending = store(_map_rows(quoted, partial(_meet, met=met, search=search), _PENDING))
         yield pending.select("key", F.inline("repeats"))
 
 
-def _postings_of(
-    batches: Iterable[pa.RecordBatch], search: PassageSearch
-) -> Iterator[pa.RecordBatch]:
-    """The shingles of the distinct held passages, and the ``wanted`` ones of the unmatched.
+def _holdings_of(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Inquiry]:
+    """Count the plain and the repetitive holders of each shingle in some documents.
 
-    ``size`` is the least number of distinct shingles in a held passage that has the shingle.
+    The earliest of them reports the counts, and the latest that wants the shingle adds its key.
     """
-    width = search.width
-    step = _DOCUMENTS_AT_ONCE
-    for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
-        parts = []
-        for row, case in enumerate(batch.to_pylist()):
-            own = _shingles(case["words"], search)
-            held, unmatched = _open_starts(case, len(own), search)
-            sizes, smallest = set_sizes(own, width), np.full(len(own), width, np.int32)
-            held = held[np.unique(arrays.window_hashes(own, width)[held], return_index=True)[1]]
-            for size in np.unique(sizes[held][sizes[held] < width])[::-1]:
-                smallest[covered(held[sizes[held] == size], width, len(own))] = size
-            wanted = covered(unmatched, width, len(own))
-            at = np.flatnonzero(wanted | covered(held, width, len(own))).astype(np.int32)
-            parts.append((np.full(len(at), row), own[at], at, smallest[at], wanted[at]))
-        rows, shingles, *rest = map(np.concatenate, zip(*parts))
-        yield pa.record_batch(
-            [batch["key"].take(rows), shingles.view(np.int64), *rest],
-            names=["key", "shingle", "at", "size", "wanted"],
-        )
+    lengths = pc.binary_length(batch["words"]).to_numpy() // _WORD_HASH.itemsize
+    for low, high in portions(lengths, _WORDS_AT_ONCE):
+        keys, order = np.unique(_packed(batch["key"][low:high]), return_index=True)
+        cases = batch.take(low + order)
+        shingles, sizes, wanted = zip(*(_postings(case, search) for case in cases.to_pylist()))
+        kept = pa.BufferOutputStream()
+        cases = cases.append_column("sizes", pa.array(sizes, pa.list_(pa.int32())))
+        with pa.ipc.new_stream(kept, cases.schema) as writer:
+            writer.write_batch(cases)
+
+        rows = np.repeat(np.arange(len(keys)), list(map(len, shingles)))
+        shingles, sizes, wanted = map(np.concatenate, (shingles, sizes, wanted))
+        posted = np.flatnonzero(sizes)
+        posted = posted[shingles[posted].argsort()]
+        rows, shingles, sizes = rows[posted], shingles[posted].view(np.int64), sizes[posted]
+        offsets = group_offsets(shingles)
+        firsts = offsets[:-1]
+        earliest = np.minimum.reduceat(rows, firsts)
+        latest = np.maximum.reduceat(np.where(wanted[posted], rows, -1), firsts)
+        repetitive = arrays.row_sums(sizes < search.width, offsets)
+        holders = np.stack((np.diff(offsets) - repetitive, repetitive), axis=1)
+        counts = np.minimum.reduceat(sizes, firsts), holders
+        topics, later = shingles[firsts], latest > earliest
+        reports = records(_HOLDING, topics, keys[earliest], latest == earliest, *counts)
+        wishes = records(_HOLDING, topics[later], keys[latest[later]], True, search.width, 0)
+        yield Inquiry(keys, np.append(reports, wishes), kept.getvalue().to_pybytes())
+
+
+def _postings(case: dict, search: PassageSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A document's shingles, a size for each, and which of them its unmatched passages want.
+
+    The size is the least number of distinct shingles in a held passage that has the shingle. It is
+    0 for a shingle that is not wanted and lies in none of the distinct held passages.
+    """
+    own, width = _shingles(case["words"], search), search.width
+    held, unmatched = _open_starts(case, len(own), search)
+    smallest, wanted = np.full(len(own), width, np.int32), covered(unmatched, width, len(own))
+    if len(held) and not np.diff(np.sort(own)).all():
+        held = held[np.unique(arrays.window_hashes(own, width)[held], return_index=True)[1]]
+        sizes = set_sizes(own, width)[held].astype(np.int32)
+        starts, sizes = held[sizes < width], sizes[sizes < width]
+        for step in range(width if len(starts) else 0):
+            np.minimum.at(smallest, starts + step, sizes)
+    return own, smallest * (wanted | covered(held, width, len(own))), wanted
+
+
+def _census(holdings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the holders of the shingles that one document wants and an earlier one has."""
+    counts = np.diff(group_offsets(holdings["topic"]))
+    shared = np.flatnonzero(np.repeat(counts > 1, counts))
+    holdings = holdings.take(shared)
+    offsets = group_offsets(holdings["topic"])
+    firsts, topics = offsets[:-1], arrays.row_numbers(offsets)
+    keys, ages = np.unique(holdings["key"], return_inverse=True)
+    earliest = np.minimum.reduceat(ages, firsts)
+    latest = np.maximum.reduceat(ages * holdings["wanted"], firsts)
+    sizes = np.minimum.reduceat(holdings["min_size"], firsts)
+    counts = sizes, arrays.row_sums(holdings["holders"], offsets)
+    census = records(_CENSUS, holdings["topic"][firsts], keys[earliest], keys[latest], *counts)
+    useful = (latest > earliest)[topics]
+    return shared[useful], census.take(topics[useful])
 
 
 def _open_starts(case: dict, size: int, search: PassageSearch) -> list[np.ndarray]:
@@ -394,43 +469,89 @@ def _open_starts(case: dict, size: int, search: PassageSearch) -> list[np.ndarra
     return [np.flatnonzero(_as_mask(case[name], size) & new) for name in ("held", "unmatched")]
 
 
-def _plan(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
-    """Each document that may still have a source, with the shingles by which to look for it."""
-    for case, seen in zip(batch.drop_columns("seen").to_pylist(), batch["seen"]):
-        own, seen = _shingles(case["words"], search), seen.values.to_numpy().reshape(-1, 4).T
-        plain, repetitive, min_sizes = census = np.zeros((3, len(own)), np.int64)
-        census[:, seen[0]] = seen[1:]
+def _plan(kept: bytes, census: np.ndarray, search: PassageSearch) -> Iterator[dict]:
+    """Each document's probes for a source, and the postings by which later ones can find it."""
+    batch, topics = pa.ipc.open_stream(kept).read_next_batch(), census["topic"].copy()
+    keys, cases = _packed(batch["key"]), batch.drop_columns("sizes").to_pylist()
+    for key, case, sizes in zip(keys, cases, batch["sizes"]):
+        own, sizes = _shingles(case["words"], search), sizes.values.to_numpy()
+        at = np.flatnonzero(sizes)
+        places = topics.searchsorted(own[at].view(np.int64))
+        is_known = topics.take(places, mode="clip") == own[at].view(np.int64)
+        at, known = at[is_known], census.take(places[is_known])
         _, starts = _open_starts(case, len(own), search)
         cut = case["cut"] + (case["copied"] or [])
-        chosen = choose_probes(
-            own, starts, plain + repetitive, min_sizes, _as_mask(cut, len(own)), search
-        )
-        probes = [
-            (int(own[at].view(np.int64)), is_repetitive, *map(int, (holders[at], at, first, stop)))
-            for at, first, stop, max_size in chosen
-            for is_repetitive, holders in ((False, plain), (True, repetitive))
-            if holders[at] and (is_repetitive or max_size == search.width)
-        ]
-        if probes:
+        row = {"repeats": [], "probes": []}
+
+        seen = (known["earliest"] < key) & covered(starts, search.width, len(own))[at]
+        if seen.any() and (probes := _probes(own, starts, at[seen], known[seen], cut, search)):
             unmatched = _as_ranges(covered(starts, 1, len(own)))
-            yield case | {"repeats": [], "probes": probes, "unmatched": unmatched, "cut": cut}
+            row |= {"probes": probes, "words": case["words"], "unmatched": unmatched, "cut": cut}
+        if (sought := known["latest"] > key).any():
+            posted = at[sought]
+            repetitive = sizes[posted] < search.width
+            row |= {
+                "shingle": own[posted].view(np.int64),
+                "repetitive": repetitive,
+                "holders": known["holders"][sought, repetitive.astype(np.intp)],
+                "context": contexts(own, at, search)[posted].view(np.int64),
+                "at": posted.astype(np.int32),
+            }
+        if row["probes"] or sought.any():
+            yield row | {"key": case["key"]}
+
+
+def _probes(
+    own: np.ndarray,
+    starts: np.ndarray,
+    seen: np.ndarray,
+    census: np.ndarray,
+    cut: list,
+    search: PassageSearch,
+) -> list[tuple]:
+    """The probes for the passages at ``starts``, given the ``census`` of the places ``seen``."""
+    plain, repetitive, min_sizes = counts = np.zeros((3, len(own)), np.int64)
+    counts[:, seen] = *census["holders"].T, census["min_size"]
+    is_cut = _as_mask(cut, len(own) + search.shingle_words - 1)
+    chosen = choose_probes(own, starts, plain + repetitive, min_sizes, is_cut, search)
+    return [
+        (int(own[at].view(np.int64)), is_repetitive, *map(int, (holders[at], at, first, stop)))
+        for at, first, stop, max_size in chosen
+        for is_repetitive, holders in ((False, plain), (True, repetitive))
+        if holders[at] and (is_repetitive or max_size == search.width)
+    ]
+
+
+def _distinct_holders(planned: DataFrame, search: PassageSearch) -> DataFrame:
+    """Where the probed shingles occur, with only the earliest place of each context."""
+    kind = ["shingle", "repetitive"]
+    probed = planned.select(F.inline("probes")).select(*kind).distinct()
+    return (
+        planned.select("key", F.inline(F.arrays_zip(*_POSTINGS)))
+        .join(probed, kind, "left_semi")
+        .groupBy(*kind, "holders", "context")
+        .agg(F.min(F.struct(F.col("key").alias("source"), "at")).alias("earliest"))
+        .select(*kind, "holders", "earliest.*")
+        .groupBy(*kind, "holders", "source", F.floor(F.col("at") / search.width).alias("block"))
+        .agg(F.min("at").alias("source_low"), F.max("at").alias("source_high"))
+    )
 
 
 def _tiles(pending: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
     """The stretches around each probe and its earlier holders, a few passages long at most."""
-    sources = holders.selectExpr("shingle", "repetitive", "key AS source", "at AS source_at")
-    blocks = (F.floor(F.col(name) / search.width) for name in ("at", "source_at"))
     reach = 2 * search.min_words
     return (
         pending.select("key", F.inline("probes"))
-        .join(sources, ["shingle", "repetitive"])
+        .groupBy("key", "shingle", "repetitive", F.floor(F.col("at") / search.width).alias("own"))
+        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+        .join(holders, ["shingle", "repetitive"])
         .where("source < key")
-        .groupBy("key", "source", *blocks)
+        .groupBy("key", "source", "own", "block")
         .agg(
-            F.greatest(F.min("at") - reach, F.lit(0)).alias("start"),
-            (F.max("at") + reach).alias("end"),
-            F.greatest(F.min("source_at") - reach, F.lit(0)).alias("source_start"),
-            (F.max("source_at") + reach).alias("source_end"),
+            F.greatest(F.min("low") - reach, F.lit(0)).alias("start"),
+            (F.max("high") + reach).alias("end"),
+            F.greatest(F.min("source_low") - reach, F.lit(0)).alias("source_start"),
+            (F.max("source_high") + reach).alias("source_end"),
         )
     )
 
@@ -467,6 +588,17 @@ def _meet(batch: pa.RecordBatch, met: int, search: PassageSearch) -> Iterator[di
         yield case | masks | {"repeats": repeats, "probes": probes}
 
 
+def _packed(keys: pa.Array) -> np.ndarray:
+    pairs = (key.values() for key in keys.to_pylist())
+    fields = ((doc_id is not None, (doc_id or 0) + 2**63, text + 2**63) for doc_id, text in pairs)
+    return np.array([struct.pack(_KEY_FORMAT, *values) for values in fields], _PACKED)
+
+
+def _unpacked(key: bytes) -> dict:
+    has_id, doc_id, text_hash = struct.unpack(_KEY_FORMAT, key.ljust(_PACKED.itemsize, b"\0"))
+    return {"doc_id": doc_id - 2**63 if has_id else None, "hash": text_hash - 2**63}
+
+
 def _shingles(words: bytes, search: PassageSearch) -> np.ndarray:
     hashes = np.frombuffer(words, _WORD_HASH).astype(np.uint64)
     return arrays.window_hashes(hashes, search.shingle_words)

@@ -144,6 +144,30 @@ def test_a_source_is_found_among_hundreds_of_holders_of_each_of_its_shingles(spa
     assert repeated_words(spark, parts) == expected
 
 
+def test_the_edge_of_a_frequent_passage_does_not_meet_all_its_holders():
+    own, starts = np.arange(100, dtype=np.uint64), np.arange(31, 35)
+    holders, sizes = np.where(own >= 40, 5000, 0), np.full(100, 20)
+    holders[39] = 2
+
+    def probed(cut: np.ndarray) -> set[int]:
+        probes = near_passages.choose_probes(own, starts, holders, sizes, cut, PassageSearch())
+        return {probe.at for probe in probes}
+
+    assert probed(np.arange(104) >= 40) == {39}
+    assert max(probed(np.arange(104) >= 60)) >= 40
+
+
+def test_contexts_differ_only_in_what_another_text_can_share():
+    def context(seed: int, shared: range, period: int = 100) -> int:
+        own = np.append(1000 * seed + np.arange(100) % period, np.arange(100)).astype(np.uint64)
+        return near_passages.contexts(own, np.array(shared), PassageSearch())[100]
+
+    common = range(100, 200)
+    assert context(1, common) == context(2, common)
+    assert context(1, range(99, 200)) != context(2, range(99, 200))
+    assert context(1, common, period=3) != context(1, common)
+
+
 def test_similarities_at_all_alignments_are_those_of_the_sets():
     own, source = np.split(np.random.default_rng(0).integers(12, size=70), [30])
     left, right = ([set(one[at : at + 8]) for at in range(len(one) - 7)] for one in (own, source))
