@@ -92,6 +92,11 @@ def test_write_tasks_grow_with_the_input(spark):
     assert sizing(1000 * writing.MAX_TASK_BYTES // 8) == (writing.MAX_TASK_BYTES, 1000)
 
 
+def test_the_rows_of_the_largest_write_task_unpack_to_half_a_gigabyte(spark):
+    settings = writing.sized_write_settings(spark.range(2**40))
+    assert 4 * settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] <= 2**29
+
+
 def test_only_small_lookups_are_broadcast(spark):
     lookup = spark.range(3)
     assert joins.broadcast_if_small(lookup, joins.MAX_BROADCAST_ROWS) is not lookup
