@@ -1,8 +1,29 @@
+import bz2
 import gzip
+from pathlib import Path
 
-from legwork.plans.transform import run_transform
-from legwork.sources import tables, writing
-from tests.rows import leg, values, write_csv
+import pytest
+
+from legwork import workspace
+from legwork.audit.table import file_counts
+from legwork.contract import HEADER
+from legwork.plans.transform import Rehearsal, run_transform
+from legwork.session import session_settings
+from legwork.sources import raw, tables, writing
+from tests.costs import recorded_stages
+from tests.rows import csv_line, file_stamps, leg, values, write_csv
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return tables.CuratedTable(spark, str(tmp_path / "curated"))
+
+
+def write_compressed(path: Path, *lines: str) -> Path:
+    codec = bz2 if path.suffix == ".bz2" else gzip
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(codec.compress("".join(f"{line}\n" for line in lines).encode()))
+    return path
 
 
 def test_a_large_mixed_folder_is_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
@@ -20,3 +41,84 @@ def test_a_large_mixed_folder_is_written_by_tasks_of_bounded_size(spark, tmp_pat
     (settings,) = used
     assert 4 * settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] <= 2**29
     assert values(tables.CuratedTable(spark, output).read(), "origin") == {"AAA": 2}
+
+
+def test_the_rows_of_one_large_gzip_file_are_spread_over_tasks(spark, table, tmp_path, monkeypatch):
+    path = write_compressed(tmp_path / "legs.csv.gz", HEADER, *[csv_line(leg())] * 80_000)
+    # What one task has shuffled cannot be split again, so there are no more files than such tasks.
+    monkeypatch.setattr(writing, "MAX_TASK_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        run_transform(spark, str(path), table.path, "2026-03-17")
+    rows_per_file = values(spark.read.parquet(table.path), "_metadata.file_path")
+    assert rows_per_file.total() == 80_000
+    assert max(rows_per_file.values()) < 40_000
+
+
+@pytest.fixture
+def one_large_write_task(spark, monkeypatch):
+    gigabyte_per_core = 2**30 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(writing, "input_bytes", lambda rows: gigabyte_per_core)
+    one_task = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    with session_settings(spark, one_task):
+        yield
+
+
+def test_a_large_write_task_does_not_sort_its_rows(spark, table, tmp_path, one_large_write_task):
+    path = write_csv(tmp_path / "legs.csv", *(leg(origin=f"A{n % 12}") for n in range(60)))
+    with recorded_stages(spark) as stages:
+        run_transform(spark, str(path), table.path, "2026-03-17")
+    (write,) = [stage for stage in stages if stage.outputRecords()]
+    assert (write.numTasks(), write.outputRecords(), write.peakExecutionMemory()) == (1, 60, 0)
+
+
+def test_more_partitions_than_open_files_still_get_one_file_each(
+    spark, table, tmp_path, one_large_write_task
+):
+    origins = [f"A{number}" for number in range(50)]
+    path = write_csv(tmp_path / "legs.csv", *(leg(origin=origin) for origin in origins * 5))
+    run_transform(spark, str(path), table.path, "2026-03-17")
+    assert values(table.read(), "origin") == dict.fromkeys(origins, 5)
+    assert values(file_counts(table), "files") == {1: 50}
+
+
+def test_unpacked_lines_keep_their_file_and_their_place_in_it(spark, tmp_path):
+    folder = write_csv(tmp_path / "csv/plain.txt", leg()).parent
+    write_compressed(folder / "empty.csv.gz")
+    for name in ("a.csv.gz", "deep/a.csv.gz", "b c%.gz", "d.csv.bz2"):
+        write_compressed(folder / name, f"\ufeff{HEADER}", "", f" {name} \r", csv_line(leg()))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 2}):
+        direct, unpacked = (
+            values(raw.read_lines(spark, str(folder), files=raw.ALL_FILES, unpack_to=target))
+            for target in (None, str(tmp_path / "unpacked"))
+        )
+    assert unpacked == direct
+    assert unpacked.total() == 18
+
+
+# The broken header and record are made up for the test.
+@pytest.mark.parametrize(
+    ("header", "last_line", "role"),
+    [("a,b", "", "bad_header"), (HEADER, "cut", "malformed"), (HEADER, HEADER, "malformed")],
+    ids=["header", "record", "second header"],
+)
+def test_a_bad_compressed_file_is_named_and_changes_nothing(
+    spark, table, tmp_path, header, last_line, role
+):
+    folder = write_csv(tmp_path / "csv/good.csv", *[leg()] * 20).parent
+    run_transform(spark, str(folder), table.path, "2026-03-17")
+    before = file_stamps(tmp_path / "curated")
+    write_compressed(folder / "bad.csv.gz", header, csv_line(leg()), last_line)
+    with pytest.raises(raw.MalformedInput, match=f"csv/bad.csv.gz: {role}"):
+        run_transform(spark, str(folder), table.path, "2026-03-17")
+    assert file_stamps(tmp_path / "curated") == before
+
+
+def test_a_dry_run_makes_no_copy_and_a_load_leaves_none(spark, table, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_root", lambda spark: str(shared))
+    path = str(write_compressed(tmp_path / "legs.csv.gz", HEADER, csv_line(leg())))
+    assert run_transform(spark, path, table.path, "2026-03-17", dry_run=True) == Rehearsal(1, 1, 1)
+    assert not shared.exists()
+    run_transform(spark, path, table.path, "2026-03-17")
+    assert not list(shared.glob("*"))
+    assert table.read().count() == 1
